@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillscope.storage.scratch import materialize
@@ -31,23 +31,17 @@ def running_totals(
         rows.repartitionByRange(*within, *order).withColumn(_RANGE, F.spark_partition_id())
     )
     part = [*within, _RANGE]
-    ranges = Window.partitionBy(*within).orderBy(_RANGE)
-    earlier = ranges.rowsBetween(Window.unboundedPreceding, -1)
-    every = ranges.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    subtotals = ranged.groupBy(*part).agg(*(F.sum(name).alias(name) for name in amounts))
-    offsets = subtotals.select(
-        *part,
-        *(F.coalesce(F.sum(name).over(earlier), F.lit(0)).alias(f"prior_{name}") for name in amounts),
-        *(F.sum(name).over(every).alias(f"all_{name}") for name in amounts),
-    )
-    so_far = Window.partitionBy(*part).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    return ranged.join(offsets, part).select(
-        *rows.columns,
-        *(
-            (F.col(f"prior_{name}") + F.sum(name).over(so_far)).alias(f"running_{name}")
-            for name in amounts
-        ),
-        *(f"all_{name}" for name in amounts),
+    local = Window.partitionBy(*part).orderBy(*order)
+    totals = {}
+    for name in amounts:
+        so_far = F.sum(name).over(local.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+        totals[f"running_{name}"] = F.zeroifnull(f"prior_{name}") + so_far
+        totals[f"all_{name}"] = F.coalesce(f"whole_{name}", F.sum(name).over(_entire(local)))
+    return (
+        # One range per task. Hashing the range numbers would stack several on some tasks.
+        ranged.repartitionById(max(ranged.rdd.getNumPartitions(), 1), _RANGE)
+        .join(F.broadcast(_carry_overs(ranged, amounts, within)), part, "left")
+        .select(*rows.columns, *(total.alias(name) for name, total in totals.items()))
     )
 
 
@@ -66,3 +60,25 @@ def top(rows: DataFrame, order: Order, k: int, within: Sequence[str] = ()) -> Da
     candidates = rows if within else rows.orderBy(*order).limit(k)
     position = F.row_number().over(Window.partitionBy(*within).orderBy(*order))
     return candidates.withColumn("position", position).where(F.col("position") <= k)
+
+
+def _carry_overs(ranged: DataFrame, amounts: Sequence[str], within: Sequence[str]) -> DataFrame:
+    """For groups that span several ranges: their totals before each range, and over all of them.
+
+    Only the first and the last group of a range can reach beyond it, so there are at most two
+    rows for each range.
+    """
+    ranges = Window.partitionBy(*within).orderBy(_RANGE)
+    earlier = ranges.rowsBetween(Window.unboundedPreceding, -1)
+    subtotals = ranged.groupBy(*within, _RANGE).agg(*(F.sum(name).alias(name) for name in amounts))
+    return subtotals.select(
+        *within,
+        _RANGE,
+        *(F.sum(name).over(earlier).alias(f"prior_{name}") for name in amounts),
+        *(F.sum(name).over(_entire(ranges)).alias(f"whole_{name}") for name in amounts),
+        F.count("*").over(_entire(ranges)).alias("ranges"),
+    ).where(F.col("ranges") > 1)
+
+
+def _entire(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

@@ -27,7 +27,7 @@ from tillscope.streaming.carts import LiveCartOutcomes
 from tillscope.streaming.customers import LiveSegments
 from tillscope.streaming.funnels import LiveHourlyFunnel, LiveTimeConversion
 from tillscope.streaming.ingest import LiveFeatures
-from tillscope.streaming.intent import LiveIntent, save_intent_model
+from tillscope.streaming.intent import LiveIntent
 from tillscope.streaming.live import LiveTable
 from tillscope.streaming.sessions import LiveSessions
 
@@ -137,6 +137,6 @@ WHERE cart.event_type = 'cart' GROUP BY 1, 2, 3"""
 
 def stream_intent_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each browsing user's live purchase intent, from a model fitted on the history."""
-    folder = new_folder(spark, "live-intent")
-    save_intent_model(history(spark, data_dir), f"{folder}/model")
-    return _fill(LiveIntent(spark, folder, f"{folder}/model"), _upload_deliveries(spark, data_dir))
+    table = LiveIntent(spark, new_folder(spark, "live-intent"))
+    table.fit_model(history(spark, data_dir))
+    return _fill(table, _upload_deliveries(spark, data_dir))

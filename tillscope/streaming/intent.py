@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import cached_property
+
+from pyspark.sql import DataFrame
 
 from tillscope.functions.events import is_event
 from tillscope.models.forest import ForestSetting, PurchaseModel, fit_purchase_model
@@ -22,14 +24,8 @@ INTENT = Table(
 )
 
 
-def save_intent_model(history: DataFrame, model_folder: str) -> None:
-    """Fit a model on the browsing in the ``history`` features, which is all a live score can see."""
-    model = fit_purchase_model(leak_free_user_features(history), INTENT_FOREST)
-    model.save(history.sparkSession, model_folder)
-
-
 class LiveIntent(LiveTable):
-    """Rescores the users who were active in a batch with the model saved in ``model_folder``.
+    """Rescores the users who were active in a batch with the model saved in ``<root>/model``.
 
     Seen products are state of their own, keyed by user and product. That keeps the distinct count
     exact while a user's state stays a few numbers, however much the account browses.
@@ -38,9 +34,15 @@ class LiveIntent(LiveTable):
     output_mode = "update"
     defaults = STATE_ON_DISK
 
-    def __init__(self, spark: SparkSession, root: str, model_folder: str) -> None:
-        super().__init__(spark, root)
-        self.model = PurchaseModel.load(spark, model_folder)
+    def fit_model(self, history: DataFrame, setting: ForestSetting = INTENT_FOREST) -> None:
+        """Fit and save the model on the browsing in ``history``, which is all a live score sees."""
+        model = fit_purchase_model(leak_free_user_features(history), setting)
+        model.save(self.spark, f"{self.root}/model")
+
+    @cached_property
+    def model(self) -> PurchaseModel:
+        """The saved model, read once."""
+        return PurchaseModel.load(self.spark, f"{self.root}/model")
 
     def _transform(self, features: DataFrame) -> DataFrame:
         browsing = features.where(~is_event(PURCHASE))
