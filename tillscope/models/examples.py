@@ -24,8 +24,9 @@ TRAIN, TEST = "train", "test"
 # MLlib rejects NaN and infinite inputs, which a single absurd price in the log would cause.
 LARGEST_INPUT = 1e300
 
-ROWS_PER_PARTITION = 500_000
-MIN_PARTITIONS = 4
+# A fit makes many passes and each pays per task. So partitions start at the first size and grow,
+# along with their number, until they reach the second.
+FIRST_PARTITION_ROWS, MAX_PARTITION_ROWS = 5_000, 500_000
 
 
 class UntrainableError(ValueError):
@@ -78,12 +79,13 @@ def require_both_labels(users: int, buyers: int) -> None:
 
 @contextmanager
 def fixed_layout(rows: DataFrame, key: str, count: int) -> Iterator[DataFrame]:
-    """Cache ``count`` rows in partitions and an order that depend only on their unique ``key``.
+    """Cache ``count`` rows, unique by ``key``, in partitions and an order that follow from them.
 
-    A partition lost with its executor is therefore rebuilt exactly as it was.
+    A partition lost with its executor is therefore rebuilt exactly as it was. The order is that of
+    the columns from left to right.
     """
-    partitions = max(MIN_PARTITIONS, math.ceil(count / ROWS_PER_PARTITION))
-    laid_out = rows.repartition(partitions, key).sortWithinPartitions(key).persist()
+    partitions = math.ceil(max(math.sqrt(count / FIRST_PARTITION_ROWS), count / MAX_PARTITION_ROWS))
+    laid_out = rows.repartition(partitions, key).sortWithinPartitions(*rows.columns).persist()
     try:
         yield laid_out
     finally:

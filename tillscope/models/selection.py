@@ -5,9 +5,10 @@ from __future__ import annotations
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
 from itertools import product
 from statistics import fmean
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,9 +17,9 @@ from tillscope.models import examples as ex
 from tillscope.models.forest import (
     ForestSetting,
     PurchaseModel,
-    add_probability,
     as_examples,
     fit_forest,
+    forest_auc,
 )
 from tillscope.operators.evaluation import area_under_roc, classification_metrics
 from tillscope.operators.joins import attach_row
@@ -112,56 +113,53 @@ class Training:
 def compare_settings(users: DataFrame, search: Search = Search()) -> Comparison:
     """Cross-validate every setting on the training share of the labelled ``users``."""
     users = materialize(ex.with_split(users, search.train_share, search.seed))
-    with _training_examples(users, search) as examples:
-        return _cross_validate(examples, search)
+    with _training_folds(users, search) as folds:
+        return _cross_validate(folds, search)
 
 
 def train(users: DataFrame, search: Search = Search()) -> Training:
     """Compare the settings, then refit the best on all training users. Test users stay unseen."""
     users = materialize(ex.with_split(users, search.train_share, search.seed))
-    with _training_examples(users, search) as examples:
-        comparison = _cross_validate(examples, search)
-        forest = fit_forest(examples, comparison.best, search.seed)
+    with _training_folds(users, search) as folds:
+        comparison = _cross_validate(folds, search)
+        forest = fit_forest(folds.examples, comparison.best, search.seed)
     return Training(PurchaseModel(forest, search.features), comparison, users)
 
 
+class _Folds(NamedTuple):
+    """The training ``examples``, each with its ``fold``, and the folds that hold both labels."""
+
+    examples: DataFrame
+    mixed: set[int]
+
+
 @contextmanager
-def _training_examples(users: DataFrame, search: Search) -> Iterator[DataFrame]:
+def _training_folds(users: DataFrame, search: Search) -> Iterator[_Folds]:
     fold = F.floor(ex.user_draw("fold", search.seed) * search.folds)
     training = users.where(F.col("split") == ex.TRAIN).withColumn("fold", fold)
-    total, buyers, first_fold, last_fold = training.agg(
-        F.count("*"), F.count_if(F.col(LABEL) == 1), F.min("fold"), F.max("fold")
-    ).first()
-    ex.require_both_labels(total, buyers)
-    if first_fold == last_fold:
+    counts = [F.count("*").alias("users"), F.sum(LABEL).alias("buyers")]
+    sizes = training.groupBy("fold").agg(*counts).collect()
+    total = sum(size.users for size in sizes)
+    ex.require_both_labels(total, sum(size.buyers for size in sizes))
+    if len(sizes) < 2:
         raise ex.UntrainableError(f"{total} training users are too few to cross-validate")
     with ex.fixed_layout(as_examples(training, search.features, "fold"), "user_id", total) as rows:
-        yield rows
+        yield _Folds(rows, {size.fold for size in sizes if 0 < size.buyers < size.users})
 
 
-def _cross_validate(examples: DataFrame, search: Search) -> Comparison:
-    """Fit all folds and settings side by side, then rank their held-out scores in one job.
+def _cross_validate(folds: _Folds, search: Search) -> Comparison:
+    """Fit and judge all settings on all folds side by side, the slowest first.
 
-    ``CrossValidator`` would run the folds in turn, report no area per fold, and bin the curve.
+    ``CrossValidator`` would run the folds in turn and report no area per fold.
     """
-    fold = F.col("fold")
-    trials = list(product(range(search.folds), search.grid))
-    fits = [partial(fit_forest, examples.where(fold != k), size, search.seed) for k, size in trials]
-    forests = dict(zip(trials, side_by_side(examples.sparkSession, fits, search.parallelism)))
-    names = {setting: "forest_{}_{}".format(*setting) for setting in search.grid}
-
-    def held_out_scores(k: int) -> DataFrame:
-        rows = examples.where(fold == k)
-        for setting, name in names.items():
-            rows = add_probability(forests[k, setting], rows, name)
-        return rows.unpivot(["fold", LABEL], list(names.values()), "setting", "probability")
-
-    scores = reduce(DataFrame.unionByName, map(held_out_scores, range(search.folds)))
-    areas = area_under_roc(scores, "probability", by=["setting", "fold"]).dropna().collect()
-    auc = {(area.setting, area.fold): area.auc for area in areas}
-    return Comparison(
-        {
-            setting: [auc.get((name, k), CHANCE_AUC) for k in range(search.folds)]
-            for setting, name in names.items()
-        }
-    )
+    examples, fold = folds.examples, F.col("fold")
+
+    def held_out_auc(setting: ForestSetting, k: int) -> float:
+        forest = fit_forest(examples.where(fold != k), setting, search.seed)
+        return forest_auc(forest, examples.where(fold == k)) if k in folds.mixed else CHANCE_AUC
+
+    numbers = range(search.folds)
+    trials = list(product(sorted(search.grid, reverse=True), numbers))
+    steps = [partial(held_out_auc, *trial) for trial in trials]
+    aucs = dict(zip(trials, side_by_side(examples.sparkSession, steps, search.parallelism)))
+    return Comparison({setting: [aucs[setting, k] for k in numbers] for setting in search.grid})
