@@ -3,6 +3,7 @@
 import gzip
 from datetime import datetime
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.datasets import Action
@@ -11,7 +12,7 @@ from tillscope.operators.cleaning import prepare
 from tillscope.operators.csv_quality import column_types, faulty_lines
 from tillscope.plans import loading
 from tillscope.schemas import ARCHIVED_LINES
-from tillscope.sources.csv import HEADER, read_interactions
+from tillscope.sources.csv import HEADER, find_header, read_interactions
 from tillscope.sources.literals import literal_rows
 from tillscope.sources.tables import read_table
 
@@ -42,6 +43,25 @@ def test_windows_line_ends_byte_order_marks_and_gzip(spark, tmp_path):
     assert_rows(read_interactions(spark, str(tmp_path)), [Action(), Action()])
 
 
+def test_columns_are_found_by_name_in_a_wider_header(spark, tmp_path):
+    header = 'user_id,"note, free",event_time,event_type,product_id,category_code,brand,price,visit'
+    record = '1,"a, b",2024-03-04 12:00:00 UTC,view,1,home.lamps,acme,10.00,v-1'
+    (tmp_path / "export.csv").write_bytes(f"{header}\r\n{record}\r\n".encode("utf-8-sig"))
+    assert find_header(spark, str(tmp_path)) == header
+    assert_rows(read_interactions(spark, str(tmp_path), header), [Action()])
+
+
+@pytest.mark.parametrize("content", ["", "\n", RECORD])
+def test_files_without_a_header_have_the_usual_columns(spark, tmp_path, content):
+    (tmp_path / "export.csv").write_text(content)
+    assert find_header(spark, str(tmp_path)) == HEADER
+
+
+def test_a_header_that_lacks_a_column_is_refused(spark, tmp_path):
+    with pytest.raises(ValueError, match="lacks user_id"):
+        read_interactions(spark, str(tmp_path), HEADER.replace("user_id", "customer"))
+
+
 def test_an_unreadable_value_costs_only_its_field(spark, tmp_path):
     lines = ["2024-11-31 10:00:00,cart,sku1,a,b,free,1", "2024-03-10 02:30:00,view", HEADER]
     (tmp_path / "export.csv").write_text("\n".join([HEADER, *lines]))

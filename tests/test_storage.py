@@ -1,15 +1,19 @@
+from pathlib import Path
+from urllib.parse import urlparse
+
 import pytest
 
-from tests.support import assert_rows, final_plan
+from tests.support import assert_rows
 from tillscope.sources.literals import literal_rows
 from tillscope.storage import store as store_module
-from tillscope.storage.scratch import CHECKPOINT_SETTING, new_folder, shared_folder
-from tillscope.storage.store import Store, Table
+from tillscope.storage.scratch import CHECKPOINT_SETTING, new_folder, shared_folder, spooled
+from tillscope.storage.store import REMOVED, Store, Table
 from tillscope.storage.totals import accumulate
 
 PLAIN = Table("plain", "id int, n bigint")
 KEYED = Table("keyed", "id int, n bigint", key=("id",))
 DAILY = Table("daily", "day date, n bigint", key=("day",), filed_by="day")
+FLAG = f"{REMOVED} boolean"
 
 
 @pytest.fixture
@@ -24,8 +28,8 @@ def rows(spark):
 
 def test_tables_and_progress_appear_together_at_the_commit(reopen, rows):
     store = reopen()
-    store.append(PLAIN, rows((1, 1)))
-    store.upsert(KEYED, rows((2, 2)))
+    store.add(PLAIN, rows((1, 1)))
+    store.add(KEYED, rows((2, 2)))
     store.progress["step"] = 1
     assert reopen().read(PLAIN).isEmpty() and not reopen().progress
     store.commit()
@@ -43,17 +47,17 @@ def test_replacing_leaves_earlier_readers_and_foreign_files_alone(reopen, rows,
     store.commit()
     assert_rows(reopen().read(PLAIN), [(2, 2)])
     assert_rows(earlier, [(1, 1)])
-    assert reopen().unused_folders(PLAIN) == earlier_folders
+    assert reopen().unused_folders() == earlier_folders
     assert (tmp_path / "notes.txt").read_text() == "keep me"
 
 
 def test_upserts_and_removals_survive_compaction(reopen, rows, monkeypatch):
-    monkeypatch.setattr(store_module, "MAX_UPSERT_FOLDERS", 2)
+    monkeypatch.setattr(store_module, "MAX_FOLDERS", 2)
     changes = [(1, 1, False), (None, 2, False), (1, 3, True), (None, 4, False), (1, 5, False)]
     expected = {}
     for key, number, removed in changes:
         store = reopen()
-        store.upsert(KEYED, rows((key, number, removed), columns=f"{KEYED.columns}, removed boolean"))
+        store.add(KEYED, rows((key, number, removed), columns=f"{KEYED.columns}, {FLAG}"))
         store.commit()
         expected[key] = number
         if removed:
@@ -64,8 +68,8 @@ def test_upserts_and_removals_survive_compaction(reopen, rows, monkeypatch):
 
 def test_the_slower_of_two_writers_fails(reopen, rows):
     first, second = reopen(), reopen()
-    first.append(PLAIN, rows((1, 1)))
-    second.append(PLAIN, rows((2, 2)))
+    first.add(PLAIN, rows((1, 1)))
+    second.add(PLAIN, rows((2, 2)))
     first.commit()
     with pytest.raises(FileExistsError):
         second.commit()
@@ -89,7 +93,44 @@ def test_totals_are_added_and_other_days_are_not_read(reopen, rows):
     assert_rows(store.read(DAILY), days(("2024-03-04", 1), ("2024-03-05", 12), ("0001-01-01", 20)))
     one_day = store.read(DAILY, days=days(("2024-03-05", 0)).select("day"))
     assert_rows(one_day, days(("2024-03-05", 12)))
-    assert "PartitionFilters: [(isnull(day" in final_plan(one_day)
+    assert {Path(file).parent.name for file in one_day.inputFiles()} == {"day=2024-03-05"}
+
+
+def test_only_crowded_days_are_rewritten(reopen, rows, monkeypatch):
+    monkeypatch.setattr(store_module, "MAX_FOLDERS", 2)
+    log = Table("log", DAILY.columns, filed_by="day")
+    quiet = [("2024-03-04", 0), ("+10000-01-01", 0), (None, 0)]
+    busy = [("2024-03-05", number) for number in range(3)]
+    store = reopen()
+    for values in ([*quiet, busy[0]], busy[1:2], busy[2:]):
+        added = rows(*values, columns=log.columns)
+        assert store.add(log, added).count() == len(values)
+        store.commit()
+
+    store = reopen()
+    assert_rows(store.read(log).selectExpr("string(day)", "n"), quiet + busy)
+    assert len(store.folders(log)) == 2
+    first, *others = store.unused_folders()
+    assert first == f"{store.folders(log)[0]}/day=2024-03-05" and len(others) == 2
+    far_off = store.read(log, days=rows(quiet[1], columns=log.columns).select("day"))
+    assert_rows(far_off.selectExpr("string(day)", "n"), quiet[1:])
+
+
+def test_a_day_whose_rows_were_all_removed_vanishes(reopen, rows, monkeypatch):
+    monkeypatch.setattr(store_module, "MAX_FOLDERS", 1)
+    store = reopen()
+    for removed in (False, True):
+        store.add(DAILY, rows(("2024-03-04", 1, removed), columns=f"{DAILY.columns}, {FLAG}"))
+    assert store.read(DAILY).isEmpty() and not store.folders(DAILY)
+
+
+def test_spooled_rows_are_removed_after_use_even_on_failure(rows):
+    with pytest.raises(ZeroDivisionError), spooled(rows((1, 1))) as copy:
+        assert_rows(copy, [(1, 1)])
+        folder = Path(urlparse(copy.inputFiles()[0]).path).parent
+        assert folder.exists()
+        raise ZeroDivisionError
+    assert not folder.exists() and folder.parent.exists()
 
 
 def test_a_key_must_include_the_filing_date():

@@ -20,6 +20,7 @@ from tillscope.operators.cleaning import prepare
 from tillscope.plans.catalogue import catalogue
 from tillscope.sources import csv
 from tillscope.sources.replay import stream_parquet
+from tillscope.storage.store import Store
 from tillscope.streaming.brands import LiveTopBrands
 from tillscope.streaming.carts import LiveCartOutcomes
 from tillscope.streaming.customers import LiveSegments
@@ -28,6 +29,11 @@ from tillscope.streaming.ingest import LiveFeatures
 from tillscope.streaming.intent import LiveIntent
 from tillscope.streaming.sessions import LiveSessions
 
+SESSION_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # Without this, a stream that runs for weeks would keep the checkpoints of all its batches.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+}
 NIGHTLY_TABLES = {
     "features": FeatureTable,
     "users": UserTable,
@@ -53,7 +59,8 @@ FEATURE_SETS = {
 
 def analyse(args: Namespace) -> None:
     """Run the whole analysis on CSV exports and print its one-page summary."""
-    print(run_and_summarise(_session(), args.csv, args.output).page)
+    header = csv.find_header(_session(), args.csv)
+    print(run_and_summarise(_session(), args.csv, args.output, header=header).page)
 
 
 def load(args: Namespace) -> None:
@@ -71,7 +78,7 @@ def follow(args: Namespace) -> None:
     """Feed a live table the upload files (Parquet) or exports (CSV) that arrive in a folder."""
     spark = _session()
     if args.format == "csv":
-        stream = csv.stream_interactions(spark, args.inbox, args.files_per_batch)
+        stream = csv.stream_interactions(spark, args.inbox, args.files_per_batch, args.header)
     else:
         stream = stream_parquet(spark, args.inbox, schemas.UPLOADS, args.files_per_batch)
     LIVE_TABLES[args.table](spark, args.root).start(stream, args.every).awaitTermination()
@@ -82,6 +89,12 @@ def show(args: Namespace) -> None:
     _deliver((NIGHTLY_TABLES | LIVE_TABLES)[args.table](_session(), args.root).read(), args)
 
 
+def unused(args: Namespace) -> None:
+    """List the folders under a table or output folder that its current version does not need."""
+    for folder in Store(_session(), args.root).unused_folders():
+        print(folder)
+
+
 def train(args: Namespace) -> None:
     """Select a purchase model, save it and print its quality on held-out users."""
     labelled = FEATURE_SETS[args.features](prepare(_history(args)))
@@ -124,7 +137,8 @@ def _parser() -> ArgumentParser:
         "name": {"choices": catalogue(), "metavar": "name", "help": "see the queries command"},
         "data_dir": {"help": "a folder with one <table>.parquet for each input table"},
         "--format": {"choices": ["parquet", "csv"], "default": "parquet", "help": "of the input"},
-        "--features": {"choices": FEATURE_SETS, "default": "all-rows", "help": "rows to learn from"},
+        "--features": {"choices": FEATURE_SETS, "default": "all-rows", "help": "to learn from"},
+        "--header": {"default": csv.HEADER, "help": "the header line of arriving CSV exports"},
         "--every": {"help": 'keep running with batches this far apart, such as "5 minutes"'},
         "--files-per-batch": {"type": int, "help": "the most files that one batch takes"},
         "--export": {"help": "write all rows to this new Parquet folder instead of a preview"},
@@ -143,8 +157,10 @@ def _parser() -> ArgumentParser:
     command(analyse, "csv", "output")
     command(load, "root", "history", "--format", tables=NIGHTLY_TABLES)
     command(apply, "root", "uploads", tables=NIGHTLY_TABLES)
-    command(follow, "root", "inbox", "--format", "--every", "--files-per-batch", tables=LIVE_TABLES)
+    pacing = ("--every", "--files-per-batch")
+    command(follow, "root", "inbox", "--format", "--header", *pacing, tables=LIVE_TABLES)
     command(show, "root", "--export", tables=NIGHTLY_TABLES | LIVE_TABLES)
+    command(unused, "root")
     command(train, "model", "history", "--format", "--features")
     command(score, "model", "root", "history", "uploads", "--format", "--export")
     command(query, "name", "data_dir", "--export")
@@ -153,13 +169,14 @@ def _parser() -> ArgumentParser:
 
 
 def _session() -> SparkSession:
-    return SparkSession.builder.appName("tillscope").config("spark.ui.enabled", False).getOrCreate()
+    return SparkSession.builder.appName("tillscope").config(map=SESSION_SETTINGS).getOrCreate()
 
 
 def _history(args: Namespace) -> DataFrame:
+    spark = _session()
     if args.format == "csv":
-        return csv.read_interactions(_session(), args.history)
-    return _session().read.schema(schemas.INTERACTIONS).parquet(args.history)
+        return csv.read_interactions(spark, args.history, csv.find_header(spark, args.history))
+    return spark.read.schema(schemas.INTERACTIONS).parquet(args.history)
 
 
 def _uploads(args: Namespace) -> DataFrame:

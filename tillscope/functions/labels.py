@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -23,6 +23,11 @@ def first_match(cases: Iterable[tuple[Column, str]], rest: str) -> Column:
     return F.coalesce(*(F.when(condition, label) for condition, label in cases), F.lit(rest))
 
 
+def index_of(label: Column, names: Sequence[str]) -> Column:
+    """The place of ``label`` among ``names``, from 0; null if it is none of them."""
+    return F.coalesce(*(F.when(label == name, place) for place, name in enumerate(names)))
+
+
 def day_part(hour: Column, parts: DayParts = DAY_PARTS) -> Column:
     """The time of day that a clock hour belongs to."""
     cases = ((hour.between(first, last), name) for name, first, last in parts.spans)

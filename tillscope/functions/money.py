@@ -17,8 +17,12 @@ def to_cents(price: Column) -> Column:
 
 
 def to_dollars(cents: Column) -> Column:
-    """An amount of cents as dollars, to the nearest cent."""
-    return F.round(cents / 100, 2)
+    """An amount of cents as dollars, to the nearest cent.
+
+    Spark rounds a double by way of its decimal text, which is slow, so whole cents skip that.
+    """
+    dollars = cents / 100
+    return F.when(cents == F.rint(cents), dollars).otherwise(F.round(dollars, 2))
 
 
 def mean_dollars(cents: Column, count: Column) -> Column:

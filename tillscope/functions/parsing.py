@@ -39,5 +39,6 @@ def parse_json_integer(document: Column, member: str) -> Column:
     body = StructType().add(member, LongType())
     schema = StructType().add("body", body).add("complete", BooleanType())
     envelope = F.concat(F.lit('{"body":'), document, F.lit(',"complete":true}'))
-    parsed = F.from_json(envelope, schema, _STRICT_JSON)
-    return F.when(parsed["complete"], parsed["body"][member])
+    # As the argument of a lambda, the envelope is parsed once rather than once for each member.
+    parsed = F.array(F.from_json(envelope, schema, _STRICT_JSON))
+    return F.transform(parsed, lambda it: F.when(it["complete"], it["body"][member]))[0]

@@ -12,18 +12,21 @@ from tillscope.models.selection import Search
 from tillscope.operators.customers import rfm_segments, segment_stats
 from tillscope.operators.panels import PANEL_COLUMNS, descriptive_panels
 from tillscope.operators.tallies import condense
-from tillscope.storage.store import Store, Table
+from tillscope.sources.csv import HEADER
+from tillscope.storage.store import Store, Table, publish
 
 log = logging.getLogger(__name__)
 
-REPORT = Table("report", "section string, item string, metric string, value double, model_value double")
+REPORT = Table(
+    "report", "section string, item string, metric string, value double, model_value double"
+)
 DASHBOARD = Table("dashboard", PANEL_COLUMNS)
 
 OUTPUT_TABLES = (FEATURE_ROWS, LOAD_PROFILE, DASHBOARD, REPORT)
 
 
 def run_analysis(
-    spark: SparkSession, csv_path: str, output: str, search: Search = Search()
+    spark: SparkSession, csv_path: str, output: str, search: Search = Search(), header: str = HEADER
 ) -> Store:
     """Analyse the CSV exports at ``csv_path`` and publish ``OUTPUT_TABLES`` under ``output``.
 
@@ -32,7 +35,7 @@ def run_analysis(
     """
     store = Store(spark, output)
     log.info("Loading %s into the feature table", csv_path)
-    FeatureTable(spark, output).stage_csv(store, csv_path)
+    FeatureTable(spark, output).stage_csv(store, csv_path, header)
     profile = store.read(LOAD_PROFILE)
     counts = profile.first()
     log.info("Kept %d of %d records", counts.total_records, counts.initial_count)
@@ -48,8 +51,5 @@ def run_analysis(
 
 def publish_dashboard(features: DataFrame, output: str) -> DataFrame:
     """Store the descriptive panels, which need no model, in place of the previous run's."""
-    store = Store(features.sparkSession, output)
     panels = descriptive_panels(condense(features), segment_stats(rfm_segments(features)))
-    store.replace(DASHBOARD, panels)
-    store.commit()
-    return store.read(DASHBOARD)
+    return publish(panels, DASHBOARD, output)

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from tillscope.jobs.maintained import MaintainedTable
 from tillscope.operators.cleaning import load_profile
 from tillscope.operators.tallies import measures, revenue
-from tillscope.sources.csv import read_interactions
-from tillscope.storage.scratch import materialize_columns
+from tillscope.sources.csv import HEADER, read_interactions
+from tillscope.storage.scratch import spooled
 from tillscope.storage.store import Store, Table
 
 # upload_date is null for rows that did not come in a nightly upload.
@@ -32,34 +32,34 @@ LOAD_PROFILE = Table(
 class FeatureTable(MaintainedTable):
     """Uploads only add files, under their rows' own dates, so late rows rewrite nothing."""
 
-    def load_csv(self, csv_path: str) -> None:
+    def load_csv(self, csv_path: str, header: str = HEADER) -> None:
         """Build the table from CSV exports, and store the counts before and after cleaning."""
         store = Store(self.spark, self.root)
-        self.stage_csv(store, csv_path)
+        self.stage_csv(store, csv_path, header)
         store.commit()
 
-    def stage_csv(self, store: Store, csv_path: str) -> None:
+    def stage_csv(self, store: Store, csv_path: str, header: str = HEADER) -> None:
         """Like :meth:`load_csv`, for a caller who commits ``store`` along with other tables."""
         # Parsing is the costly step, so the profile and the table share one pass over the text.
-        records = materialize_columns(read_interactions(self.spark, csv_path))
-        store.replace(LOAD_PROFILE, load_profile(records))
-        self.stage_history(store, records)
+        with spooled(read_interactions(self.spark, csv_path, header)) as records:
+            store.replace(LOAD_PROFILE, load_profile(records))
+            self.stage_history(store, records)
 
     def daily_summary(self) -> DataFrame:
         """Rows, uploaded rows, purchases and revenue for each stored day and for ``undated``."""
-        day = F.coalesce(F.col("event_date").cast("string"), F.lit("undated"))
+        day = F.coalesce(F.col("event_date").cast("string"), F.lit("undated")).alias("event_day")
         return (
             self.read()
             .groupBy("event_date")
             .agg(*measures(), F.count("upload_date").alias("uploaded_events"))
-            .select(day.alias("event_day"), "total_events", "uploaded_events", "purchases", revenue())
+            .select(day, "total_events", "uploaded_events", "purchases", revenue())
         )
 
     def _build(self, store: Store, features: DataFrame) -> None:
         store.replace(FEATURE_ROWS, features)
 
     def _merge(self, store: Store, features: DataFrame) -> None:
-        store.append(FEATURE_ROWS, features)
+        store.add(FEATURE_ROWS, features)
 
     def _present(self, store: Store) -> DataFrame:
         return store.read(FEATURE_ROWS)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from tillscope.operators.csv_quality import faulty_lines
-from tillscope.storage.store import Store, Table
+from tillscope.storage.store import Table, publish
 
 QUARANTINE = Table(
     "quarantine",
@@ -13,7 +13,4 @@ QUARANTINE = Table(
 
 def quarantine_lines(lines: DataFrame, output: str) -> DataFrame:
     """Store the faulty ones of ``lines`` with their reasons, and return them as stored."""
-    store = Store(lines.sparkSession, output)
-    store.replace(QUARANTINE, faulty_lines(lines))
-    store.commit()
-    return store.read(QUARANTINE)
+    return publish(faulty_lines(lines), QUARANTINE, output)

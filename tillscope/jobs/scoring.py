@@ -7,10 +7,12 @@ from pyspark.sql import DataFrame
 from tillscope.models.examples import feature_array
 from tillscope.models.forest import PurchaseModel
 from tillscope.models.selection import Search, Training, train
-from tillscope.operators.users import features_before_and_after
-from tillscope.storage.store import Store, Table
+from tillscope.operators.users import active_user_features
+from tillscope.storage.store import Table, publish
 
-SCORES = Table("scores", "user_id bigint, features array<double>, probability double, prediction int")
+SCORES = Table(
+    "scores", "user_id bigint, features array<double>, probability double, prediction int"
+)
 
 
 def train_and_save(users: DataFrame, model_folder: str, search: Search = Search()) -> Training:
@@ -24,10 +26,6 @@ def score_active_users(
     history: DataFrame, uploads: DataFrame, model_folder: str, output: str
 ) -> DataFrame:
     """Store the saved model's score for each user in ``uploads``, from all that they have done."""
-    spark = history.sparkSession
-    model = PurchaseModel.load(spark, model_folder)
-    active = features_before_and_after(history, uploads).where("is_current")
-    store = Store(spark, output)
-    store.replace(SCORES, model.score(active).withColumn("features", feature_array(model.features)))
-    store.commit()
-    return store.read(SCORES)
+    model = PurchaseModel.load(history.sparkSession, model_folder)
+    scores = model.score(active_user_features(history, uploads))
+    return publish(scores.withColumn("features", feature_array(model.features)), SCORES, output)

@@ -21,6 +21,7 @@ from tillscope.operators.funnels import ALL
 from tillscope.operators.panels import MODEL_METRICS
 from tillscope.operators.tallies import FUNNEL_COUNTS
 from tillscope.rules import SEGMENTATION
+from tillscope.sources.csv import HEADER
 from tillscope.storage.files import SharedPath
 
 TOP_FEATURES = 5
@@ -39,7 +40,7 @@ class RunSummary:
 
 
 def run_and_summarise(
-    spark: SparkSession, csv_path: str, output: str, search: Search = Search()
+    spark: SparkSession, csv_path: str, output: str, search: Search = Search(), header: str = HEADER
 ) -> RunSummary:
     """Run the analysis and write ``run.log`` and ``summary.txt`` to a new folder in ``output/runs``.
 
@@ -49,7 +50,7 @@ def run_and_summarise(
     folder = SharedPath(spark, f"{output}/runs/{name}")
     started = time.monotonic()
     with _logging_to(folder / "run.log"):
-        store = run_analysis(spark, csv_path, output, search)
+        store = run_analysis(spark, csv_path, output, search, header)
     seconds = time.monotonic() - started
 
     report, cv_fits = store.read(REPORT), store.progress["cv_fits"]

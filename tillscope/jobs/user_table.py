@@ -7,9 +7,15 @@ from pyspark.sql import functions as F
 
 from tillscope.functions.events import count_events
 from tillscope.jobs.maintained import MaintainedTable
-from tillscope.operators.journeys import PAIR
-from tillscope.operators.users import ADDITIVE_TOTALS, FEATURES, added_totals, derive_features, label
+from tillscope.operators.users import (
+    ADDITIVE_TOTALS,
+    FEATURES,
+    added_totals,
+    derive_features,
+    label,
+)
 from tillscope.rules import PURCHASE
+from tillscope.schemas import PAIR
 from tillscope.storage.store import Store, Table
 from tillscope.storage.totals import accumulate
 
@@ -29,16 +35,16 @@ class UserTable(MaintainedTable):
     """Stores each user's totals and seen products, so exact features never need the raw history."""
 
     def _build(self, store: Store, features: DataFrame) -> None:
-        store.replace(SEEN_PRODUCTS, features.select(*PAIR).distinct())
-        store.replace(USER_TOTALS, _totals(features, store.last_write(SEEN_PRODUCTS)))
+        seen = store.replace(SEEN_PRODUCTS, features.select(*PAIR).distinct())
+        store.replace(USER_TOTALS, _totals(features, seen))
 
     def _merge(self, store: Store, features: DataFrame) -> None:
         pairs = features.select(*PAIR).distinct()
-        store.append(SEEN_PRODUCTS, pairs.join(store.read(SEEN_PRODUCTS), list(PAIR), "left_anti"))
+        unseen = pairs.join(store.read(SEEN_PRODUCTS), list(PAIR), "left_anti")
         accumulate(
             store,
             USER_TOTALS,
-            _totals(features, store.last_write(SEEN_PRODUCTS)),
+            _totals(features, store.add(SEEN_PRODUCTS, unseen)),
             sums=[*ADDITIVE_TOTALS, "purchase_count"],
             maxima=["max_price", "last_upload_date"],
         )

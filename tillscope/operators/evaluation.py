@@ -104,7 +104,7 @@ def approx_feature_aucs(users: DataFrame, points: int = 1000) -> DataFrame:
     moves its distribution by at most ``1.2 / points``, and so the area by at most twice that.
     """
     per_class = points // 2
-    shares = [(step + 0.5) / per_class for step in range(per_class)]
+    shares = F.expr(f"array({', '.join(f'{(n + 0.5) / per_class}D' for n in range(per_class))})")
     sketches = (
         _feature_scores(users, LABEL)
         .groupBy("feature", LABEL)

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from itertools import product
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillscope.functions.events import buyer_id, count_events
+from tillscope.functions.events import buyer_id, count_events, is_event
+from tillscope.functions.labels import index_of
 from tillscope.functions.rates import conversion_rate, funnel_rates, percent, view_to_purchase
 from tillscope.operators.cleaning import dated
 from tillscope.operators.joins import attach_row
@@ -119,15 +121,13 @@ def category_funnel(features: DataFrame) -> DataFrame:
 
     Rows are tallied under their own category first; only those tallies are copied up the tree.
     """
-    levels = F.split("category_code", r"\.")
-    paths = F.transform("levels", lambda _, at: F.array_join(F.slice("levels", 1, at + 1), "."))
-    additive = (*FUNNEL_COUNTS, "revenue_cents")
+    depths = F.sequence(F.lit(1), F.size(F.split("category_code", r"\.")))
+    path = F.expr("substring_index(category_code, '.', depth)").alias("category_path")
     return (
         tally(features, "category_code", buyer_id().alias("buyer"))
-        .withColumn("levels", levels)
-        .select(F.posexplode(paths).alias("dots", "category_path"), "buyer", *additive)
-        .groupBy("category_path", (F.col("dots") + 1).alias("depth"))
-        .agg(*sums(*additive), F.count_distinct("buyer").alias("buyers"))
+        .withColumn("depth", F.explode(depths))
+        .groupBy(path, "depth")
+        .agg(*sums(*FUNNEL_COUNTS, "revenue_cents"), F.count_distinct("buyer").alias("buyers"))
         .select("category_path", "depth", *FUNNEL_COUNTS, "buyers", revenue(), view_to_purchase())
     )
 
@@ -138,48 +138,51 @@ def conversion_cube(
     """Conversion and exact distinct users by time of day, day type and price band, with subtotals.
 
     Pass the rules that ``features`` were enriched with. A distinct count under ``cube`` would
-    shuffle each user once per cell. Instead a user is reduced to one bit mask of the finest cells
-    that they appear in, and counts towards each cell of the cube that overlaps the mask.
+    shuffle each user once per cell. Instead every finest cell is a bit, and one scan yields both
+    the funnel of each bit and the mask of each user's bits. A cell of the cube then adds up the
+    funnels and users whose masks overlap its own.
     """
-    values = {
+    labels = {
         "time_segment": day_parts.names,
         "day_type": ("weekday", "weekend"),
         "price_category": price_bands.names,
     }
-    dimensions = list(values)
-    finest = list(product(*values.values()))
-    if len(finest) >= 64:
-        raise ValueError(f"{len(finest)} combinations of labels do not fit a 64-bit mask")
+    place = F.lit(0)
+    for dimension, names in labels.items():
+        place = place * len(names) + index_of(F.col(dimension), names)
 
     day_type = F.when(F.col("is_weekend") == 1, "weekend").otherwise("weekday")
-    rows = features.withColumn("day_type", day_type)
-    counts = (
-        tally(rows, *dimensions)
-        .cube(*dimensions)
-        .agg(*sums(*FUNNEL_COUNTS))
-        .fillna(ALL, subset=dimensions)
-    )
-
-    place = F.lit(0)
-    for name, labels in values.items():
-        place = place * len(labels) + F.array_position(F.lit(list(labels)), F.col(name)) - 1
-    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), place.cast("int"))
-    masks = rows.groupBy("user_id").agg(F.bit_or(bit).alias("mask")).groupBy("mask").count()
-
-    cell_masks: dict[tuple[str, ...], int] = {}
-    for number, labels in enumerate(finest):
-        for cell in product(*((label, ALL) for label in labels)):
-            cell_masks[cell] = cell_masks.get(cell, 0) | 1 << number
-    cells = literal_array(
-        ((*cell, mask) for cell, mask in cell_masks.items()),
-        ", ".join([*(f"{name} string" for name in dimensions), "cell_mask bigint"]),
+    masks = (
+        features.withColumn("day_type", day_type)
+        .withColumn("bit", F.call_function("shiftleft", F.lit(1).cast("bigint"), place))
+        .groupingSets([["user_id"], ["bit", "event_type"]], "user_id", "bit", "event_type")
+        .agg(F.bit_or("bit").alias("mask"), F.count("*").alias("events"))
+        .groupBy("mask")
+        .agg(
+            F.count("user_id").alias("users"),
+            *(
+                F.sum(F.when(is_event(kind), F.col("events"))).alias(name)
+                for kind, name in zip(FUNNEL_EVENTS, FUNNEL_COUNTS)
+            ),
+        )
     )
-    users = (
-        masks.select("*", F.inline(cells))
+    return (
+        masks.select("*", F.inline(_cube_cells(labels)))
         .where(F.col("mask").bitwiseAND(F.col("cell_mask")) != 0)
-        .groupBy(*dimensions)
-        .agg(F.sum("count").alias("users"))
-    )
-    return counts.join(users, dimensions).select(
-        *dimensions, *FUNNEL_COUNTS, "users", conversion_rate()
+        .groupBy(*labels)
+        .agg(*sums(*FUNNEL_COUNTS, "users"))
+        .select("*", conversion_rate())
     )
+
+
+def _cube_cells(labels: dict[str, tuple[str, ...]]) -> Column:
+    """Every cell of the cube, with the ``cell_mask`` of the finest cells that it covers."""
+    finest = list(product(*labels.values()))
+    if len(finest) >= 64:
+        raise ValueError(f"{len(finest)} combinations of labels do not fit a 64-bit mask")
+    masks: dict[tuple[str, ...], int] = defaultdict(int)
+    for number, names in enumerate(finest):
+        for cell in product(*((name, ALL) for name in names)):
+            masks[cell] |= 1 << number
+    columns = ", ".join([*(f"{dimension} string" for dimension in labels), "cell_mask bigint"])
+    return literal_array(((*cell, mask) for cell, mask in masks.items()), columns)

@@ -27,7 +27,7 @@ def join_summary(
     Adaptive execution does not split a skewed join that reads straight from an aggregate. So the
     summaries of the hottest keys are broadcast and their rows are joined where they were read.
     Every other key takes the shuffle, and none of those has more rows than ``hot_key_rows`` or
-    one ``broadcast_keys``-th of the total. Keys must not be null.
+    one ``broadcast_keys``-th of the total. Keys must not be null. ``rows`` are read twice.
     """
     keys = list(keys)
     summary = summary.where(F.col(row_count) > 0)

@@ -7,13 +7,14 @@ Equal times count as being in order, and undated rows are left out.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillscope.functions.clock import whole_seconds_between
-from tillscope.functions.events import count_events, is_event, time_of
+from tillscope.functions.events import count_events, time_of
 from tillscope.functions.money import to_cents, to_dollars
 from tillscope.functions.rates import percent
 from tillscope.operators.cleaning import dated
@@ -21,15 +22,14 @@ from tillscope.operators.joins import join_summary
 from tillscope.operators.ordering import running_totals
 from tillscope.operators.tallies import sums
 from tillscope.rules import CART, FUNNEL_EVENTS, PURCHASE, VIEW
+from tillscope.schemas import PAIR
 from tillscope.storage.scratch import materialize
 
-PAIR = ("user_id", "product_id")
-
 
 def ordered_funnel(features: DataFrame) -> DataFrame:
     """How many user-product pairs, and users, get from view to cart to purchase in that order."""
-    steps = _steps(features, *FUNNEL_EVENTS)
-    pairs = steps.groupBy(*PAIR).agg(
+    by_pair = _steps(features, *FUNNEL_EVENTS).groupBy(*PAIR)
+    pairs = by_pair.agg(
         F.min(time_of(VIEW)).alias("first_view"),
         F.max(time_of(CART)).alias("last_cart"),
         F.max(time_of(PURCHASE)).alias("last_purchase"),
@@ -47,7 +47,7 @@ def ordered_funnel(features: DataFrame) -> DataFrame:
     )
     candidates = started.where(F.isnotnull("candidate")).select("user_id", "candidate.*")
     finished = (
-        join_summary(steps.where(is_event(CART)), candidates, PAIR, "carts")
+        join_summary(_rows_of(features, CART), candidates, PAIR, "carts")
         .where(F.col("event_time").between(F.col("first_view"), F.col("last_purchase")))
         .select(*PAIR, F.lit(1).alias(PURCHASE))
         .distinct()
@@ -76,7 +76,8 @@ def ordered_funnel(features: DataFrame) -> DataFrame:
 
 def direct_buys(features: DataFrame) -> DataFrame:
     """Per brand, the purchases that no cart of the same user and product came before."""
-    bought = _with_milestone(features, PURCHASE, CART, F.min(time_of(CART)).alias("first_cart"))
+    first_cart = F.min(time_of(CART)).alias("first_cart")
+    bought = _with_milestone(features, PURCHASE, ["brand", "price"], CART, first_cart)
     direct = F.isnull("first_cart") | (F.col("first_cart") > F.col("event_time"))
     direct_cents = F.when(direct, to_cents(F.col("price"))).otherwise(0.0)
     return bought.groupBy("brand").agg(
@@ -90,7 +91,7 @@ def direct_buys(features: DataFrame) -> DataFrame:
 def abandoned_carts(features: DataFrame) -> DataFrame:
     """Per user and product, the carts that no purchase followed, and the last one's price."""
     last_purchase = F.max(time_of(PURCHASE)).alias("last_purchase")
-    carts = _with_milestone(features, CART, PURCHASE, last_purchase)
+    carts = _with_milestone(features, CART, ["price"], PURCHASE, last_purchase)
     left = F.isnull("last_purchase") | (F.col("last_purchase") < F.col("event_time"))
     return (
         carts.where(left)
@@ -110,7 +111,8 @@ def time_to_purchase(features: DataFrame) -> DataFrame:
     The percentiles are exact. They are read off running counts of the distinct delays, because
     ``percentile`` would hold all delays of a band in the memory of one task.
     """
-    bought = _with_milestone(features, PURCHASE, VIEW, F.min(time_of(VIEW)).alias("first_view"))
+    first_view = F.min(time_of(VIEW)).alias("first_view")
+    bought = _with_milestone(features, PURCHASE, ["price_category"], VIEW, first_view)
     seen, paid = F.col("first_view"), F.col("event_time")
     delays = (
         bought.withColumn("delay", F.when(seen <= paid, whole_seconds_between(seen, paid)))
@@ -139,8 +141,15 @@ def _steps(features: DataFrame, *event_types: str) -> DataFrame:
     return dated(features).where(F.col("event_type").isin(*event_types))
 
 
-def _with_milestone(features: DataFrame, kind: str, other: str, milestone: Column) -> DataFrame:
-    """The rows of type ``kind``, each with a ``milestone`` from its pair's ``other`` rows."""
+def _rows_of(features: DataFrame, kind: str, *columns: str) -> DataFrame:
+    """The carts or purchases, a small part of the log, set aside so that it is scanned once."""
+    return materialize(_steps(features, kind).select(*PAIR, "event_time", *columns))
+
+
+def _with_milestone(
+    features: DataFrame, kind: str, columns: Sequence[str], other: str, milestone: Column
+) -> DataFrame:
+    """``columns`` of the rows of type ``kind``, with a ``milestone`` of their pair's ``other``."""
     pairs = _steps(features, kind, other).groupBy(*PAIR)
     summary = pairs.agg(milestone, count_events(kind).alias("pair_rows"))
-    return join_summary(_steps(features, kind), summary, PAIR, "pair_rows")
+    return join_summary(_rows_of(features, kind, *columns), summary, PAIR, "pair_rows")

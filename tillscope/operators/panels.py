@@ -12,6 +12,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillscope.functions.labels import index_of
 from tillscope.functions.rates import ratio_or_zero
 from tillscope.operators.funnels import time_conversion
 from tillscope.operators.revenue import revenue_by_price_category, top_brands
@@ -77,7 +78,7 @@ def time_conversion_panel(features: DataFrame, day_parts: DayParts = DAY_PARTS)
 
 def price_categories_panel(features: DataFrame, bands: PriceBands = PRICE_BANDS) -> DataFrame:
     """The revenue of the price bands that sold anything, cheapest first."""
-    place = F.array_position(F.lit(list(bands.names)), F.col("price_category"))
+    place = index_of(F.col("price_category"), bands.names)
     ordered = _numbered(revenue_by_price_category(features), place)
     return _panel("price_categories", ordered, label="price_category", value="revenue")
 

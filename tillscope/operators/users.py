@@ -7,7 +7,9 @@ spreads even the heaviest account over the cluster.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillscope.functions.events import count_events, is_event
@@ -18,6 +20,7 @@ from tillscope.operators.customers import latest_date
 from tillscope.operators.ordering import running_totals
 from tillscope.operators.tallies import FUNNEL_COUNTS, MEASURES, revenue, sums, tally
 from tillscope.rules import CART, PURCHASE, VIEW
+from tillscope.schemas import PAIR
 
 # The inputs of the purchase models, in the order of the feature vector.
 FEATURES = (
@@ -76,49 +79,40 @@ def point_in_time_features(features: DataFrame, horizon_days: int = 14) -> DataF
     return users.select("user_id", cutoff_date.alias("cutoff_date"), *FEATURES, label())
 
 
-def features_before_and_after(history: DataFrame, uploads: DataFrame) -> DataFrame:
-    """Features of two populations from one pass, told apart by ``is_current``.
+def active_user_features(history: DataFrame, uploads: DataFrame) -> DataFrame:
+    """The features of every user who is active in ``uploads``, from both inputs together."""
+    is_active = F.bool_or("is_current").alias("is_active")
+    users = _per_user(_both_periods(history, uploads), F.lit(True), is_active)
+    return users.where("is_active").select("user_id", *FEATURES)
 
-    False: every user of ``history``, from that alone. True: every user active in ``uploads``, from
-    both together.
-    """
-    rows = history.withColumn("is_new", F.lit(False)).unionByName(
-        uploads.withColumn("is_new", F.lit(True)), allowMissingColumns=True
-    )
 
-    def population(is_current: bool, counted: Column, makes_member: Column) -> Column:
-        return F.struct(
-            F.lit(is_current).alias("is_current"),
-            F.bool_or(makes_member).alias("is_member"),
-            F.bool_or(counted).cast("bigint").alias("unique_products"),
-            *_row_totals(counted),
-        )
+def features_before_and_after(history: DataFrame, uploads: DataFrame) -> DataFrame:
+    """Features of two populations, told apart by ``is_current``.
 
-    is_new = F.col("is_new")
-    both = F.array(population(False, ~is_new, ~is_new), population(True, F.lit(True), is_new))
-    users = (
-        rows.groupBy("user_id", "product_id")
-        .agg(both.alias("populations"))
-        .select("user_id", F.inline("populations"))
-        .groupBy("user_id", "is_current")
-        .agg(
-            F.bool_or("is_member").alias("is_member"),
-            *sums(*ADDITIVE_TOTALS),
-            F.max("max_price").alias("max_price"),
-        )
+    False: every user of ``history``, from that alone. True: the :func:`active_user_features`. The
+    history is aggregated only once, as the second follows from what the uploads add to the first.
+    """
+    rows = _both_periods(history, uploads)
+    first_seen = rows.groupBy(*PAIR).agg(F.bool_and("is_current").alias("is_current"))
+    so_far = Window.partitionBy("user_id").orderBy("is_current")
+    running = {name: F.sum(name).over(so_far) for name in ADDITIVE_TOTALS}
+    totals = added_totals(rows, first_seen, by=["user_id", "is_current"]).withColumns(
+        {**running, "max_price": F.max("max_price").over(so_far)}
     )
-    return derive_features(users.where("is_member")).select("user_id", "is_current", *FEATURES)
+    return derive_features(totals).select("user_id", "is_current", *FEATURES)
 
 
-def added_totals(features: DataFrame, new_products: DataFrame, *more: Column) -> DataFrame:
-    """What ``features`` add to each user's totals, on batches or streams; ``more`` adds aggregates.
+def added_totals(
+    features: DataFrame, new_products: DataFrame, *more: Column, by: Sequence[str] = ("user_id",)
+) -> DataFrame:
+    """What ``features``, a batch or stream, add to each user's totals; ``more`` adds aggregates.
 
     ``new_products`` holds, once each, the user-product pairs among them that were not seen before.
     """
-    sightings = new_products.select("user_id", F.lit(True).alias("is_sighting"))
+    sightings = new_products.select(*by, F.lit(True).alias("is_sighting"))
     return (
         features.unionByName(sightings, allowMissingColumns=True)
-        .groupBy("user_id")
+        .groupBy(*by)
         .agg(
             F.count("is_sighting").alias("unique_products"),
             *_row_totals(F.isnull("is_sighting")),
@@ -147,7 +141,7 @@ def label() -> Column:
 def heavy_user_impact(features: DataFrame, regular_pct: int = 99) -> DataFrame:
     """The funnel and revenue of the most active accounts beside those of everyone else.
 
-    ``threshold`` is the exact ``regular_pct`` percentile of rows per user; users above it are heavy.
+    Heavy users lie above ``threshold``, the exact ``regular_pct`` percentile of rows per user.
     """
     by_activity = (
         tally(features, "user_id")
@@ -173,6 +167,12 @@ def heavy_user_impact(features: DataFrame, regular_pct: int = 99) -> DataFrame:
     )
 
 
+def _both_periods(history: DataFrame, uploads: DataFrame) -> DataFrame:
+    current = uploads.withColumn("is_current", F.lit(True))
+    earlier = history.withColumn("is_current", F.lit(False))
+    return earlier.unionByName(current, allowMissingColumns=True)
+
+
 def _row_totals(counted: Column) -> list[Column]:
     """Aggregates over the ``counted`` rows: every total but the distinct products."""
     price = F.when(counted, F.col("price"))

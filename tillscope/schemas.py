@@ -26,6 +26,9 @@ INTERACTIONS = StructType(
     ]
 )
 
+# One user's dealings with one product.
+PAIR = ("user_id", "product_id")
+
 # Interactions delivered after the history. All rows of one upload_date form one upload.
 UPLOADS = StructType([StructField("upload_date", DateType()), *INTERACTIONS.fields])
 

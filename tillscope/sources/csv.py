@@ -7,10 +7,12 @@ skipped wherever it stands, and an unreadable value costs one field instead of a
 
 from __future__ import annotations
 
+import csv
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import DoubleType, LongType, TimestampNTZType
 
 from tillscope.functions.parsing import parse_clock_time, parse_number, parse_whole_number
@@ -24,52 +26,64 @@ _PARSERS = {
     DoubleType(): parse_number,
 }
 
-_LINE_SCHEMA = "line_text string"
-_FILE_OPTIONS = {"recursiveFileLookup": "true", "lineSep": "\n"}
-
-# All fields are read as text, so a line counts as corrupt only for a wrong number of fields.
-_FIELD_SCHEMA = ", ".join(f"{name} string" for name in (*INTERACTIONS.names, "corrupt"))
 _FIELD_LIMIT = 1024
 _CSV_OPTIONS = {
     "columnNameOfCorruptRecord": "corrupt",
     "escape": '"',
     "maxColumns": str(_FIELD_LIMIT),
 }
-_SURPLUS_FIELDS = rf'(?s)\A((?>"[^"]*",|[^,]*,){{{len(INTERACTIONS)}}}).*'
 
 
-def read_interactions(spark: SparkSession, path: str) -> DataFrame:
-    """One typed, uncleaned row per record of the CSV file or folder at ``path``."""
-    return _parse_files(spark.read.schema(_LINE_SCHEMA).options(**_FILE_OPTIONS).text(path))
+def read_interactions(spark: SparkSession, path: str, header: str = HEADER) -> DataFrame:
+    """One typed, uncleaned row per record of the CSV file or folder at ``path``.
+
+    ``header`` is the files' header line. It may order the columns differently and name others.
+    """
+    return _parse(_lines(spark.read, path), header)
 
 
 def stream_interactions(
-    spark: SparkSession, folder: str, files_per_batch: int | None = None
+    spark: SparkSession, folder: str, files_per_batch: int | None = None, header: str = HEADER
 ) -> DataFrame:
     """Like :func:`read_interactions`, as a stream of the files that arrive in ``folder``."""
-    reader = spark.readStream.schema(_LINE_SCHEMA).options(**_FILE_OPTIONS)
+    reader = spark.readStream
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return _parse_files(reader.text(folder))
+    return _parse(_lines(reader, folder), header)
 
 
-def split_records(lines: DataFrame) -> DataFrame:
+def find_header(spark: SparkSession, path: str) -> str:
+    """The first line at ``path`` if it names any interaction column, else the usual header."""
+    first = _lines(spark.read, path).first()
+    is_header = first and set(_column_names(first.line_text)) & set(INTERACTIONS.names)
+    return first.line_text if is_header else HEADER
+
+
+def split_records(lines: DataFrame, header: str = HEADER) -> DataFrame:
     """Drop headers and blank lines; add each line's fields as text, and ``wrong_field_count``.
 
     Empty and missing fields are null, and surplus fields are ignored.
     """
+    names = _column_names(header)
+    if missing := [name for name in INTERACTIONS.names if name not in names]:
+        raise ValueError(f"the CSV header lacks {', '.join(missing)}: {header!r}")
+
     line = F.col("line_text")
     # The parser gives up on a line with too many fields, so long lines lose their surplus first.
-    bounded = F.when(F.octet_length(line) < _FIELD_LIMIT, line).otherwise(
-        F.regexp_replace(line, _SURPLUS_FIELDS, "$1")
-    )
-    fields = F.from_csv(bounded, _FIELD_SCHEMA, _CSV_OPTIONS)
+    surplus = rf'(?s)\A((?>"[^"]*",|[^,]*,){{{len(names)}}}).*'
+    is_short = F.octet_length(line) < _FIELD_LIMIT
+    bounded = F.when(is_short, line).otherwise(F.regexp_replace(line, surplus, "$1"))
+    # All fields are read as text, so a line counts as corrupt only for a wrong number of fields.
+    schema = ", ".join([*(f"field_{n} string" for n in range(len(names))), "corrupt string"])
     return (
-        lines.where((F.trim(line) != "") & (line != HEADER))
+        lines.where((F.trim(line) != "") & (line != header))
         # Filters are not pushed through a generator, so they cannot make Spark parse a line twice.
-        .select("*", F.inline(F.array(fields)))
-        .withColumn("wrong_field_count", F.col("corrupt").isNotNull())
-        .drop("corrupt")
+        .select("*", F.inline(F.array(F.from_csv(bounded, schema, _CSV_OPTIONS))))
+        .select(
+            *lines.columns,
+            *(F.col(f"field_{names.index(name)}").alias(name) for name in INTERACTIONS.names),
+            F.isnotnull("corrupt").alias("wrong_field_count"),
+        )
     )
 
 
@@ -95,7 +109,17 @@ def unpack_archive(lines: DataFrame, folder: str, subfolders: Sequence[str] = ()
     )
 
 
-def _parse_files(lines: DataFrame) -> DataFrame:
-    without_line_end = F.rtrim("line_text", F.lit("\r")).alias("line_text")
-    records = split_records(lines.select(without_line_end))
+def _column_names(header: str) -> list[str]:
+    return next(csv.reader(header.splitlines()), [])
+
+
+def _lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
+    line = F.col("value")
+    without_line_end = F.when(line.endswith("\r"), F.rtrim(line, F.lit("\r"))).otherwise(line)
+    files = reader.schema("value string").text(path, lineSep="\n", recursiveFileLookup=True)
+    return files.select(without_line_end.alias("line_text"))
+
+
+def _parse(lines: DataFrame, header: str) -> DataFrame:
+    records = split_records(lines, header)
     return records.select(*(typed_field(name).alias(name) for name in INTERACTIONS.names))

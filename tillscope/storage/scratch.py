@@ -8,6 +8,8 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -39,8 +41,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize_columns(rows: DataFrame) -> DataFrame:
-    """Like :func:`materialize` but as Parquet, which suits rows on the scale of the raw log."""
-    folder = new_folder(rows.sparkSession, "rows")
+@contextmanager
+def spooled(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like :func:`materialize`, for rows on the scale of the raw log.
+
+    They are written as Parquet to a new folder, which is removed again when the block ends.
+    """
+    spark = rows.sparkSession
+    folder = new_folder(spark, "spool")
     rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    try:
+        yield spark.read.schema(rows.schema).parquet(folder)
+    finally:
+        own = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        own.getFileSystem(spark._jsc.hadoopConfiguration()).delete(own, True)

@@ -20,21 +20,27 @@ from bisect import bisect_left
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillscope.sources.literals import no_rows
 from tillscope.storage.files import SharedPath
 
-# Optional boolean column of an upsert: true takes the row's key out of the table.
+# Optional boolean column of a write to a keyed table: true takes the row's key out of the table.
 REMOVED = "removed"
 
-# A keyed table is rewritten as one folder when it has gathered more folders than this.
-MAX_UPSERT_FOLDERS = 16
+# A day, or a table that is not filed by day, is rewritten as one folder when it lies in more.
+MAX_FOLDERS = 16
 
 _WRITE = "write"
 
+# What Spark calls the folder of the rows without a day.
+_NO_DAY = "__HIVE_DEFAULT_PARTITION__"
+
+# The writes that hold each day's folder, oldest first. An unfiled table has the single day "".
+Writes = dict[str, list[str]]
+
 
 @dataclass(frozen=True)
 class Table:
@@ -49,6 +55,10 @@ class Table:
         if self.key and self.filed_by and self.filed_by not in self.key:
             raise ValueError(f"the key of {self.name} must include {self.filed_by}")
 
+    @property
+    def column_names(self) -> list[str]:
+        return StructType.fromDDL(self.columns).names
+
 
 class Store:
     """The tables under ``root`` as of the last commit, plus the writes made through this object."""
@@ -59,79 +69,96 @@ class Store:
         self.version = self._last_version()
         state = json.loads(self._commit_file(self.version).read_text()) if self.version else {}
         self.progress: dict[str, Any] = state.get("progress", {})
-        self._folders: dict[str, list[str]] = state.get("folders", {})
-        self._writes = 0
+        self._tables: dict[str, Writes] = state.get("tables", {})
+        self._uncommitted = 0
 
     def read(self, table: Table, days: DataFrame | None = None) -> DataFrame:
         """The table's current rows; none if it was never written.
 
-        ``days``, a frame of one date column, narrows the scan to the rows filed under these days
-        or under no day.
+        With ``days``, a frame of one date column, only the rows filed under these days or under no
+        day are listed and read.
         """
-        folders = self.folders(table)
-        if not folders:
-            return no_rows(self.spark, table.columns)
-        rows = self._scan(table, folders)
-        if days is not None:
-            rows = rows.where(_is_among(F.col(table.filed_by), days))
-        if table.key and len(folders) > 1:
-            is_newest = F.col(_WRITE) == F.max(_WRITE).over(Window.partitionBy(*table.key))
-            rows = rows.withColumn("is_newest", is_newest).where("is_newest")
-        if table.key:
-            rows = rows.where(~F.col(REMOVED).eqNullSafe(True))
-        return rows.select(*_column_names(table))
-
-    def last_write(self, table: Table) -> DataFrame:
-        """The rows that the latest write added to the table."""
-        return self._scan(table, self.folders(table)[-1:]).select(*_column_names(table))
-
-    def replace(self, table: Table, rows: DataFrame) -> None:
-        """Make ``rows`` the table's whole content."""
-        self.append(table, rows)
-        del self._folders[table.name][:-1]
-
-    def append(self, table: Table, rows: DataFrame) -> None:
-        """Add ``rows`` without touching any existing file."""
-        self._writes += 1
-        name = f"{_WRITE}={self.version + 1:010d}-{self._writes:04d}-{uuid.uuid4().hex[:12]}"
-        folder = f"{self.root}/{table.name}/{name}"
-        rows = rows.select(*_column_names(table), *({REMOVED} & set(rows.columns)))
-        if table.filed_by:
-            # Rebalancing gathers a small day into one file and spreads a large one over many tasks.
-            rows.hint("rebalance", table.filed_by).write.partitionBy(table.filed_by).parquet(folder)
-        else:
-            rows.write.parquet(folder)
-        self._folders.setdefault(table.name, []).append(name)
-
-    def upsert(self, table: Table, rows: DataFrame) -> None:
-        """Write ``rows``, at most one per key, in place of the stored rows with the same keys."""
-        self.append(table, rows)
-        if len(self._folders[table.name]) > MAX_UPSERT_FOLDERS:
-            self.compact(table)
-
-    def compact(self, table: Table) -> None:
-        """Rewrite the table as a single folder with the same rows."""
-        self.replace(table, self.read(table))
+        writes = self._tables.get(table.name, {})
+        if writes and days is not None:
+            wanted = days.distinct().select(days[0].cast("string")).collect()
+            folders = {f"{table.filed_by}={day}" for (day,) in [*wanted, (_NO_DAY,)]}
+            writes = {day: names for day, names in writes.items() if day in folders}
+        return self._rows(table, writes)
+
+    def replace(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Make ``rows`` the table's whole content, and return them as written."""
+        self._tables[table.name] = {}
+        return self.add(table, rows)
+
+    def add(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Add ``rows`` without touching any existing file, and return them as written.
+
+        In a keyed table they take the place of the stored rows with the same keys, and must hold
+        each key at most once.
+        """
+        written = self._write(table, rows)
+        writes = self._tables.setdefault(table.name, {})
+        writes.update({day: writes.get(day, []) + names for day, names in written.items()})
+        crowded = {day: names for day, names in writes.items() if len(names) > MAX_FOLDERS}
+        if crowded:
+            for day in crowded:
+                del writes[day]
+            writes.update(self._write(table, self._rows(table, crowded)))
+        return self._rows(table, written)
 
     def commit(self) -> None:
         """Publish the writes and ``progress``. Fails if another writer has committed meanwhile."""
-        state = {"folders": self._folders, "progress": self.progress}
+        state = {"tables": self._tables, "progress": self.progress}
         self._commit_file(self.version + 1).write_text(json.dumps(state, indent=1))
         self.version += 1
-        self._writes = 0
+        self._uncommitted = 0
 
     def folders(self, table: Table) -> list[str]:
-        """The Parquet folders that make up the table, oldest first."""
-        return [f"{self.root}/{table.name}/{name}" for name in self._folders.get(table.name, [])]
-
-    def unused_folders(self, table: Table) -> list[str]:
-        """Folders of replaced versions and of runs that never committed."""
-        home = self.root / table.name
-        return sorted({f"{home}/{name}" for name in home.names()} - set(self.folders(table)))
-
-    def _scan(self, table: Table, folders: list[str]) -> DataFrame:
-        reader = self.spark.read.schema(f"{table.columns}, {REMOVED} boolean, {_WRITE} string")
-        return reader.option("basePath", f"{self.root}/{table.name}").parquet(*folders)
+        """The folders of the writes that the table's rows lie in, oldest first."""
+        names = set().union(*self._tables.get(table.name, {}).values())
+        return [f"{self.root}/{table.name}/{name}" for name in sorted(names)]
+
+    def unused_folders(self) -> list[str]:
+        """Folders of replaced rows and of runs that never committed. Ask while no job runs."""
+        unused = []
+        for table, writes in self._tables.items():
+            for name in (self.root / table).names():
+                folder = self.root / table / name
+                live_days = {day for day, names in writes.items() if name in names}
+                if not live_days and name.startswith(f"{_WRITE}="):
+                    unused.append(str(folder))
+                elif any(live_days):
+                    unused += [f"{folder}/{day}" for day in folder.names() if day not in live_days]
+        return unused
+
+    def _write(self, table: Table, rows: DataFrame) -> Writes:
+        self._uncommitted += 1
+        name = f"{_WRITE}={self.version + 1:010d}-{self._uncommitted:04d}-{uuid.uuid4().hex[:12]}"
+        folder = self.root / f"{table.name}/{name}"
+        rows = rows.select(*table.column_names, *({REMOVED} & set(rows.columns)))
+        if not table.filed_by:
+            rows.write.parquet(str(folder))
+            return {"": [name]}
+        # Rebalancing gathers a small day into one file and spreads a large one over many tasks.
+        by_day = rows.hint("rebalance", table.filed_by)
+        by_day.write.partitionBy(table.filed_by).parquet(str(folder))
+        return {day: [name] for day in folder.names()}
+
+    def _rows(self, table: Table, writes: Writes) -> DataFrame:
+        if not writes:
+            return no_rows(self.spark, table.columns)
+        home = f"{self.root}/{table.name}"
+        rows = (
+            self.spark.read.schema(f"{table.columns}, {REMOVED} boolean, {_WRITE} string")
+            .option("basePath", home)
+            .parquet(*(f"{home}/{name}/{day}" for day, names in writes.items() for name in names))
+        )
+        if table.key and any(len(names) > 1 for names in writes.values()):
+            is_newest = F.col(_WRITE) == F.max(_WRITE).over(Window.partitionBy(*table.key))
+            rows = rows.withColumn("is_newest", is_newest).where("is_newest")
+        if table.key:
+            rows = rows.where(~F.col(REMOVED).eqNullSafe(True))
+        return rows.select(*table.column_names)
 
     def _commit_file(self, version: int) -> SharedPath:
         return self.root / f"_commits/{version:010d}.json"
@@ -144,11 +171,9 @@ class Store:
         return bisect_left(range(1, beyond), True, key=lambda v: not self._commit_file(v).exists())
 
 
-def _column_names(table: Table) -> list[str]:
-    return StructType.fromDDL(table.columns).names
-
-
-def _is_among(day: Column, days: DataFrame) -> Column:
-    """A literal test that Spark can prune folders with. The calendar bounds its length."""
-    distinct_days = days.select(F.unix_date(days.columns[0])).distinct().collect()
-    return day.isNull() | F.unix_date(day).isin([number for (number,) in distinct_days])
+def publish(rows: DataFrame, table: Table, root: str) -> DataFrame:
+    """Commit ``rows`` as the whole of ``table`` under ``root``, and return them as stored."""
+    store = Store(rows.sparkSession, root)
+    stored = store.replace(table, rows)
+    store.commit()
+    return stored

@@ -50,9 +50,9 @@ class LiveTopBrands(LiveTable):
 
     def _apply(self, store: Store, batch: DataFrame) -> None:
         added = sales(batch, *WINDOW_SALES.key)
-        accumulate(store, WINDOW_SALES, added, sums=["num_sales", "revenue_cents"])
-        touched = store.read(WINDOW_SALES, days=batch.select("window_date")).select("*", revenue())
-        store.upsert(LEADERBOARD, top(touched, by_revenue("brand"), self.k, ["window_start"]))
+        changed = accumulate(store, WINDOW_SALES, added, sums=["num_sales", "revenue_cents"])
+        rivals = store.read(WINDOW_SALES, days=changed.select("window_date")).select("*", revenue())
+        store.add(LEADERBOARD, top(rivals, by_revenue("brand"), self.k, ["window_start"]))
 
     def _present(self, store: Store) -> DataFrame:
         return store.read(LEADERBOARD)

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from tillscope.functions.events import is_event, time_of
 from tillscope.operators.cleaning import dated
-from tillscope.operators.journeys import PAIR
 from tillscope.rules import CART, PURCHASE
+from tillscope.schemas import PAIR
 from tillscope.storage.scratch import materialize
 from tillscope.storage.store import Store, Table
 from tillscope.streaming.live import LiveTable
@@ -26,8 +26,9 @@ STEPS = Table(
 OUTCOMES = Table(
     "outcomes",
     "user_id bigint, product_id bigint, cart_time timestamp_ntz, purchase_time timestamp_ntz, "
-    "outcome string",
-    key=(*PAIR, "cart_time"),
+    "outcome string, cart_date date",
+    key=(*PAIR, "cart_date", "cart_time"),
+    filed_by="cart_date",
 )
 
 # The unit of matching. Cutting by day spreads even one very busy user and product over many tasks.
@@ -51,11 +52,11 @@ class LiveCartOutcomes(LiveTable):
         day = F.col("cart_date")
         nearby = store.read(STEPS, days=arrived.select(F.explode(F.array(day, F.date_add(day, 1)))))
         earlier = _by_cart_day(nearby).join(arrived, _CART_DAY, "left_semi")
-        store.upsert(OUTCOMES, _settle(arrived.unionByName(earlier)))
-        store.append(STEPS, steps)
+        store.add(OUTCOMES, _settle(arrived.unionByName(earlier)))
+        store.add(STEPS, steps)
 
     def _present(self, store: Store) -> DataFrame:
-        return store.read(OUTCOMES)
+        return store.read(OUTCOMES).drop("cart_date")
 
 
 def _by_cart_day(steps: DataFrame) -> DataFrame:
@@ -75,7 +76,7 @@ def _settle(steps: DataFrame) -> DataFrame:
         .where(is_event(CART))
         .dropDuplicates([*_CART_DAY, "event_time"])
         .select(
-            *PAIR,
+            *_CART_DAY,
             F.col("event_time").alias("cart_time"),
             F.when(in_time, next_purchase).alias("purchase_time"),
             F.when(in_time, "bought").otherwise("abandoned").alias("outcome"),

@@ -33,7 +33,7 @@ class LiveSegments(LiveTable):
     def _apply(self, store: Store, batch: DataFrame) -> None:
         changed = materialize(batch)
         advance_latest_date(store, changed.select(F.col("last_purchase").alias("event_date")))
-        store.upsert(BUYERS, changed.where(F.isnotnull("user_id")))
+        store.add(BUYERS, changed.where(F.isnotnull("user_id")))
 
     def _present(self, store: Store) -> DataFrame:
         return assign_segments(score_buyers(store.read(BUYERS), stored_latest_date(store)))

@@ -72,7 +72,7 @@ class LiveHourlyFunnel(LiveTable):
 
     def _apply(self, store: Store, batch: DataFrame) -> None:
         is_late = F.col("is_late")
-        store.append(LATE_ROWS, batch.where(is_late))
+        store.add(LATE_ROWS, batch.where(is_late))
         hours = batch.groupBy(F.window("event_time", "1 hour")["start"].alias("window_start")).agg(
             *(
                 F.count_if(is_event(kind) & ~is_late).alias(name)

@@ -12,7 +12,7 @@ class LiveFeatures(LiveTable):
     """``root`` may hold a feature table that a batch load has built; the stream then extends it."""
 
     def _apply(self, store: Store, batch: DataFrame) -> None:
-        store.append(FEATURE_ROWS, batch.withColumn("upload_date", F.lit(None).cast("date")))
+        store.add(FEATURE_ROWS, batch.withColumn("upload_date", F.lit(None).cast("date")))
 
     def _present(self, store: Store) -> DataFrame:
         return store.read(FEATURE_ROWS).drop("upload_date")

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame
 
 from tillscope.functions.events import is_event
 from tillscope.models.forest import ForestSetting, PurchaseModel, fit_purchase_model
-from tillscope.operators.journeys import PAIR
 from tillscope.operators.users import added_totals, derive_features, leak_free_user_features
 from tillscope.rules import PURCHASE
+from tillscope.schemas import PAIR
 from tillscope.storage.store import Store, Table
 from tillscope.streaming.live import STATE_ON_DISK, LiveTable
 
@@ -49,7 +49,7 @@ class LiveIntent(LiveTable):
         return added_totals(browsing, browsing.select(*PAIR).dropDuplicates())
 
     def _apply(self, store: Store, batch: DataFrame) -> None:
-        store.upsert(INTENT, self.model.score(derive_features(batch)))
+        store.add(INTENT, self.model.score(derive_features(batch)))
 
     def _present(self, store: Store) -> DataFrame:
         return store.read(INTENT)

@@ -54,7 +54,7 @@ class LiveSessions(LiveTable):
             .withColumn(REMOVED, ~F.col("key").eqNullSafe(own_key))
             .withColumns({name: F.col("key")[name] for name in SESSIONS.key})
         )
-        store.upsert(SESSIONS, changes)
+        store.add(SESSIONS, changes)
 
     def _visits_near(self, store: Store, arrived: DataFrame) -> DataFrame:
         reach = math.ceil(self.gap / timedelta(days=1))
