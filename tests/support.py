@@ -54,7 +54,7 @@ def assert_matches_sql(frame: DataFrame, data_dir: str, sql: str) -> None:
 
 
 def pairwise_auc(scores, labels) -> float:
-    """The share of buyer and non-buyer pairs that ``scores`` order correctly, ties counting half."""
+    """The share of buyer and non-buyer pairs that ``scores`` order rightly; ties count half."""
     others = sorted(score for score, label in zip(scores, labels) if not label)
     buyers = [score for score, label in zip(scores, labels) if label]
     wins = sum(bisect_left(others, score) + bisect_right(others, score) for score in buyers) / 2

@@ -7,7 +7,7 @@ from tillscope.plans.catalogue import catalogue
 
 pytestmark = pytest.mark.parametrize(
     ("query", "sql"),
-    [pytest.param(query.run, query.sql, id=name) for name, query in catalogue().items() if query.sql],
+    [pytest.param(q.run, q.sql, id=name) for name, q in catalogue().items() if q.sql],
 )
 
 

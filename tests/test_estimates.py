@@ -33,7 +33,8 @@ def test_brand_reach(spark, data_dir):
         SELECT brand, count(*) AS n, count(DISTINCT user_id) AS users,
             count(DISTINCT product_id) AS products
         FROM {HISTORY_SQL} GROUP BY brand"""
-    for found, exact in paired(estimates.approx_brand_reach(spark, data_dir), data_dir, sql, "brand"):
+    result = estimates.approx_brand_reach(spark, data_dir)
+    for found, exact in paired(result, data_dir, sql, "brand"):
         assert found.total_events == exact["n"]
         assert_close(found.approx_users, exact["users"])
         assert_close(found.approx_products, exact["products"])

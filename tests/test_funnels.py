@@ -64,7 +64,12 @@ def test_cube_follows_other_rules(spark):
 
 @pytest.mark.parametrize(
     "report",
-    [funnels.funnel, funnels.time_conversion, revenue.top_brands, revenue.revenue_by_price_category],
+    [
+        funnels.funnel,
+        funnels.time_conversion,
+        revenue.top_brands,
+        revenue.revenue_by_price_category,
+    ],
 )
 def test_a_condensed_log_gives_the_same_reports(spark, awkward_dir, report):
     rows = history(spark, awkward_dir)

@@ -4,7 +4,7 @@ from itertools import product
 from tests.datasets import NOON, Action, after
 from tests.support import assert_rows, features
 from tillscope.operators import journeys
-from tillscope.operators.sessions import user_sessions
+from tillscope.operators.sessions import user_sessions, visit_conversion
 from tillscope.rules import FUNNEL_EVENTS
 
 
@@ -66,3 +66,10 @@ def test_a_visit_survives_a_pause_of_exactly_the_gap(spark):
 def test_a_visit_has_no_length_limit(spark):
     rows = features(spark, [Action(after(minutes=29 * step)) for step in range(1000)])
     assert [visit.total_events for visit in user_sessions(rows).collect()] == [1000]
+
+
+def test_a_visit_counts_under_the_time_of_day_at_which_it_began(spark):
+    across_noon = [Action(after(minutes=-10)), Action(NOON, "cart"), Action(NOON, "purchase")]
+    bounce = Action(after(hours=-3))
+    visits = user_sessions(features(spark, [*across_noon, bounce]))
+    assert_rows(visit_conversion(visits), [("morning", 2, 1, 1, 1, 50.0, 300.0, 5.0)])

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tests.datasets import Action
 from tests.support import assert_matches_sql, assert_rows, duck_records, features, pairwise_auc
 from tillscope.jobs.scoring import score_active_users, train_and_save
+from tillscope.models.backtest import forward_scores
 from tillscope.models.baskets import frequent_brand_sets
 from tillscope.models.clusters import rfm_clusters
 from tillscope.models.examples import UntrainableError, with_split
@@ -18,6 +19,7 @@ from tillscope.models.forest import ForestSetting, PurchaseModel, fit_purchase_m
 from tillscope.models.logistic import logistic_weights
 from tillscope.models.selection import GRID, Comparison, Search, compare_settings, train
 from tillscope.operators.cleaning import prepare
+from tillscope.operators.customers import cutoff_date
 from tillscope.operators.users import FEATURES
 from tillscope.plans import customers, models, streams, users
 from tillscope.plans.inputs import COMBINED_SQL, UPLOADS_SQL, history, uploads
@@ -39,7 +41,7 @@ def training(spark, medium_dir, model_folder):
 
 
 def assert_beats_baseline(predictions, labelled, baseline):
-    """Held-out scores rank about as well as the ``baseline`` feature or better, and are unbiased."""
+    """Held-out scores are unbiased, and rank about as well as ``baseline`` or better."""
     known = {user["user_id"]: user for user in labelled}
     assert_rows(
         [(row.user_id, row.purchased) for row in predictions],
@@ -69,7 +71,8 @@ def test_split_is_four_to_one_and_fixed_per_user(spark):
 def test_every_setting_is_tried_on_every_fold(spark, training):
     rows = training.comparison.table(spark).collect()
     assert [(row.num_trees, row.max_depth) for row in rows] == [(20, 6), (20, 8), (30, 6), (30, 8)]
-    assert all(len(set(row.fold_aucs)) == 3 and row.mean_auc == fmean(row.fold_aucs) for row in rows)
+    assert all(len(set(row.fold_aucs)) == 3 for row in rows)
+    assert all(row.mean_auc == fmean(row.fold_aucs) for row in rows)
     (best,) = (row for row in rows if row.is_best)
     assert best.mean_auc == max(row.mean_auc for row in rows)
     forest = training.model.forest
@@ -100,6 +103,27 @@ def test_models_that_cannot_see_their_label_still_predict(spark, sample_root, qu
     assert_beats_baseline(query(spark, data_dir).collect(), duck_records(data_dir, sql), baseline)
 
 
+def test_a_model_fitted_on_earlier_weeks_still_ranks_the_last_ones(spark, medium_dir):
+    labelled = duck_records(medium_dir, users.POINT_IN_TIME_FEATURES_SQL)
+    bands = sorted(models.next_period_calibration(spark, medium_dir).collect())
+    assert sum(band.users for band in bands) == len(labelled)
+    assert sum(band.buyers for band in bands) == sum(user["purchased"] for user in labelled)
+    lowest, *higher = bands
+    higher_pct = 100 * sum(band.buyers for band in higher) / sum(band.users for band in higher)
+    assert higher_pct > 2 * lowest.actual_pct
+
+
+def test_forward_scores_know_nothing_of_the_weeks_they_predict(spark, medium_dir):
+    log = history(spark, medium_dir)
+    is_predicted = F.col("event_date") > cutoff_date(log, 14)
+    all_buy = F.when(is_predicted, "purchase").otherwise(F.col("event_type"))
+    real, altered = (
+        forward_scores(rows, setting=SMALL_FOREST).select("user_id", "probability")
+        for rows in (log, log.withColumn("event_type", all_buy))
+    )
+    assert_rows(real, altered)
+
+
 def test_live_intent_ranks_the_buyers_of_the_stream(spark, medium_dir):
     scores = streams.stream_intent_scoring(spark, medium_dir).collect()
     sql = f"SELECT user_id FROM {UPLOADS_SQL} WHERE event_type = 'purchase'"
@@ -205,7 +229,8 @@ def test_logistic_weights_reach_the_minimum(spark, request, tables):
         best -= np.linalg.solve(hessian, x.T @ (p - y) / len(y) + 2 * penalty * best)
 
     rows = models.logistic_purchase_baseline(spark, data_dir).collect()
-    assert [(row.term, row.users) for row in rows] == [(t, len(y)) for t in (*FEATURES, "intercept")]
+    assert [row.term for row in rows] == [*FEATURES, "intercept"]
+    assert {row.users for row in rows} == {len(y)}
     assert objective(np.array([row.weight for row in rows])) - objective(best) < 1e-5
 
 
@@ -216,7 +241,9 @@ def test_each_buyer_is_nearest_to_their_own_cluster(spark, medium_dir):
     assert_rows(rows, rfm_clusters(segments.repartition(5)))
 
     cluster, spend = (np.array([row[name] for row in rows]) for name in ("cluster", "monetary"))
-    points = np.array([[r.recency, np.log(r.frequency), np.log1p(max(r.monetary, 0))] for r in rows])
+    points = np.array(
+        [[row.recency, np.log(row.frequency), np.log1p(max(row.monetary, 0))] for row in rows]
+    )
     points = (points - points.mean(axis=0)) / points.std(axis=0)
     centres = np.array([points[cluster == number].mean(axis=0) for number in range(1, 5)])
     nearest = np.linalg.norm(points[:, None] - centres, axis=2).argmin(axis=1) + 1
@@ -256,7 +283,8 @@ def test_frequent_sets_equal_a_count_of_all_subsets(spark):
 
 def test_one_basket_may_hold_thousands_of_frequent_brands(spark):
     brands = [f"brand {number}" for number in range(3000)]
-    bought = [*enumerate(brands), *((-1, brand) for brand in brands), (0, brands[1]), (2, brands[3])]
+    everything = [(-1, brand) for brand in brands]
+    bought = [*enumerate(brands), *everything, (0, brands[1]), (2, brands[3])]
     actions = [Action(event_type="purchase", brand=brand, user_id=user) for user, brand in bought]
     sets = frequent_brand_sets(features(spark, actions), min_buyers=2, one_in=10_000)
     assert_rows(sets.groupBy("set_size").count(), [(1, 3000), (2, 2)])

@@ -11,6 +11,7 @@ from tillscope.jobs.brand_table import BrandTable
 from tillscope.jobs.customer_table import CustomerTable
 from tillscope.jobs.feature_table import FeatureTable
 from tillscope.jobs.user_table import UserTable
+from tillscope.operators.deliveries import upload_quality
 from tillscope.plans import nightly
 from tillscope.sources.tables import read_table
 from tillscope.storage.store import Store
@@ -92,3 +93,10 @@ def test_uploads_need_a_history_and_a_date(spark, tmp_path):
     table.load_history(raw(spark, []))
     with pytest.raises(ValueError, match="upload_date"):
         table.apply_uploads(upload(spark, None, [Action()]))
+
+
+def test_a_repeat_counts_as_resent_only_in_a_later_upload(spark):
+    first, second = date(2024, 3, 7), date(2024, 3, 8)
+    night = [Action(), Action(), Action(None), Action(user_id=None)]
+    uploads = upload(spark, first, night).union(upload(spark, second, night))
+    assert_rows(upload_quality(uploads), [(first, 4, 1, 1, 0, 0), (second, 4, 1, 1, 2, 3)])

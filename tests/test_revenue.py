@@ -1,6 +1,7 @@
-from tests.datasets import Action
+from tests.datasets import Action, after
 from tests.support import assert_rows, features, raw
 from tillscope.operators import revenue
+from tillscope.operators.pricing import price_change_response
 
 
 def sale(brand, price, product=1):
@@ -47,3 +48,17 @@ def test_only_missing_brands_are_recovered(spark):
         revenue.backfilled_brand_revenue(raw(spark, actions)),
         [("usual", 1.0, 1, 1), ("rare", 2.0, 1, 0), ("unknown", 4.0, 1, 0)],
     )
+
+
+def test_prices_are_compared_only_between_consecutive_weeks(spark):
+    prices = {0: 50.0, 1: 49.0, 2: 40.0, 4: 400.0, 5: 408.01}
+    actions = [Action(after(weeks=week), price=price) for week, price in prices.items()]
+    unpriced_sale = Action(after(weeks=2), "purchase", price=None)
+    assert_rows(
+        price_change_response(features(spark, [*actions, unpriced_sale])),
+        [
+            ("mid-range", "steady", 1, 1, 0, 0.0, 1, 0, 0.0),
+            ("budget", "cut", 1, 1, 0, 0.0, 1, 1, 100.0),
+            ("premium", "rise", 1, 1, 0, 0.0, 1, 0, 0.0),
+        ],
+    )

@@ -34,7 +34,8 @@ def skewed(spark):
 
 def test_running_totals_carry_across_ranges_and_restart_with_each_group(spark, cluster_plans):
     rng = random.Random(3)
-    groups = {name: [rng.randrange(-9, 10) for _ in range(n)] for name, n in zip("abc", (1, 900, 99))}
+    sizes = {"a": 1, "b": 900, "c": 99}
+    groups = {name: [rng.randrange(-9, 10) for _ in range(size)] for name, size in sizes.items()}
     expected = [
         (name, -place, amount, running, sum(amounts))
         for name, amounts in groups.items()

@@ -99,7 +99,7 @@ def test_shuffled_input_and_crashes_change_nothing(
     assert_matches_sql(table.read(), awkward_dir, sql)
 
 
-def test_live_intent_equals_scoring_everything_at_once(spark, awkward_dir, inbox, root, monkeypatch):
+def test_live_intent_equals_scoring_all_at_once(spark, awkward_dir, inbox, root, monkeypatch):
     LiveIntent(spark, root).fit_model(history(spark, awkward_dir))
     table = LiveIntent(spark, root)
     feed_with_crashes(table, inbox, monkeypatch)

@@ -86,3 +86,11 @@ def test_gains_with_fewer_users_than_deciles(spark):
         evaluation.gains_table(scored, "score"),
         [(1, 1, 1, 50.0, 1.5), (4, 1, 0, 50.0, 0.0), (7, 1, 1, 100.0, 1.5)],
     )
+
+
+def test_certainty_falls_in_the_last_calibration_band(spark):
+    rows = [(0.0, 0), (0.05, 1), (0.1, 0), (0.9, 0), (1.0, 1)]
+    assert_rows(
+        evaluation.calibration(literal_rows(spark, rows, "probability double, purchased int")),
+        [(0.0, 2, 1, 2.5, 50.0), (0.1, 1, 0, 10.0, 0.0), (0.9, 2, 1, 95.0, 50.0)],
+    )

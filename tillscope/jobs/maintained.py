@@ -36,7 +36,8 @@ class MaintainedTable(ABC):
 
     def stage_history(self, store: Store, interactions: DataFrame) -> None:
         """Like :meth:`load_history`, for a caller who commits ``store`` along with other tables."""
-        self._build(store, prepare(interactions).withColumn("upload_date", F.lit(None).cast("date")))
+        no_upload = F.lit(None).cast("date")
+        self._build(store, prepare(interactions).withColumn("upload_date", no_upload))
         store.progress[_APPLIED] = []
 
     def apply_uploads(self, uploads: DataFrame) -> list[str]:

@@ -99,5 +99,5 @@ def _cells(section: str, rows: DataFrame, key: str | None = None, into: str = "v
         F.struct(F.lit(name).alias("metric"), F.col(name).cast("double").alias(into))
         for name in numeric
     )
-    item = F.col(key) if key else F.lit(funnels.ALL)
-    return rows.select(F.lit(section).alias("section"), item.alias("item"), F.inline(F.array(*cells)))
+    item = (F.col(key) if key else F.lit(funnels.ALL)).alias("item")
+    return rows.select(F.lit(section).alias("section"), item, F.inline(F.array(*cells)))

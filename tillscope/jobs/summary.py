@@ -42,7 +42,7 @@ class RunSummary:
 def run_and_summarise(
     spark: SparkSession, csv_path: str, output: str, search: Search = Search(), header: str = HEADER
 ) -> RunSummary:
-    """Run the analysis and write ``run.log`` and ``summary.txt`` to a new folder in ``output/runs``.
+    """Run the analysis; keep ``run.log`` and ``summary.txt`` in a new folder of ``output/runs``.
 
     If the analysis fails, the log is still written, no summary is, and the error is raised.
     """
@@ -69,7 +69,10 @@ def headline(report: DataFrame, cv_fits: int) -> DataFrame:
         return (F.col("section") == section) & (F.col("metric") == metric)
 
     def copied(section: str, data_type: str, *metrics: str) -> list[Column]:
-        return [F.max(F.when(is_cell(section, m), number)).cast(data_type).alias(m) for m in metrics]
+        return [
+            F.max(F.when(is_cell(section, metric), number)).cast(data_type).alias(metric)
+            for metric in metrics
+        ]
 
     def customers(segment: str) -> Column:
         cell = is_cell("customer_segmentation", "customers") & (F.col("item") == segment)
@@ -99,8 +102,8 @@ def render_page(figures: Figures, cv_fits: int, seconds: float, sizes: dict[str,
     load = figures["load_profile"][ALL]
     funnel = figures["behavior_analysis"][ALL]
     model = figures["purchase_model_training"][ALL]
-    segments = sorted(figures["customer_segmentation"].items(), key=lambda s: -s[1]["avg_spend"])
-    times = sorted(figures["time_conversion"].items(), key=lambda t: (-t[1]["conversion_rate"], t[0]))
+    segments = _descending(figures["customer_segmentation"], "avg_spend")
+    times = _descending(figures["time_conversion"], "conversion_rate")
     sections = {
         "Execution": {
             "run time": f"{seconds:.1f} s",
@@ -158,6 +161,10 @@ def _figures(report: DataFrame) -> Figures:
     return figures
 
 
+def _descending(items: dict[str, dict], metric: str) -> list[tuple[str, dict]]:
+    return sorted(items.items(), key=lambda item: (-item[1][metric], item[0]))
+
+
 def _leading(items: dict[str, dict], k: int) -> list[tuple[str, dict]]:
     return sorted(items.items(), key=lambda item: item[1]["position"])[:k]
 
@@ -168,7 +175,7 @@ def _show(number: float | None, decimals: int = 0) -> str:
 
 @contextmanager
 def _logging_to(file: SharedPath) -> Iterator[None]:
-    """Gather the library's log and write it to ``file`` at the end, whether or not all went well."""
+    """Gather the library's log and write it to ``file`` at the end, even after a failure."""
     lines = io.StringIO()
     handler = logging.StreamHandler(lines)
     handler.setFormatter(logging.Formatter("%(asctime)s %(levelname)s %(name)s: %(message)s"))

@@ -33,6 +33,10 @@ class ForestSetting(NamedTuple):
     max_depth: int
 
 
+# The size used where a forest is fitted without a search.
+SMALL_FOREST = ForestSetting(num_trees=20, max_depth=6)
+
+
 @dataclass(frozen=True)
 class PurchaseModel:
     """A fitted forest together with the order of the features it was fitted on."""
@@ -58,7 +62,7 @@ class PurchaseModel:
         return literal_rows(spark, rows, "feature string, importance double, position int")
 
     def save(self, spark: SparkSession, folder: str) -> None:
-        """Write the model to a new ``folder``. The feature order goes last and marks it complete."""
+        """Write the model to a new ``folder``. The feature order goes last and completes it."""
         self.forest.write().session(spark).save(f"{folder}/forest")
         SharedPath(spark, f"{folder}/features.json").write_text(json.dumps(self.features))
 

@@ -1,4 +1,4 @@
-"""Audits of raw CSV lines, which come as a table of ``line_id``, ``file_name`` and ``line_text``."""
+"""Audits of raw CSV lines, given as a table of ``line_id``, ``file_name`` and ``line_text``."""
 
 from __future__ import annotations
 

@@ -25,12 +25,19 @@ def latest_date(features: DataFrame) -> DataFrame:
     return features.agg(F.max("event_date").alias("max_date"))
 
 
-def purchase_history() -> list[Column]:
-    """Aggregates over purchases that are enough to score a buyer as of any later date."""
+def cutoff_date(features: DataFrame, days_before_end: int) -> Column:
+    """A date before the log's latest one. It is fetched, so that scans can filter on it."""
+    (day,) = latest_date(features).select(F.unix_date("max_date") - days_before_end).first()
+    return F.date_from_unix_date(F.lit(day).cast("int"))
+
+
+def purchase_history(counted: Column | bool = True) -> list[Column]:
+    """Aggregates over the ``counted`` purchases, enough to score a buyer as of any later date."""
+    counted = F.lit(counted)
     return [
-        F.max("event_date").alias("last_purchase"),
-        F.count("*").alias("frequency"),
-        F.sum(to_cents(F.col("price"))).alias("spend_cents"),
+        F.max(F.when(counted, F.col("event_date"))).alias("last_purchase"),
+        F.count_if(counted).alias("frequency"),
+        F.sum(F.when(counted, to_cents(F.col("price")))).alias("spend_cents"),
     ]
 
 

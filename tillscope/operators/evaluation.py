@@ -91,6 +91,17 @@ def gains_table(users: DataFrame, score: str) -> DataFrame:
     )
 
 
+def calibration(scored: DataFrame, bands: int = 10) -> DataFrame:
+    """Predicted against actual buying, in ``bands`` equal steps of ``probability``."""
+    step = F.least(F.floor(F.col("probability") * bands), F.lit(bands - 1))
+    return scored.groupBy((step / bands).alias("probability_from")).agg(
+        F.count("*").alias("users"),
+        F.sum(LABEL).alias("buyers"),
+        (100 * F.mean("probability")).alias("predicted_pct"),
+        (100 * F.mean(LABEL)).alias("actual_pct"),
+    )
+
+
 def feature_aucs(users: DataFrame) -> DataFrame:
     """The exact area under the ROC curve of each feature, taken alone as a purchase score."""
     areas = area_under_roc(_feature_scores(users, LABEL), "score", by=["feature"])

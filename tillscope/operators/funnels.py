@@ -103,8 +103,8 @@ def hour_weekday_conversion(features: DataFrame) -> DataFrame:
 def brand_funnel(features: DataFrame) -> DataFrame:
     """Each brand's funnel, its distinct buyers and the time of day at which it converts best."""
     cells = tally(features, "brand", "time_segment", buyer_id().alias("buyer"))
-    per_time, per_buyer = ["brand", "time_segment"], ["brand", "buyer"]
-    slices = cells.groupingSets([per_time, per_buyer], *per_time, "buyer").agg(*sums(*FUNNEL_COUNTS))
+    sets = [["brand", "time_segment"], ["brand", "buyer"]]
+    slices = cells.groupingSets(sets, "brand", "time_segment", "buyer").agg(*sums(*FUNNEL_COUNTS))
     is_time = F.isnotnull("time_segment")
     preference = F.struct(-conversion_rate(), "time_segment")
     brands = slices.groupBy("brand").agg(

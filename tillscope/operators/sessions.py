@@ -12,8 +12,13 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillscope.functions.clock import whole_seconds_between
+from tillscope.functions.labels import day_part
+from tillscope.functions.money import mean_dollars, to_cents
+from tillscope.functions.rates import percent
 from tillscope.operators.cleaning import dated
 from tillscope.operators.tallies import FUNNEL_COUNTS, MEASURES, measures, revenue, sums
+from tillscope.rules import DAY_PARTS, DayParts
 
 # A pause longer than this ends a visit.
 SESSION_GAP = timedelta(minutes=30)
@@ -24,6 +29,24 @@ def user_sessions(features: DataFrame, gap: timedelta = SESSION_GAP) -> DataFram
     return present(stitch(fragments(features, gap), gap))
 
 
+def visit_conversion(visits: DataFrame, day_parts: DayParts = DAY_PARTS) -> DataFrame:
+    """How the :func:`user_sessions` that begin at each time of day end. A bounce has one event.
+
+    Every visit counts once, so a few long ones cannot sway this as they can a ratio of events.
+    """
+    buying = F.count_if(F.col("purchases") > 0)
+    seconds = whole_seconds_between(F.col("session_start"), F.col("session_end"))
+    return visits.groupBy(day_part(F.hour("session_start"), day_parts).alias("time_segment")).agg(
+        F.count("*").alias("visits"),
+        F.count_if(F.col("total_events") == 1).alias("bounces"),
+        F.count_if(F.col("carts") > 0).alias("cart_visits"),
+        buying.alias("buying_visits"),
+        percent(buying, F.count("*")).alias("buying_pct"),
+        F.mean(seconds).alias("avg_seconds"),
+        mean_dollars(F.sum(to_cents(F.col("revenue"))), F.count("*")).alias("revenue_per_visit"),
+    )
+
+
 def fragments(features: DataFrame, gap: timedelta) -> DataFrame:
     """Unbroken stretches of activity: one per user and time slot."""
     slot = F.window("event_time", f"{gap // timedelta(microseconds=1)} microseconds")

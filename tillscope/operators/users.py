@@ -16,10 +16,10 @@ from tillscope.functions.events import count_events, is_event
 from tillscope.functions.money import mean_dollars, to_cents
 from tillscope.functions.rates import view_to_purchase
 from tillscope.operators.cleaning import dated
-from tillscope.operators.customers import latest_date
+from tillscope.operators.customers import cutoff_date
 from tillscope.operators.ordering import running_totals
 from tillscope.operators.tallies import FUNNEL_COUNTS, MEASURES, revenue, sums, tally
-from tillscope.rules import CART, PURCHASE, VIEW
+from tillscope.rules import CART, HORIZON_DAYS, PURCHASE, VIEW
 from tillscope.schemas import PAIR
 
 # The inputs of the purchase models, in the order of the feature vector.
@@ -69,14 +69,18 @@ def leak_free_user_features(features: DataFrame) -> DataFrame:
     return users.select("user_id", *FEATURES, label())
 
 
-def point_in_time_features(features: DataFrame, horizon_days: int = 14) -> DataFrame:
+def point_in_time_features(features: DataFrame, horizon_days: int = HORIZON_DAYS) -> DataFrame:
     """Features as of ``horizon_days`` before the log ends, labelled by a purchase after that."""
-    (cutoff,) = latest_date(features).select(F.unix_date("max_date") - horizon_days).first()
-    cutoff_date = F.date_from_unix_date(F.lit(cutoff).cast("int"))
-    known = F.col("event_date") <= cutoff_date
-    bought = F.count_if(is_event(PURCHASE) & ~known).alias("purchase_count")
-    users = _per_user(dated(features), known, bought).where(F.col("total_events") > 0)
-    return users.select("user_id", cutoff_date.alias("cutoff_date"), *FEATURES, label())
+    return features_as_of(features, cutoff_date(features, horizon_days), horizon_days)
+
+
+def features_as_of(features: DataFrame, cutoff: Column, horizon_days: int) -> DataFrame:
+    """Features up to the constant date ``cutoff``, labelled by a purchase in the days after it."""
+    day = F.col("event_date")
+    rows = dated(features).where(day <= F.date_add(cutoff, horizon_days))
+    bought = F.count_if(is_event(PURCHASE) & (day > cutoff)).alias("purchase_count")
+    users = _per_user(rows, day <= cutoff, bought).where(F.col("total_events") > 0)
+    return users.select("user_id", cutoff.alias("cutoff_date"), *FEATURES, label())
 
 
 def active_user_features(history: DataFrame, uploads: DataFrame) -> DataFrame:

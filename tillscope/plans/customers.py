@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillscope.models import baskets, clusters
-from tillscope.operators import cohorts, customers
+from tillscope.operators import cohorts, customers, loyalty
 from tillscope.plans.inputs import (
     DATED_HISTORY_SQL,
     HISTORY_SQL,
@@ -71,9 +71,8 @@ CUSTOMER_SEGMENTATION_SQL = _segment_stats_sql(RFM_SEGMENTS_SQL)
 def rfm_segments_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same scores and segments for the customers of the order table."""
     orders = read_table(spark, data_dir, "orders")
-    return customers.rfm_segments(
-        purchases_from_orders(orders, customer="o_custkey", time="o_orderdate", amount="o_totalprice")
-    )
+    columns = {"customer": "o_custkey", "time": "o_orderdate", "amount": "o_totalprice"}
+    return customers.rfm_segments(purchases_from_orders(orders, **columns))
 
 
 RFM_SEGMENTS_ORDERS_SQL = segments_sql("""(
@@ -158,6 +157,46 @@ JOIN (SELECT cohort_week, count(DISTINCT user_id) AS cohort_size FROM bought GRO
 GROUP BY 1, 2, 3"""
 
 
+def segment_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each segment, as it stood two weeks before the log ends, went on to buy."""
+    return loyalty.segment_backtest(history(spark, data_dir))
+
+
+SEGMENT_BACKTEST_SQL = f"""
+WITH bought AS (
+    FROM (SELECT *, max(event_date) OVER () - 14 AS cutoff_date FROM {HISTORY_SQL})
+    WHERE event_type = 'purchase'),
+standings AS (
+    SELECT user_id, cutoff_date, cutoff_date - max(event_date) AS recency, count(*) AS frequency,
+        round(sum(price), 2) AS monetary, {SEGMENT_SQL}
+    FROM bought WHERE event_date <= cutoff_date GROUP BY user_id, cutoff_date),
+later AS (
+    SELECT user_id, sum(price) AS spent FROM bought WHERE event_date > cutoff_date GROUP BY user_id)
+SELECT segment, cutoff_date, count(*) AS customers, count(spent) AS returned,
+    100 * returned / customers AS returned_pct, round(sum(coalesce(spent, 0)), 2) AS revenue,
+    avg(coalesce(spent, 0)) AS revenue_per_customer
+FROM standings LEFT JOIN later USING (user_id) GROUP BY segment, cutoff_date"""
+
+
+def repurchase_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of first-time buyers who have come back after each number of days."""
+    return loyalty.repurchase_curve(history(spark, data_dir))
+
+
+REPURCHASE_CURVE_SQL = f"""
+WITH buyers AS (
+    SELECT list_sort(list(DISTINCT event_date)) AS dates
+    FROM {PURCHASES_SQL} WHERE event_time IS NOT NULL GROUP BY user_id),
+waits AS (
+    SELECT coalesce(dates[2], ({MAX_EVENT_DATE_SQL})) - dates[1] AS wait, len(dates) > 1 AS is_back
+    FROM buyers)
+SELECT *, 100 - 100 * product(1 - returned / waiting) OVER (ORDER BY days) AS returned_pct
+FROM (
+    SELECT days::INT AS days, count(*) AS waiting,
+        count(*) FILTER (is_back AND wait = days) AS returned
+    FROM (SELECT DISTINCT wait AS days FROM waits) JOIN waits ON wait >= days GROUP BY days)"""
+
+
 def rfm_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Four customer groups found by k-means, beside the rule-based segments."""
     return clusters.rfm_clusters(rfm_segments(spark, data_dir))

@@ -30,6 +30,15 @@ def csv_exports(spark: SparkSession, data_dir: str) -> str:
     return folder
 
 
+def time_segment_sql(time: str) -> str:
+    """SQL for the time of day of the column ``time``."""
+    return f"""
+    CASE WHEN hour({time}) BETWEEN 6 AND 11 THEN 'morning'
+         WHEN hour({time}) BETWEEN 12 AND 17 THEN 'afternoon'
+         WHEN hour({time}) BETWEEN 18 AND 22 THEN 'evening'
+         ELSE 'night' END AS time_segment"""
+
+
 def features_sql(raw: str) -> str:
     """SQL for the cleaned and enriched rows of the relation ``raw``."""
     return f"""(
@@ -38,10 +47,7 @@ def features_sql(raw: str) -> str:
         event_time::DATE AS event_date,
         (dayofweek(event_time) + 1)::INT AS day_of_week,
         CASE WHEN isodow(event_time) >= 6 THEN 1 ELSE 0 END AS is_weekend,
-        CASE WHEN hour(event_time) BETWEEN 6 AND 11 THEN 'morning'
-             WHEN hour(event_time) BETWEEN 12 AND 17 THEN 'afternoon'
-             WHEN hour(event_time) BETWEEN 18 AND 22 THEN 'evening'
-             ELSE 'night' END AS time_segment,
+        {time_segment_sql("event_time")},
         CASE WHEN price < 50 THEN 'budget' WHEN price < 200 THEN 'mid-range'
              ELSE 'premium' END AS price_category
     FROM (

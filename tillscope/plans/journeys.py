@@ -3,7 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillscope.operators import journeys, sessions
-from tillscope.plans.inputs import DATED_HISTORY_SQL, FUNNEL_COUNTS_SQL, REVENUE_SQL, history
+from tillscope.plans.inputs import (
+    DATED_HISTORY_SQL,
+    FUNNEL_COUNTS_SQL,
+    REVENUE_SQL,
+    history,
+    time_segment_sql,
+)
 
 STEPS_SQL = f"""
 WITH views AS (FROM {DATED_HISTORY_SQL} WHERE event_type = 'view'),
@@ -104,3 +110,17 @@ GROUP BY user_id, visit"""
 
 
 USER_SESSIONS_SQL = sessions_sql(DATED_HISTORY_SQL)
+
+
+def visit_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bounces, buying and revenue per visit, by the time of day at which the visit began."""
+    return sessions.visit_conversion(user_sessions(spark, data_dir))
+
+
+VISIT_CONVERSION_SQL = f"""
+SELECT {time_segment_sql("session_start")}, count(*) AS visits,
+    count(*) FILTER (total_events = 1) AS bounces, count(*) FILTER (carts > 0) AS cart_visits,
+    count(*) FILTER (purchases > 0) AS buying_visits, 100 * buying_visits / visits AS buying_pct,
+    avg((epoch_us(session_end) - epoch_us(session_start)) // 1000000) AS avg_seconds,
+    avg(revenue) AS revenue_per_visit
+FROM ({USER_SESSIONS_SQL}) GROUP BY time_segment"""

@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillscope.jobs.scoring import score_active_users, train_and_save
+from tillscope.models.backtest import forward_scores
 from tillscope.models.examples import feature_array, with_split
 from tillscope.models.logistic import logistic_weights
 from tillscope.models.selection import compare_settings, train
 from tillscope.operators.cleaning import prepare
+from tillscope.operators.evaluation import calibration
 from tillscope.operators.users import LABEL
 from tillscope.plans.inputs import history, uploads
 from tillscope.plans.users import leak_free_user_features, point_in_time_features, user_features
@@ -49,6 +51,11 @@ def next_period_purchase_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return train(point_in_time_features(spark, data_dir)).predictions()
 
 
+def next_period_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted against actual buying in the last two weeks, by a model fitted before them."""
+    return calibration(forward_scores(history(spark, data_dir)))
+
+
 def batch_intent_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the selected forest, load it again and score the users who were active in uploads."""
     folder = new_folder(spark, "scoring")

@@ -10,6 +10,7 @@ from tillscope.jobs.customer_table import CustomerTable
 from tillscope.jobs.feature_table import FeatureTable
 from tillscope.jobs.maintained import MaintainedTable
 from tillscope.jobs.user_table import UserTable
+from tillscope.operators import deliveries
 from tillscope.plans.customers import RFM_SEGMENTS_SQL, segments_sql
 from tillscope.plans.inputs import COMBINED_SQL, REVENUE_SQL, uploads
 from tillscope.plans.users import NINE_FEATURES_SQL, PURCHASE_LABEL_SQL
@@ -33,6 +34,25 @@ def _bring_up_to_date(kind: type[T], spark: SparkSession, data_dir: str) -> T:
     return table
 
 
+def upload_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many rows of each upload are dropped, undated, late or sent again."""
+    return deliveries.upload_quality(uploads(spark, data_dir))
+
+
+UPLOAD_QUALITY_SQL = """
+WITH sent AS (
+    SELECT *, user_id IS NOT NULL AND product_id IS NOT NULL AND event_type IS NOT NULL AS kept,
+        rank() OVER (
+            PARTITION BY event_time, event_type, product_id, category_code, brand, price, user_id
+            ORDER BY upload_date) AS delivery
+    FROM interaction_uploads)
+SELECT upload_date, count(*) AS delivered, count(*) FILTER (NOT kept) AS dropped,
+    count(*) FILTER (kept AND event_time IS NULL) AS undated,
+    count(*) FILTER (kept AND upload_date - event_time::DATE > 3) AS late,
+    count(*) FILTER (kept AND delivery > 1) AS resent
+FROM sent GROUP BY upload_date"""
+
+
 def feature_table_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the uploads to the stored feature table exactly once, and summarise it by day."""
     return _bring_up_to_date(FeatureTable, spark, data_dir).daily_summary()

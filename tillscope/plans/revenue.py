@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillscope.operators import revenue
-from tillscope.plans.inputs import PURCHASES_SQL, REVENUE_SQL, history
+from tillscope.operators import pricing, revenue
+from tillscope.plans.inputs import DATED_HISTORY_SQL, PURCHASES_SQL, REVENUE_SQL, history
 from tillscope.sources.tables import read_table
 
 RANKED_BRANDS_SQL = f"""(
@@ -97,3 +97,29 @@ SELECT coalesce(kept.brand, usual_brand, 'unknown') AS brand,
     count(usual_brand) FILTER (kept.brand IS NULL) AS recovered_sales
 FROM kept LEFT JOIN usual USING (product_id)
 WHERE event_type = 'purchase' GROUP BY 1"""
+
+
+def price_change_response(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Conversion of products in the weeks before and after their price was cut or raised."""
+    return pricing.price_change_response(history(spark, data_dir))
+
+
+PRICE_CHANGE_RESPONSE_SQL = f"""
+WITH weeks AS (
+    SELECT product_id, date_trunc('week', event_date)::DATE AS week,
+        avg(price) FILTER (price > 0 AND isfinite(price)) AS listed,
+        count(*) FILTER (event_type = 'view') AS views,
+        count(*) FILTER (event_type = 'purchase') AS purchases
+    FROM {DATED_HISTORY_SQL} GROUP BY 1, 2 HAVING listed IS NOT NULL)
+SELECT
+    CASE WHEN round(was.listed, 9) < 50 THEN 'budget'
+         WHEN round(was.listed, 9) < 200 THEN 'mid-range' ELSE 'premium' END AS price_category,
+    CASE WHEN round(now.listed / was.listed, 8) < 0.98 THEN 'cut'
+         WHEN round(now.listed / was.listed, 8) > 1.02 THEN 'rise' ELSE 'steady' END AS price_move,
+    count(*) AS product_weeks,
+    sum(was.views)::BIGINT AS views_before, sum(was.purchases)::BIGINT AS purchases_before,
+    100 * purchases_before / greatest(views_before, 1) AS view_to_purchase_before,
+    sum(now.views)::BIGINT AS views_after, sum(now.purchases)::BIGINT AS purchases_after,
+    100 * purchases_after / greatest(views_after, 1) AS view_to_purchase_after
+FROM weeks was JOIN weeks now ON now.product_id = was.product_id AND now.week = was.week + 7
+GROUP BY 1, 2"""

@@ -11,6 +11,12 @@ FUNNEL_EVENTS = (VIEW, CART, PURCHASE)
 # Stands in for a missing brand or category.
 UNKNOWN = "unknown"
 
+# How many days ahead purchases are predicted.
+HORIZON_DAYS = 14
+
+# A row that is delivered more days than this after its date is late.
+MAX_DELAY_DAYS = 3
+
 
 @dataclass(frozen=True)
 class DayParts:

@@ -10,7 +10,7 @@ from tillscope.functions.rates import conversion_rate, funnel_rates, view_to_pur
 from tillscope.operators.cleaning import dated
 from tillscope.operators.funnels import ALL
 from tillscope.operators.tallies import FUNNEL_COUNTS, sums, tally
-from tillscope.rules import FUNNEL_EVENTS
+from tillscope.rules import FUNNEL_EVENTS, MAX_DELAY_DAYS
 from tillscope.storage.store import Store, Table
 from tillscope.storage.totals import accumulate
 from tillscope.streaming.live import LiveTable
@@ -58,7 +58,9 @@ class LiveHourlyFunnel(LiveTable):
     would let one clock that runs ahead turn punctual rows away.
     """
 
-    def __init__(self, spark: SparkSession, root: str, max_delay_days: int = 3) -> None:
+    def __init__(
+        self, spark: SparkSession, root: str, max_delay_days: int = MAX_DELAY_DAYS
+    ) -> None:
         super().__init__(spark, root)
         self.max_delay_days = max_delay_days
 

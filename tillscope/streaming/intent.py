@@ -7,15 +7,13 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 
 from tillscope.functions.events import is_event
-from tillscope.models.forest import ForestSetting, PurchaseModel, fit_purchase_model
+from tillscope.models.forest import SMALL_FOREST, ForestSetting, PurchaseModel, fit_purchase_model
 from tillscope.operators.users import added_totals, derive_features, leak_free_user_features
 from tillscope.rules import PURCHASE
 from tillscope.schemas import PAIR
 from tillscope.storage.store import Store, Table
 from tillscope.streaming.live import STATE_ON_DISK, LiveTable
 
-INTENT_FOREST = ForestSetting(num_trees=20, max_depth=6)
-
 INTENT = Table(
     "intent",
     "user_id bigint, total_events bigint, unique_products bigint, view_count bigint, "
@@ -34,7 +32,7 @@ class LiveIntent(LiveTable):
     output_mode = "update"
     defaults = STATE_ON_DISK
 
-    def fit_model(self, history: DataFrame, setting: ForestSetting = INTENT_FOREST) -> None:
+    def fit_model(self, history: DataFrame, setting: ForestSetting = SMALL_FOREST) -> None:
         """Fit and save the model on the browsing in ``history``, which is all a live score sees."""
         model = fit_purchase_model(leak_free_user_features(history), setting)
         model.save(self.spark, f"{self.root}/model")
