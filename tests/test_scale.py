@@ -11,8 +11,9 @@ from tests.support import assert_rows, final_plan
 from tillscope.operators.joins import join_summary
 from tillscope.operators.ordering import rank_all, running_totals
 from tillscope.operators.sessions import SESSION_GAP, fragments
-from tillscope.plans import funnels, journeys, revenue, users
+from tillscope.plans import customers, funnels, journeys, revenue, users
 from tillscope.sources.literals import literal_rows
+from tillscope.streaming.intent import thin_out_repeats
 
 
 def largest_partition_share(frame):
@@ -76,6 +77,17 @@ def test_a_busy_account_is_reduced_before_its_visits_are_sorted(spark):
     assert fragments(one_day, SESSION_GAP).count() == 48
 
 
+def test_a_much_repeated_row_is_thinned_out_before_the_shuffle(skewed):
+    thinned = thin_out_repeats(skewed.select("key"))
+    assert thinned.where("key = -1").count() == 8
+    assert_rows(thinned.distinct(), skewed.select("key").distinct())
+
+
+def test_segments_and_the_latest_date_come_from_one_scan(spark, small_dir):
+    segments = customers.customer_segmentation(spark, small_dir)
+    assert re.search(r"ReusedExchange \[\S+, max", final_plan(segments))
+
+
 def test_brand_ranking_reads_only_purchases_and_the_columns_it_needs(spark, set_conf, small_dir):
     set_conf("spark.sql.maxMetadataStringLength", 1000)
     plan = final_plan(revenue.top_brands(spark, small_dir))
@@ -101,6 +113,7 @@ def test_pair_milestones_are_computed_once(spark, cluster_plans, small_dir):
         (users.user_features, 2),
         (users.classification_metrics, 2),
         (journeys.user_sessions, 2),
+        (funnels.conversion_cube, 3),
     ],
 )
 def test_one_scan_and_few_shuffles(spark, cluster_plans, small_dir, query, most):

@@ -3,6 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tillscope.functions.money import to_cents
 from tillscope.rules import PURCHASE
 
 
@@ -21,6 +22,11 @@ def time_of(event_type: str) -> Column:
     return F.when(is_event(event_type), F.col("event_time"))
 
 
-def buyer_id() -> Column:
-    """The user of a purchase; null on other rows, so that those collapse when grouped."""
-    return F.when(is_event(PURCHASE), F.col("user_id"))
+def if_purchase(column: str) -> Column:
+    """``column`` on a purchase; null on other rows, so that those collapse when grouped."""
+    return F.when(is_event(PURCHASE), F.col(column)).alias(column)
+
+
+def paid_cents() -> Column:
+    """The price of a purchase in cents; null on other rows."""
+    return F.when(is_event(PURCHASE), to_cents(F.col("price")))

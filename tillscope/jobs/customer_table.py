@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from tillscope.jobs.maintained import MaintainedTable
 from tillscope.operators.customers import assign_segments, buyer_histories, score_buyers
+from tillscope.storage.scratch import materialize
 from tillscope.storage.store import Store, Table
 from tillscope.storage.totals import accumulate
 
 CUSTOMERS = Table(
     "customers",
-    "user_id bigint, last_purchase date, frequency bigint, spend_cents double, "
-    "previous_segment string",
+    "user_id bigint, last_date date, frequency bigint, spend_cents double, previous_segment string",
     key=("user_id",),
 )
 
@@ -29,16 +29,14 @@ class CustomerTable(MaintainedTable):
 
     def _build(self, store: Store, features: DataFrame) -> None:
         store.progress.pop(_LATEST_DATE, None)
-        advance_latest_date(store, features)
-        history = ("last_purchase", "spend_cents")
-        scores = score_buyers(buyer_histories(features), stored_latest_date(store), *history)
+        buyers = note_latest_date(store, buyer_histories(features))
+        scores = score_buyers(buyers, stored_latest_date(store), "last_date", "spend_cents")
         segments = assign_segments(scores).withColumnRenamed("segment", "previous_segment")
         store.replace(CUSTOMERS, segments)
 
     def _merge(self, store: Store, features: DataFrame) -> None:
-        advance_latest_date(store, features)
-        added = buyer_histories(features)
-        accumulate(store, CUSTOMERS, added, ["frequency", "spend_cents"], ["last_purchase"])
+        added = note_latest_date(store, buyer_histories(features))
+        accumulate(store, CUSTOMERS, added, sums=["frequency", "spend_cents"], maxima=["last_date"])
 
     def _present(self, store: Store) -> DataFrame:
         scores = score_buyers(store.read(CUSTOMERS), stored_latest_date(store), "previous_segment")
@@ -52,7 +50,9 @@ def stored_latest_date(store: Store) -> Column:
     return F.lit(store.progress.get(_LATEST_DATE)).cast("date")
 
 
-def advance_latest_date(store: Store, rows: DataFrame) -> None:
-    """Move the store's latest date on to the latest ``event_date`` in ``rows``, never back."""
-    latest = F.greatest(F.max("event_date"), stored_latest_date(store))
-    (store.progress[_LATEST_DATE],) = rows.agg(latest.cast("string")).first()
+def note_latest_date(store: Store, histories: DataFrame) -> DataFrame:
+    """Move the store's latest date on to that of ``histories``, never back; return their buyers."""
+    histories = materialize(histories)
+    latest = F.greatest(F.max("last_date"), stored_latest_date(store))
+    (store.progress[_LATEST_DATE],) = histories.agg(latest.cast("string")).first()
+    return histories.where(F.col("frequency") > 0)

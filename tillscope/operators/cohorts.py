@@ -13,11 +13,12 @@ from tillscope.functions.clock import monday_of, sunday_of
 from tillscope.functions.labels import customer_segment
 from tillscope.functions.money import to_dollars
 from tillscope.functions.rates import percent
-from tillscope.operators.cleaning import dated, purchases
-from tillscope.operators.customers import purchase_history
+from tillscope.operators.cleaning import dated
+from tillscope.operators.customers import buyer_histories
 from tillscope.operators.revenue import sales
 from tillscope.operators.tallies import revenue, sums
 from tillscope.rules import SEGMENTATION, Segmentation
+from tillscope.storage.scratch import materialize
 
 # The segment of someone who has not bought yet.
 NO_SEGMENT = "none"
@@ -51,8 +52,10 @@ def segment_migration(features: DataFrame, rules: Segmentation = SEGMENTATION) -
     Buyers are not copied into every snapshot. Each reports only the weeks in which their move
     begins and ends, and running sums of these changes give the counts in between.
     """
+    sunday = sunday_of(F.col("event_date")).alias("sunday")
+    weekly = materialize(buyer_histories(dated(features), sunday))
     changes = (
-        _moves(dated(features), rules)
+        _moves(weekly.where(F.col("frequency") > 0), rules)
         .groupBy(*_MOVE, "since", "until")
         .count()
         .unpivot([*_MOVE, "count"], ["since", "until"], "edge", "sunday")
@@ -64,8 +67,7 @@ def segment_migration(features: DataFrame, rules: Segmentation = SEGMENTATION) -
     levels = changes.withColumns(
         {"customers": F.sum("net").over(timeline), "next_change": F.lead("sunday").over(timeline)}
     )
-    sundays = dated(features).select(sunday_of(F.col("event_date")).alias("sunday")).distinct()
-    snapshots = sundays.agg(F.collect_list("sunday")).scalar()
+    snapshots = weekly.agg(F.collect_set("sunday")).scalar()
 
     def holds(day: Column) -> Column:
         return (day >= F.col("sunday")) & (F.isnull("next_change") | (day < F.col("next_change")))
@@ -77,16 +79,11 @@ def segment_migration(features: DataFrame, rules: Segmentation = SEGMENTATION) -
     )
 
 
-def _moves(features: DataFrame, rules: Segmentation) -> DataFrame:
+def _moves(weekly: DataFrame, rules: Segmentation) -> DataFrame:
     """Each buyer's moves, valid on the Sundays from ``since`` to before ``until`` (null: open)."""
-    weekly = (
-        purchases(features)
-        .groupBy("user_id", sunday_of(F.col("event_date")).alias("sunday"))
-        .agg(*purchase_history())
-    )
     history = Window.partitionBy("user_id").orderBy("sunday")
     standing = F.struct(
-        "last_purchase",
+        "last_date",
         F.sum("frequency").over(history).alias("frequency"),
         to_dollars(F.sum("spend_cents").over(history)).alias("monetary"),
     )
@@ -95,7 +92,7 @@ def _moves(features: DataFrame, rules: Segmentation) -> DataFrame:
     )
 
     def segment_on(day: Column, state: Column) -> Column:
-        recency = F.datediff(day, state["last_purchase"])
+        recency = F.datediff(day, state["last_date"])
         segment = customer_segment(recency, state["frequency"], state["monetary"], rules)
         return F.when(state.isNull(), NO_SEGMENT).otherwise(segment)
 

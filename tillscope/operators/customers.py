@@ -9,14 +9,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillscope.functions.events import count_events, if_purchase, paid_cents
 from tillscope.functions.labels import customer_segment
 from tillscope.functions.money import mean_dollars, to_cents, to_dollars
-from tillscope.operators.cleaning import purchases
 from tillscope.operators.joins import attach_row, join_summary
 from tillscope.operators.ordering import running_totals, top
 from tillscope.operators.revenue import by_revenue
 from tillscope.operators.tallies import sums
-from tillscope.rules import SEGMENTATION, Segmentation
+from tillscope.rules import PURCHASE, SEGMENTATION, Segmentation
 from tillscope.storage.scratch import materialize
 
 
@@ -31,26 +31,24 @@ def cutoff_date(features: DataFrame, days_before_end: int) -> Column:
     return F.date_from_unix_date(F.lit(day).cast("int"))
 
 
-def purchase_history(counted: Column | bool = True) -> list[Column]:
-    """Aggregates over the ``counted`` purchases, enough to score a buyer as of any later date."""
-    counted = F.lit(counted)
-    return [
-        F.max(F.when(counted, F.col("event_date"))).alias("last_purchase"),
-        F.count_if(counted).alias("frequency"),
-        F.sum(F.when(counted, to_cents(F.col("price")))).alias("spend_cents"),
-    ]
+def buyer_histories(features: DataFrame, *by: Column) -> DataFrame:
+    """``last_date``, ``frequency`` and ``spend_cents`` of each buyer, on a batch or a stream.
 
-
-def buyer_histories(features: DataFrame) -> DataFrame:
-    """The :func:`purchase_history` of every user who bought anything."""
-    return purchases(features).groupBy("user_id").agg(*purchase_history())
+    Rows that are no purchase collapse under the null user, whose frequency is 0. Their last date is
+    kept because recency is measured from it, and finding it separately would take a second scan.
+    """
+    return features.groupBy(if_purchase("user_id"), *by).agg(
+        F.max("event_date").alias("last_date"),
+        count_events(PURCHASE).alias("frequency"),
+        F.sum(paid_cents()).alias("spend_cents"),
+    )
 
 
 def score_buyers(histories: DataFrame, as_of: Column, *keep: str) -> DataFrame:
-    """Recency in days before ``as_of``, frequency and dollars spent, from purchase histories."""
-    return histories.select(
+    """Recency in days before ``as_of``, frequency and dollars spent, from buyer histories."""
+    return histories.where(F.col("frequency") > 0).select(
         "user_id",
-        F.datediff(as_of, "last_purchase").alias("recency"),
+        F.datediff(as_of, "last_date").alias("recency"),
         "frequency",
         to_dollars(F.col("spend_cents")).alias("monetary"),
         *keep,
@@ -65,7 +63,10 @@ def assign_segments(scores: DataFrame, rules: Segmentation = SEGMENTATION) -> Da
 
 def rfm_scores(features: DataFrame) -> DataFrame:
     """Every buyer's recency, frequency and spend as of the log's latest date."""
-    return score_buyers(buyer_histories(features), latest_date(features).scalar())
+    histories = buyer_histories(features)
+    # A maximum over all columns keeps both uses of the histories alike, so they share one scan.
+    newest = histories.agg(F.max(F.struct("last_date", "frequency", "spend_cents")))
+    return score_buyers(histories, newest.scalar()["last_date"])
 
 
 def rfm_segments(features: DataFrame, rules: Segmentation = SEGMENTATION) -> DataFrame:
@@ -88,13 +89,13 @@ def segment_top_brands(
     features: DataFrame, k: int = 10, rules: Segmentation = SEGMENTATION
 ) -> DataFrame:
     """The ``k`` brands on which each segment spends most, with their distinct buyers."""
-    by_brand = materialize(purchases(features).groupBy("user_id", "brand").agg(*purchase_history()))
+    by_brand = materialize(buyer_histories(features, if_purchase("brand")))
     histories = by_brand.groupBy("user_id").agg(
-        F.max("last_purchase").alias("last_purchase"),
+        F.max("last_date").alias("last_date"),
         *sums("frequency", "spend_cents"),
         F.count("*").alias("brands"),
     )
-    scores = score_buyers(histories, latest_date(features).scalar(), "brands")
+    scores = score_buyers(histories, by_brand.agg(F.max("last_date")).scalar(), "brands")
     segments = assign_segments(scores, rules).select("user_id", "segment", "brands")
     spending = (
         join_summary(by_brand, segments, ["user_id"], "brands")

@@ -8,7 +8,7 @@ from itertools import product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillscope.functions.events import buyer_id, count_events, is_event
+from tillscope.functions.events import count_events, if_purchase, is_event
 from tillscope.functions.labels import index_of
 from tillscope.functions.rates import conversion_rate, funnel_rates, percent, view_to_purchase
 from tillscope.operators.cleaning import dated
@@ -102,14 +102,17 @@ def hour_weekday_conversion(features: DataFrame) -> DataFrame:
 
 def brand_funnel(features: DataFrame) -> DataFrame:
     """Each brand's funnel, its distinct buyers and the time of day at which it converts best."""
-    cells = tally(features, "brand", "time_segment", buyer_id().alias("buyer"))
-    sets = [["brand", "time_segment"], ["brand", "buyer"]]
-    slices = cells.groupingSets(sets, "brand", "time_segment", "buyer").agg(*sums(*FUNNEL_COUNTS))
+    per_time, per_buyer = ["brand", "time_segment"], ["brand", "user_id"]
+    slices = (
+        tally(features, *per_time, if_purchase("user_id"))
+        .groupingSets([per_time, per_buyer], *per_time, "user_id")
+        .agg(*sums(*FUNNEL_COUNTS))
+    )
     is_time = F.isnotnull("time_segment")
     preference = F.struct(-conversion_rate(), "time_segment")
     brands = slices.groupBy("brand").agg(
         *(F.sum(F.when(is_time, F.col(name))).alias(name) for name in FUNNEL_COUNTS),
-        F.count("buyer").alias("buyers"),
+        F.count("user_id").alias("buyers"),
         F.min(F.when(is_time & (F.col("purchases") > 0), preference)).alias("best"),
     )
     best = F.col("best.time_segment").alias("best_time_segment")
@@ -124,10 +127,10 @@ def category_funnel(features: DataFrame) -> DataFrame:
     depths = F.sequence(F.lit(1), F.size(F.split("category_code", r"\.")))
     path = F.expr("substring_index(category_code, '.', depth)").alias("category_path")
     return (
-        tally(features, "category_code", buyer_id().alias("buyer"))
+        tally(features, "category_code", if_purchase("user_id"))
         .withColumn("depth", F.explode(depths))
         .groupBy(path, "depth")
-        .agg(*sums(*FUNNEL_COUNTS, "revenue_cents"), F.count_distinct("buyer").alias("buyers"))
+        .agg(*sums(*FUNNEL_COUNTS, "revenue_cents"), F.count_distinct("user_id").alias("buyers"))
         .select("category_path", "depth", *FUNNEL_COUNTS, "buyers", revenue(), view_to_purchase())
     )
 

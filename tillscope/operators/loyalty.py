@@ -5,18 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillscope.functions.money import mean_dollars, to_cents
+from tillscope.functions.events import if_purchase
+from tillscope.functions.money import mean_dollars
 from tillscope.functions.rates import percent
 from tillscope.operators.cleaning import dated, purchases
 from tillscope.operators.customers import (
     assign_segments,
+    buyer_histories,
     cutoff_date,
-    latest_date,
-    purchase_history,
     score_buyers,
 )
 from tillscope.operators.tallies import revenue, sums
 from tillscope.rules import HORIZON_DAYS, SEGMENTATION, Segmentation
+from tillscope.storage.scratch import materialize
 
 
 def segment_backtest(
@@ -27,13 +28,12 @@ def segment_backtest(
     Segments are worth acting on only if they differ here. Undated purchases are left out.
     """
     cutoff = cutoff_date(features, horizon_days)
-    known = F.col("event_date") <= cutoff
-    later_cents = F.sum(F.when(~known, to_cents(F.col("price")))).alias("revenue_cents")
+    is_later = (F.col("event_date") > cutoff).alias("is_later")
+    later_cents = F.lead("spend_cents").over(Window.partitionBy("user_id").orderBy("is_later"))
     histories = (
-        purchases(dated(features))
-        .groupBy("user_id")
-        .agg(*purchase_history(known), later_cents)
-        .where(F.col("frequency") > 0)
+        buyer_histories(purchases(dated(features)), is_later)
+        .withColumn("revenue_cents", later_cents)
+        .where(~F.col("is_later"))
     )
     segments = assign_segments(score_buyers(histories, cutoff, "revenue_cents"), rules)
     totals = segments.groupBy("segment").agg(
@@ -59,16 +59,15 @@ def repurchase_curve(features: DataFrame) -> DataFrame:
     which a buyer counts as ``waiting`` only for as long as the log could have shown their return.
     The windows run over one row per day, so the calendar bounds them.
     """
+    days = materialize(dated(features).select(if_purchase("user_id"), "event_date").distinct())
     in_order = Window.partitionBy("user_id").orderBy("event_date")
     buyers = (
-        purchases(dated(features))
-        .select("user_id", "event_date")
-        .distinct()
+        days.where(F.isnotnull("user_id"))
         .withColumn("second_day", F.lead("event_date").over(in_order))
         .groupBy("user_id")
         .agg(F.min("event_date").alias("first_day"), F.min("second_day").alias("second_day"))
     )
-    watched_until = F.coalesce("second_day", latest_date(features).scalar())
+    watched_until = F.coalesce("second_day", days.agg(F.max("event_date")).scalar())
     waits = (
         buyers.withColumn("days", F.datediff(watched_until, "first_day"))
         .groupBy("days")

@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillscope.functions.events import count_events, is_event
-from tillscope.functions.money import to_cents, to_dollars
+from tillscope.functions.events import count_events, if_purchase, paid_cents
+from tillscope.functions.money import to_dollars
 from tillscope.rules import CART, PURCHASE, VIEW
 from tillscope.storage.scratch import materialize
 
@@ -20,13 +20,12 @@ MEASURES = ("total_events", *FUNNEL_COUNTS, "revenue_cents")
 
 def measures() -> list[Column]:
     """The aggregates that compute ``MEASURES`` from interactions."""
-    paid = F.when(is_event(PURCHASE), to_cents(F.col("price")))
     return [
         F.count("*").alias("total_events"),
         count_events(VIEW).alias("views"),
         count_events(CART).alias("carts"),
         count_events(PURCHASE).alias("purchases"),
-        F.coalesce(F.sum(paid), F.lit(0.0)).alias("revenue_cents"),
+        F.coalesce(F.sum(paid_cents()), F.lit(0.0)).alias("revenue_cents"),
     ]
 
 
@@ -54,5 +53,5 @@ def condense(features: DataFrame) -> DataFrame:
 
     It serves the overall funnel, the time-of-day reports and the revenue of brands and price bands.
     """
-    sold_brand = F.when(is_event(PURCHASE), F.col("brand")).alias("brand")
+    sold_brand = if_purchase("brand")
     return materialize(tally(features, "event_type", "time_segment", "price_category", sold_brand))

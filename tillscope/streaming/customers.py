@@ -1,18 +1,15 @@
 """Live customer segments."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tillscope.functions.events import buyer_id
-from tillscope.jobs.customer_table import advance_latest_date, stored_latest_date
-from tillscope.operators.customers import assign_segments, purchase_history, score_buyers
-from tillscope.storage.scratch import materialize
+from tillscope.jobs.customer_table import note_latest_date, stored_latest_date
+from tillscope.operators.customers import assign_segments, buyer_histories, score_buyers
 from tillscope.storage.store import Store, Table
 from tillscope.streaming.live import STATE_ON_DISK, LiveTable
 
 BUYERS = Table(
     "buyers",
-    "user_id bigint, last_purchase date, frequency bigint, spend_cents double",
+    "user_id bigint, last_date date, frequency bigint, spend_cents double",
     key=("user_id",),
 )
 
@@ -27,13 +24,10 @@ class LiveSegments(LiveTable):
     defaults = STATE_ON_DISK
 
     def _transform(self, features: DataFrame) -> DataFrame:
-        # All rows that are no purchase collapse under the null user, who only moves the date on.
-        return features.groupBy(buyer_id().alias("user_id")).agg(*purchase_history())
+        return buyer_histories(features)
 
     def _apply(self, store: Store, batch: DataFrame) -> None:
-        changed = materialize(batch)
-        advance_latest_date(store, changed.select(F.col("last_purchase").alias("event_date")))
-        store.add(BUYERS, changed.where(F.isnotnull("user_id")))
+        store.add(BUYERS, note_latest_date(store, batch))
 
     def _present(self, store: Store) -> DataFrame:
         return assign_segments(score_buyers(store.read(BUYERS), stored_latest_date(store)))

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import cached_property
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tillscope.functions.events import is_event
@@ -44,10 +46,24 @@ class LiveIntent(LiveTable):
 
     def _transform(self, features: DataFrame) -> DataFrame:
         browsing = features.where(~is_event(PURCHASE))
-        return added_totals(browsing, browsing.select(*PAIR).dropDuplicates())
+        return added_totals(browsing, thin_out_repeats(browsing.select(*PAIR)).dropDuplicates())
 
     def _apply(self, store: Store, batch: DataFrame) -> None:
         store.add(INTENT, self.model.score(derive_features(batch)))
 
     def _present(self, store: Store) -> DataFrame:
         return store.read(INTENT)
+
+
+def thin_out_repeats(rows: DataFrame) -> DataFrame:
+    """Drop the repeats that lie close together, without a shuffle.
+
+    On a stream Spark deduplicates only after the shuffle, so all copies of a row would meet in one
+    task, as when a bot reloads one product all day.
+    """
+
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names).aggregate([]).to_batches()
+
+    return rows.mapInArrow(distinct, rows.schema)
