@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests import datasets
+from tests.support import CLUSTER_PLANS
 
 
 @pytest.fixture(scope="session")
@@ -47,9 +48,8 @@ def set_conf(spark):
 
 @pytest.fixture
 def cluster_plans(set_conf):
-    """Make Spark plan small inputs as it would large ones: many partitions, shuffled joins."""
-    set_conf("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
+    for name, value in CLUSTER_PLANS.items():
+        set_conf(name, value)
 
 
 @pytest.fixture(scope="session")

@@ -10,6 +10,12 @@ from tests.datasets import SCHEMAS, arrow_table
 from tillscope import schemas
 from tillscope.operators.cleaning import prepare
 
+# Make Spark plan small inputs as it would large ones: many partitions, shuffled joins.
+CLUSTER_PLANS = {
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
+
 
 def raw(spark, actions) -> DataFrame:
     return spark.createDataFrame(arrow_table("interactions", actions), schemas.INTERACTIONS)

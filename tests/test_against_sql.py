@@ -2,26 +2,34 @@
 
 import pytest
 
-from tests.support import assert_matches_sql
+from tests.support import CLUSTER_PLANS, assert_matches_sql
 from tillscope.plans.catalogue import catalogue
+from tillscope.threads import side_by_side
 
-pytestmark = pytest.mark.parametrize(
-    ("query", "sql"),
-    [pytest.param(q.run, q.sql, id=name) for name, q in catalogue().items() if q.sql],
-)
+STATED = {name: query for name, query in catalogue().items() if query.sql}
 
 
-def test_on_sample_tables(spark, small_dir, query, sql):
-    assert_matches_sql(query(spark, small_dir), small_dir, sql)
+@pytest.fixture(scope="module")
+def cluster_session(spark):
+    session = spark.newSession()
+    for name, value in CLUSTER_PLANS.items():
+        session.conf.set(name, value)
+    return session
 
 
-def test_on_awkward_tables(spark, cluster_plans, awkward_dir, query, sql):
-    result = query(spark, awkward_dir)
-    assert_matches_sql(result, awkward_dir, sql)
-    plan = result._jdf.queryExecution().executedPlan().toString()
-    assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan
-    assert "Python" not in plan
+@pytest.mark.parametrize("query", STATED.values(), ids=STATED)
+def test_query_equals_its_sql(spark, cluster_session, small_dir, awkward_dir, empty_dir, query):
+    def on_sample_tables():
+        assert_matches_sql(query.run(spark, small_dir), small_dir, query.sql)
 
+    def on_awkward_tables():
+        result = query.run(cluster_session, awkward_dir)
+        assert_matches_sql(result, awkward_dir, query.sql)
+        plan = result._jdf.queryExecution().executedPlan().toString()
+        assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan
+        assert "Python" not in plan
 
-def test_on_empty_tables(spark, empty_dir, query, sql):
-    assert_matches_sql(query(spark, empty_dir), empty_dir, sql)
+    def on_empty_tables():
+        assert_matches_sql(query.run(spark, empty_dir), empty_dir, query.sql)
+
+    side_by_side(spark, [on_sample_tables, on_awkward_tables, on_empty_tables])

@@ -1,10 +1,14 @@
+from pathlib import Path
+
 import pytest
 
-from tests.support import assert_matches_sql
+from tests.datasets import Action
+from tests.support import assert_matches_sql, assert_rows
 from tillscope.cli import main
 from tillscope.plans import funnels, loading, nightly, streams
 from tillscope.plans.catalogue import catalogue
 from tillscope.plans.inputs import csv_exports
+from tillscope.sources.csv import HEADER
 
 
 @pytest.fixture
@@ -53,6 +57,17 @@ def test_load_apply_and_show(exported, small_dir, history, uploads, tmp_path, ca
     assert_matches_sql(exported("show", "customers", root), small_dir, nightly.RFM_REFRESH_SQL)
 
 
+def test_a_wider_export_loads_and_a_reload_leaves_unused_folders(spark, exported, tmp_path, capsys):
+    root, export = str(tmp_path / "features"), tmp_path / "export.csv"
+    # A made-up export with one column more than usual.
+    export.write_text(f"visit,{HEADER}\nv-1,2024-03-04 12:00:00,view,1,home.lamps,acme,10,1\n")
+    for _ in range(2):
+        main(["load", "features", root, str(export), "--format=csv"])
+    main(["unused", root])
+    assert capsys.readouterr().out.split() == [str(min(Path(root, "features").iterdir()))]
+    assert_rows(exported("show", "features", root).select(*Action._fields), [Action()])
+
+
 def test_follow_uploads(exported, awkward_dir, tmp_path):
     root = str(tmp_path / "hours")
     main(["follow", "live-hours", root, f"{awkward_dir}/interaction_uploads.parquet"])

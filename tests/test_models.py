@@ -1,6 +1,7 @@
 import math
 from collections import Counter
 from itertools import combinations
+from pathlib import Path
 from statistics import fmean
 
 import numpy as np
@@ -24,6 +25,7 @@ from tillscope.operators.users import FEATURES
 from tillscope.plans import customers, models, streams, users
 from tillscope.plans.inputs import COMBINED_SQL, UPLOADS_SQL, history, uploads
 from tillscope.sources.literals import literal_rows
+from tillscope.streaming.intent import LiveIntent
 
 SMALL_FOREST = ForestSetting(num_trees=3, max_depth=3)
 QUICK = Search(grid=(SMALL_FOREST,), folds=2)
@@ -77,7 +79,7 @@ def test_every_setting_is_tried_on_every_fold(spark, training):
     assert best.mean_auc == max(row.mean_auc for row in rows)
     forest = training.model.forest
     assert (forest.getNumTrees, forest.getMaxDepth()) == (best.num_trees, best.max_depth)
-    assert training.comparison.fits == 12
+    assert sum(len(row.fold_aucs) for row in rows) == Search().fits == 12
 
 
 def test_equally_good_settings_go_to_the_cheaper_forest():
@@ -211,6 +213,23 @@ def test_active_users_are_scored_on_all_they_have_done(
     assert_rows(scores, rescored.select(scores.columns))
 
 
+def test_a_browsing_model_is_given_no_purchase_rows(spark, small_dir, tmp_path):
+    folder = str(tmp_path / "model")
+    labelled = users.leak_free_user_features(spark, small_dir)
+    train_and_save(labelled, folder, QUICK, browsing_only=True)
+    rows = features(spark, [Action(), Action(event_type="purchase", price=900.0)])
+    (scored,) = score_active_users(rows, rows, folder, str(tmp_path)).collect()
+    seen = dict(zip(FEATURES, scored.features))
+    assert (seen["total_events"], seen["max_price"]) == (2, 10)
+
+
+@pytest.mark.usefixtures("training")
+def test_live_intent_refuses_a_model_that_expects_purchase_rows(spark, model_folder):
+    table = LiveIntent(spark, str(Path(model_folder).parent))
+    with pytest.raises(ValueError, match="fitted on browsing features"):
+        table.model.score(spark.range(1))
+
+
 @pytest.mark.parametrize("tables", ["medium_dir", "awkward_dir"])
 def test_logistic_weights_reach_the_minimum(spark, request, tables):
     data_dir = request.getfixturevalue(tables)

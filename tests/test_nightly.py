@@ -86,6 +86,17 @@ def test_reloading_the_history_starts_afresh(spark, tmp_path):
     assert_rows(table.read().select("total_events", "unique_products"), [(3, 2)])
 
 
+def test_an_upload_that_grew_after_it_was_applied_is_reported(spark, tmp_path, caplog):
+    table = FeatureTable(spark, str(tmp_path))
+    table.load_history(raw(spark, []))
+    night = upload(spark, date(2024, 4, 1), [Action()])
+    for _ in range(2):
+        table.apply_uploads(night)
+    assert "changed" not in caplog.text
+    assert table.apply_uploads(night.union(night)) == []
+    assert "changed after use: ['2024-04-01']" in caplog.text
+
+
 def test_uploads_need_a_history_and_a_date(spark, tmp_path):
     table = BrandTable(spark, str(tmp_path))
     with pytest.raises(FileNotFoundError, match="no history"):

@@ -103,8 +103,8 @@ def test_only_crowded_days_are_rewritten(reopen, rows, monkeypatch):
     busy = [("2024-03-05", number) for number in range(3)]
     store = reopen()
     for values in ([*quiet, busy[0]], busy[1:2], busy[2:]):
-        added = rows(*values, columns=log.columns)
-        assert store.add(log, added).count() == len(values)
+        store.add(log, rows(*values, columns=log.columns))
+        assert store.last_write(log).count() == len(values)
         store.commit()
 
     store = reopen()

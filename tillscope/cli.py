@@ -98,7 +98,8 @@ def unused(args: Namespace) -> None:
 def train(args: Namespace) -> None:
     """Select a purchase model, save it and print its quality on held-out users."""
     labelled = FEATURE_SETS[args.features](prepare(_history(args)))
-    train_and_save(labelled, args.model).evaluation().show(vertical=True)
+    training = train_and_save(labelled, args.model, browsing_only=args.features == "browsing")
+    training.evaluation().show(vertical=True)
 
 
 def score(args: Namespace) -> None:

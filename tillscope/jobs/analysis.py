@@ -40,10 +40,9 @@ def run_analysis(
     counts = profile.first()
     log.info("Kept %d of %d records", counts.total_records, counts.initial_count)
 
-    findings = analyse(store.read(FEATURE_ROWS), search)
-    store.replace(DASHBOARD, findings.dashboard())
-    store.replace(REPORT, findings.report(profile))
-    store.progress["cv_fits"] = findings.training.comparison.fits
+    findings = analyse(store.read(FEATURE_ROWS), profile, search)
+    store.replace(DASHBOARD, findings.dashboard)
+    store.replace(REPORT, findings.report)
     store.commit()
     log.info("Published version %d of %s", store.version, output)
     return store

@@ -13,6 +13,7 @@ from tillscope.storage.store import Store
 
 log = logging.getLogger(__name__)
 
+# The number of rows of each upload that has been applied, by its date.
 _APPLIED = "applied_uploads"
 
 
@@ -21,7 +22,7 @@ class MaintainedTable(ABC):
 
     A run's rows and the dates of its uploads are published in one commit. So a run that stops
     midway leaves no trace, and an upload that is offered again is skipped. An upload must be
-    complete when it is first offered.
+    complete when it is first offered; a warning names any whose size has changed since.
     """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
@@ -38,21 +39,24 @@ class MaintainedTable(ABC):
         """Like :meth:`load_history`, for a caller who commits ``store`` along with other tables."""
         no_upload = F.lit(None).cast("date")
         self._build(store, prepare(interactions).withColumn("upload_date", no_upload))
-        store.progress[_APPLIED] = []
+        store.progress[_APPLIED] = {}
 
     def apply_uploads(self, uploads: DataFrame) -> list[str]:
         """Merge those of the raw ``uploads`` that are new, and return their dates."""
         store = self._open()
-        offered = uploads.select(F.col("upload_date").cast("string")).distinct().collect()
-        dates = {day for (day,) in offered}
-        if None in dates:
+        applied: dict[str, int] = store.progress[_APPLIED]
+        sizes = uploads.groupBy("upload_date").count()
+        offered = dict(sizes.select(F.col("upload_date").cast("string"), "count").collect())
+        if None in offered:
             raise ValueError("every uploaded row needs an upload_date")
-        pending = sorted(dates.difference(store.progress[_APPLIED]))
-        log.info("%s: %d of %d offered uploads are new", self.root, len(pending), len(dates))
+        if changed := [day for day, rows in applied.items() if offered.get(day, rows) != rows]:
+            log.warning("%s: skipping uploads that changed after use: %s", self.root, changed)
+        pending = sorted(offered.keys() - applied.keys())
+        log.info("%s: %d of %d offered uploads are new", self.root, len(pending), len(offered))
         if pending:
             is_pending = F.col("upload_date").isin([F.lit(day).cast("date") for day in pending])
             self._merge(store, prepare(uploads.where(is_pending)))
-            store.progress[_APPLIED] += pending
+            applied.update({day: offered[day] for day in pending})
             store.commit()
         return pending
 

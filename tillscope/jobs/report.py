@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from tillscope.models.selection import Search, Training, train
+from tillscope.models.selection import Search, train
 from tillscope.operators import customers, funnels, panels, revenue
 from tillscope.operators.tallies import condense
 from tillscope.operators.users import user_features
@@ -22,81 +22,69 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Findings:
-    """The small, materialized results from which the report and the dashboard are both cut."""
-
-    totals: DataFrame
-    segments: DataFrame
-    activity: DataFrame
-    training: Training
-    evaluation: DataFrame
-
-    def report(self, profile: DataFrame) -> DataFrame:
-        """Every number as a row of ``section``, ``item`` and ``metric``, with the load ``profile``.
-
-        Facts about the log go in ``value``; figures that depend on the model, in ``model_value``.
-        """
-        totals = self.totals
-        facts = [
-            _cells("load_profile", profile),
-            _cells("behavior_analysis", funnels.behavior_report(totals)),
-            _cells("time_conversion", funnels.time_conversion(totals), "time_segment"),
-            _cells("top_brands", revenue.top_brands(totals), "brand"),
-            _cells(
-                "revenue_by_price_category",
-                revenue.revenue_by_price_category(totals),
-                "price_category",
-            ),
-            _cells("customer_segmentation", self.segments, "segment"),
-            _cells("activity_summary", self.activity),
-        ]
-        estimates = [
-            _cells("purchase_model_training", self.evaluation, into="model_value"),
-            _cells("feature_importance", self._importances(), "feature", into="model_value"),
-        ]
-        return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), facts + estimates)
-
-    def dashboard(self) -> DataFrame:
-        """The data of all eight panels."""
-        records = self.activity.select("total_events").scalar()
-        context = {"cv_fits": F.lit(self.training.comparison.fits), "total_records": records}
-        model = panels.model_panel(
-            self.evaluation.withColumns(context), [*panels.MODEL_METRICS, *context]
-        )
-        return (
-            panels.descriptive_panels(self.totals, self.segments)
-            .unionByName(panels.importance_panel(self._importances()))
-            .unionByName(model)
-        )
-
-    def _importances(self) -> DataFrame:
-        return self.training.model.importances(self.totals.sparkSession)
-
-
-def analyse(features: DataFrame, search: Search = Search()) -> Findings:
-    """Run the four passes over ``features`` that the whole analysis needs, side by side."""
-
-    def model() -> tuple[Training, DataFrame]:
-        training = train(user_features(features), search)
-        comparison = training.comparison
-        log.info("Selected %s after %d cross-validation fits", comparison.best, comparison.fits)
-        return training, materialize(training.evaluation())
-
-    (training, evaluation), totals, segments, activity = side_by_side(
+    """Two small views of the same results.
+
+    ``report`` has every number as a row of ``section``, ``item`` and ``metric``. Facts about the
+    log are in ``value``, and figures that depend on the model in ``model_value``. ``dashboard`` has
+    the data of the panels.
+    """
+
+    report: DataFrame
+    dashboard: DataFrame
+
+
+def analyse(features: DataFrame, profile: DataFrame, search: Search = Search()) -> Findings:
+    """Describe ``features`` and their load ``profile`` while the purchase model is fitted."""
+    model, facts = side_by_side(
         features.sparkSession,
-        [
-            model,
-            lambda: condense(features),
-            lambda: materialize(customers.segment_stats(customers.rfm_segments(features))),
-            lambda: materialize(funnels.activity_summary(features)),
-        ],
+        [lambda: _model(features, profile, search), lambda: _facts(features, profile)],
+    )
+    return Findings(
+        facts.report.unionByName(model.report, allowMissingColumns=True),
+        facts.dashboard.unionByName(model.dashboard),
+    )
+
+
+def _facts(features: DataFrame, profile: DataFrame) -> Findings:
+    totals = condense(features)
+    segments = materialize(customers.segment_stats(customers.rfm_segments(features)))
+    bands = revenue.revenue_by_price_category(totals)
+    sections = [
+        _cells("load_profile", profile),
+        _cells("behavior_analysis", funnels.behavior_report(totals)),
+        _cells("time_conversion", funnels.time_conversion(totals), "time_segment"),
+        _cells("top_brands", revenue.top_brands(totals), "brand"),
+        _cells("revenue_by_price_category", bands, "price_category"),
+        _cells("customer_segmentation", segments, "segment"),
+        _cells("activity_summary", funnels.activity_summary(features)),
+    ]
+    return Findings(
+        materialize(reduce(DataFrame.unionByName, sections)),
+        materialize(panels.descriptive_panels(totals, segments)),
+    )
+
+
+def _model(features: DataFrame, profile: DataFrame, search: Search) -> Findings:
+    training = train(user_features(features), search)
+    log.info("Selected %s after %d cross-validation fits", training.comparison.best, search.fits)
+    evaluation = materialize(training.evaluation())
+    importances = training.model.importances(features.sparkSession)
+    cells = _cells("purchase_model_training", evaluation).unionByName(
+        _cells("feature_importance", importances, "feature")
+    )
+    records = profile.select("total_records").scalar()
+    context = {"cv_fits": F.lit(search.fits), "total_records": records}
+    metrics = panels.model_panel(evaluation.withColumns(context), [*panels.MODEL_METRICS, *context])
+    return Findings(
+        cells.withColumnRenamed("value", "model_value"),
+        panels.importance_panel(importances).unionByName(metrics),
     )
-    return Findings(totals, segments, activity, training, evaluation)
 
 
-def _cells(section: str, rows: DataFrame, key: str | None = None, into: str = "value") -> DataFrame:
+def _cells(section: str, rows: DataFrame, key: str | None = None) -> DataFrame:
     numeric = (field.name for field in rows.schema if isinstance(field.dataType, NumericType))
     cells = (
-        F.struct(F.lit(name).alias("metric"), F.col(name).cast("double").alias(into))
+        F.struct(F.lit(name).alias("metric"), F.col(name).cast("double").alias("value"))
         for name in numeric
     )
     item = (F.col(key) if key else F.lit(funnels.ALL)).alias("item")

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 
 from tillscope.models.examples import feature_array
 from tillscope.models.forest import PurchaseModel
 from tillscope.models.selection import Search, Training, train
+from tillscope.operators.cleaning import browsing
 from tillscope.operators.users import active_user_features
 from tillscope.storage.store import Table, publish
 
@@ -15,17 +18,24 @@ SCORES = Table(
 )
 
 
-def train_and_save(users: DataFrame, model_folder: str, search: Search = Search()) -> Training:
-    """Select a purchase model on labelled ``users`` and save it to a new ``model_folder``."""
+def train_and_save(
+    users: DataFrame, model_folder: str, search: Search = Search(), browsing_only: bool = False
+) -> Training:
+    """Select a purchase model on labelled ``users`` and save it to a new ``model_folder``.
+
+    Set ``browsing_only`` if their features leave purchase rows out, so that scoring does the same.
+    """
     training = train(users, search)
-    training.model.save(users.sparkSession, model_folder)
+    replace(training.model, browsing_only=browsing_only).save(users.sparkSession, model_folder)
     return training
 
 
 def score_active_users(
     history: DataFrame, uploads: DataFrame, model_folder: str, output: str
 ) -> DataFrame:
-    """Store the saved model's score for each user in ``uploads``, from all that they have done."""
+    """Store the saved model's score for each user in ``uploads``, from their whole history."""
     model = PurchaseModel.load(history.sparkSession, model_folder)
+    if model.browsing_only:
+        history, uploads = browsing(history), browsing(uploads)
     scores = model.score(active_user_features(history, uploads))
     return publish(scores.withColumn("features", feature_array(model.features)), SCORES, output)

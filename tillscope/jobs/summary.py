@@ -53,12 +53,12 @@ def run_and_summarise(
         store = run_analysis(spark, csv_path, output, search, header)
     seconds = time.monotonic() - started
 
-    report, cv_fits = store.read(REPORT), store.progress["cv_fits"]
+    report = store.read(REPORT)
     paths = [SharedPath(spark, path) for table in OUTPUT_TABLES for path in store.folders(table)]
     sizes = {str(path): path.size() for path in [*paths, folder / "run.log"]}
-    page = render_page(_figures(report), cv_fits, seconds, sizes)
+    page = render_page(_figures(report), search.fits, seconds, sizes)
     (folder / "summary.txt").write_text(page)
-    return RunSummary(headline(report, cv_fits), page, str(folder))
+    return RunSummary(headline(report, search.fits), page, str(folder))
 
 
 def headline(report: DataFrame, cv_fits: int) -> DataFrame:

@@ -35,16 +35,18 @@ class UserTable(MaintainedTable):
     """Stores each user's totals and seen products, so exact features never need the raw history."""
 
     def _build(self, store: Store, features: DataFrame) -> None:
-        seen = store.replace(SEEN_PRODUCTS, features.select(*PAIR).distinct())
-        store.replace(USER_TOTALS, _totals(features, seen))
+        store.replace(SEEN_PRODUCTS, features.select(*PAIR).distinct())
+        store.replace(USER_TOTALS, _totals(features, store.last_write(SEEN_PRODUCTS)))
 
     def _merge(self, store: Store, features: DataFrame) -> None:
         pairs = features.select(*PAIR).distinct()
-        unseen = pairs.join(store.read(SEEN_PRODUCTS), list(PAIR), "left_anti")
+        # This way round, a small upload is sent to the stored pairs and these are not shuffled.
+        known = store.read(SEEN_PRODUCTS).join(pairs, list(PAIR), "left_semi")
+        store.add(SEEN_PRODUCTS, pairs.join(known, list(PAIR), "left_anti"))
         accumulate(
             store,
             USER_TOTALS,
-            _totals(features, store.add(SEEN_PRODUCTS, unseen)),
+            _totals(features, store.last_write(SEEN_PRODUCTS)),
             sums=[*ADDITIVE_TOTALS, "purchase_count"],
             maxima=["max_price", "last_upload_date"],
         )

@@ -39,10 +39,11 @@ SMALL_FOREST = ForestSetting(num_trees=20, max_depth=6)
 
 @dataclass(frozen=True)
 class PurchaseModel:
-    """A fitted forest together with the order of the features it was fitted on."""
+    """A fitted forest, the order of its features, and whether these left purchase rows out."""
 
     forest: RandomForestClassificationModel
     features: tuple[str, ...] = FEATURES
+    browsing_only: bool = False
 
     def score(self, users: DataFrame) -> DataFrame:
         """Add ``probability`` and the 0/1 ``prediction`` to a batch or stream of user features."""
@@ -62,16 +63,17 @@ class PurchaseModel:
         return literal_rows(spark, rows, "feature string, importance double, position int")
 
     def save(self, spark: SparkSession, folder: str) -> None:
-        """Write the model to a new ``folder``. The feature order goes last and completes it."""
+        """Write the model to a new ``folder``. Its inputs are noted last, which completes it."""
         self.forest.write().session(spark).save(f"{folder}/forest")
-        SharedPath(spark, f"{folder}/features.json").write_text(json.dumps(self.features))
+        inputs = {"features": self.features, "browsing_only": self.browsing_only}
+        SharedPath(spark, f"{folder}/inputs.json").write_text(json.dumps(inputs))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> PurchaseModel:
         """Read a model written by :meth:`save`."""
-        features = json.loads(SharedPath(spark, f"{folder}/features.json").read_text())
+        inputs = json.loads(SharedPath(spark, f"{folder}/inputs.json").read_text())
         forest = RandomForestClassificationModel.read().session(spark).load(f"{folder}/forest")
-        return cls(forest, tuple(features))
+        return cls(forest, tuple(inputs["features"]), inputs["browsing_only"])
 
 
 def fit_purchase_model(

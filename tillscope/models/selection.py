@@ -46,6 +46,11 @@ class Search:
     seed: int = ex.SEED
     parallelism: int = 12
 
+    @property
+    def fits(self) -> int:
+        """How many forests the cross-validation takes."""
+        return len(self.grid) * self.folds
+
 
 @dataclass(frozen=True)
 class Comparison:
@@ -58,11 +63,6 @@ class Comparison:
         """The setting with the highest mean area; ties go to the cheaper forest."""
         return max(sorted(self.fold_aucs), key=lambda setting: fmean(self.fold_aucs[setting]))
 
-    @property
-    def fits(self) -> int:
-        """How many forests the comparison took."""
-        return sum(map(len, self.fold_aucs.values()))
-
     def table(self, spark: SparkSession) -> DataFrame:
         """One row per setting."""
         rows = (

@@ -63,6 +63,11 @@ def purchases(features: DataFrame) -> DataFrame:
     return features.where(is_event(PURCHASE))
 
 
+def browsing(features: DataFrame) -> DataFrame:
+    """All rows but the purchases."""
+    return features.where(~is_event(PURCHASE))
+
+
 def load_profile(raw: DataFrame) -> DataFrame:
     """One row: counts before and after cleaning, their reasons, and the dates covered."""
     kept = is_complete()

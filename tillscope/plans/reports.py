@@ -50,7 +50,7 @@ FROM panels"""
 
 def run_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every number of the whole analysis for a log that is already a table, with nothing stored."""
-    return analyse(history(spark, data_dir)).report(load_profile(spark, data_dir))
+    return analyse(history(spark, data_dir), load_profile(spark, data_dir)).report
 
 
 def full_analysis_run(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -70,6 +70,7 @@ class Store:
         state = json.loads(self._commit_file(self.version).read_text()) if self.version else {}
         self.progress: dict[str, Any] = state.get("progress", {})
         self._tables: dict[str, Writes] = state.get("tables", {})
+        self._last_writes: dict[str, Writes] = {}
         self._uncommitted = 0
 
     def read(self, table: Table, days: DataFrame | None = None) -> DataFrame:
@@ -85,18 +86,22 @@ class Store:
             writes = {day: names for day, names in writes.items() if day in folders}
         return self._rows(table, writes)
 
-    def replace(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Make ``rows`` the table's whole content, and return them as written."""
+    def last_write(self, table: Table) -> DataFrame:
+        """The rows last written to the table through this object."""
+        return self._rows(table, self._last_writes[table.name])
+
+    def replace(self, table: Table, rows: DataFrame) -> None:
+        """Make ``rows`` the table's whole content."""
         self._tables[table.name] = {}
-        return self.add(table, rows)
+        self.add(table, rows)
 
-    def add(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Add ``rows`` without touching any existing file, and return them as written.
+    def add(self, table: Table, rows: DataFrame) -> None:
+        """Add ``rows`` without touching any existing file.
 
         In a keyed table they take the place of the stored rows with the same keys, and must hold
         each key at most once.
         """
-        written = self._write(table, rows)
+        written = self._last_writes[table.name] = self._write(table, rows)
         writes = self._tables.setdefault(table.name, {})
         writes.update({day: writes.get(day, []) + names for day, names in written.items()})
         crowded = {day: names for day, names in writes.items() if len(names) > MAX_FOLDERS}
@@ -104,7 +109,6 @@ class Store:
             for day in crowded:
                 del writes[day]
             writes.update(self._write(table, self._rows(table, crowded)))
-        return self._rows(table, written)
 
     def commit(self) -> None:
         """Publish the writes and ``progress``. Fails if another writer has committed meanwhile."""
@@ -174,6 +178,6 @@ class Store:
 def publish(rows: DataFrame, table: Table, root: str) -> DataFrame:
     """Commit ``rows`` as the whole of ``table`` under ``root``, and return them as stored."""
     store = Store(rows.sparkSession, root)
-    stored = store.replace(table, rows)
+    store.replace(table, rows)
     store.commit()
-    return stored
+    return store.read(table)

@@ -13,8 +13,8 @@ from tillscope.storage.store import Store, Table
 
 def accumulate(
     store: Store, table: Table, partial: DataFrame, sums: Sequence[str], maxima: Sequence[str] = ()
-) -> DataFrame:
-    """Combine ``partial``, one row per key, with the stored rows; write and return the result.
+) -> None:
+    """Write ``partial``, one row per key, combined with the stored row of that key.
 
     Columns in ``sums`` are added up, those in ``maxima`` keep the greater value, and any other
     keeps its stored value, null for a new key. Only the rows of these keys are written, and of a
@@ -33,4 +33,4 @@ def accumulate(
         *(F.greatest(f"new.{name}", f"old.{name}").alias(name) for name in maxima),
         *(f"old.{name}" for name in kept),
     )
-    return store.add(table, combined)
+    store.add(table, combined)

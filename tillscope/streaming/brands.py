@@ -50,8 +50,9 @@ class LiveTopBrands(LiveTable):
 
     def _apply(self, store: Store, batch: DataFrame) -> None:
         added = sales(batch, *WINDOW_SALES.key)
-        changed = accumulate(store, WINDOW_SALES, added, sums=["num_sales", "revenue_cents"])
-        rivals = store.read(WINDOW_SALES, days=changed.select("window_date")).select("*", revenue())
+        accumulate(store, WINDOW_SALES, added, sums=["num_sales", "revenue_cents"])
+        days = store.last_write(WINDOW_SALES).select("window_date")
+        rivals = store.read(WINDOW_SALES, days).select("*", revenue())
         store.add(LEADERBOARD, top(rivals, by_revenue("brand"), self.k, ["window_start"]))
 
     def _present(self, store: Store) -> DataFrame:

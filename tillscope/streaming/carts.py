@@ -31,7 +31,8 @@ OUTCOMES = Table(
     filed_by="cart_date",
 )
 
-# The unit of matching. Cutting by day spreads even one very busy user and product over many tasks.
+# The unit of matching. Cutting by day spreads even one very busy user and product over many tasks,
+# and as equal steps collapse, a unit holds no more of them than the log's clock has ticks.
 _CART_DAY = [*PAIR, "cart_date"]
 
 

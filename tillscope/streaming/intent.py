@@ -3,15 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import replace
 from functools import cached_property
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tillscope.functions.events import is_event
 from tillscope.models.forest import SMALL_FOREST, ForestSetting, PurchaseModel, fit_purchase_model
+from tillscope.operators.cleaning import browsing
 from tillscope.operators.users import added_totals, derive_features, leak_free_user_features
-from tillscope.rules import PURCHASE
 from tillscope.schemas import PAIR
 from tillscope.storage.store import Store, Table
 from tillscope.streaming.live import STATE_ON_DISK, LiveTable
@@ -37,16 +37,19 @@ class LiveIntent(LiveTable):
     def fit_model(self, history: DataFrame, setting: ForestSetting = SMALL_FOREST) -> None:
         """Fit and save the model on the browsing in ``history``, which is all a live score sees."""
         model = fit_purchase_model(leak_free_user_features(history), setting)
-        model.save(self.spark, f"{self.root}/model")
+        replace(model, browsing_only=True).save(self.spark, f"{self.root}/model")
 
     @cached_property
     def model(self) -> PurchaseModel:
         """The saved model, read once."""
-        return PurchaseModel.load(self.spark, f"{self.root}/model")
+        model = PurchaseModel.load(self.spark, f"{self.root}/model")
+        if not model.browsing_only:
+            raise ValueError(f"the model in {self.root} must be fitted on browsing features")
+        return model
 
     def _transform(self, features: DataFrame) -> DataFrame:
-        browsing = features.where(~is_event(PURCHASE))
-        return added_totals(browsing, thin_out_repeats(browsing.select(*PAIR)).dropDuplicates())
+        rows = browsing(features)
+        return added_totals(rows, thin_out_repeats(rows.select(*PAIR)).dropDuplicates())
 
     def _apply(self, store: Store, batch: DataFrame) -> None:
         store.add(INTENT, self.model.score(derive_features(batch)))

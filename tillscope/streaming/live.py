@@ -8,6 +8,7 @@ RocksDB, or lies in tables filed by day, of which a batch reads only the days it
 from __future__ import annotations
 
 import json
+import threading
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -26,6 +27,9 @@ STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# Streams that start at the same moment must not see or take back each other's settings.
+_STARTING = threading.Lock()
+
 
 class LiveTable(ABC):
     """A table under ``root`` to which each batch of a stream is applied exactly once.
@@ -96,11 +100,12 @@ class LiveTable(ABC):
 @contextmanager
 def _default_settings(spark: SparkSession, defaults: dict[str, str]) -> Iterator[None]:
     """A stream copies the session's settings as it starts, so they can be taken back after that."""
-    unset = [name for name in defaults if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, defaults[name])
-    try:
-        yield
-    finally:
+    with _STARTING:
+        unset = [name for name in defaults if spark.conf.get(name, None) is None]
         for name in unset:
-            spark.conf.unset(name)
+            spark.conf.set(name, defaults[name])
+        try:
+            yield
+        finally:
+            for name in unset:
+                spark.conf.unset(name)
