@@ -18,6 +18,7 @@ from tillscope.models.clusters import rfm_clusters
 from tillscope.models.examples import UntrainableError, with_split
 from tillscope.models.forest import ForestSetting, PurchaseModel, fit_purchase_model
 from tillscope.models.logistic import logistic_weights
+from tillscope.models.permutation import permutation_importance
 from tillscope.models.selection import GRID, Comparison, Search, compare_settings, train
 from tillscope.operators.cleaning import prepare
 from tillscope.operators.customers import cutoff_date
@@ -163,6 +164,29 @@ def test_importance_goes_to_the_feature_that_decides(spark):
     )
 
 
+def test_shuffling_hurts_only_where_a_feature_predicts(spark):
+    constant = {name: F.lit(1) for name in FEATURES}
+    varying = {
+        "cart_count": F.col("user_id") % 2,
+        "max_price": F.hash("user_id"),
+        "avg_price": F.when(F.col("user_id") % 7 == 0, math.nan).otherwise(math.inf),
+        "purchased": F.col("user_id") % 2,
+    }
+    labelled = spark.range(5000).toDF("user_id").withColumns(constant | varying)
+    drops = dict(permutation_importance(labelled).select("feature", "auc_drop").collect())
+    assert drops.pop("cart_count") == pytest.approx(0.5, abs=0.06)
+    assert len(drops) == 8 and all(abs(drop) < 0.001 for drop in drops.values())
+
+
+def test_shuffled_areas_are_measured_against_the_intact_model(spark, awkward_dir):
+    labelled = with_split(users.leak_free_user_features(spark, awkward_dir))
+    model = fit_purchase_model(labelled.where("split = 'train'"), GRID[0])
+    held_out = model.score(labelled.where("split = 'test'")).select("probability", "purchased")
+    intact = pairwise_auc(*zip(*held_out.collect()))
+    rows = models.permutation_importance(spark, awkward_dir).selectExpr("feature", "auc + auc_drop")
+    assert_rows(rows, [(name, intact) for name in FEATURES])
+
+
 def test_training_ignores_test_users_and_the_layout_of_its_input(spark, set_conf, awkward_dir):
     labelled = users.user_features(spark, awkward_dir)
     first = train(labelled, QUICK)

@@ -33,3 +33,8 @@ def mean_dollars(cents: Column, count: Column) -> Column:
 def or_zero(price: Column) -> Column:
     """The price, with null and NaN read as 0."""
     return F.coalesce(F.nanvl(price, F.lit(0.0)), F.lit(0.0))
+
+
+def is_real_price(price: Column) -> Column:
+    """Whether anything could be sold at this price: it is positive and finite."""
+    return (price > 0) & (price < float("inf"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillscope.functions.clock import monday_of
 from tillscope.functions.labels import first_match, price_band
-from tillscope.functions.money import mean_dollars, to_cents
+from tillscope.functions.money import is_real_price, mean_dollars, to_cents
 from tillscope.functions.rates import percent
 from tillscope.operators.cleaning import dated
 from tillscope.operators.tallies import measures
@@ -24,7 +24,7 @@ def price_change_response(
     move of no more than ``min_change_pct`` is steady.
     """
     price = F.col("price")
-    listed = F.when((price > 0) & (price < float("inf")), to_cents(price))
+    listed = F.when(is_real_price(price), to_cents(price))
     weeks = (
         dated(features)
         .groupBy("product_id", monday_of(F.col("event_date")).alias("week"))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillscope.jobs.scoring import score_active_users, train_and_save
+from tillscope.models import permutation
 from tillscope.models.backtest import forward_scores
 from tillscope.models.examples import feature_array, with_split
 from tillscope.models.logistic import logistic_weights
@@ -41,6 +42,11 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     return train(user_features(spark, data_dir)).model.importances(spark)
 
 
+def permutation_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The browsing features weighed by how much worse held-out users are ranked without them."""
+    return permutation.permutation_importance(leak_free_user_features(spark, data_dir))
+
+
 def leak_free_purchase_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scores from browsing alone: an honest measure, and a ranking of promising non-buyers."""
     return train(leak_free_user_features(spark, data_dir)).predictions()

@@ -2,8 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillscope.operators import pricing, revenue
-from tillscope.plans.inputs import DATED_HISTORY_SQL, PURCHASES_SQL, REVENUE_SQL, history
+from tillscope.operators import audits, pricing, revenue
+from tillscope.plans.inputs import (
+    DATED_HISTORY_SQL,
+    HISTORY_SQL,
+    PURCHASES_SQL,
+    REVENUE_SQL,
+    history,
+)
 from tillscope.sources.tables import read_table
 
 RANKED_BRANDS_SQL = f"""(
@@ -123,3 +129,38 @@ SELECT
     100 * purchases_after / greatest(views_after, 1) AS view_to_purchase_after
 FROM weeks was JOIN weeks now ON now.product_id = was.product_id AND now.week = was.week + 7
 GROUP BY 1, 2"""
+
+
+def brand_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Brands whose revenue is split over several spellings, and what it adds up to."""
+    return audits.brand_spellings(history(spark, data_dir))
+
+
+BRAND_SPELLINGS_SQL = f"""
+SELECT brand, first(brand) OVER (same ORDER BY total_events DESC, brand) AS usual_spelling,
+    count(*) OVER same AS spellings, total_events, round(paid, 2) AS revenue,
+    round(sum(paid) OVER same, 2) AS merged_revenue
+FROM (
+    SELECT brand, count(*) AS total_events, sum(if(event_type = 'purchase', price, 0)) AS paid
+    FROM {HISTORY_SQL} GROUP BY brand)
+WINDOW same AS (PARTITION BY lower(nfc_normalize(trim(brand, ' '))))
+QUALIFY spellings > 1"""
+
+
+def price_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much revenue rests on prices that are far from their product's usual one."""
+    return audits.price_audit(history(spark, data_dir))
+
+
+PRICE_AUDIT_SQL = f"""
+WITH products AS (
+    SELECT product_id, first(price ORDER BY n DESC, price) AS usual
+    FROM (SELECT product_id, price, count(*) AS n FROM {HISTORY_SQL} GROUP BY ALL)
+    WHERE price > 0 AND isfinite(price) GROUP BY product_id)
+SELECT
+    CASE WHEN price < 0 THEN 'negative' WHEN price = 0 THEN 'zero_or_missing'
+         WHEN price > usual * 10 THEN 'too_high' WHEN price * 10 < usual THEN 'too_low'
+         ELSE 'plausible' END AS finding,
+    count(*) AS total_events, count(*) FILTER (event_type = 'purchase') AS purchases, {REVENUE_SQL},
+    round(coalesce(sum(usual) FILTER (event_type = 'purchase'), 0), 2) AS usual_revenue
+FROM {HISTORY_SQL} LEFT JOIN products USING (product_id) GROUP BY finding"""
