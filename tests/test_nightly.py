@@ -2,6 +2,7 @@
 
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -70,6 +71,14 @@ def test_a_late_row_is_filed_under_its_own_date_and_rewrites_nothing(spark, tmp_
     assert [file.parent.name for file in files().keys() - before] == ["event_date=2024-03-04"]
 
 
+def test_the_purchases_of_a_day_are_stored_next_to_each_other(spark, tmp_path):
+    kinds = ["view", "purchase", "cart"] * 3
+    actions = [Action(event_type=kind) for kind in kinds]
+    FeatureTable(spark, str(tmp_path)).load_history(raw(spark, actions))
+    (file,) = tmp_path.rglob("*.parquet")
+    assert pq.ParquetFile(file).read()["event_type"].to_pylist() == sorted(kinds)
+
+
 def test_customers_without_new_rows_age(spark, tmp_path):
     table = CustomerTable(spark, str(tmp_path))
     table.load_history(raw(spark, [Action(NOON, "purchase")]))

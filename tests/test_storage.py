@@ -116,6 +116,16 @@ def test_only_crowded_days_are_rewritten(reopen, rows, monkeypatch):
     assert_rows(far_off.selectExpr("string(day)", "n"), quiet[1:])
 
 
+def test_rows_without_a_key_are_rewritten_only_once(reopen, rows, monkeypatch):
+    monkeypatch.setattr(store_module, "MAX_FOLDERS", 1)
+    store, folders = reopen(), []
+    for number in range(4):
+        store.add(PLAIN, rows((number, 1)))
+        folders.append(store.folders(PLAIN))
+    assert [len(names) for names in folders] == [1, 1, 2, 2] and folders[1][0] == folders[3][0]
+    assert_rows(store.read(PLAIN), [(number, 1) for number in range(4)])
+
+
 def test_a_day_whose_rows_were_all_removed_vanishes(reopen, rows, monkeypatch):
     monkeypatch.setattr(store_module, "MAX_FOLDERS", 1)
     store = reopen()

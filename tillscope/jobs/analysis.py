@@ -39,6 +39,7 @@ def run_analysis(
     profile = store.read(LOAD_PROFILE)
     counts = profile.first()
     log.info("Kept %d of %d records", counts.total_records, counts.initial_count)
+    log.info("They span %s to %s; %d are undated", counts.min_date, counts.max_date, counts.undated)
 
     findings = analyse(store.read(FEATURE_ROWS), profile, search)
     store.replace(DASHBOARD, findings.dashboard)

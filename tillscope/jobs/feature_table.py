@@ -19,6 +19,7 @@ FEATURE_ROWS = Table(
     "brand string, price double, user_id bigint, event_hour int, event_date date, day_of_week int, "
     "is_weekend int, time_segment string, price_category string, upload_date date",
     filed_by="event_date",
+    day_order=("event_type",),
 )
 
 LOAD_PROFILE = Table(

@@ -5,14 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillscope.models.forest import SMALL_FOREST, ForestSetting, fit_purchase_model
+from tillscope.models.forest import DEFAULT_FOREST, ForestSetting, fit_purchase_model
 from tillscope.operators.customers import cutoff_date
 from tillscope.operators.users import features_as_of
 from tillscope.rules import HORIZON_DAYS
 
 
 def forward_scores(
-    features: DataFrame, horizon_days: int = HORIZON_DAYS, setting: ForestSetting = SMALL_FOREST
+    features: DataFrame, horizon_days: int = HORIZON_DAYS, setting: ForestSetting = DEFAULT_FOREST
 ) -> DataFrame:
     """Score users for the log's last ``horizon_days`` with a model that has seen nothing of them.
 

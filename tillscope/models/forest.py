@@ -34,7 +34,7 @@ class ForestSetting(NamedTuple):
 
 
 # The size used where a forest is fitted without a search.
-SMALL_FOREST = ForestSetting(num_trees=20, max_depth=6)
+DEFAULT_FOREST = ForestSetting(num_trees=20, max_depth=6)
 
 
 @dataclass(frozen=True)

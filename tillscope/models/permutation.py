@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillscope.models.examples import SEED, TEST, TRAIN, user_draw, with_split
-from tillscope.models.forest import SMALL_FOREST, ForestSetting, fit_purchase_model
+from tillscope.models.forest import DEFAULT_FOREST, ForestSetting, fit_purchase_model
 from tillscope.operators.evaluation import area_under_roc
 from tillscope.operators.ordering import rank_all
 from tillscope.operators.users import FEATURES, LABEL
@@ -20,7 +20,7 @@ _NOTHING = ""
 
 
 def permutation_importance(
-    users: DataFrame, setting: ForestSetting = SMALL_FOREST, seed: int = SEED
+    users: DataFrame, setting: ForestSetting = DEFAULT_FOREST, seed: int = SEED
 ) -> DataFrame:
     """Per feature, the held-out area under the ROC curve once its values are shuffled among users.
 

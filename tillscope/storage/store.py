@@ -30,10 +30,11 @@ from tillscope.storage.files import SharedPath
 # Optional boolean column of a write to a keyed table: true takes the row's key out of the table.
 REMOVED = "removed"
 
-# A day, or a table that is not filed by day, is rewritten as one folder when it lies in more.
+# The folders of a day, or of a table that is not filed by day, are merged when there are more.
 MAX_FOLDERS = 16
 
 _WRITE = "write"
+_MERGED = "-merged"
 
 # What Spark calls the folder of the rows without a day.
 _NO_DAY = "__HIVE_DEFAULT_PARTITION__"
@@ -44,12 +45,16 @@ Writes = dict[str, list[str]]
 
 @dataclass(frozen=True)
 class Table:
-    """A stored table: its DDL ``columns``, unique ``key`` and the date column it is filed by."""
+    """A stored table: its DDL ``columns``, unique ``key`` and the date column it is filed by.
+
+    Within a day's files the rows are sorted by ``day_order``, so filters on it can skip the rest.
+    """
 
     name: str
     columns: str
     key: tuple[str, ...] = ()
     filed_by: str | None = None
+    day_order: tuple[str, ...] = ()
 
     def __post_init__(self) -> None:
         if self.key and self.filed_by and self.filed_by not in self.key:
@@ -77,7 +82,7 @@ class Store:
         """The table's current rows; none if it was never written.
 
         With ``days``, a frame of one date column, only the rows filed under these days or under no
-        day are listed and read.
+        day are listed and read. The days are fetched for this; the calendar bounds their number.
         """
         writes = self._tables.get(table.name, {})
         if writes and days is not None:
@@ -104,11 +109,7 @@ class Store:
         written = self._last_writes[table.name] = self._write(table, rows)
         writes = self._tables.setdefault(table.name, {})
         writes.update({day: writes.get(day, []) + names for day, names in written.items()})
-        crowded = {day: names for day, names in writes.items() if len(names) > MAX_FOLDERS}
-        if crowded:
-            for day in crowded:
-                del writes[day]
-            writes.update(self._write(table, self._rows(table, crowded)))
+        self._merge_crowded_days(table)
 
     def commit(self) -> None:
         """Publish the writes and ``progress``. Fails if another writer has committed meanwhile."""
@@ -135,17 +136,38 @@ class Store:
                     unused += [f"{folder}/{day}" for day in folder.names() if day not in live_days]
         return unused
 
-    def _write(self, table: Table, rows: DataFrame) -> Writes:
+    def _merge_crowded_days(self, table: Table) -> None:
+        """Without a key no row is ever superseded, so what was merged once is left alone."""
+        writes = self._tables[table.name]
+        crowded = {}
+        for day, names in writes.items():
+            loose = [name for name in names if table.key or not name.endswith(_MERGED)]
+            if len(loose) > MAX_FOLDERS:
+                crowded[day] = loose
+        if not crowded:
+            return
+        merged = self._write(table, self._rows(table, crowded), _MERGED)
+        for day, loose in crowded.items():
+            writes[day] = [name for name in writes[day] if name not in loose] + merged.get(day, [])
+            if not writes[day]:
+                del writes[day]
+
+    def _write(self, table: Table, rows: DataFrame, suffix: str = "") -> Writes:
         self._uncommitted += 1
-        name = f"{_WRITE}={self.version + 1:010d}-{self._uncommitted:04d}-{uuid.uuid4().hex[:12]}"
+        order = f"{self.version + 1:010d}-{self._uncommitted:04d}"
+        name = f"{_WRITE}={order}-{uuid.uuid4().hex[:12]}{suffix}"
         folder = self.root / f"{table.name}/{name}"
         rows = rows.select(*table.column_names, *({REMOVED} & set(rows.columns)))
         if not table.filed_by:
             rows.write.parquet(str(folder))
             return {"": [name]}
         # Rebalancing gathers a small day into one file and spreads a large one over many tasks.
-        by_day = rows.hint("rebalance", table.filed_by)
-        by_day.write.partitionBy(table.filed_by).parquet(str(folder))
+        (
+            rows.hint("rebalance", table.filed_by)
+            .sortWithinPartitions(table.filed_by, *table.day_order)
+            .write.partitionBy(table.filed_by)
+            .parquet(str(folder))
+        )
         return {day: [name] for day in folder.names()}
 
     def _rows(self, table: Table, writes: Writes) -> DataFrame:

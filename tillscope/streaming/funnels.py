@@ -31,6 +31,7 @@ LATE_ROWS = Table(
     "late_rows",
     "upload_date date, event_time timestamp_ntz, event_type string, product_id bigint, "
     "category_code string, brand string, price double, user_id bigint",
+    filed_by="upload_date",
 )
 
 

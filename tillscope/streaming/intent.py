@@ -9,7 +9,7 @@ from functools import cached_property
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tillscope.models.forest import SMALL_FOREST, ForestSetting, PurchaseModel, fit_purchase_model
+from tillscope.models.forest import DEFAULT_FOREST, ForestSetting, PurchaseModel, fit_purchase_model
 from tillscope.operators.cleaning import browsing
 from tillscope.operators.users import added_totals, derive_features, leak_free_user_features
 from tillscope.schemas import PAIR
@@ -34,7 +34,7 @@ class LiveIntent(LiveTable):
     output_mode = "update"
     defaults = STATE_ON_DISK
 
-    def fit_model(self, history: DataFrame, setting: ForestSetting = SMALL_FOREST) -> None:
+    def fit_model(self, history: DataFrame, setting: ForestSetting = DEFAULT_FOREST) -> None:
         """Fit and save the model on the browsing in ``history``, which is all a live score sees."""
         model = fit_purchase_model(leak_free_user_features(history), setting)
         replace(model, browsing_only=True).save(self.spark, f"{self.root}/model")
