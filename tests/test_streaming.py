@@ -2,6 +2,7 @@
 
 import random
 from datetime import date
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -108,6 +109,14 @@ def test_live_intent_equals_scoring_all_at_once(spark, awkward_dir, inbox, root,
     assert all(spark.conf.get(name, None) is None for name in STATE_ON_DISK)
 
 
+def test_one_machine_keeps_no_more_state_stores_than_it_has_cores(spark, set_conf, inbox, root):
+    set_conf("spark.sql.shuffle.partitions", "2000")
+    assert inbox.feed(LiveSegments(spark, root), Action(event_type="purchase")).count() == 1
+    stores = list(Path(root, "_checkpoint/state/0").glob("[0-9]*"))
+    assert len(stores) == spark.sparkContext.defaultParallelism
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "2000"
+
+
 def test_a_late_row_joins_two_visits(spark, inbox, root):
     table = LiveSessions(spark, root)
     assert inbox.feed(table, Action(NOON), Action(after(hours=1))).count() == 2

@@ -16,13 +16,18 @@ from pyspark.sql import DataFrame, SparkSession
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
+def is_single_machine(spark: SparkSession) -> bool:
+    """Whether the session runs in local mode, without executors of its own."""
+    return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a single-machine session may go without naming one."""
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder
-    if not re.fullmatch(r"local(\[.*\])?", context.master):
+    if not is_single_machine(spark):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="tillscope-"))
     return context.getCheckpointDir()

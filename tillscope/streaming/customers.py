@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from tillscope.jobs.customer_table import note_latest_date, stored_latest_date
 from tillscope.operators.customers import assign_segments, buyer_histories, score_buyers
 from tillscope.storage.store import Store, Table
-from tillscope.streaming.live import STATE_ON_DISK, LiveTable
+from tillscope.streaming.live import LiveTable
 
 BUYERS = Table(
     "buyers",
@@ -20,8 +20,7 @@ class LiveSegments(LiveTable):
     Recency and segment are derived on reading, so silent buyers age without being rewritten.
     """
 
-    output_mode = "update"
-    defaults = STATE_ON_DISK
+    is_stateful = True
 
     def _transform(self, features: DataFrame) -> DataFrame:
         return buyer_histories(features)

@@ -36,15 +36,19 @@ LATE_ROWS = Table(
 
 
 class LiveTimeConversion(LiveTable):
-    """The funnel for each time of day and for ``all``. Spark's state is one row per time of day."""
+    """The funnel for each time of day and for ``all``.
 
-    output_mode = "complete"
+    The few published rows are all the state there is. A streaming aggregate would spread them over
+    one state store per shuffle partition.
+    """
 
     def _transform(self, features: DataFrame) -> DataFrame:
-        return tally(features, "time_segment").select("time_segment", *FUNNEL_COUNTS)
+        return features.select("time_segment", "event_type", "price")
 
     def _apply(self, store: Store, batch: DataFrame) -> None:
-        counts = batch.rollup("time_segment").agg(*sums(*FUNNEL_COUNTS)).fillna(ALL)
+        so_far = store.read(TIME_CONVERSION).where(F.col("time_segment") != ALL)
+        parts = tally(batch, "time_segment").unionByName(so_far, allowMissingColumns=True)
+        counts = parts.rollup("time_segment").agg(*sums(*FUNNEL_COUNTS)).fillna(ALL)
         store.replace(TIME_CONVERSION, counts.select("*", *funnel_rates(), conversion_rate()))
 
     def _present(self, store: Store) -> DataFrame:

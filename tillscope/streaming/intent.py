@@ -14,7 +14,7 @@ from tillscope.operators.cleaning import browsing
 from tillscope.operators.users import added_totals, derive_features, leak_free_user_features
 from tillscope.schemas import PAIR
 from tillscope.storage.store import Store, Table
-from tillscope.streaming.live import STATE_ON_DISK, LiveTable
+from tillscope.streaming.live import LiveTable
 
 INTENT = Table(
     "intent",
@@ -31,8 +31,7 @@ class LiveIntent(LiveTable):
     exact while a user's state stays a few numbers, however much the account browses.
     """
 
-    output_mode = "update"
-    defaults = STATE_ON_DISK
+    is_stateful = True
 
     def fit_model(self, history: DataFrame, setting: ForestSetting = DEFAULT_FOREST) -> None:
         """Fit and save the model on the browsing in ``history``, which is all a live score sees."""

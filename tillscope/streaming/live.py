@@ -11,15 +11,16 @@ import json
 import threading
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tillscope.operators.cleaning import prepare
+from tillscope.storage.scratch import is_single_machine
 from tillscope.storage.store import Store
 
-# Keeps state that grows with the number of users off the executors' heap.
+# Keeps state that grows with the number of users off the heap, unless the session says otherwise.
 STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -27,6 +28,8 @@ STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
 # Streams that start at the same moment must not see or take back each other's settings.
 _STARTING = threading.Lock()
 
@@ -38,9 +41,8 @@ class LiveTable(ABC):
     a crash is recognised and skipped. The stream's checkpoint lies under ``root`` too.
     """
 
-    output_mode = "append"
-    # Settings for the stream, used where the session has made no choice of its own.
-    defaults: dict[str, str] = {}
+    # Whether the streaming plan aggregates. A batch then holds the groups that it changed.
+    is_stateful = False
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
@@ -55,12 +57,12 @@ class LiveTable(ABC):
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = (
             self._transform(prepare(interactions))
-            .writeStream.outputMode(self.output_mode)
+            .writeStream.outputMode("update")
             .option("checkpointLocation", f"{self.root}/_checkpoint")
             .foreachBatch(self._commit_batch)
             .trigger(**trigger)
         )
-        with _default_settings(interactions.sparkSession, self.defaults):
+        with _ready_for_state(interactions.sparkSession) if self.is_stateful else nullcontext():
             return writer.start()
 
     def catch_up(self, interactions: DataFrame) -> None:
@@ -85,7 +87,7 @@ class LiveTable(ABC):
         store.commit()
 
     def _transform(self, features: DataFrame) -> DataFrame:
-        """The part of the job that runs as a streaming plan."""
+        """The part of the job that runs as a streaming plan. Only this can narrow the scan."""
         return features
 
     @abstractmethod
@@ -97,15 +99,28 @@ class LiveTable(ABC):
         """The stored state in the form that readers want."""
 
 
+def _state_settings(spark: SparkSession) -> dict[str, str]:
+    settings = {name: spark.conf.get(name, default) for name, default in STATE_ON_DISK.items()}
+    if is_single_machine(spark):
+        # Each partition is a state store that every batch commits, however few rows it brings.
+        cores = spark.sparkContext.defaultParallelism
+        settings[_PARTITIONS] = str(min(int(spark.conf.get(_PARTITIONS)), cores))
+    return settings
+
+
 @contextmanager
-def _default_settings(spark: SparkSession, defaults: dict[str, str]) -> Iterator[None]:
+def _ready_for_state(spark: SparkSession) -> Iterator[None]:
     """A stream copies the session's settings as it starts, so they can be taken back after that."""
     with _STARTING:
-        unset = [name for name in defaults if spark.conf.get(name, None) is None]
-        for name in unset:
-            spark.conf.set(name, defaults[name])
+        settings = _state_settings(spark)
+        before = {name: spark.conf.get(name, None) for name in settings}
         try:
+            for name, value in settings.items():
+                spark.conf.set(name, value)
             yield
         finally:
-            for name in unset:
-                spark.conf.unset(name)
+            for name, value in before.items():
+                if value is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, value)
