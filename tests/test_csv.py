@@ -48,6 +48,7 @@ def test_columns_are_found_by_name_in_a_wider_header(spark, tmp_path):
     record = '1,"a, b",2024-03-04 12:00:00 UTC,view,1,home.lamps,acme,10.00,v-1'
     (tmp_path / "export.csv").write_bytes(f"{header}\r\n{record}\r\n".encode("utf-8-sig"))
     assert find_header(spark, str(tmp_path)) == header
+    assert_rows(read_interactions(spark, str(tmp_path)), [Action()])
     assert_rows(read_interactions(spark, str(tmp_path), header), [Action()])
 
 

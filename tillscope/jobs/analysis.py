@@ -12,7 +12,6 @@ from tillscope.models.selection import Search
 from tillscope.operators.customers import rfm_segments, segment_stats
 from tillscope.operators.panels import PANEL_COLUMNS, descriptive_panels
 from tillscope.operators.tallies import condense
-from tillscope.sources.csv import HEADER
 from tillscope.storage.store import Store, Table, publish
 
 log = logging.getLogger(__name__)
@@ -26,7 +25,11 @@ OUTPUT_TABLES = (FEATURE_ROWS, LOAD_PROFILE, DASHBOARD, REPORT)
 
 
 def run_analysis(
-    spark: SparkSession, csv_path: str, output: str, search: Search = Search(), header: str = HEADER
+    spark: SparkSession,
+    csv_path: str,
+    output: str,
+    search: Search = Search(),
+    header: str | None = None,
 ) -> Store:
     """Analyse the CSV exports at ``csv_path`` and publish ``OUTPUT_TABLES`` under ``output``.
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillscope.jobs.maintained import MaintainedTable
 from tillscope.operators.cleaning import load_profile
 from tillscope.operators.tallies import measures, revenue
-from tillscope.sources.csv import HEADER, read_interactions
+from tillscope.sources.csv import read_interactions
 from tillscope.storage.scratch import spooled
 from tillscope.storage.store import Store, Table
 
@@ -33,13 +33,13 @@ LOAD_PROFILE = Table(
 class FeatureTable(MaintainedTable):
     """Uploads only add files, under their rows' own dates, so late rows rewrite nothing."""
 
-    def load_csv(self, csv_path: str, header: str = HEADER) -> None:
+    def load_csv(self, csv_path: str, header: str | None = None) -> None:
         """Build the table from CSV exports, and store the counts before and after cleaning."""
         store = Store(self.spark, self.root)
         self.stage_csv(store, csv_path, header)
         store.commit()
 
-    def stage_csv(self, store: Store, csv_path: str, header: str = HEADER) -> None:
+    def stage_csv(self, store: Store, csv_path: str, header: str | None = None) -> None:
         """Like :meth:`load_csv`, for a caller who commits ``store`` along with other tables."""
         # Parsing is the costly step, so the profile and the table share one pass over the text.
         with spooled(read_interactions(self.spark, csv_path, header)) as records:

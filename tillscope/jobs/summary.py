@@ -21,7 +21,6 @@ from tillscope.operators.funnels import ALL
 from tillscope.operators.panels import MODEL_METRICS
 from tillscope.operators.tallies import FUNNEL_COUNTS
 from tillscope.rules import SEGMENTATION
-from tillscope.sources.csv import HEADER
 from tillscope.storage.files import SharedPath
 
 TOP_FEATURES = 5
@@ -40,7 +39,11 @@ class RunSummary:
 
 
 def run_and_summarise(
-    spark: SparkSession, csv_path: str, output: str, search: Search = Search(), header: str = HEADER
+    spark: SparkSession,
+    csv_path: str,
+    output: str,
+    search: Search = Search(),
+    header: str | None = None,
 ) -> RunSummary:
     """Run the analysis; keep ``run.log`` and ``summary.txt`` in a new folder of ``output/runs``.
 

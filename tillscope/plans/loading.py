@@ -44,7 +44,7 @@ CSV_RECORDS_SQL = f"""(
 
 def csv_interactions_read(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record of the CSV exports in typed columns, with unreadable values as null."""
-    return csv.read_interactions(spark, csv_exports(spark, data_dir))
+    return csv.read_interactions(spark, csv_exports(spark, data_dir), csv.HEADER)
 
 
 CSV_INTERACTIONS_READ_SQL = f"""
@@ -96,7 +96,7 @@ WHERE problems <> ''"""
 def csv_to_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the CSV exports into a stored feature table and return its rows."""
     table = FeatureTable(spark, new_folder(spark, "features"))
-    table.load_csv(csv_exports(spark, data_dir))
+    table.load_csv(csv_exports(spark, data_dir), csv.HEADER)
     return table.read().drop("upload_date")
 
 

@@ -10,6 +10,7 @@ from tillscope.plans.funnels import FUNNEL_METRICS_SQL, TIME_CONVERSION_SQL
 from tillscope.plans.inputs import csv_exports, history
 from tillscope.plans.loading import load_profile
 from tillscope.plans.revenue import REVENUE_BY_PRICE_CATEGORY_SQL, TOP_BRANDS_SQL
+from tillscope.sources.csv import HEADER
 from tillscope.storage.scratch import new_folder
 
 
@@ -55,11 +56,11 @@ def run_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def full_analysis_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole analysis on the CSV exports, store its tables and return the report."""
-    store = run_analysis(spark, csv_exports(spark, data_dir), new_folder(spark, "analysis"))
-    return store.read(REPORT)
+    exports, output = csv_exports(spark, data_dir), new_folder(spark, "analysis")
+    return run_analysis(spark, exports, output, header=HEADER).read(REPORT)
 
 
 def executive_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole analysis with a log and a one-page summary; return its key figures."""
-    run = run_and_summarise(spark, csv_exports(spark, data_dir), new_folder(spark, "analysis"))
-    return run.headline
+    exports, output = csv_exports(spark, data_dir), new_folder(spark, "analysis")
+    return run_and_summarise(spark, exports, output, header=HEADER).headline

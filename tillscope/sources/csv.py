@@ -34,18 +34,22 @@ _CSV_OPTIONS = {
 }
 
 
-def read_interactions(spark: SparkSession, path: str, header: str = HEADER) -> DataFrame:
+def read_interactions(spark: SparkSession, path: str, header: str | None = None) -> DataFrame:
     """One typed, uncleaned row per record of the CSV file or folder at ``path``.
 
-    ``header`` is the files' header line. It may order the columns differently and name others.
+    ``header`` is the line that the files share as their header, by default that of the first file.
+    It may order the columns differently and name others.
     """
-    return _parse(_lines(spark.read, path), header)
+    return _parse(_lines(spark.read, path), header or find_header(spark, path))
 
 
 def stream_interactions(
     spark: SparkSession, folder: str, files_per_batch: int | None = None, header: str = HEADER
 ) -> DataFrame:
-    """Like :func:`read_interactions`, as a stream of the files that arrive in ``folder``."""
+    """Like :func:`read_interactions`, as a stream of the files that arrive in ``folder``.
+
+    There may be no file to look at yet, so an unusual ``header`` has to be given.
+    """
     reader = spark.readStream
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
