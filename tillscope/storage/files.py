@@ -42,11 +42,14 @@ class SharedPath:
             stream.close()
 
     def write_text(self, text: str) -> None:
+        self.write_bytes(text.encode())
+
+    def write_bytes(self, content: bytes) -> None:
         """Create this file so that it appears whole or not at all. It must not exist yet."""
         draft = SharedPath(self._spark, f"{self._path.getParent().toString()}/.{uuid.uuid4().hex}")
         stream = self._fs.create(draft._path, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         draft.move_to(self)

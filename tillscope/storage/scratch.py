@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import re
 import tempfile
+import threading
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -15,6 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_changing_setting = threading.Lock()
+
 
 def is_single_machine(spark: SparkSession) -> bool:
     """Whether the session runs in local mode, without executors of its own."""
@@ -39,11 +43,48 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once, into a reliable checkpoint, for several later readers."""
-    context = rows.sparkSession.sparkContext
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(shared_folder(rows.sparkSession))
-    return rows.checkpoint()
+    """Compute ``rows`` once, into a reliable checkpoint, for several later readers.
+
+    The shuffles that led to it are never read again, so their files are freed at once. The
+    checkpoint itself is left to Spark's cleaner; see :class:`Checkpoints` for short-lived ones.
+    """
+    spark = rows.sparkSession
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(shared_folder(spark))
+    with _changing_setting:
+        # A frame reads this setting when it is made, not when it runs.
+        before = spark.conf.get(_SHUFFLE_CLEANUP)
+        spark.conf.set(_SHUFFLE_CLEANUP, "true")
+        try:
+            freeing = rows.select("*")
+        finally:
+            spark.conf.set(_SHUFFLE_CLEANUP, before)
+    return freeing.checkpoint()
+
+
+class Checkpoints:
+    """The working checkpoints of a ``with`` block, which are removed again when it ends."""
+
+    def __init__(self) -> None:
+        self._kept: list[DataFrame] = []
+
+    def __enter__(self) -> Checkpoints:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self.release(*self._kept)
+
+    def keep(self, rows: DataFrame) -> DataFrame:
+        """Like :func:`materialize`, but the result can only be read within the block."""
+        self._kept.append(materialize(rows))
+        return self._kept[-1]
+
+    def release(self, *frames: DataFrame) -> None:
+        """Remove results of :meth:`keep` early, such as those of a loop's previous turn."""
+        for frame in frames:
+            self._kept.remove(frame)
+            written = frame._jdf.queryExecution().logical().rdd().getCheckpointFile()
+            _remove_own(frame.sparkSession, written.get())
 
 
 @contextmanager
@@ -58,5 +99,9 @@ def spooled(rows: DataFrame) -> Iterator[DataFrame]:
     try:
         yield spark.read.schema(rows.schema).parquet(folder)
     finally:
-        own = spark._jvm.org.apache.hadoop.fs.Path(folder)
-        own.getFileSystem(spark._jsc.hadoopConfiguration()).delete(own, True)
+        _remove_own(spark, folder)
+
+
+def _remove_own(spark: SparkSession, folder: str) -> None:
+    own = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    own.getFileSystem(spark._jsc.hadoopConfiguration()).delete(own, True)
