@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 # cannot meet their own.
 ROW = "row"
 
+BROADCAST_KEYS = 500_000
+
 
 def whole_row() -> Column:
     return F.struct("*").alias(ROW)
@@ -58,3 +60,8 @@ def first_of_each(rows: DataFrame, key: str, *order: Column) -> DataFrame:
     """One row for each ``key``. Each task passes on only its own first, so no key is ever hot."""
     place = F.row_number().over(Window.partitionBy(key).orderBy(*order))
     return rows.withColumn("place", place).where(F.col("place") == 1).drop("place")
+
+
+def broadcast_if_few(keys: DataFrame, count: int) -> DataFrame:
+    """Have ``count`` rows of short keys broadcast in a join if they are few, and else shuffled."""
+    return F.broadcast(keys) if count <= BROADCAST_KEYS else keys

@@ -144,9 +144,10 @@ def _meetings(
     )
     undivided = dict.fromkeys(["branch", "first", "second"], F.lit(0).cast("long"))
     crowded = work.keep(leaves.groupBy(*_TRIE).count().where(F.col("count") > branch_leaves))
-    if crowded.count() == 0:
+    if not (count := crowded.count()):
         return leaves.withColumns(undivided)
 
+    crowded = corpus.broadcast_if_few(crowded, count)
     counted = leaves.join(crowded, list(_TRIE), "left_semi").withColumn("leaves", F.lit(1))
     branched = work.keep(
         running_totals(counted, ["node"], ["leaves"], _TRIE).select(
