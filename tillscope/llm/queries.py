@@ -11,18 +11,24 @@ from pyspark.sql import functions as F
 from tillscope.llm import corpus
 from tillscope.llm.exact_dedup import mark_exact_copies
 from tillscope.llm.language_id import fit_languages, identify_languages
+from tillscope.llm.language_model import score_documents
 from tillscope.llm.packing import pack_documents
+from tillscope.llm.repeats import remove_repeats
 from tillscope.llm.secret_scan import RULES, scan_secrets
+from tillscope.llm.sentence_pieces import round_trip
 from tillscope.llm.sharding import shard_documents
 from tillscope.llm.simhash import mark_near_copies
+from tillscope.llm.vector_dedup import mark_similar_vectors
 from tillscope.llm.word_cache import tokenizer_file
 
 SHARDS = 8
 PACKING_VOCABULARY = "byte_bpe_50k.json"
 END_OF_DOCUMENT = 1
+PIECE_VOCABULARY = "piece_bpe_32k.model"
 
 # One in so many documents is held out when a model is fitted.
 LANGUAGE_FOLDS = 3
+SCORING_FOLDS = 5
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,6 +67,11 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each embedding, its links at a cosine of 0.95 or more, and the group that they form."""
+    return mark_similar_vectors(spark.read.parquet(f"{data_dir}/embeddings.parquet"))
+
+
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document stands in training sequences of up to 2048 tokens."""
     docs = read_documents(spark, data_dir)
@@ -102,3 +113,29 @@ def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash, and the group of those that differ by at most four bits a step."""
     marked = mark_near_copies(read_documents(spark, data_dir))
     return marked.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SentencePiece ids and the text that they decode to."""
+    return round_trip(read_documents(spark, data_dir), tokenizer_file(PIECE_VOCABULARY)).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the 200-byte passages that occur twice anywhere."""
+    return remove_repeats(read_documents(spark, data_dir)).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def document_perplexity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How probable each document is under a language model of four fifths of the corpus."""
+    return score_documents(read_documents(spark, data_dir), corpus.held_out(SCORING_FOLDS))
