@@ -46,15 +46,12 @@ def pack_tiers(lengths: Sequence[int], tiers: Sequence[int]) -> list[Pack]:
     full, but for at most one, which takes the longest window.
     """
     waiting = sorted(Piece(length, source) for source, length in enumerate(lengths))
-    full = []
+    full, left_over = [], []
     for window, shorter in zip(reversed(tiers), [*reversed(tiers[:-1]), 0]):
-        own = bisect_left(waiting, (shorter + 1,))
-        packs = _best_fit(waiting[own:], window)
-        del waiting[own:]
-        full += _close_gaps(packs, waiting)
-    if waiting:
-        full.append(Pack(tiers[-1], waiting, sum(piece.length for piece in waiting)))
-    return full
+        full += _close_gaps(_best_fit(_take_longer(waiting, shorter), window), waiting)
+        left_over += _take_longer(waiting, shorter)
+    full += _close_gaps(_best_fit(sorted(left_over), tiers[-1]), waiting)
+    return full + _best_fit(waiting, tiers[-1])
 
 
 def step_groups(packs: Sequence[Pack], ranks: int, longest: int) -> Iterator[tuple[int, int, Pack]]:
@@ -75,6 +72,13 @@ def step_groups(packs: Sequence[Pack], ranks: int, longest: int) -> Iterator[tup
             step += 1
 
 
+def _take_longer(waiting: list[Piece], length: int) -> list[Piece]:
+    """Remove the pieces beyond ``length`` from the ascending ``waiting`` and return them."""
+    first = bisect_left(waiting, (length + 1,))
+    taken, waiting[first:] = waiting[first:], []
+    return taken
+
+
 def _best_fit(pieces: Sequence[Piece], window: int) -> list[Pack]:
     """Put each of the ascending ``pieces``, longest first, into the tightest gap that holds it."""
     packs, gaps = [], []
