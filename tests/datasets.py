@@ -118,6 +118,10 @@ ODD_LINES = [
     "2024-03-04 12:00:00.5,view,1,a,b,1E-2,9223372036854775807",
     "2024-03-04 12:00:00 CET,view,1,a,b,1e,9223372036854775808",
     "2024-03-04 12:00:00 UTC, ,١,a,b,1,2 ",
+    '2024-03-04 12:00:00,purchase,1,' + "a" * 1100 + ',"the ""best"", ltd",1.5,2',
+    "2024-03-04 12:00:00,purchase,1,a,b,1.5,2\r",
+    HEADER + "\r",
+    " \r",
     "1500-03-01 00:00:00,purchase,2147483648,null,NULL,1e3,2",
 ]
 
@@ -132,6 +136,9 @@ ODD_PROPS = [
     '{"k": 1',
     '{"k": 1} x',
     '{"k": 1}}',
+    '{"k":1},"x":2',
+    '{"k":1},"body":{"k":9}',
+    '{"k":1}] x',
     '{"k": "1"}',
     '{"k": 1.0}',
     '{"k": 1e0}',

@@ -8,17 +8,24 @@ from pyspark.sql import functions as F
 
 from tests.datasets import Action
 from tests.support import assert_rows, final_plan
-from tillscope.operators.cleaning import prepare
+from tillscope.jobs.feature_table import LOAD_PROFILE, FeatureTable
+from tillscope.operators.cleaning import load_profile, prepare
 from tillscope.operators.csv_quality import column_types, faulty_lines
 from tillscope.plans import loading
+from tillscope.plans.inputs import csv_exports
 from tillscope.schemas import ARCHIVED_LINES
-from tillscope.sources.csv import HEADER, find_header, read_interactions
+from tillscope.sources.csv import COMMON, HEADER, Notation, read_interactions
 from tillscope.sources.literals import literal_rows
 from tillscope.sources.tables import read_table
+from tillscope.storage.store import Store
 
 RECORD = "2024-03-04 12:00:00 UTC,view,1,home.lamps,acme,10.00,1"
 
 
+def backwards(line):
+    return ",".join(reversed(line.split(",")))
+
+
 def archive(spark, *texts):
     rows = [(number, "export.csv", text) for number, text in enumerate(texts)]
     return literal_rows(spark, rows, ARCHIVED_LINES)
@@ -47,7 +54,6 @@ def test_columns_are_found_by_name_in_a_wider_header(spark, tmp_path):
     header = 'user_id,"note, free",event_time,event_type,product_id,category_code,brand,price,visit'
     record = '1,"a, b",2024-03-04 12:00:00 UTC,view,1,home.lamps,acme,10.00,v-1'
     (tmp_path / "export.csv").write_bytes(f"{header}\r\n{record}\r\n".encode("utf-8-sig"))
-    assert find_header(spark, str(tmp_path)) == header
     assert_rows(read_interactions(spark, str(tmp_path)), [Action()])
     assert_rows(read_interactions(spark, str(tmp_path), header), [Action()])
 
@@ -55,7 +61,82 @@ def test_columns_are_found_by_name_in_a_wider_header(spark, tmp_path):
 @pytest.mark.parametrize("content", ["", "\n", RECORD])
 def test_files_without_a_header_have_the_usual_columns(spark, tmp_path, content):
     (tmp_path / "export.csv").write_text(content)
-    assert find_header(spark, str(tmp_path)) == HEADER
+    assert_rows(read_interactions(spark, str(tmp_path)), [Action()] if content.strip() else [])
+
+
+def test_each_file_is_read_by_its_own_header_even_after_blank_lines(spark, tmp_path):
+    (tmp_path / "a.csv").write_text(f"\n  \n{backwards(HEADER)}\n{backwards(RECORD + '7')}\n")
+    assert_rows(read_interactions(spark, str(tmp_path)), [Action(user_id=17)])
+    (tmp_path / "b é%.csv").write_text(f"{HEADER}\n{RECORD}8\n{HEADER}\n")
+    assert_rows(read_interactions(spark, str(tmp_path)), [Action(user_id=17), Action(user_id=18)])
+
+
+def test_a_header_counts_for_the_parts_of_its_file_that_other_tasks_read(spark, set_conf, tmp_path):
+    set_conf("spark.sql.files.maxPartitionBytes", 2000)
+    (tmp_path / "a.csv").write_text("\n".join(map(backwards, [HEADER, *[RECORD] * 200])))
+    (tmp_path / "b.csv").write_text("\n".join([HEADER, *[RECORD] * 200]))
+    assert_rows(read_interactions(spark, str(tmp_path)), [Action()] * 400)
+
+
+@pytest.mark.parametrize(
+    ("files", "complaint"),
+    [
+        ([f"{HEADER}\n{RECORD}\n{backwards(HEADER)}"], "0.csv holds headers that order"),
+        ([HEADER, HEADER.replace("brand", "maker")], "1.csv lacks brand"),
+        ([HEADER, backwards(HEADER), RECORD], "2.csv has no header"),
+    ],
+)
+def test_unclear_layouts_fail_and_name_their_file(spark, tmp_path, files, complaint):
+    for number, content in enumerate(files):
+        (tmp_path / f"{number}.csv").write_text(content)
+    with pytest.raises(Exception, match=complaint):
+        read_interactions(spark, str(tmp_path)).collect()
+
+
+def test_doubled_quotes_and_commas_parse_alike_at_every_length(spark, tmp_path):
+    record = '2024-03-04 12:00:00,view,1,{},"the ""best"", ltd",10,1'
+    fillings = ["x" * (length - len(record.format(""))) for length in (100, 1023, 1024, 5000)]
+    lines = [*map(record.format, fillings), RECORD + ',"a,b"' * 5000, RECORD + "," * 5000]
+    lines.append(record.format('"' + '"",' * 100_000 + '"'))
+    (tmp_path / "export.csv").write_text("\n".join(lines))
+    expected = [
+        Action(category_code=filling, brand='the "best", ltd')
+        for filling in [*fillings, '",' * 100_000]
+    ]
+    assert_rows(read_interactions(spark, str(tmp_path), HEADER), [*expected, Action(), Action()])
+
+
+def test_iso_times_load_in_utc_only_if_asked_for(spark, tmp_path):
+    # The test session's zone skips this hour.
+    gap = datetime(2024, 3, 10, 2, 30)
+    times = {
+        "2024-03-10T02:30:00": gap,
+        "2024-03-10 02:30:00.000001": gap.replace(microsecond=1),
+        "2024-03-10T02:30:00.250Z": gap.replace(microsecond=250_000),
+        "2024-03-10T04:30:00.000+02:00": gap,
+        "2024-03-09T21:00:00-0530": gap,
+        "1500-03-01T00:00:00 UTC": datetime(1500, 3, 1),
+        "2024-02-30T00:00:00": None,
+        "2024-03-10T02:30:00 CET": None,
+    }
+    (tmp_path / "export.csv").write_text("\n".join(f"{time},{time}" for time in times))
+    lenient = read_interactions(spark, str(tmp_path), notation=COMMON)
+    assert_rows(lenient.select("event_type", "event_time"), times.items())
+    assert read_interactions(spark, str(tmp_path)).where("event_time IS NOT NULL").isEmpty()
+
+
+def test_a_pattern_reads_other_times(spark, tmp_path):
+    (tmp_path / "export.csv").write_text("10.03.2024 02:30,view\n31.02.2024 02:30,view\nsoon,view")
+    rows = read_interactions(spark, str(tmp_path), notation=Notation("dd.MM.yyyy HH:mm"))
+    assert_rows(rows.select("event_time"), [(datetime(2024, 3, 10, 2, 30),), (None,), (None,)])
+
+
+def test_the_stored_profile_is_that_of_the_records(spark, awkward_dir, empty_dir, tmp_path):
+    for data_dir in (awkward_dir, empty_dir):
+        exports = csv_exports(spark, data_dir)
+        FeatureTable(spark, str(tmp_path)).load_csv(exports, HEADER)
+        expected = load_profile(read_interactions(spark, exports, HEADER))
+        assert_rows(Store(spark, str(tmp_path)).read(LOAD_PROFILE), expected)
 
 
 def test_a_header_that_lacks_a_column_is_refused(spark, tmp_path):
@@ -82,7 +163,8 @@ def test_stray_quotes_and_backslashes_never_join_lines(spark, tmp_path):
 
 def test_a_line_is_parsed_once_even_under_filters(spark, tmp_path):
     (tmp_path / "export.csv").write_text(RECORD)
-    assert final_plan(prepare(read_interactions(spark, str(tmp_path)))).count("from_csv") == 1
+    plan = final_plan(prepare(read_interactions(spark, str(tmp_path))))
+    assert plan.count("regexp_extract_all(") == plan.count("split(") == 1
 
 
 def test_problems_are_listed_in_column_order(spark):

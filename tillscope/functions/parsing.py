@@ -4,6 +4,8 @@ A bare cast would trim spaces and accept ``1d``, ``inf`` or a date without a tim
 admit only the forms that an export is meant to hold.
 """
 
+from datetime import timedelta
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructType
@@ -11,7 +13,15 @@ from pyspark.sql.types import BooleanType, LongType, StructType
 _WHOLE_NUMBER = r"\A[+-]?\d+\z"
 _NUMBER = r"\A(?:[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?|NaN)\z"
 _CLOCK_TIME = r"\A(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d(?: UTC)?\z"
+_ISO_TIME = (
+    r"\A(?!0000)\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(?:\.\d{1,9})?(?: UTC|Z|[+-]\d\d(?::?\d\d)?)?\z"
+)
+_QUOTED_FIELD = '"(?:[^"]++|"")*+"'
+
+# The time formats that are known by name.
+PLAIN, ISO = "plain", "iso"
 
+_MICROSECOND = timedelta(microseconds=1)
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
@@ -20,14 +30,45 @@ def parse_whole_number(text: Column) -> Column:
     return F.when(text.rlike(_WHOLE_NUMBER), text.try_cast("bigint"))
 
 
-def parse_number(text: Column) -> Column:
-    """A decimal number with an optional exponent, or ``NaN``."""
-    return F.when(text.rlike(_NUMBER), text.try_cast("double"))
+def parse_number(text: Column, infinite: bool = False) -> Column:
+    """A decimal number with an optional exponent, ``NaN``, or if allowed a signed ``Infinity``."""
+    readable = text.rlike(_NUMBER)
+    if infinite:
+        readable |= text.isin("Infinity", "+Infinity", "-Infinity")
+    return F.when(readable, text.try_cast("double"))
+
+
+def parse_clock_time(text: Column, time_format: str = PLAIN) -> Column:
+    """A valid time in UTC, whatever the session's zone. One without an offset is taken as written.
+
+    ``PLAIN`` is ``YYYY-MM-DD HH:MM:SS``, which `` UTC`` may follow. ``ISO`` also admits a ``T``,
+    fractions of a second, and ``Z`` or an offset. Any other format is a Spark datetime pattern
+    without a zone.
+    """
+    if time_format == PLAIN:
+        written = F.replace(text, F.lit(" UTC")).try_cast("timestamp_ntz")
+        return F.when(text.rlike(_CLOCK_TIME), written)
+    if time_format == ISO:
+        zoned = F.when(text.rlike(r":\d\d:[\d.]+\z"), F.concat(text, F.lit("Z"))).otherwise(text)
+        instant = F.when(text.rlike(_ISO_TIME), zoned.try_cast("timestamp_ltz"))
+    else:
+        instant = F.try_to_timestamp(F.concat(text, F.lit(" Z")), F.lit(f"{time_format} X"))
+    return F.lit("1970-01-01").cast("timestamp_ntz") + F.unix_micros(instant) * _MICROSECOND
+
+
+def split_csv_fields(line: Column) -> Column:
+    """The fields of one CSV line of any length.
+
+    A field in double quotes may hold commas and doubled quotes. Any other ends at the next comma,
+    so a line without quotes needs no more than a plain split.
+    """
 
+    def unquoted(field: Column) -> Column:
+        inside = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+        return F.when(field.rlike(rf"\A{_QUOTED_FIELD}\z"), inside).otherwise(field)
 
-def parse_clock_time(text: Column) -> Column:
-    """A valid ``YYYY-MM-DD HH:MM:SS``, taken as written; `` UTC`` may follow."""
-    return F.when(text.rlike(_CLOCK_TIME), F.replace(text, F.lit(" UTC")).try_cast("timestamp_ntz"))
+    fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_QUOTED_FIELD}|[^,]*+),"))
+    return F.when(line.contains('"'), F.transform(fields, unquoted)).otherwise(F.split(line, ","))
 
 
 def parse_json_integer(document: Column, member: str) -> Column:
@@ -35,10 +76,12 @@ def parse_json_integer(document: Column, member: str) -> Column:
 
     Spark stops reading at the object's closing brace and would overlook rubbish behind it. So the
     document is nested in an envelope whose last member is only reached if nothing is left over.
+    Rubbish that would pass there as further members is no single element of an array.
     """
     body = StructType().add(member, LongType())
     schema = StructType().add("body", body).add("complete", BooleanType())
     envelope = F.concat(F.lit('{"body":'), document, F.lit(',"complete":true}'))
     # As the argument of a lambda, the envelope is parsed once rather than once for each member.
     parsed = F.array(F.from_json(envelope, schema, _STRICT_JSON))
-    return F.transform(parsed, lambda it: F.when(it["complete"], it["body"][member]))[0]
+    value = F.transform(parsed, lambda it: F.when(it["complete"], it["body"][member]))[0]
+    return F.when(F.json_array_length(F.concat(F.lit("["), document, F.lit("]"))) == 1, value)

@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tillscope.jobs.maintained import MaintainedTable
-from tillscope.operators.cleaning import load_profile
+from tillscope.operators.cleaning import profile_measures
 from tillscope.operators.tallies import measures, revenue
-from tillscope.sources.csv import read_interactions
-from tillscope.storage.scratch import spooled
+from tillscope.sources.csv import STRICT, Notation, read_interactions
 from tillscope.storage.store import Store, Table
 
 # upload_date is null for rows that did not come in a nightly upload.
@@ -33,18 +32,32 @@ LOAD_PROFILE = Table(
 class FeatureTable(MaintainedTable):
     """Uploads only add files, under their rows' own dates, so late rows rewrite nothing."""
 
-    def load_csv(self, csv_path: str, header: str | None = None) -> None:
+    def load_csv(
+        self, csv_path: str, header: str | None = None, notation: Notation = STRICT
+    ) -> None:
         """Build the table from CSV exports, and store the counts before and after cleaning."""
         store = Store(self.spark, self.root)
-        self.stage_csv(store, csv_path, header)
+        self.stage_csv(store, csv_path, header, notation)
         store.commit()
 
-    def stage_csv(self, store: Store, csv_path: str, header: str | None = None) -> None:
-        """Like :meth:`load_csv`, for a caller who commits ``store`` along with other tables."""
-        # Parsing is the costly step, so the profile and the table share one pass over the text.
-        with spooled(read_interactions(self.spark, csv_path, header)) as records:
-            store.replace(LOAD_PROFILE, load_profile(records))
-            self.stage_history(store, records)
+    def stage_csv(
+        self, store: Store, csv_path: str, header: str | None = None, notation: Notation = STRICT
+    ) -> None:
+        """Like :meth:`load_csv`, for a caller who commits ``store`` along with other tables.
+
+        The records are parsed once and written once, and counted on their way. That happens after
+        the shuffle, in the tasks that write, because only there Spark counts a repeated task once.
+        """
+        counts = Observation()
+        records = (
+            read_interactions(_twin(self.spark), csv_path, header, notation)
+            .withColumn("event_date", F.col("event_time").cast("date"))
+            .hint("rebalance", "event_date")
+            .observe(counts, F.to_json(F.struct(*profile_measures())).alias("profile"))
+        )
+        store.replace(FEATURE_ROWS, self._as_history(store, records), balanced=True)
+        profile = F.from_json(F.lit(counts.get["profile"]), LOAD_PROFILE.columns)
+        store.replace(LOAD_PROFILE, self.spark.range(0, 1, 1, 1).select(F.inline(F.array(profile))))
 
     def daily_summary(self) -> DataFrame:
         """Rows, uploaded rows, purchases and revenue for each stored day and for ``undated``."""
@@ -64,3 +77,15 @@ class FeatureTable(MaintainedTable):
 
     def _present(self, store: Store) -> DataFrame:
         return store.read(FEATURE_ROWS)
+
+
+def _twin(spark: SparkSession) -> SparkSession:
+    """A session with the same settings, to observe in.
+
+    Once a session has observed anything, Spark can no longer send the MLlib models that were fitted
+    in it to its tasks. The caller's session is spared that.
+    """
+    twin = spark.newSession()
+    for name, value in spark.conf.getAll.items() - twin.conf.getAll.items():
+        twin.conf.set(name, value)
+    return twin

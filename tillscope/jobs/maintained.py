@@ -32,15 +32,9 @@ class MaintainedTable(ABC):
     def load_history(self, interactions: DataFrame) -> None:
         """Build the table from raw ``interactions``, in place of whatever it held."""
         store = Store(self.spark, self.root)
-        self.stage_history(store, interactions)
+        self._build(store, self._as_history(store, interactions))
         store.commit()
 
-    def stage_history(self, store: Store, interactions: DataFrame) -> None:
-        """Like :meth:`load_history`, for a caller who commits ``store`` along with other tables."""
-        no_upload = F.lit(None).cast("date")
-        self._build(store, prepare(interactions).withColumn("upload_date", no_upload))
-        store.progress[_APPLIED] = {}
-
     def apply_uploads(self, uploads: DataFrame) -> list[str]:
         """Merge those of the raw ``uploads`` that are new, and return their dates."""
         store = self._open()
@@ -64,6 +58,11 @@ class MaintainedTable(ABC):
         """The table as of its last commit."""
         return self._present(self._open())
 
+    def _as_history(self, store: Store, interactions: DataFrame) -> DataFrame:
+        """Have ``store`` forget its uploads, and return the features to build it from anew."""
+        store.progress[_APPLIED] = {}
+        return prepare(interactions).withColumn("upload_date", F.lit(None).cast("date"))
+
     def _open(self) -> Store:
         store = Store(self.spark, self.root)
         if _APPLIED not in store.progress:

@@ -70,9 +70,14 @@ def browsing(features: DataFrame) -> DataFrame:
 
 def load_profile(raw: DataFrame) -> DataFrame:
     """One row: counts before and after cleaning, their reasons, and the dates covered."""
+    return raw.agg(*profile_measures())
+
+
+def profile_measures() -> list[Column]:
+    """The aggregates of :func:`load_profile`."""
     kept = is_complete()
     kept_date = F.when(kept, F.col("event_time").cast("date"))
-    return raw.agg(
+    return [
         F.count("*").alias("initial_count"),
         *(F.count_if(F.isnull(name)).alias(f"null_{name}") for name in REQUIRED),
         F.count_if(kept).alias("total_records"),
@@ -82,7 +87,7 @@ def load_profile(raw: DataFrame) -> DataFrame:
         F.count_if(kept & F.isnull("event_time")).alias("undated"),
         F.min(kept_date).alias("min_date"),
         F.max(kept_date).alias("max_date"),
-    )
+    ]
 
 
 def repeated_rows(raw: DataFrame) -> DataFrame:

@@ -13,6 +13,9 @@ HOT_KEY_ROWS = 10_000
 # At most this many summary rows are broadcast.
 BROADCAST_KEYS = 10_000
 
+# A bitmap of keys has at most two to this power of 64-bit words.
+_BITMAP_BITS = 21
+
 
 def join_summary(
     rows: DataFrame,
@@ -42,6 +45,22 @@ def join_summary(
     return other_rows.unionByName(hot_rows).drop(row_count)
 
 
+def roughly_among(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """All ``rows`` whose key is in ``keys``, and a few others, without shuffling any of them.
+
+    A semi-join would shuffle all rows as soon as the keys are too many to broadcast. Here the keys
+    set bits in a bitmap of fixed size, of which only the words in use are broadcast. For each million
+    keys, under 1% of the other rows slip through.
+    """
+    keys = keys.to(rows.select(*keys.columns).schema.toNullable())
+    spread = F.xxhash64(*keys.columns)
+    word = F.shiftrightunsigned(spread, 64 - _BITMAP_BITS)
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), spread.bitwiseAND(63).cast("int"))
+    bitmap = keys.groupBy(word.alias("bitmap_word")).agg(F.bit_or(bit).alias("bitmap_bits"))
+    is_set = (word == F.col("bitmap_word")) & (bit.bitwiseAND(F.col("bitmap_bits")) != 0)
+    return rows.join(F.broadcast(bitmap), is_set, "left_semi")
+
+
 def attach_row(rows: DataFrame, single: DataFrame) -> DataFrame:
     """Add the columns of a frame with at most one row to every row; nulls if it has none."""
     value = single.select(F.struct(*single.columns)).scalar()

@@ -12,11 +12,11 @@ from tillscope.storage.scratch import new_folder
 
 CSV_FIELDS_SQL = """(
     SELECT *, [
-        nullif(regexp_replace(field, '^"([^"]*)"$', '\\1'), '')
-        FOR field IN regexp_extract_all(line_text || ',', '("[^"]*"|[^,]*),', 1)] AS fields
-    FROM interaction_lines
-    WHERE NOT regexp_full_match(line_text, ' *')
-      AND line_text <> 'event_time,event_type,product_id,category_code,brand,price,user_id')"""
+        nullif(if(regexp_full_match(field, '"([^"]|"")*"'), replace(field[2:-2], '""', '"'), field), '')
+        FOR field IN regexp_extract_all(content || ',', '("(?:[^"]|"")*"|[^,]*),', 1)] AS fields
+    FROM (SELECT *, rtrim(line_text, chr(13)) AS content FROM interaction_lines)
+    WHERE NOT regexp_full_match(content, ' *')
+      AND content <> 'event_time,event_type,product_id,category_code,brand,price,user_id')"""
 
 
 def _whole_number_sql(text: str) -> str:

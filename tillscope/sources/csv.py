@@ -9,42 +9,59 @@ from __future__ import annotations
 
 import csv
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import DoubleType, LongType, TimestampNTZType
 
-from tillscope.functions.parsing import parse_clock_time, parse_number, parse_whole_number
+from tillscope.functions import parsing
 from tillscope.schemas import INTERACTIONS
+from tillscope.storage.scratch import materialize
 
 HEADER = ",".join(INTERACTIONS.names)
 
-_PARSERS = {
-    TimestampNTZType(): parse_clock_time,
-    LongType(): parse_whole_number,
-    DoubleType(): parse_number,
-}
 
-_FIELD_LIMIT = 1024
-_CSV_OPTIONS = {
-    "columnNameOfCorruptRecord": "corrupt",
-    "escape": '"',
-    "maxColumns": str(_FIELD_LIMIT),
-}
+@dataclass(frozen=True)
+class Notation:
+    """How exports write their values.
 
+    ``time_format`` is ``parsing.PLAIN``, ``parsing.ISO`` or a Spark datetime pattern. With
+    ``infinite_prices``, ``Infinity`` is a price rather than an unreadable value.
+    """
+
+    time_format: str = parsing.PLAIN
+    infinite_prices: bool = False
+
+
+# What the shop's own exports use, and what other tools, Spark among them, commonly write.
+STRICT = Notation()
+COMMON = Notation(parsing.ISO, infinite_prices=True)
 
-def read_interactions(spark: SparkSession, path: str, header: str | None = None) -> DataFrame:
+
+def read_interactions(
+    spark: SparkSession, path: str, header: str | None = None, notation: Notation = STRICT
+) -> DataFrame:
     """One typed, uncleaned row per record of the CSV file or folder at ``path``.
 
-    ``header`` is the line that the files share as their header, by default that of the first file.
-    It may order the columns differently and name others.
+    Each file's columns are found by its own header, which may order them freely and name others. A
+    file without one is read like the others, or in the usual order if none has one. Where headers
+    leave that open or lack a column, the job fails rather than guess.
+
+    Finding the headers takes a pass over the text. If all files share a known ``header``, give it:
+    then only that very line is skipped, and no content can fail the job.
     """
-    return _parse(_lines(spark.read, path), header or find_header(spark, path))
+    lines = _lines(spark.read, path)
+    return _typed(split_records(lines, header) if header else _split_by_own_header(lines), notation)
 
 
 def stream_interactions(
-    spark: SparkSession, folder: str, files_per_batch: int | None = None, header: str = HEADER
+    spark: SparkSession,
+    folder: str,
+    files_per_batch: int | None = None,
+    header: str = HEADER,
+    notation: Notation = STRICT,
 ) -> DataFrame:
     """Like :func:`read_interactions`, as a stream of the files that arrive in ``folder``.
 
@@ -53,48 +70,35 @@ def stream_interactions(
     reader = spark.readStream
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return _parse(_lines(reader, folder), header)
-
-
-def find_header(spark: SparkSession, path: str) -> str:
-    """The first line at ``path`` if it names any interaction column, else the usual header."""
-    first = _lines(spark.read, path).first()
-    is_header = first and set(_column_names(first.line_text)) & set(INTERACTIONS.names)
-    return first.line_text if is_header else HEADER
+    return _typed(split_records(_lines(reader, folder), header), notation)
 
 
 def split_records(lines: DataFrame, header: str = HEADER) -> DataFrame:
     """Drop headers and blank lines; add each line's fields as text, and ``wrong_field_count``.
 
-    Empty and missing fields are null, and surplus fields are ignored.
+    Empty and missing fields are null, and surplus fields are ignored. Carriage returns at the end
+    of a ``line_text`` belong to the line end.
     """
-    names = _column_names(header)
-    if missing := [name for name in INTERACTIONS.names if name not in names]:
-        raise ValueError(f"the CSV header lacks {', '.join(missing)}: {header!r}")
-
-    line = F.col("line_text")
-    # The parser gives up on a line with too many fields, so long lines lose their surplus first.
-    surplus = rf'(?s)\A((?>"[^"]*",|[^,]*,){{{len(names)}}}).*'
-    is_short = F.octet_length(line) < _FIELD_LIMIT
-    bounded = F.when(is_short, line).otherwise(F.regexp_replace(line, surplus, "$1"))
-    # All fields are read as text, so a line counts as corrupt only for a wrong number of fields.
-    schema = ", ".join([*(f"field_{n} string" for n in range(len(names))), "corrupt string"])
-    return (
-        lines.where((F.trim(line) != "") & (line != header))
-        # Filters are not pushed through a generator, so they cannot make Spark parse a line twice.
-        .select("*", F.inline(F.array(F.from_csv(bounded, schema, _CSV_OPTIONS))))
-        .select(
-            *lines.columns,
-            *(F.col(f"field_{names.index(name)}").alias(name) for name in INTERACTIONS.names),
-            F.isnotnull("corrupt").alias("wrong_field_count"),
-        )
+    names = next(csv.reader(header.splitlines()), [])
+    _require_all_columns(names, "the CSV header")
+    places = [names.index(name) for name in INTERACTIONS.names]
+    return _with_fields(lines.where(_content() != header)).select(
+        *lines.columns,
+        *_columns_at(places),
+        (F.size("fields") != len(names)).alias("wrong_field_count"),
     )
 
 
-def typed_field(name: str) -> Column:
+def typed_field(name: str, notation: Notation = STRICT) -> Column:
     """A text field of :func:`split_records` in its declared type; null if it is unreadable."""
-    parse = _PARSERS.get(INTERACTIONS[name].dataType)
-    return parse(F.col(name)) if parse else F.col(name)
+    match INTERACTIONS[name].dataType:
+        case TimestampNTZType():
+            return parsing.parse_clock_time(F.col(name), notation.time_format)
+        case LongType():
+            return parsing.parse_whole_number(F.col(name))
+        case DoubleType():
+            return parsing.parse_number(F.col(name), notation.infinite_prices)
+    return F.col(name)
 
 
 def unpack_archive(lines: DataFrame, folder: str, subfolders: Sequence[str] = ()) -> None:
@@ -113,17 +117,71 @@ def unpack_archive(lines: DataFrame, folder: str, subfolders: Sequence[str] = ()
     )
 
 
-def _column_names(header: str) -> list[str]:
-    return next(csv.reader(header.splitlines()), [])
+def _split_by_own_header(lines: DataFrame) -> DataFrame:
+    """Like :func:`split_records`. A header is any line that names most of the columns."""
+    lines = lines.withColumn("file", F.col("_metadata.file_path"))
+    # Any four of the names hold one of these words, which spares other lines the exact test.
+    may_be_header = F.col("line_text").contains("event_t") | F.col("line_text").contains("_id")
+    named = F.size(F.array_intersect("fields", F.lit(INTERACTIONS.names)))
+    is_header = may_be_header & (named > len(INTERACTIONS) // 2)
+
+    layouts = _file_layouts(_with_fields(lines.where(may_be_header)).where(is_header))
+    records = _with_fields(lines).where(~is_header)
+    found = layouts.select("places").distinct().take(2)
+    if len(found) < 2:
+        return records.select(_columns_at(found[0].places if found else range(len(INTERACTIONS))))
+
+    unclear = F.concat("file", F.lit(" has no header, and those of the other files differ"))
+    places = F.coalesce("places", F.raise_error(unclear))
+    # One row per file, which is less than the listing that Spark already holds for the scan.
+    return records.join(F.broadcast(layouts), "file", "left").select(
+        _columns_at([places[at] for at in range(len(INTERACTIONS))])
+    )
+
+
+def _file_layouts(headers: DataFrame) -> DataFrame:
+    """For each ``file`` with a header, the ``places`` of the columns among its fields."""
+    places = F.array(*(F.array_position("fields", name) - 1 for name in INTERACTIONS.names))
+    layouts = materialize(
+        headers.groupBy("file").agg(
+            F.min(places).cast("array<int>").alias("places"),
+            (F.min(places) != F.max(places)).alias("is_mixed"),
+            F.min("fields").alias("names"),
+        )
+    )
+    for faulty in layouts.where(F.col("is_mixed") | (F.array_min("places") < 0)).take(1):
+        if faulty.is_mixed:
+            raise ValueError(f"{faulty.file} holds headers that order the columns differently")
+        _require_all_columns(faulty.names, f"the header of {faulty.file}")
+    return layouts.select("file", "places")
+
+
+def _require_all_columns(names: Sequence[str], source: str) -> None:
+    if missing := [name for name in INTERACTIONS.names if name not in names]:
+        raise ValueError(f"{source} lacks {', '.join(missing)}: {list(names)}")
 
 
 def _lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
-    line = F.col("value")
-    without_line_end = F.when(line.endswith("\r"), F.rtrim(line, F.lit("\r"))).otherwise(line)
-    files = reader.schema("value string").text(path, lineSep="\n", recursiveFileLookup=True)
-    return files.select(without_line_end.alias("line_text"))
+    return reader.schema("line_text string").text(path, lineSep="\n", recursiveFileLookup=True)
+
+
+def _content() -> Column:
+    line = F.col("line_text")
+    return F.when(line.endswith("\r"), F.rtrim(line, F.lit("\r"))).otherwise(line)
+
+
+def _with_fields(lines: DataFrame) -> DataFrame:
+    # Filters are not pushed through a generator, so they cannot make Spark split a line twice.
+    fields = F.explode(F.array(parsing.split_csv_fields(_content())))
+    return lines.where(F.trim(_content()) != "").withColumn("fields", fields)
+
+
+def _columns_at(places: Sequence[int | Column]) -> list[Column]:
+    return [
+        F.nullif(F.get("fields", place), F.lit("")).alias(name)
+        for name, place in zip(INTERACTIONS.names, places)
+    ]
 
 
-def _parse(lines: DataFrame, header: str) -> DataFrame:
-    records = split_records(lines, header)
-    return records.select(*(typed_field(name).alias(name) for name in INTERACTIONS.names))
+def _typed(records: DataFrame, notation: Notation) -> DataFrame:
+    return records.select(*(typed_field(name, notation).alias(name) for name in INTERACTIONS.names))

@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillscope.operators.joins import roughly_among
 from tillscope.sources.literals import no_rows
 from tillscope.storage.files import SharedPath
 
@@ -78,35 +79,38 @@ class Store:
         self._last_writes: dict[str, Writes] = {}
         self._uncommitted = 0
 
-    def read(self, table: Table, days: DataFrame | None = None) -> DataFrame:
+    def read(
+        self, table: Table, days: DataFrame | None = None, keys: DataFrame | None = None
+    ) -> DataFrame:
         """The table's current rows; none if it was never written.
 
         With ``days``, a frame of one date column, only the rows filed under these days or under no
         day are listed and read. The days are fetched for this; the calendar bounds their number.
+        With ``keys``, nearly all rows of other keys are left out before anything is shuffled.
         """
         writes = self._tables.get(table.name, {})
         if writes and days is not None:
             wanted = days.distinct().select(days[0].cast("string")).collect()
             folders = {f"{table.filed_by}={day}" for (day,) in [*wanted, (_NO_DAY,)]}
             writes = {day: names for day, names in writes.items() if day in folders}
-        return self._rows(table, writes)
+        return self._rows(table, writes, keys)
 
     def last_write(self, table: Table) -> DataFrame:
         """The rows last written to the table through this object."""
         return self._rows(table, self._last_writes[table.name])
 
-    def replace(self, table: Table, rows: DataFrame) -> None:
+    def replace(self, table: Table, rows: DataFrame, balanced: bool = False) -> None:
         """Make ``rows`` the table's whole content."""
         self._tables[table.name] = {}
-        self.add(table, rows)
+        self.add(table, rows, balanced)
 
-    def add(self, table: Table, rows: DataFrame) -> None:
+    def add(self, table: Table, rows: DataFrame, balanced: bool = False) -> None:
         """Add ``rows`` without touching any existing file.
 
         In a keyed table they take the place of the stored rows with the same keys, and must hold
-        each key at most once.
+        each key at most once. Rows that are ``balanced`` by day already are not shuffled again.
         """
-        written = self._last_writes[table.name] = self._write(table, rows)
+        written = self._last_writes[table.name] = self._write(table, rows, balanced=balanced)
         writes = self._tables.setdefault(table.name, {})
         writes.update({day: writes.get(day, []) + names for day, names in written.items()})
         self._merge_crowded_days(table)
@@ -152,7 +156,9 @@ class Store:
             if not writes[day]:
                 del writes[day]
 
-    def _write(self, table: Table, rows: DataFrame, suffix: str = "") -> Writes:
+    def _write(
+        self, table: Table, rows: DataFrame, suffix: str = "", balanced: bool = False
+    ) -> Writes:
         self._uncommitted += 1
         order = f"{self.version + 1:010d}-{self._uncommitted:04d}"
         name = f"{_WRITE}={order}-{uuid.uuid4().hex[:12]}{suffix}"
@@ -163,14 +169,14 @@ class Store:
             return {"": [name]}
         # Rebalancing gathers a small day into one file and spreads a large one over many tasks.
         (
-            rows.hint("rebalance", table.filed_by)
+            (rows if balanced else rows.hint("rebalance", table.filed_by))
             .sortWithinPartitions(table.filed_by, *table.day_order)
             .write.partitionBy(table.filed_by)
             .parquet(str(folder))
         )
         return {day: [name] for day in folder.names()}
 
-    def _rows(self, table: Table, writes: Writes) -> DataFrame:
+    def _rows(self, table: Table, writes: Writes, keys: DataFrame | None = None) -> DataFrame:
         if not writes:
             return no_rows(self.spark, table.columns)
         home = f"{self.root}/{table.name}"
@@ -179,6 +185,8 @@ class Store:
             .option("basePath", home)
             .parquet(*(f"{home}/{name}/{day}" for day, names in writes.items() for name in names))
         )
+        if keys is not None:
+            rows = roughly_among(rows, keys)
         if table.key and any(len(names) > 1 for names in writes.values()):
             is_newest = F.col(_WRITE) == F.max(_WRITE).over(Window.partitionBy(*table.key))
             rows = rows.withColumn("is_newest", is_newest).where("is_newest")
