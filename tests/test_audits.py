@@ -1,8 +1,11 @@
 """The misspelt brands and wrong prices here are made up for the tests."""
 
-from tests.datasets import Action
+import math
+
+from tests.datasets import Action, after
 from tests.support import assert_rows, features
 from tillscope.operators.audits import brand_spellings, price_audit
+from tillscope.operators.pricing import price_change_response
 
 
 def test_case_spaces_and_encoding_are_spellings_but_accents_are_not(spark, cluster_plans):
@@ -34,3 +37,28 @@ def test_prices_are_judged_by_the_most_common_real_one(spark):
             ("too_high", 1, 1, 200.01, 20.0),
         ],
     )
+
+
+def test_characters_that_only_look_alike_are_different_brands(spark):
+    brands = ["x2", "x²", "1", "①", "かな", "カナ", "z", "ｚ"]
+    assert brand_spellings(features(spark, [Action(brand=brand) for brand in brands])).isEmpty()
+    hyphenated = [Action(brand="ac\N{SOFT HYPHEN}me"), Action()]
+    assert brand_spellings(features(spark, hyphenated)).count() == 2
+
+
+def test_an_infinite_price_is_never_plausible(spark):
+    sales = [Action(event_type="purchase"), Action(None, "purchase", 2, price=math.inf)]
+    assert_rows(
+        price_audit(features(spark, sales)),
+        [("plausible", 1, 1, 10.0, 10.0), ("infinite", 1, 1, math.inf, 0.0)],
+    )
+
+
+def test_a_junk_price_makes_no_price_move(spark):
+    weeks = [Action(after(weeks=week), price=price) for week, price in enumerate([20.0, 20.0, 25.0])]
+    junk = [Action(after(weeks=week), "cart", price=99_999.99) for week in (1, 3)]
+    counts = (1, 1, 0, 0.0, 1, 0, 0.0)
+    assert_rows(
+        price_change_response(features(spark, weeks + junk)),
+        [("budget", "steady", *counts), ("budget", "rise", *counts)],
+    )

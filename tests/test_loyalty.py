@@ -30,3 +30,11 @@ def test_recent_buyers_wait_only_until_the_log_ends(spark):
         repurchase_curve(features(spark, returning + waiting)),
         [(0, 5, 0, 0.0), (2, 4, 1, 25.0), (3, 3, 0, 25.0), (5, 2, 1, 62.5), (10, 1, 0, 62.5)],
     )
+
+
+def test_wrong_clocks_leave_the_curve_unchanged(spark):
+    real = [*buys(1, 0, 2), *buys(2, 5), *buys(3, 10)]
+    reset, ahead = [*buys(2, -8000), *buys(4, -8000)], buys(3, 101)
+    expected = [(0, 3, 0, 0.0), (2, 2, 1, 50.0), (5, 1, 0, 50.0)]
+    assert_rows(repurchase_curve(features(spark, real)), expected)
+    assert_rows(repurchase_curve(features(spark, real + reset + ahead)), expected)

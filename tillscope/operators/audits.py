@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillscope.functions.labels import first_match
-from tillscope.functions.money import is_real_price, to_cents, to_dollars
+from tillscope.functions.money import to_cents, to_dollars
 from tillscope.operators.joins import join_summary
+from tillscope.operators.pricing import usual_price
 from tillscope.operators.tallies import revenue, sums, tally
 from tillscope.storage.scratch import materialize
 
@@ -16,9 +17,10 @@ def brand_spellings(features: DataFrame) -> DataFrame:
     """Brand names that differ only in case, outer spaces or the encoding of their accents.
 
     The rankings treat these as rivals. Each spelling comes with the most used one of its brand and
-    with the revenue of all of them together.
+    with the revenue of all of them together. Invisible characters, such as a soft hyphen, make no
+    difference either. Characters that merely look alike, such as ``2`` and ``²``, do.
     """
-    brand = Window.partitionBy(F.collate(F.trim("brand"), "UNICODE_CI"))
+    brand = Window.partitionBy(F.collate(F.lower(F.trim("brand")), "UNICODE"))
     most_used = F.min(F.struct(-F.col("total_events"), "brand")).over(brand)["brand"]
     spellings = tally(features, "brand").select(
         "brand",
@@ -34,16 +36,16 @@ def brand_spellings(features: DataFrame) -> DataFrame:
 def price_audit(features: DataFrame, factor: float = 10) -> DataFrame:
     """Rows and revenue by how their price compares with the most common one of their product.
 
-    A price more than ``factor`` times above or below that is ``too_high`` or ``too_low``.
+    A finite price more than ``factor`` times above or below that is ``too_high`` or ``too_low``.
     ``usual_revenue`` is what the same purchases come to at the usual prices, where there are any.
     """
     price, usual = F.col("price"), F.col("usual_price")
     listings = materialize(tally(features, "product_id", "price"))
-    preference = F.when(is_real_price(price), F.struct(-F.col("total_events"), price))
     products = listings.groupBy("product_id").agg(
-        F.min(preference)["price"].alias("usual_price"), F.count("*").alias("prices")
+        usual_price().alias("usual_price"), F.count("*").alias("prices")
     )
     findings = [
+        (F.abs(price) == float("inf"), "infinite"),
         (price < 0, "negative"),
         (price == 0, "zero_or_missing"),
         (price > usual * factor, "too_high"),

@@ -16,7 +16,7 @@ from tillscope.operators.customers import (
     score_buyers,
 )
 from tillscope.operators.tallies import revenue, sums
-from tillscope.rules import HORIZON_DAYS, SEGMENTATION, Segmentation
+from tillscope.rules import HORIZON_DAYS, MAX_SILENCE_DAYS, SEGMENTATION, Segmentation
 from tillscope.storage.scratch import materialize
 
 
@@ -52,22 +52,26 @@ def segment_backtest(
     )
 
 
-def repurchase_curve(features: DataFrame) -> DataFrame:
+def repurchase_curve(features: DataFrame, max_silence_days: int = MAX_SILENCE_DAYS) -> DataFrame:
     """The share of buyers who buy on a second day within each number of ``days`` of their first.
 
     A plain share would count last week's newcomers as lost. This is the Kaplan-Meier estimate, in
     which a buyer counts as ``waiting`` only for as long as the log could have shown their return.
-    The windows run over one row per day, so the calendar bounds them.
+
+    The log is taken to cover its :func:`observed_period`. Times outside it count as undated, and
+    their buyers keep their other purchases. The windows run over one row per day, so the calendar
+    bounds them.
     """
-    days = materialize(dated(features).select(if_purchase("user_id"), "event_date").distinct())
+    days = materialize(dated(features).groupBy(if_purchase("user_id"), "event_date").count())
+    period = observed_period(days, max_silence_days).select(F.struct("since", "until")).scalar()
     in_order = Window.partitionBy("user_id").orderBy("event_date")
     buyers = (
-        days.where(F.isnotnull("user_id"))
+        days.where(F.isnotnull("user_id") & F.col("event_date").between(period.since, period.until))
         .withColumn("second_day", F.lead("event_date").over(in_order))
         .groupBy("user_id")
         .agg(F.min("event_date").alias("first_day"), F.min("second_day").alias("second_day"))
     )
-    watched_until = F.coalesce("second_day", days.agg(F.max("event_date")).scalar())
+    watched_until = F.coalesce("second_day", period.until)
     waits = (
         buyers.withColumn("days", F.datediff(watched_until, "first_day"))
         .groupBy("days")
@@ -77,3 +81,24 @@ def repurchase_curve(features: DataFrame) -> DataFrame:
     still_away = F.product(1 - F.col("returned") / F.col("waiting")).over(Window.orderBy("days"))
     returned_pct = (100 - 100 * still_away).alias("returned_pct")
     return waits.select("days", "waiting", "returned", returned_pct)
+
+
+def observed_period(counts: DataFrame, max_silence_days: int = MAX_SILENCE_DAYS) -> DataFrame:
+    """``since`` and ``until`` when the shop was watched, from a ``count`` of rows by ``event_date``.
+
+    Dates more than ``max_silence_days`` apart, with none between, belong to different stretches.
+    The stretch with the most rows is the log; the others come from clocks that were set wrongly.
+    """
+    by_date = Window.orderBy("event_date")
+    silence = F.datediff("event_date", F.lag("event_date").over(by_date))
+    return (
+        counts.groupBy("event_date")
+        .agg(*sums("count"))
+        .withColumn("silence", silence)
+        .withColumn("stretch", F.count_if(F.col("silence") > max_silence_days).over(by_date))
+        .groupBy("stretch")
+        .agg(F.min("event_date").alias("since"), F.max("event_date").alias("until"), *sums("count"))
+        .orderBy(F.desc("count"), F.desc("since"))
+        .limit(1)
+        .select("since", "until")
+    )

@@ -7,34 +7,43 @@ from pyspark.sql import functions as F
 
 from tillscope.functions.clock import monday_of
 from tillscope.functions.labels import first_match, price_band
-from tillscope.functions.money import is_real_price, mean_dollars, to_cents
+from tillscope.functions.money import is_real_price
 from tillscope.functions.rates import percent
 from tillscope.operators.cleaning import dated
-from tillscope.operators.tallies import measures
+from tillscope.operators.tallies import sums, tally
 from tillscope.rules import PRICE_BANDS, PriceBands
 
 
+def usual_price() -> Column:
+    """Aggregate over a tally by ``price``: the most common real price, and the lowest if they tie."""
+    price = F.col("price")
+    return F.min(F.when(is_real_price(price), F.struct(-F.col("total_events"), price)))["price"]
+
+
 def price_change_response(
-    features: DataFrame, min_change_pct: float = 2, bands: PriceBands = PRICE_BANDS
+    features: DataFrame,
+    min_change_pct: float = 2,
+    bands: PriceBands = PRICE_BANDS,
+    max_factor: float = 10,
 ) -> DataFrame:
     """Conversion in the week before and after a ``cut`` or ``rise``, beside ``steady`` prices.
 
     Each product is compared with itself in two consecutive weeks, and is filed under the band of
-    the earlier price. Its price in a week is the mean over its rows with a positive, finite one. A
-    move of no more than ``min_change_pct`` is steady.
+    the earlier price. Its price in a week is its :func:`usual_price` there, which a stray value
+    cannot shift. A move of no more than ``min_change_pct`` is steady. One by over ``max_factor``
+    times means that a week had nothing but a faulty price, and is left out.
     """
-    price = F.col("price")
-    listed = F.when(is_real_price(price), to_cents(price))
     weeks = (
-        dated(features)
-        .groupBy("product_id", monday_of(F.col("event_date")).alias("week"))
-        .agg(*measures(), mean_dollars(F.sum(listed), F.count(listed)).alias("price"))
+        tally(dated(features), "product_id", monday_of(F.col("event_date")).alias("week"), "price")
+        .groupBy("product_id", "week")
+        .agg(*sums("views", "purchases"), usual_price().alias("price"))
         .where(F.isnotnull("price"))
         .select("product_id", F.struct("week", "price", "views", "purchases").alias("after"))
     )
     before, after = F.col("before"), F.col("after")
+    ratio = after["price"] / before["price"]
     # To a millionth of a percent, so that a move right on the limit is not tipped by noise.
-    change = F.rint(1e8 * (after["price"] / before["price"] - 1)) / 1e6
+    change = F.rint(1e8 * (ratio - 1)) / 1e6
     moves = [(change < -min_change_pct, "cut"), (change > min_change_pct, "rise")]
 
     def funnel(when: str) -> list[Column]:
@@ -46,6 +55,7 @@ def price_change_response(
     return (
         weeks.withColumn("before", F.lag("after").over(timeline))
         .where(F.datediff(after["week"], before["week"]) == 7)
+        .where(ratio.between(1 / max_factor, max_factor))
         .groupBy(
             price_band(before["price"], bands).alias("price_category"),
             first_match(moves, "steady").alias("price_move"),

@@ -184,11 +184,18 @@ def repurchase_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 REPURCHASE_CURVE_SQL = f"""
-WITH buyers AS (
-    SELECT list_sort(list(DISTINCT event_date)) AS dates
-    FROM {PURCHASES_SQL} WHERE event_time IS NOT NULL GROUP BY user_id),
+WITH logged AS (
+    SELECT event_date, count(*) AS n, event_date - lag(event_date) OVER (ORDER BY event_date) AS gap
+    FROM {HISTORY_SQL} WHERE event_time IS NOT NULL GROUP BY event_date),
+watched AS (
+    SELECT min(event_date) AS since, max(event_date) AS till
+    FROM (SELECT *, count(*) FILTER (gap > 90) OVER (ORDER BY event_date) AS stretch FROM logged)
+    GROUP BY stretch ORDER BY sum(n) DESC, since DESC LIMIT 1),
+buyers AS (
+    SELECT list_sort(list(DISTINCT event_date)) AS dates, till
+    FROM {PURCHASES_SQL} JOIN watched ON event_date BETWEEN since AND till GROUP BY user_id, till),
 waits AS (
-    SELECT coalesce(dates[2], ({MAX_EVENT_DATE_SQL})) - dates[1] AS wait, len(dates) > 1 AS is_back
+    SELECT coalesce(dates[2], till) - dates[1] AS wait, len(dates) > 1 AS is_back
     FROM buyers)
 SELECT *, 100 - 100 * product(1 - returned / waiting) OVER (ORDER BY days) AS returned_pct
 FROM (

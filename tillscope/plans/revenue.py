@@ -112,14 +112,18 @@ def price_change_response(spark: SparkSession, data_dir: str) -> DataFrame:
 
 PRICE_CHANGE_RESPONSE_SQL = f"""
 WITH weeks AS (
-    SELECT product_id, date_trunc('week', event_date)::DATE AS week,
-        avg(price) FILTER (price > 0 AND isfinite(price)) AS listed,
+    SELECT product_id, week,
+        first(price ORDER BY n DESC, price) FILTER (price > 0 AND isfinite(price)) AS listed,
         count(*) FILTER (event_type = 'view') AS views,
         count(*) FILTER (event_type = 'purchase') AS purchases
-    FROM {DATED_HISTORY_SQL} GROUP BY 1, 2 HAVING listed IS NOT NULL)
+    FROM (
+        SELECT *, date_trunc('week', event_date)::DATE AS week,
+            count(*) OVER (PARTITION BY product_id, week, price) AS n
+        FROM {DATED_HISTORY_SQL})
+    GROUP BY 1, 2 HAVING listed IS NOT NULL)
 SELECT
-    CASE WHEN round(was.listed, 9) < 50 THEN 'budget'
-         WHEN round(was.listed, 9) < 200 THEN 'mid-range' ELSE 'premium' END AS price_category,
+    CASE WHEN was.listed < 50 THEN 'budget'
+         WHEN was.listed < 200 THEN 'mid-range' ELSE 'premium' END AS price_category,
     CASE WHEN round(now.listed / was.listed, 8) < 0.98 THEN 'cut'
          WHEN round(now.listed / was.listed, 8) > 1.02 THEN 'rise' ELSE 'steady' END AS price_move,
     count(*) AS product_weeks,
@@ -128,6 +132,7 @@ SELECT
     sum(now.views)::BIGINT AS views_after, sum(now.purchases)::BIGINT AS purchases_after,
     100 * purchases_after / greatest(views_after, 1) AS view_to_purchase_after
 FROM weeks was JOIN weeks now ON now.product_id = was.product_id AND now.week = was.week + 7
+WHERE now.listed / was.listed BETWEEN 0.1 AND 10
 GROUP BY 1, 2"""
 
 
@@ -158,7 +163,8 @@ WITH products AS (
     FROM (SELECT product_id, price, count(*) AS n FROM {HISTORY_SQL} GROUP BY ALL)
     WHERE price > 0 AND isfinite(price) GROUP BY product_id)
 SELECT
-    CASE WHEN price < 0 THEN 'negative' WHEN price = 0 THEN 'zero_or_missing'
+    CASE WHEN isinf(price) THEN 'infinite'
+         WHEN price < 0 THEN 'negative' WHEN price = 0 THEN 'zero_or_missing'
          WHEN price > usual * 10 THEN 'too_high' WHEN price * 10 < usual THEN 'too_low'
          ELSE 'plausible' END AS finding,
     count(*) AS total_events, count(*) FILTER (event_type = 'purchase') AS purchases, {REVENUE_SQL},

@@ -17,6 +17,9 @@ HORIZON_DAYS = 14
 # A row that is delivered more days than this after its date is late.
 MAX_DELAY_DAYS = 3
 
+# A running shop logs something at least this often, in days.
+MAX_SILENCE_DAYS = 90
+
 
 @dataclass(frozen=True)
 class DayParts:
