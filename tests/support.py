@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from tests.datasets import SCHEMAS, arrow_table
 from tillscope import schemas
 from tillscope.operators.cleaning import prepare
+from tillscope.storage.files import SharedPath
 
 # Make Spark plan small inputs as it would large ones: many partitions, shuffled joins.
 CLUSTER_PLANS = {
@@ -74,6 +75,25 @@ def final_plan(frame: DataFrame) -> str:
     return plan.rpartition("\n+- == Initial Plan ==")[0] or plan
 
 
+def shuffled_rows(frame: DataFrame) -> int:
+    """Run ``frame`` and add up the rows that all its shuffles wrote."""
+    frame.collect()
+    total, waiting = 0, [frame._jdf.queryExecution().executedPlan().finalPhysicalPlan()]
+    while waiting:
+        node = waiting.pop()
+        if node.nodeName().endswith("QueryStage"):
+            waiting.append(node.plan())
+        elif node.nodeName() == "Exchange":
+            total += node.metrics().apply("shuffleRecordsWritten").value()
+        waiting += [node.children().apply(at) for at in range(node.children().size())]
+    return total
+
+
+def checkpoint_names(spark) -> set[str]:
+    folder = spark.sparkContext.getCheckpointDir()
+    return set(SharedPath(spark, folder).names()) if folder else set()
+
+
 def _order(row: tuple) -> tuple:
     exact = [repr(value) for value in row if not isinstance(value, float)]
     return exact, [f"{value + 0.0:.5e}" for value in row if isinstance(value, float)]

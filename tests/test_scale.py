@@ -7,12 +7,17 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_rows, final_plan
-from tillscope.operators.joins import join_summary
+from tests.datasets import Action, after, write_tables
+from tests.support import assert_matches_sql, assert_rows, final_plan, shuffled_rows
+from tillscope.operators.joins import HOT_KEY_ROWS, join_summary, roughly_among
 from tillscope.operators.ordering import rank_all, running_totals
 from tillscope.operators.sessions import SESSION_GAP, fragments
+from tillscope.operators.users import active_user_features
 from tillscope.plans import customers, funnels, journeys, revenue, users
+from tillscope.plans.catalogue import catalogue
+from tillscope.plans.inputs import history
 from tillscope.sources.literals import literal_rows
+from tillscope.streaming.carts import settle_carts
 from tillscope.streaming.intent import thin_out_repeats
 
 
@@ -67,6 +72,51 @@ def test_skewed_join_spreads_a_hot_key_over_tasks(skewed, cluster_plans):
     assert largest_partition_share(join_summary(skewed, summary, ["key"], "n", 100)) < 0.1
 
 
+@pytest.mark.parametrize(
+    "name", ["ordered_funnel", "direct_buys", "abandoned_carts", "time_to_purchase"]
+)
+def test_journeys_are_right_for_a_pair_that_takes_the_hot_route(spark, cluster_plans, tmp_path, name):
+    busy = range(HOT_KEY_ROWS + 500)
+    actions = [
+        Action(after(seconds=-50)),
+        *(Action(after(seconds=second), "purchase") for second in busy),
+        *(Action(after(seconds=second + 300), "cart") for second in busy),
+        *(Action(after(hours=hour), "cart", user_id=hour) for hour in range(2, 9)),
+        Action(after(hours=5), "purchase", user_id=4),
+    ]
+    data_dir, query = write_tables(tmp_path, interactions=actions), catalogue()[name]
+    assert_matches_sql(query.run(spark, data_dir), data_dir, query.sql)
+
+
+def test_a_bitmap_of_keys_keeps_all_their_rows_and_few_others(spark):
+    wanted = spark.range(0, 2_000_000, 4).selectExpr("int(id)")
+    kept = roughly_among(spark.range(2_000_000), wanted)
+    asked, others = kept.agg(F.count_if(F.expr("id % 4 = 0")), F.count_if(F.expr("id % 4 > 0"))).first()
+    assert asked == 500_000 and others < 0.005 * 1_500_000
+
+
+def test_inactive_users_are_dropped_before_the_first_shuffle(spark, cluster_plans, medium_dir):
+    log = history(spark, medium_dir)
+    quiet_user = log.groupBy("user_id").count().where("count = 5").first().user_id
+    active = active_user_features(log, log.where(F.col("user_id") == quiet_user))
+    assert shuffled_rows(active) < 30
+    assert_rows(active.select("user_id", "total_events"), [(quiet_user, 10)])
+
+
+def test_the_day_of_a_busy_pair_is_settled_in_many_tasks(spark, cluster_plans):
+    steps = spark.range(86_400).selectExpr(
+        "1L AS user_id",
+        "1L AS product_id",
+        "if(id = 80000, 'purchase', 'cart') AS event_type",
+        "TIMESTAMP_NTZ '2024-03-04' + id * INTERVAL 1 SECOND AS event_time",
+        "DATE '2024-03-04' AS event_date",
+    )
+    is_purchase = F.col("event_type") == "purchase"
+    outcomes = settle_carts(steps.where(is_purchase), steps.where(~is_purchase))
+    assert largest_partition_share(outcomes) < 0.2
+    assert_rows(outcomes.groupBy("outcome").count(), [("bought", 80_000), ("abandoned", 6399)])
+
+
 def test_a_busy_account_is_reduced_before_its_visits_are_sorted(spark):
     one_day = spark.range(86_400).selectExpr(
         "1L AS user_id",

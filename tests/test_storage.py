@@ -3,10 +3,17 @@ from urllib.parse import urlparse
 
 import pytest
 
-from tests.support import assert_rows
+from tests.support import assert_rows, checkpoint_names, shuffled_rows
 from tillscope.sources.literals import literal_rows
 from tillscope.storage import store as store_module
-from tillscope.storage.scratch import CHECKPOINT_SETTING, new_folder, shared_folder, spooled
+from tillscope.storage.scratch import (
+    CHECKPOINT_SETTING,
+    Checkpoints,
+    materialize,
+    new_folder,
+    shared_folder,
+    spooled,
+)
 from tillscope.storage.store import REMOVED, Store, Table
 from tillscope.storage.totals import accumulate
 
@@ -143,6 +150,30 @@ def test_spooled_rows_are_removed_after_use_even_on_failure(rows):
     assert not folder.exists() and folder.parent.exists()
 
 
+def test_working_checkpoints_go_with_their_block_and_others_stay(spark, rows):
+    lasting = materialize(rows((1, 1)))
+    before = checkpoint_names(spark)
+    with pytest.raises(ValueError), Checkpoints() as work:
+        first, second = work.keep(lasting), work.keep(rows((2, 2)))
+        work.release(first)
+        assert len(checkpoint_names(spark) - before) == second.count() == 1
+        work.release(lasting)
+    assert checkpoint_names(spark) == before and lasting.count() == 1
+
+
+def test_a_merge_shuffles_only_the_rows_of_changed_keys(spark, reopen, cluster_plans, monkeypatch):
+    def ones(count):
+        return spark.range(count).selectExpr("int(id)", "1L AS n")
+
+    store = reopen()
+    for _ in range(2):
+        store.add(KEYED, ones(100_000))
+    written = []
+    monkeypatch.setattr(store, "add", lambda _, merged: written.append(shuffled_rows(merged)))
+    accumulate(store, KEYED, ones(10), sums=["n"])
+    assert written == [pytest.approx(40, abs=4)]
+
+
 def test_a_key_must_include_the_filing_date():
     with pytest.raises(ValueError, match="must include day"):
         Table("broken", "id int, day date", key=("id",), filed_by="day")

@@ -9,7 +9,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.datasets import NOON, Action, after, arrow_table, awkward_tables
-from tests.support import assert_matches_sql, assert_rows, raw
+from tests.support import assert_matches_sql, assert_rows, checkpoint_names, raw
 from tillscope.jobs.feature_table import FeatureTable
 from tillscope.operators.cleaning import prepare
 from tillscope.operators.users import leak_free_user_features
@@ -20,7 +20,7 @@ from tillscope.schemas import UPLOADS
 from tillscope.sources.replay import replay_by_day, stream_parquet
 from tillscope.storage.store import Store
 from tillscope.streaming.brands import LiveTopBrands
-from tillscope.streaming.carts import LiveCartOutcomes
+from tillscope.streaming.carts import STEPS, LiveCartOutcomes
 from tillscope.streaming.customers import LiveSegments
 from tillscope.streaming.funnels import LiveHourlyFunnel, LiveTimeConversion
 from tillscope.streaming.ingest import LiveFeatures
@@ -109,12 +109,30 @@ def test_live_intent_equals_scoring_all_at_once(spark, awkward_dir, inbox, root,
     assert all(spark.conf.get(name, None) is None for name in STATE_ON_DISK)
 
 
-def test_one_machine_keeps_no_more_state_stores_than_it_has_cores(spark, set_conf, inbox, root):
-    set_conf("spark.sql.shuffle.partitions", "2000")
-    assert inbox.feed(LiveSegments(spark, root), Action(event_type="purchase")).count() == 1
-    stores = list(Path(root, "_checkpoint/state/0").glob("[0-9]*"))
-    assert len(stores) == spark.sparkContext.defaultParallelism
-    assert spark.conf.get("spark.sql.shuffle.partitions") == "2000"
+@pytest.mark.parametrize(("asked", "made"), [(None, 11), (3, 3)])
+def test_state_stores_follow_the_argument_or_the_session(spark, set_conf, inbox, root, asked, made):
+    set_conf("spark.sql.shuffle.partitions", "11")
+    inbox.deliver([(None, *Action(event_type="purchase"))])
+    LiveSegments(spark, root).catch_up(inbox.stream, state_stores=asked)
+    assert LiveSegments(spark, root).read().count() == 1
+    assert len(list(Path(root, "_checkpoint/state/0").glob("[0-9]*"))) == made
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "11"
+
+
+@pytest.mark.parametrize("kind", [LiveSessions, LiveCartOutcomes, LiveSegments, LiveTopBrands])
+def test_ten_batches_leave_no_working_checkpoints(spark, inbox, root, kind):
+    before = checkpoint_names(spark)
+    for hour in range(10):
+        inbox.deliver([(None, *Action(after(hours=hour), step)) for step in ("cart", "purchase")])
+    kind(spark, root).catch_up(inbox.stream, state_stores=1)
+    assert Store(spark, root).version == 10 and checkpoint_names(spark) == before
+
+
+def test_a_resent_step_is_stored_once(spark, inbox, root):
+    table = LiveCartOutcomes(spark, root)
+    for _ in range(2):
+        outcomes = inbox.feed(table, Action(NOON, "cart"), Action(NOON, "cart"))
+    assert outcomes.count() == Store(spark, root).read(STEPS).count() == 1
 
 
 def test_a_late_row_joins_two_visits(spark, inbox, root):

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillscope.jobs.maintained import MaintainedTable
 from tillscope.operators.customers import assign_segments, buyer_histories, score_buyers
-from tillscope.storage.scratch import materialize
+from tillscope.storage.scratch import Checkpoints
 from tillscope.storage.store import Store, Table
 from tillscope.storage.totals import accumulate
 
@@ -29,14 +32,14 @@ class CustomerTable(MaintainedTable):
 
     def _build(self, store: Store, features: DataFrame) -> None:
         store.progress.pop(_LATEST_DATE, None)
-        buyers = note_latest_date(store, buyer_histories(features))
-        scores = score_buyers(buyers, stored_latest_date(store), "last_date", "spend_cents")
-        segments = assign_segments(scores).withColumnRenamed("segment", "previous_segment")
-        store.replace(CUSTOMERS, segments)
+        with noting_latest_date(store, buyer_histories(features)) as buyers:
+            scores = score_buyers(buyers, stored_latest_date(store), "last_date", "spend_cents")
+            segments = assign_segments(scores).withColumnRenamed("segment", "previous_segment")
+            store.replace(CUSTOMERS, segments)
 
     def _merge(self, store: Store, features: DataFrame) -> None:
-        added = note_latest_date(store, buyer_histories(features))
-        accumulate(store, CUSTOMERS, added, sums=["frequency", "spend_cents"], maxima=["last_date"])
+        with noting_latest_date(store, buyer_histories(features)) as added:
+            accumulate(store, CUSTOMERS, added, ["frequency", "spend_cents"], maxima=["last_date"])
 
     def _present(self, store: Store) -> DataFrame:
         scores = score_buyers(store.read(CUSTOMERS), stored_latest_date(store), "previous_segment")
@@ -50,9 +53,11 @@ def stored_latest_date(store: Store) -> Column:
     return F.lit(store.progress.get(_LATEST_DATE)).cast("date")
 
 
-def note_latest_date(store: Store, histories: DataFrame) -> DataFrame:
-    """Move the store's latest date on to that of ``histories``, never back; return their buyers."""
-    histories = materialize(histories)
-    latest = F.greatest(F.max("last_date"), stored_latest_date(store))
-    (store.progress[_LATEST_DATE],) = histories.agg(latest.cast("string")).first()
-    return histories.where(F.col("frequency") > 0)
+@contextmanager
+def noting_latest_date(store: Store, histories: DataFrame) -> Iterator[DataFrame]:
+    """Move the store's latest date on to that of ``histories``, never back; yield their buyers."""
+    with Checkpoints() as work:
+        histories = work.keep(histories)
+        latest = F.greatest(F.max("last_date"), stored_latest_date(store))
+        (store.progress[_LATEST_DATE],) = histories.agg(latest.cast("string")).first()
+        yield histories.where(F.col("frequency") > 0)

@@ -40,8 +40,7 @@ class UserTable(MaintainedTable):
 
     def _merge(self, store: Store, features: DataFrame) -> None:
         pairs = features.select(*PAIR).distinct()
-        # This way round, a small upload is sent to the stored pairs and these are not shuffled.
-        known = store.read(SEEN_PRODUCTS).join(pairs, list(PAIR), "left_semi")
+        known = store.read(SEEN_PRODUCTS, keys=features.select(*PAIR))
         store.add(SEEN_PRODUCTS, pairs.join(known, list(PAIR), "left_anti"))
         accumulate(
             store,

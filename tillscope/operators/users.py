@@ -17,6 +17,7 @@ from tillscope.functions.money import mean_dollars, to_cents
 from tillscope.functions.rates import view_to_purchase
 from tillscope.operators.cleaning import dated
 from tillscope.operators.customers import cutoff_date
+from tillscope.operators.joins import roughly_among
 from tillscope.operators.ordering import running_totals
 from tillscope.operators.tallies import FUNNEL_COUNTS, MEASURES, revenue, sums, tally
 from tillscope.rules import CART, HORIZON_DAYS, PURCHASE, VIEW
@@ -84,7 +85,11 @@ def features_as_of(features: DataFrame, cutoff: Column, horizon_days: int) -> Da
 
 
 def active_user_features(history: DataFrame, uploads: DataFrame) -> DataFrame:
-    """The features of every user who is active in ``uploads``, from both inputs together."""
+    """The features of every user who is active in ``uploads``, from both inputs together.
+
+    Nearly all of the other users' history is dropped where it is read, before any shuffle.
+    """
+    history = roughly_among(history, uploads.select("user_id"))
     is_active = F.bool_or("is_current").alias("is_active")
     users = _per_user(_both_periods(history, uploads), F.lit(True), is_active)
     return users.where("is_active").select("user_id", *FEATURES)

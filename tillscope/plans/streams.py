@@ -35,7 +35,7 @@ from tillscope.streaming.sessions import LiveSessions
 def _fill(table: LiveTable, deliveries: Iterable[DataFrame]) -> DataFrame:
     """Resume the job from its checkpoint after each delivery, as a scheduler would."""
     for stream in deliveries:
-        table.catch_up(stream)
+        table.catch_up(stream, state_stores=table.spark.sparkContext.defaultParallelism)
     return table.read()
 
 

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillscope.storage.scratch import materialize
+from tillscope.storage.scratch import Checkpoints
 from tillscope.storage.store import Store, Table
 
 
@@ -17,20 +17,20 @@ def accumulate(
     """Write ``partial``, one row per key, combined with the stored row of that key.
 
     Columns in ``sums`` are added up, those in ``maxima`` keep the greater value, and any other
-    keeps its stored value, null for a new key. Only the rows of these keys are written, and of a
-    table filed by day only the days that they fall on are read.
+    keeps its stored value, null for a new key. Only the rows of these keys are shuffled and written,
+    and of a table filed by day only the days that they fall on are read.
     """
-    days = None
-    if table.filed_by and store.folders(table):
-        partial = materialize(partial)
-        days = partial.select(table.filed_by)
-    stored = store.read(table, days)
-    kept = [name for name in stored.columns if name not in (*table.key, *sums, *maxima)]
-    old, new = stored.alias("old"), partial.alias("new")
-    combined = new.join(old, list(table.key), "left").select(
-        *table.key,
-        *((F.col(f"new.{name}") + F.zeroifnull(f"old.{name}")).alias(name) for name in sums),
-        *(F.greatest(f"new.{name}", f"old.{name}").alias(name) for name in maxima),
-        *(f"old.{name}" for name in kept),
-    )
-    store.add(table, combined)
+    with Checkpoints() as work:
+        if store.folders(table):
+            partial = work.keep(partial)
+        days = partial.select(table.filed_by) if table.filed_by else None
+        stored = store.read(table, days, keys=partial.select(*table.key))
+        kept = [name for name in stored.columns if name not in (*table.key, *sums, *maxima)]
+        old, new = stored.alias("old"), partial.alias("new")
+        combined = new.join(old, list(table.key), "left").select(
+            *table.key,
+            *((F.col(f"new.{name}") + F.zeroifnull(f"old.{name}")).alias(name) for name in sums),
+            *(F.greatest(f"new.{name}", f"old.{name}").alias(name) for name in maxima),
+            *(f"old.{name}" for name in kept),
+        )
+        store.add(table, combined)

@@ -11,7 +11,7 @@ from tillscope.functions.events import is_event, time_of
 from tillscope.operators.cleaning import dated
 from tillscope.rules import CART, PURCHASE
 from tillscope.schemas import PAIR
-from tillscope.storage.scratch import materialize
+from tillscope.storage.scratch import Checkpoints
 from tillscope.storage.store import Store, Table
 from tillscope.streaming.live import LiveTable
 
@@ -31,10 +31,13 @@ OUTCOMES = Table(
     filed_by="cart_date",
 )
 
-# The unit of matching. Cutting by day spreads even one very busy user and product over many tasks,
-# and as equal steps collapse, a unit holds no more of them than the log's clock has ticks.
+# What a batch settles anew if it brings any step to it.
 _CART_DAY = [*PAIR, "cart_date"]
 
+# Steps are sorted within slots of this length, which spreads even one very busy user and product
+# over many tasks. Of the slots themselves, the two days that matter to a cart have 17,280 at most.
+_SLOT = "10 seconds"
+
 
 class LiveCartOutcomes(LiveTable):
     """Gives each cart the first purchase of its product by its user within 24 hours, if any.
@@ -48,13 +51,13 @@ class LiveCartOutcomes(LiveTable):
         return steps.select(*PAIR, "event_type", "event_time", "event_date")
 
     def _apply(self, store: Store, batch: DataFrame) -> None:
-        steps = materialize(batch.distinct())
-        arrived = _by_cart_day(steps)
-        day = F.col("cart_date")
-        nearby = store.read(STEPS, days=arrived.select(F.explode(F.array(day, F.date_add(day, 1)))))
-        earlier = _by_cart_day(nearby).join(arrived, _CART_DAY, "left_semi")
-        store.add(OUTCOMES, _settle(arrived.unionByName(earlier)))
-        store.add(STEPS, steps)
+        with Checkpoints() as work:
+            delivered = work.keep(batch.distinct())
+            day = F.col("event_date")
+            days = delivered.select(F.explode(F.sequence(F.date_sub(day, 1), F.date_add(day, 1))))
+            nearby = store.read(STEPS, days, keys=delivered.select(*PAIR))
+            store.add(STEPS, delivered.join(nearby, STEPS.column_names, "left_anti"))
+            store.add(OUTCOMES, settle_carts(store.last_write(STEPS), nearby))
 
     def _present(self, store: Store) -> DataFrame:
         return store.read(OUTCOMES).drop("cart_date")
@@ -67,15 +70,24 @@ def _by_cart_day(steps: DataFrame) -> DataFrame:
     return steps.withColumn("cart_date", F.explode(days))
 
 
-def _settle(steps: DataFrame) -> DataFrame:
+def settle_carts(arrived: DataFrame, earlier: DataFrame) -> DataFrame:
+    """From distinct steps, the outcomes of a pair's carts on the days that ``arrived`` affects."""
+    slot = [*_CART_DAY, "slot"]
+    steps = (
+        arrived.withColumn("is_new", F.lit(True))
+        .unionByName(earlier, allowMissingColumns=True)
+        .transform(_by_cart_day)
+        .withColumn("slot", F.window("event_time", _SLOT)["start"])
+    )
     # The default frame holds the rows sorted before this one and those with the same time.
-    from_now_on = Window.partitionBy(*_CART_DAY).orderBy(F.desc("event_time"))
+    from_now_on = Window.partitionBy(*slot).orderBy(F.desc_nulls_first("event_time"))
     next_purchase = F.col("next_purchase")
     in_time = next_purchase <= F.col("event_time") + timedelta(days=1)
     return (
-        steps.withColumn("next_purchase", F.min(time_of(PURCHASE)).over(from_now_on))
-        .where(is_event(CART))
-        .dropDuplicates([*_CART_DAY, "event_time"])
+        steps.unionByName(_carry_overs(steps), allowMissingColumns=True)
+        .withColumn("next_purchase", F.min(time_of(PURCHASE)).over(from_now_on))
+        .withColumn("is_touched", F.bool_or("is_new").over(from_now_on))
+        .where(is_event(CART) & F.col("is_touched"))
         .select(
             *_CART_DAY,
             F.col("event_time").alias("cart_time"),
@@ -83,3 +95,19 @@ def _settle(steps: DataFrame) -> DataFrame:
             F.when(in_time, "bought").otherwise("abandoned").alias("outcome"),
         )
     )
+
+
+def _carry_overs(steps: DataFrame) -> DataFrame:
+    """One more step for each slot: the first purchase after it, new if any step of its day is."""
+    same_day = Window.partitionBy(*_CART_DAY)
+    later = same_day.orderBy(F.desc("slot")).rowsBetween(Window.unboundedPreceding, -1)
+    slots = steps.groupBy(*_CART_DAY, "slot").agg(
+        F.min(time_of(PURCHASE)).alias("first_purchase"), F.bool_or("is_new").alias("is_new")
+    )
+    return slots.select(
+        *_CART_DAY,
+        "slot",
+        F.lit(PURCHASE).alias("event_type"),
+        F.min("first_purchase").over(later).alias("event_time"),
+        F.bool_or("is_new").over(same_day).alias("is_new"),
+    )

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from tillscope.jobs.customer_table import note_latest_date, stored_latest_date
+from tillscope.jobs.customer_table import noting_latest_date, stored_latest_date
 from tillscope.operators.customers import assign_segments, buyer_histories, score_buyers
 from tillscope.storage.store import Store, Table
 from tillscope.streaming.live import LiveTable
@@ -26,7 +26,8 @@ class LiveSegments(LiveTable):
         return buyer_histories(features)
 
     def _apply(self, store: Store, batch: DataFrame) -> None:
-        store.add(BUYERS, note_latest_date(store, batch))
+        with noting_latest_date(store, batch) as buyers:
+            store.add(BUYERS, buyers)
 
     def _present(self, store: Store) -> DataFrame:
         return assign_segments(score_buyers(store.read(BUYERS), stored_latest_date(store)))

@@ -11,13 +11,12 @@ import json
 import threading
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
-from contextlib import contextmanager, nullcontext
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tillscope.operators.cleaning import prepare
-from tillscope.storage.scratch import is_single_machine
 from tillscope.storage.store import Store
 
 # Keeps state that grows with the number of users off the heap, unless the session says otherwise.
@@ -48,11 +47,16 @@ class LiveTable(ABC):
         self.spark = spark
         self.root = root
 
-    def start(self, interactions: DataFrame, every: str | None = None) -> StreamingQuery:
+    def start(
+        self, interactions: DataFrame, every: str | None = None, state_stores: int | None = None
+    ) -> StreamingQuery:
         """Follow a stream of raw ``interactions`` from where the last run stopped.
 
         With ``every``, such as ``"5 minutes"``, the query runs until it is stopped. Without, it
         ends once it has processed what is there now.
+
+        A job with state spreads it over ``state_stores`` partitions, by default the session's shuffle
+        partitions. Every batch commits each of them, and the first run fixes their number for good.
         """
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = (
@@ -62,12 +66,14 @@ class LiveTable(ABC):
             .foreachBatch(self._commit_batch)
             .trigger(**trigger)
         )
-        with _ready_for_state(interactions.sparkSession) if self.is_stateful else nullcontext():
+        if not self.is_stateful:
+            return writer.start()
+        with _ready_for_state(interactions.sparkSession, state_stores):
             return writer.start()
 
-    def catch_up(self, interactions: DataFrame) -> None:
+    def catch_up(self, interactions: DataFrame, state_stores: int | None = None) -> None:
         """Process everything that has arrived, then stop."""
-        self.start(interactions).awaitTermination()
+        self.start(interactions, state_stores=state_stores).awaitTermination()
 
     def read(self) -> DataFrame:
         """The table as of its last batch."""
@@ -99,20 +105,13 @@ class LiveTable(ABC):
         """The stored state in the form that readers want."""
 
 
-def _state_settings(spark: SparkSession) -> dict[str, str]:
-    settings = {name: spark.conf.get(name, default) for name, default in STATE_ON_DISK.items()}
-    if is_single_machine(spark):
-        # Each partition is a state store that every batch commits, however few rows it brings.
-        cores = spark.sparkContext.defaultParallelism
-        settings[_PARTITIONS] = str(min(int(spark.conf.get(_PARTITIONS)), cores))
-    return settings
-
-
 @contextmanager
-def _ready_for_state(spark: SparkSession) -> Iterator[None]:
+def _ready_for_state(spark: SparkSession, state_stores: int | None) -> Iterator[None]:
     """A stream copies the session's settings as it starts, so they can be taken back after that."""
     with _STARTING:
-        settings = _state_settings(spark)
+        settings = {name: spark.conf.get(name, default) for name, default in STATE_ON_DISK.items()}
+        if state_stores is not None:
+            settings[_PARTITIONS] = str(state_stores)
         before = {name: spark.conf.get(name, None) for name in settings}
         try:
             for name, value in settings.items():

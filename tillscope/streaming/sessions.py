@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillscope.operators.sessions import SESSION_GAP, fragments, present, stitch
-from tillscope.storage.scratch import materialize
+from tillscope.storage.scratch import Checkpoints
 from tillscope.storage.store import REMOVED, Store, Table
 from tillscope.streaming.live import LiveTable
 
@@ -35,7 +35,10 @@ class LiveSessions(LiveTable):
         return features.select("user_id", "event_time", "event_type", "price")
 
     def _apply(self, store: Store, batch: DataFrame) -> None:
-        arrived = materialize(fragments(batch, self.gap))
+        with Checkpoints() as work:
+            store.add(SESSIONS, self._changes(store, work.keep(fragments(batch, self.gap))))
+
+    def _changes(self, store: Store, arrived: DataFrame) -> DataFrame:
         stored = self._visits_near(store, arrived).withColumn("was", F.struct(*SESSIONS.key))
         visits = stitch(
             arrived.unionByName(stored, allowMissingColumns=True),
@@ -47,14 +50,13 @@ class LiveSessions(LiveTable):
         is_short = F.datediff(F.col("session_end").cast("date"), first_day) <= 1
         own_key = F.struct(*SESSIONS.key)
         # A changed visit is written under its own key and removed under each other key it absorbed.
-        changes = (
+        return (
             visits.where("has_new_rows")
             .withColumn("first_day", F.when(is_short, first_day))
             .withColumn("key", F.explode(F.array_union("absorbed", F.array(own_key))))
             .withColumn(REMOVED, ~F.col("key").eqNullSafe(own_key))
             .withColumns({name: F.col("key")[name] for name in SESSIONS.key})
         )
-        store.add(SESSIONS, changes)
 
     def _visits_near(self, store: Store, arrived: DataFrame) -> DataFrame:
         reach = math.ceil(self.gap / timedelta(days=1))
