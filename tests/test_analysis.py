@@ -1,19 +1,21 @@
 """The whole analysis, from CSV files to the stored report and its one-page summary."""
 
+import shutil
 from pathlib import Path
 
 import pytest
 
 from tests.datasets import write_tables
 from tests.support import assert_matches_sql, assert_rows, duck, duck_records
-from tillscope.jobs import analysis
+from tillscope.jobs import analysis, report
 from tillscope.jobs.feature_table import FEATURE_ROWS
-from tillscope.jobs.summary import run_and_summarise
+from tillscope.jobs.summary import last_run_progress, rehearse_kill, run_and_summarise
 from tillscope.models.examples import UntrainableError
 from tillscope.models.forest import ForestSetting
 from tillscope.models.selection import Search
 from tillscope.operators.panels import MODEL_METRICS
 from tillscope.operators.users import FEATURES
+from tillscope.plans import reports
 from tillscope.plans.catalogue import catalogue
 from tillscope.plans.inputs import csv_exports
 from tillscope.sources.csv import HEADER
@@ -132,6 +134,67 @@ def test_page_and_log_are_kept(run, store):
     assert f"Kept {headline.total_records} of" in Path(run.folder, "run.log").read_text()
 
 
+def test_the_report_queries_return_what_the_run_stored(spark, run, store, medium_dir, records_dir):
+    assert_rows(reports.executive_summary(spark, medium_dir), run.headline)
+    assert_rows(reports.full_analysis_run(spark, medium_dir), store.read(analysis.REPORT))
+    assert_rows(reports.run_report(spark, records_dir), store.read(analysis.REPORT))
+
+
+def test_a_killed_run_leaves_the_figures_of_its_finished_sections(spark, medium_dir, records_dir):
+    def numbers(name, columns="*"):
+        (row,) = duck_records(records_dir, f"SELECT {columns} FROM ({SQL[name]})")
+        return [cell for cell in row.items() if isinstance(cell[1], (int, float))]
+
+    finished = {
+        "loading": numbers("load_profile", "initial_count, total_records"),
+        "behavior": numbers("behavior_analysis"),
+        "segmentation": [row[:2] for row in duck(records_dir, SQL["customer_segmentation"]).fetchall()],
+        "activity": numbers("activity_summary"),
+    }
+    expected = [
+        (section, metric, "finished", float(value))
+        for section, figures in finished.items()
+        for metric, value in figures
+    ]
+    unfinished = [("model", "none", "started", None), ("dashboard", "none", "not_started", None)]
+    assert_rows(reports.killed_run_summary(spark, medium_dir), expected + unfinished)
+
+
+def test_the_log_can_be_read_while_the_run_goes_on(spark, empty_dir, tmp_path, monkeypatch):
+    seen = []
+
+    def look_and_fail(*_):
+        (log,) = tmp_path.glob("runs/*/run.log")
+        seen.extend([log.read_text(), last_run_progress(spark, str(tmp_path)).collect()])
+        raise UntrainableError
+
+    monkeypatch.setattr(report, "train", look_and_fail)
+    with pytest.raises(UntrainableError):
+        run_and_summarise(spark, csv_exports(spark, empty_dir), str(tmp_path))
+    text, progress = seen
+    assert "Kept 0 of 0 records" in text and "failed" not in text
+    assert ("behavior", "top_brand_revenue", "finished", None) in progress
+    assert ("model", "none", "started", None) in progress
+
+
+def test_earlier_runs_and_a_half_written_line_do_not_count(spark, run, output, small_dir, tmp_path):
+    def statuses(folder):
+        return dict(last_run_progress(spark, folder).select("section", "status").collect())
+
+    assert set(statuses(output).values()) == {"finished"}
+    shutil.copytree(f"{output}/runs", tmp_path / "runs")
+    rehearse_kill(spark, csv_exports(spark, small_dir), str(tmp_path), "behavior")
+    assert Store(spark, str(tmp_path)).version == 0
+    reached = {"loading": "finished", "behavior": "started", "segmentation": "not_started"}
+    assert reached.items() < statuses(str(tmp_path)).items()
+
+    log = max(tmp_path.glob("runs/*/run.log"))
+    *earlier, last = log.read_text().splitlines()
+    assert '"section": "behavior", "status": "started"' in last
+    log.write_text("\n".join(earlier))
+    assert statuses(str(tmp_path))["loading"] == "started"
+
+
 def test_a_failed_run_changes_nothing_and_a_rerun_doubles_nothing(spark, awkward_dir, tmp_path):
     output, exports = str(tmp_path / "output"), csv_exports(spark, awkward_dir)
     quick = Search(grid=(ForestSetting(num_trees=3, max_depth=3),), folds=2)

@@ -7,11 +7,13 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from tillscope.jobs.feature_table import FEATURE_ROWS, LOAD_PROFILE, FeatureTable
+from tillscope.jobs.journal import Journal
 from tillscope.jobs.report import analyse
 from tillscope.models.selection import Search
 from tillscope.operators.customers import rfm_segments, segment_stats
 from tillscope.operators.panels import PANEL_COLUMNS, descriptive_panels
 from tillscope.operators.tallies import condense
+from tillscope.sources.csv import STRICT, Notation
 from tillscope.storage.store import Store, Table, publish
 
 log = logging.getLogger(__name__)
@@ -30,6 +32,8 @@ def run_analysis(
     output: str,
     search: Search = Search(),
     header: str | None = None,
+    notation: Notation = STRICT,
+    journal: Journal = Journal(),
 ) -> Store:
     """Analyse the CSV exports at ``csv_path`` and publish ``OUTPUT_TABLES`` under ``output``.
 
@@ -37,17 +41,22 @@ def run_analysis(
     runs, and whatever a stopped run left behind is ignored.
     """
     store = Store(spark, output)
-    log.info("Loading %s into the feature table", csv_path)
-    FeatureTable(spark, output).stage_csv(store, csv_path, header)
-    profile = store.read(LOAD_PROFILE)
-    counts = profile.first()
-    log.info("Kept %d of %d records", counts.total_records, counts.initial_count)
-    log.info("They span %s to %s; %d are undated", counts.min_date, counts.max_date, counts.undated)
-
-    findings = analyse(store.read(FEATURE_ROWS), profile, search)
-    store.replace(DASHBOARD, findings.dashboard)
-    store.replace(REPORT, findings.report)
-    store.commit()
+    with journal.section("loading") as figures:
+        log.info("Loading %s into the feature table", csv_path)
+        FeatureTable(spark, output).stage_csv(store, csv_path, header, notation)
+        profile = store.read(LOAD_PROFILE)
+        load = profile.first()
+        log.info("Kept %d of %d records", load.total_records, load.initial_count)
+        log.info("They span %s to %s; %d are undated", load.min_date, load.max_date, load.undated)
+        if 2 * load.undated > load.total_records:
+            log.warning("Most times are missing or not in the format %r", notation.time_format)
+        figures.update(initial_count=load.initial_count, total_records=load.total_records)
+
+    findings = analyse(store.read(FEATURE_ROWS), profile, search, journal)
+    with journal.section("dashboard"):
+        store.replace(DASHBOARD, findings.dashboard)
+        store.replace(REPORT, findings.report)
+        store.commit()
     log.info("Published version %d of %s", store.version, output)
     return store
 

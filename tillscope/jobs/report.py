@@ -10,10 +10,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
+from tillscope.jobs.journal import Journal
 from tillscope.models.selection import Search, train
 from tillscope.operators import customers, funnels, panels, revenue
 from tillscope.operators.tallies import condense
 from tillscope.operators.users import user_features
+from tillscope.sources.literals import literal_rows
 from tillscope.storage.scratch import materialize
 from tillscope.threads import side_by_side
 
@@ -33,30 +35,46 @@ class Findings:
     dashboard: DataFrame
 
 
-def analyse(features: DataFrame, profile: DataFrame, search: Search = Search()) -> Findings:
-    """Describe ``features`` and their load ``profile`` while the purchase model is fitted."""
-    model, facts = side_by_side(
-        features.sparkSession,
-        [lambda: _model(features, profile, search), lambda: _facts(features, profile)],
-    )
+def analyse(
+    features: DataFrame,
+    profile: DataFrame,
+    search: Search = Search(),
+    journal: Journal = Journal(),
+) -> Findings:
+    """Describe ``features`` and their load ``profile``, then fit the purchase model.
+
+    The quick sections come first, so that the ``journal`` has their figures if the fit is killed.
+    """
+    with journal.section("behavior") as figures:
+        totals = condense(features)
+        behavior = _noted("behavior_analysis", funnels.behavior_report(totals), figures)
+    with journal.section("segmentation") as figures:
+        segments = materialize(customers.segment_stats(customers.rfm_segments(features)))
+        figures.update(sorted(segments.select("segment", "customers").collect()))
+    with journal.section("activity") as figures:
+        activity = _noted("activity_summary", funnels.activity_summary(features), figures)
+    with journal.section("model") as figures:
+        known = [_cells("load_profile", profile), behavior, activity]
+        steps = [
+            lambda: _model(features, profile, search, figures),
+            lambda: _facts(totals, segments, known),
+        ]
+        model, facts = side_by_side(features.sparkSession, steps)
     return Findings(
         facts.report.unionByName(model.report, allowMissingColumns=True),
         facts.dashboard.unionByName(model.dashboard),
     )
 
 
-def _facts(features: DataFrame, profile: DataFrame) -> Findings:
-    totals = condense(features)
-    segments = materialize(customers.segment_stats(customers.rfm_segments(features)))
+def _facts(totals: DataFrame, segments: DataFrame, known: list[DataFrame]) -> Findings:
+    """Lay out the descriptive results. This reads only small tallies, and no longer the log."""
     bands = revenue.revenue_by_price_category(totals)
     sections = [
-        _cells("load_profile", profile),
-        _cells("behavior_analysis", funnels.behavior_report(totals)),
+        *known,
         _cells("time_conversion", funnels.time_conversion(totals), "time_segment"),
         _cells("top_brands", revenue.top_brands(totals), "brand"),
         _cells("revenue_by_price_category", bands, "price_category"),
         _cells("customer_segmentation", segments, "segment"),
-        _cells("activity_summary", funnels.activity_summary(features)),
     ]
     return Findings(
         materialize(reduce(DataFrame.unionByName, sections)),
@@ -64,12 +82,12 @@ def _facts(features: DataFrame, profile: DataFrame) -> Findings:
     )
 
 
-def _model(features: DataFrame, profile: DataFrame, search: Search) -> Findings:
+def _model(features: DataFrame, profile: DataFrame, search: Search, figures: dict) -> Findings:
     training = train(user_features(features), search)
     log.info("Selected %s after %d cross-validation fits", training.comparison.best, search.fits)
     evaluation = materialize(training.evaluation())
     importances = training.model.importances(features.sparkSession)
-    cells = _cells("purchase_model_training", evaluation).unionByName(
+    cells = _noted("purchase_model_training", evaluation, figures).unionByName(
         _cells("feature_importance", importances, "feature")
     )
     records = profile.select("total_records").scalar()
@@ -81,11 +99,23 @@ def _model(features: DataFrame, profile: DataFrame, search: Search) -> Findings:
     )
 
 
+def _noted(section: str, single: DataFrame, figures: dict) -> DataFrame:
+    """Compute a one-row result once, for both the journal's ``figures`` and the report's cells."""
+    figures.update(single.select(_numeric_columns(single)).first().asDict())
+    cells = [(section, funnels.ALL, metric, value) for metric, value in figures.items()]
+    return literal_rows(
+        single.sparkSession, cells, "section string, item string, metric string, value double"
+    )
+
+
+def _numeric_columns(rows: DataFrame) -> list[str]:
+    return [field.name for field in rows.schema if isinstance(field.dataType, NumericType)]
+
+
 def _cells(section: str, rows: DataFrame, key: str | None = None) -> DataFrame:
-    numeric = (field.name for field in rows.schema if isinstance(field.dataType, NumericType))
     cells = (
         F.struct(F.lit(name).alias("metric"), F.col(name).cast("double").alias("value"))
-        for name in numeric
+        for name in _numeric_columns(rows)
     )
     item = (F.col(key) if key else F.lit(funnels.ALL)).alias("item")
     return rows.select(F.lit(section).alias("section"), item, F.inline(F.array(*cells)))

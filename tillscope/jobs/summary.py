@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-import io
-import logging
 import time
 import uuid
 from collections import defaultdict
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Mapping
+from contextlib import suppress
 from dataclasses import dataclass
 from datetime import datetime, timezone
 
@@ -16,11 +14,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillscope.jobs.analysis import OUTPUT_TABLES, REPORT, run_analysis
+from tillscope.jobs.journal import STARTED, Journal, logging_to, read_progress
 from tillscope.models.selection import Search
 from tillscope.operators.funnels import ALL
 from tillscope.operators.panels import MODEL_METRICS
 from tillscope.operators.tallies import FUNNEL_COUNTS
 from tillscope.rules import SEGMENTATION
+from tillscope.sources.csv import STRICT, Notation
 from tillscope.storage.files import SharedPath
 
 TOP_FEATURES = 5
@@ -44,16 +44,17 @@ def run_and_summarise(
     output: str,
     search: Search = Search(),
     header: str | None = None,
+    notation: Notation = STRICT,
 ) -> RunSummary:
     """Run the analysis; keep ``run.log`` and ``summary.txt`` in a new folder of ``output/runs``.
 
-    If the analysis fails, the log is still written, no summary is, and the error is raised.
+    The log grows as the run goes. If the analysis fails, no summary is written and the error is
+    raised; :func:`last_run_progress` then tells how far it got, as it does after a kill.
     """
-    name = f"{datetime.now(timezone.utc):%Y%m%dT%H%M%SZ}-{uuid.uuid4().hex[:8]}"
-    folder = SharedPath(spark, f"{output}/runs/{name}")
+    folder = _new_run_folder(spark, output)
     started = time.monotonic()
-    with _logging_to(folder / "run.log"):
-        store = run_analysis(spark, csv_path, output, search, header)
+    with logging_to(folder / "run.log") as append:
+        store = run_analysis(spark, csv_path, output, search, header, notation, Journal(append))
     seconds = time.monotonic() - started
 
     report = store.read(REPORT)
@@ -64,6 +65,36 @@ def run_and_summarise(
     return RunSummary(headline(report, search.fits), page, str(folder))
 
 
+def last_run_progress(spark: SparkSession, output: str) -> DataFrame:
+    """The status and figures of each section of the latest run under ``output``, from its log."""
+    runs = SharedPath(spark, f"{output}/runs")
+    if not (names := runs.names()):
+        raise FileNotFoundError(f"no run has been started in {output}")
+    return read_progress(spark, f"{runs}/{names[-1]}/run.log")
+
+
+def rehearse_kill(
+    spark: SparkSession, csv_path: str, output: str, at_section: str, header: str | None = None
+) -> None:
+    """Start the analysis, and break it off as soon as its log says that ``at_section`` has begun.
+
+    As after a real kill, nothing more is logged and nothing is published. This shows what can be
+    recovered on the file system of ``output`` before a long run depends on it.
+    """
+
+    class Killed(BaseException):
+        pass
+
+    class FatalJournal(Journal):
+        def note(self, section: str, status: str, figures: Mapping[str, float | None]) -> None:
+            super().note(section, status, figures)
+            if (section, status) == (at_section, STARTED):
+                raise Killed
+
+    with suppress(Killed), logging_to(_new_run_folder(spark, output) / "run.log") as append:
+        run_analysis(spark, csv_path, output, header=header, journal=FatalJournal(append))
+
+
 def headline(report: DataFrame, cv_fits: int) -> DataFrame:
     """The key figures of a report table as one row."""
     number = F.coalesce("value", "model_value")
@@ -155,6 +186,12 @@ def render_page(figures: Figures, cv_fits: int, seconds: float, sizes: dict[str,
     return "\n\n".join(blocks) + "\n"
 
 
+def _new_run_folder(spark: SparkSession, output: str) -> SharedPath:
+    """Folders sort by the start of their runs."""
+    name = f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S.%fZ}-{uuid.uuid4().hex[:8]}"
+    return SharedPath(spark, f"{output}/runs/{name}")
+
+
 def _figures(report: DataFrame) -> Figures:
     """Fetch the report. It has under two hundred rows whatever the size of the log."""
     figures: Figures = defaultdict(lambda: defaultdict(dict))
@@ -174,24 +211,3 @@ def _leading(items: dict[str, dict], k: int) -> list[tuple[str, dict]]:
 
 def _show(number: float | None, decimals: int = 0) -> str:
     return "n/a" if number is None else f"{number:,.{decimals}f}"
-
-
-@contextmanager
-def _logging_to(file: SharedPath) -> Iterator[None]:
-    """Gather the library's log and write it to ``file`` at the end, even after a failure."""
-    lines = io.StringIO()
-    handler = logging.StreamHandler(lines)
-    handler.setFormatter(logging.Formatter("%(asctime)s %(levelname)s %(name)s: %(message)s"))
-    library = logging.getLogger("tillscope")
-    level = library.level
-    library.setLevel(min(library.getEffectiveLevel(), logging.INFO))
-    library.addHandler(handler)
-    try:
-        yield
-    except BaseException:
-        library.exception("The analysis failed")
-        raise
-    finally:
-        library.removeHandler(handler)
-        library.setLevel(level)
-        file.write_text(lines.getvalue())

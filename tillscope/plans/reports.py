@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillscope.jobs.analysis import REPORT, publish_dashboard, run_analysis
 from tillscope.jobs.report import analyse
-from tillscope.jobs.summary import run_and_summarise
+from tillscope.jobs.summary import last_run_progress, rehearse_kill, run_and_summarise
 from tillscope.plans.customers import CUSTOMER_SEGMENTATION_SQL
 from tillscope.plans.funnels import FUNNEL_METRICS_SQL, TIME_CONVERSION_SQL
 from tillscope.plans.inputs import csv_exports, history
@@ -64,3 +64,10 @@ def executive_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole analysis with a log and a one-page summary; return its key figures."""
     exports, output = csv_exports(spark, data_dir), new_folder(spark, "analysis")
     return run_and_summarise(spark, exports, output, header=HEADER).headline
+
+
+def killed_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the log alone tells of an analysis that was broken off as it began to fit its model."""
+    exports, output = csv_exports(spark, data_dir), new_folder(spark, "analysis")
+    rehearse_kill(spark, exports, output, at_section="model", header=HEADER)
+    return last_run_progress(spark, output)

@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import closing, contextmanager
 
+from py4j.java_gateway import is_instance_of
 from pyspark.sql import SparkSession
 
 
@@ -37,7 +40,7 @@ class SharedPath:
     def read_text(self) -> str:
         stream = self._fs.open(self._path)
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes()).decode(errors="replace")
         finally:
             stream.close()
 
@@ -54,6 +57,34 @@ class SharedPath:
             stream.close()
         draft.move_to(self)
 
+    @contextmanager
+    def growing(self) -> Iterator[Callable[[str], None]]:
+        """Create this file and yield a function that adds text, which is stored once it returns.
+
+        Object stores show nothing of a file that is still open. There the text so far is put anew
+        each time, so this suits small files only.
+        """
+        checksummed = self._spark._jvm.org.apache.hadoop.fs.ChecksumFileSystem
+        # The local file system would hold text back until it fills a checksum block.
+        is_local = is_instance_of(self._spark.sparkContext._gateway, self._fs, checksummed)
+        files = self._fs.getRawFileSystem() if is_local else self._fs
+        stream, so_far = files.create(self._path, False), bytearray()
+
+        def append(text: str) -> None:
+            stream.write(text.encode())
+            stream.hsync()
+
+        def rewrite(text: str) -> None:
+            so_far.extend(text.encode())
+            with closing(files.create(self._path, True)) as whole:
+                whole.write(so_far)
+
+        with closing(stream):
+            if stream.hasCapability("hsync"):
+                yield append
+                return
+        yield rewrite
+
     def move_to(self, target: SharedPath) -> None:
         """Give this file or folder a new name, which must not be taken."""
         if target.exists():
