@@ -10,7 +10,14 @@ from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from tests.datasets import Action
-from tests.support import assert_matches_sql, assert_rows, duck_records, features, pairwise_auc
+from tests.support import (
+    assert_matches_sql,
+    assert_rows,
+    duck,
+    duck_records,
+    features,
+    pairwise_auc,
+)
 from tillscope.jobs.scoring import score_active_users, train_and_save
 from tillscope.models.backtest import forward_scores
 from tillscope.models.baskets import frequent_brand_sets
@@ -83,6 +90,38 @@ def test_every_setting_is_tried_on_every_fold(spark, training):
     assert sum(len(row.fold_aucs) for row in rows) == Search().fits == 12
 
 
+def test_the_queries_of_the_selected_forest_tell_of_the_same_one(spark, training, medium_dir):
+    assert_rows(models.cv_results(spark, medium_dir), training.comparison.table(spark))
+    assert_rows(models.purchase_model_training(spark, medium_dir), training.evaluation())
+    assert_rows(models.model_predictions(spark, medium_dir), training.predictions())
+    assert_rows(models.feature_importance(spark, medium_dir), training.model.importances(spark))
+
+
+def test_every_setting_ranks_about_as_well_as_the_cart_rate(spark, training, medium_dir):
+    labelled = duck(medium_dir, f"SELECT cart_rate, purchased FROM ({users.USER_FEATURES_SQL})")
+    floor = pairwise_auc(*zip(*labelled.fetchall())) - 0.02
+    assert all(row.mean_auc >= floor for row in training.comparison.table(spark).collect())
+
+
+def test_a_fold_with_one_label_counts_as_chance_and_is_reported(spark, caplog):
+    labelled = with_split(spark.range(60).toDF("user_id")).where("split = 'train'")
+    is_buyer = F.col("user_id") == labelled.first().user_id
+    columns = dict.fromkeys(FEATURES, F.col("user_id")) | {"purchased": is_buyer.cast("int")}
+    (areas,) = compare_settings(labelled.withColumns(columns), QUICK).fold_aucs.values()
+    assert 0.5 in areas and "hold one label only" in caplog.text
+
+
+def test_batch_scores_rank_the_buyers_among_active_users(spark, medium_dir):
+    scores = models.batch_intent_scoring(spark, medium_dir).collect()
+    sql = f"SELECT user_id FROM {COMBINED_SQL} WHERE event_type = 'purchase'"
+    buyers = {row["user_id"] for row in duck_records(medium_dir, sql)}
+    labels = [row.user_id in buyers for row in scores]
+    floor = pairwise_auc([row.features[-1] for row in scores], labels) - 0.02
+    assert pairwise_auc([row.probability for row in scores], labels) >= floor
+    active = duck(medium_dir, f"SELECT DISTINCT user_id FROM {UPLOADS_SQL}").fetchall()
+    assert_rows([(row.user_id,) for row in scores], active)
+
+
 def test_equally_good_settings_go_to_the_cheaper_forest():
     areas = dict(zip(reversed(GRID), ([0.9], [0.9], [0.9], [0.8])))
     assert Comparison(areas).best == (20, 8)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -28,6 +29,8 @@ from tillscope.sources.literals import literal_rows
 from tillscope.storage.scratch import materialize
 from tillscope.threads import side_by_side
 
+log = logging.getLogger(__name__)
+
 # The forest sizes that compete: 20 or 30 trees of depth 6 or 8.
 GRID = tuple(ForestSetting(trees, depth) for trees in (20, 30) for depth in (6, 8))
 
@@ -159,6 +162,8 @@ def _cross_validate(folds: _Folds, search: Search) -> Comparison:
         return forest_auc(forest, examples.where(fold == k)) if k in folds.mixed else CHANCE_AUC
 
     numbers = range(search.folds)
+    if lopsided := [k for k in numbers if k not in folds.mixed]:
+        log.warning("Folds %s hold one label only; every setting gets %s there", lopsided, CHANCE_AUC)
     trials = list(product(sorted(search.grid, reverse=True), numbers))
     steps = [partial(held_out_auc, *trial) for trial in trials]
     aucs = dict(zip(trials, side_by_side(examples.sparkSession, steps, search.parallelism)))

@@ -2,12 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillscope.jobs.recommendations import publish_recommendations
+from tillscope.jobs.retraining import ServingModel
 from tillscope.jobs.scoring import score_active_users, train_and_save
 from tillscope.models import permutation
 from tillscope.models.backtest import forward_scores
 from tillscope.models.examples import feature_array, with_split
 from tillscope.models.logistic import logistic_weights
 from tillscope.models.selection import compare_settings, train
+from tillscope.operators import users
 from tillscope.operators.cleaning import prepare
 from tillscope.operators.evaluation import calibration
 from tillscope.operators.users import LABEL
@@ -71,6 +74,22 @@ def batch_intent_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def model_retraining(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The serving next-period model against one retrained with the uploads, and which one won."""
+    root = new_folder(spark, "serving")
+    ServingModel(spark, root).install(point_in_time_features(spark, data_dir))
+    so_far = history(spark, data_dir).unionByName(
+        prepare(uploads(spark, data_dir)), allowMissingColumns=True
+    )
+    return ServingModel(spark, root).retrain(users.point_in_time_features(so_far))
+
+
+def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten products that each user has not met yet, and whether the uploads show them meeting it."""
+    later, output = prepare(uploads(spark, data_dir)), new_folder(spark, "recommendations")
+    return publish_recommendations(history(spark, data_dir), later, output)
+
+
 def logistic_purchase_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weights of a logistic regression on the browsing features."""
     return logistic_weights(leak_free_user_features(spark, data_dir))
