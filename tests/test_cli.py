@@ -93,3 +93,17 @@ def test_train_and_score(exported, history, uploads, tmp_path, capsys):
 def test_a_failed_analysis_fails_the_command(spark, tmp_path):
     with pytest.raises(Exception, match="PATH_NOT_FOUND"):
         main(["analyse", str(tmp_path / "missing.csv"), str(tmp_path / "output")])
+
+
+def test_gather_exports_from_different_tools(exported, tmp_path):
+    # Made-up exports with different column orders and time formats.
+    (tmp_path / "in").mkdir()
+    rest = "view,1,home.lamps,acme,10,1"
+    (tmp_path / "in/a.csv").write_text(f"{HEADER}\n2024-03-04T13:00:00+01:00,{rest}")
+    (tmp_path / "in/b.csv").write_text(f"visit,{HEADER}\nv,2024-03-04T12:00:00.000Z,{rest}")
+    assert_rows(exported("gather", str(tmp_path / "in"), str(tmp_path / "out")), [Action()] * 2)
+
+
+def test_the_first_retraining_installs_a_model(spark, history, tmp_path, capsys):
+    main(["retrain", str(tmp_path), history, "--parallelism=4"])
+    assert Path(capsys.readouterr().out.strip(), "inputs.json").exists()

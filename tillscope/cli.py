@@ -11,10 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from tillscope import schemas
 from tillscope.jobs.brand_table import BrandTable
 from tillscope.jobs.customer_table import CustomerTable
+from tillscope.jobs.exports import gather_exports
 from tillscope.jobs.feature_table import FeatureTable
+from tillscope.jobs.recommendations import publish_recommendations
+from tillscope.jobs.retraining import ServingModel
 from tillscope.jobs.scoring import score_active_users, train_and_save
-from tillscope.jobs.summary import run_and_summarise
+from tillscope.jobs.summary import last_run_progress, run_and_summarise
 from tillscope.jobs.user_table import UserTable
+from tillscope.models.selection import Search
 from tillscope.operators import users
 from tillscope.operators.cleaning import prepare
 from tillscope.plans.catalogue import catalogue
@@ -31,7 +35,7 @@ from tillscope.streaming.sessions import LiveSessions
 
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
-    # Without this, a stream that runs for weeks would keep the checkpoints of all its batches.
+    # Lets Spark remove a checkpoint once no result refers to it any more.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 NIGHTLY_TABLES = {
@@ -59,7 +63,18 @@ FEATURE_SETS = {
 
 def analyse(args: Namespace) -> None:
     """Run the whole analysis on CSV exports and print its one-page summary."""
-    print(run_and_summarise(_session(), args.csv, args.output).page)
+    search, notation = Search(parallelism=args.parallelism), csv.Notation(args.time_format)
+    print(run_and_summarise(_session(), args.csv, args.output, search, notation=notation).page)
+
+
+def progress(args: Namespace) -> None:
+    """Tell from its log how far the latest analysis has got, or got before it was killed."""
+    _deliver(last_run_progress(_session(), args.output), args, preview_rows=100)
+
+
+def gather(args: Namespace) -> None:
+    """Store CSV exports with any column orders and ISO time formats as one typed table."""
+    _deliver(gather_exports(_session(), args.csv, args.output), args)
 
 
 def load(args: Namespace) -> None:
@@ -77,10 +92,12 @@ def follow(args: Namespace) -> None:
     """Feed a live table the upload files (Parquet) or exports (CSV) that arrive in a folder."""
     spark = _session()
     if args.format == "csv":
-        stream = csv.stream_interactions(spark, args.inbox, args.files_per_batch, args.header)
+        form = args.header, csv.Notation(args.time_format)
+        stream = csv.stream_interactions(spark, args.inbox, args.files_per_batch, *form)
     else:
         stream = stream_parquet(spark, args.inbox, schemas.UPLOADS, args.files_per_batch)
-    LIVE_TABLES[args.table](spark, args.root).start(stream, args.every).awaitTermination()
+    table = LIVE_TABLES[args.table](spark, args.root)
+    table.start(stream, args.every, args.state_stores).awaitTermination()
 
 
 def show(args: Namespace) -> None:
@@ -97,16 +114,31 @@ def unused(args: Namespace) -> None:
 def train(args: Namespace) -> None:
     """Select a purchase model, save it and print its quality on held-out users."""
     labelled = FEATURE_SETS[args.features](prepare(_history(args)))
-    training = train_and_save(labelled, args.model, browsing_only=args.features == "browsing")
+    search = Search(parallelism=args.parallelism)
+    training = train_and_save(labelled, args.model, search, args.features == "browsing")
     training.evaluation().show(vertical=True)
 
 
+def retrain(args: Namespace) -> None:
+    """Fit a next-period model, let it serve unless the one in service is as good, and say where."""
+    serving, search = ServingModel(_session(), args.root), Search(parallelism=args.parallelism)
+    labelled = users.point_in_time_features(prepare(_history(args)))
+    (serving.retrain if serving.exists() else serving.install)(labelled, search)
+    print(serving.folder())
+
+
 def score(args: Namespace) -> None:
     """Score the users who are active in uploads with a saved model."""
     history, uploads = prepare(_history(args)), prepare(_uploads(args))
     _deliver(score_active_users(history, uploads, args.model, args.root), args)
 
 
+def recommend(args: Namespace) -> None:
+    """Recommend products from the history, and mark those that the uploads bear out."""
+    history, uploads = prepare(_history(args)), prepare(_uploads(args))
+    _deliver(publish_recommendations(history, uploads, args.root), args)
+
+
 def query(args: Namespace) -> None:
     """Run a ready-made query on a folder of Parquet tables."""
     _deliver(catalogue()[args.name].run(_session(), args.data_dir), args)
@@ -139,6 +171,16 @@ def _parser() -> ArgumentParser:
         "--format": {"choices": ["parquet", "csv"], "default": "parquet", "help": "of the input"},
         "--features": {"choices": FEATURE_SETS, "default": "all-rows", "help": "to learn from"},
         "--header": {"default": csv.HEADER, "help": "the header line of arriving CSV exports"},
+        "--time-format": {
+            "default": csv.STRICT.time_format,
+            "help": "of CSV exports: plain, iso or a Spark datetime pattern",
+        },
+        "--parallelism": {
+            "type": int,
+            "default": Search.parallelism,
+            "help": "forests fitted at a time; fewer take less memory",
+        },
+        "--state-stores": {"type": int, "help": "partitions of the state, fixed by the first run"},
         "--every": {"help": 'keep running with batches this far apart, such as "5 minutes"'},
         "--files-per-batch": {"type": int, "help": "the most files that one batch takes"},
         "--export": {"help": "write all rows to this new Parquet folder instead of a preview"},
@@ -154,15 +196,20 @@ def _parser() -> ArgumentParser:
         for name in names:
             sub.add_argument(name, **arguments[name])
 
-    command(analyse, "csv", "output")
-    command(load, "root", "history", "--format", tables=NIGHTLY_TABLES)
+    form = ("--format", "--time-format")
+    command(analyse, "csv", "output", "--time-format", "--parallelism")
+    command(progress, "output", "--export")
+    command(gather, "csv", "output", "--export")
+    command(load, "root", "history", *form, tables=NIGHTLY_TABLES)
     command(apply, "root", "uploads", tables=NIGHTLY_TABLES)
-    pacing = ("--every", "--files-per-batch")
-    command(follow, "root", "inbox", "--format", "--header", *pacing, tables=LIVE_TABLES)
+    pacing = ("--every", "--files-per-batch", "--state-stores")
+    command(follow, "root", "inbox", *form, "--header", *pacing, tables=LIVE_TABLES)
     command(show, "root", "--export", tables=NIGHTLY_TABLES | LIVE_TABLES)
     command(unused, "root")
-    command(train, "model", "history", "--format", "--features")
-    command(score, "model", "root", "history", "uploads", "--format", "--export")
+    command(train, "model", "history", *form, "--features", "--parallelism")
+    command(retrain, "root", "history", *form, "--parallelism")
+    command(score, "model", "root", "history", "uploads", *form, "--export")
+    command(recommend, "root", "history", "uploads", *form, "--export")
     command(query, "name", "data_dir", "--export")
     command(queries)
     return parser
@@ -174,7 +221,8 @@ def _session() -> SparkSession:
 
 def _history(args: Namespace) -> DataFrame:
     if args.format == "csv":
-        return csv.read_interactions(_session(), args.history)
+        notation = csv.Notation(args.time_format)
+        return csv.read_interactions(_session(), args.history, notation=notation)
     return _session().read.schema(schemas.INTERACTIONS).parquet(args.history)
 
 
@@ -182,8 +230,8 @@ def _uploads(args: Namespace) -> DataFrame:
     return _session().read.schema(schemas.UPLOADS).parquet(args.uploads)
 
 
-def _deliver(rows: DataFrame, args: Namespace) -> None:
+def _deliver(rows: DataFrame, args: Namespace, preview_rows: int = 20) -> None:
     if args.export:
         rows.write.parquet(args.export)
     else:
-        rows.show(truncate=40)
+        rows.show(preview_rows, truncate=40)
