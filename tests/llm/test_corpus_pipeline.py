@@ -24,7 +24,7 @@ def through_stages(spark, docs, folder):
 
 @pytest.fixture(scope="module")
 def clean():
-    return [(100 + n, prose(100 + n, 150, lang), lang) for n, lang in enumerate(list(SYLLABLES) * 20)]
+    return [(n, prose(n, 150, lang), lang) for n, lang in enumerate(list(SYLLABLES) * 20, 100)]
 
 
 def test_every_stage_decides_on_what_the_last_one_kept(spark, clean, tmp_path):
@@ -48,7 +48,8 @@ def test_every_stage_decides_on_what_the_last_one_kept(spark, clean, tmp_path):
     for doc_id in {piece.doc_id for piece in pieces}:
         ids = b"".join(piece.ids for piece in pieces if piece.doc_id == doc_id)
         texts[doc_id] = tokenizer.decode(np.frombuffer(ids, "<u4")[:-1].tolist())
-    survivors = {12: prose(12, 80, "de"), 14: long + " more", 16: prose(16, 80) + " password=[REDACTED]"}
+    masked = prose(16, 80) + " password=[REDACTED]"
+    survivors = {12: prose(12, 80, "de"), 14: long + " more", 16: masked}
     assert texts == {doc_id: text for doc_id, text, _ in clean} | survivors
     scratch = SharedPath(spark, shared_folder(spark)) / "tillscope"
     assert not [name for name in scratch.names() if name.startswith("spool")]

@@ -38,7 +38,8 @@ def linked_spans(text, reach):
             start, end = match.span(1)
             restates = any((p[0], p[2], p[3].role) == (start, end, rule.role) for p in parts)
             if end - start >= rule.min_length and not (rule.weak and restates):
-                parts.append((start, order, end, rule, len(re.findall(r"\n(?= *\n)", text[:start]))))
+                scope = len(re.findall(r"\n(?= *\n)", text[:start]))
+                parts.append((start, order, end, rule, scope))
     return [
         (rule.kind, start, end)
         for start, _, end, rule, scope in sorted(parts)

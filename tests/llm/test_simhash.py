@@ -76,7 +76,8 @@ def test_crowded_tries_lose_no_link_when_cut_into_branches(spark, cluster_plans,
 def test_odd_rows_are_grouped_and_one_of_each_group_stays(spark):
     long = prose(8, 3000)
     rows = [*odd_rows(), (21, long), (20, long.upper() + " end"), (None, prose(3, 60))]
-    docs, prints = with_clashing_columns(documents(spark, rows)), [plain_simhash(t) for _, t in rows]
+    docs = with_clashing_columns(documents(spark, rows))
+    prints = [plain_simhash(text) for _, text in rows]
     groups = brute_force(prints)
     labels = [smallest(rows[member][0] for member in group) for group in groups]
     assert labels[-3:] == [20, 20, None]

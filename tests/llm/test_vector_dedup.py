@@ -56,7 +56,8 @@ def test_a_third_of_near_copies_is_counted_exactly_in_small_blocks(spark, cluste
     rng = np.random.default_rng(0)
     others = unit(rng.normal(size=(600, 32)))
     centre = others[:1].repeat(300, axis=0)
-    crowd = at_cosine(centre, np.append(rng.uniform(0.993, 1, 260), rng.uniform(0.97, 0.985, 40)), rng)
+    core, fringe = rng.uniform(0.993, 1, 260), rng.uniform(0.97, 0.985, 40)
+    crowd = at_cosine(centre, np.append(core, fringe), rng)
     vectors = np.vstack([others, crowd, crowd[:20], crowd[-5:]])
     marked = mark_similar_vectors(
         embeddings(spark, list(enumerate(vectors))), PivotIndex(block_size=16)

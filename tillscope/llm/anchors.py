@@ -21,7 +21,7 @@ _LOW_HALF = np.uint64(0xFFFFFFFF)
 
 
 class Runs(NamedTuple):
-    """Runs of ``windows`` windows from ``start`` in the ``text``-th text, which share an ``anchor``.
+    """Runs of ``windows`` windows from ``start`` in one ``text``, which share an ``anchor``.
 
     Only in a ``periodic`` run does the anchor occur twice, so only there can two windows be equal.
     """

@@ -86,7 +86,7 @@ def heavy_hitters(digests: DataFrame, counters: int) -> DataFrame:
 
 
 def summarise(counters: int, batches: Batches) -> Iterator[Columns]:
-    """A Misra-Gries summary, whose counts fall short by a ``counters + 1``-th of the rows at most."""
+    """A Misra-Gries summary. Its counts lack a ``counters + 1``-th of the rows at most."""
     counts = Counter()
     for batch in batches:
         counts.update(batch["digest"].to_pylist())

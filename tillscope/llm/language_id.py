@@ -174,14 +174,13 @@ def _sample(labelled: DataFrame, size: int) -> DataFrame:
     if len(distinct) > MAX_LANGUAGES:
         raise ValueError(f"lang holds more than {MAX_LANGUAGES} different values")
     shares = [(lang, (2 * size + 50) / max(texts, 1)) for lang, texts in distinct]
-    likely = drawn.join(
-        F.broadcast(literal_rows(labelled.sparkSession, shares, "lang string, share double")), "lang"
-    ).where(F.col("draw") < F.col("share"))
+    limits = literal_rows(labelled.sparkSession, shares, "lang string, share double")
+    likely = drawn.join(F.broadcast(limits), "lang").where(F.col("draw") < F.col("share"))
     return top(likely.distinct(), ["draw", "text"], size, within=["lang"])
 
 
 def _cluster(idf: np.ndarray, wanted: int, sample: pa.Table) -> Iterator[Columns]:
-    """Spherical k-means, from a split by hash. Clusters that shrink to a few strays are given up."""
+    """Spherical k-means, from a split by hash. Clusters of a few strays are given up."""
     vectors = [vectorise(text.as_py(), idf) for text in sample.sort_by("position")["text"]]
     clusters = max(min(wanted, len(vectors) // _MIN_TEXTS_PER_CENTROID), 1)
     nearest = np.arange(len(vectors)) % clusters
@@ -198,7 +197,7 @@ def _cluster(idf: np.ndarray, wanted: int, sample: pa.Table) -> Iterator[Columns
 
 
 def _floors(labelled: DataFrame, model: LanguageModel, closeness: float) -> dict[str, np.ndarray]:
-    """``closeness`` times the mean cosine of labelled texts to their own language, by their size."""
+    """``closeness`` times the mean cosine of labelled texts to their own language, by size."""
     shared = labelled.sparkSession.sparkContext.broadcast(model)
 
     def measure(batches: Batches) -> Iterator[Columns]:

@@ -98,8 +98,8 @@ def score_documents(
     * ``base_score``, the text's log10 probability by word counts alone, with a half added to each;
     * ``score``, its log10 probability under the model, and the ``perplexity`` per token.
 
-    Without training rows every token is the unknown word, and both scores are 0. The result does not
-    depend on partitioning. A task holds the tokens or counts of about ``block_bytes`` of text.
+    Without training rows every token is the unknown word, and both scores are 0. The result does
+    not depend on partitioning. A task holds the tokens or counts of about ``block_bytes`` of text.
     """
     training = ~F.coalesce(held_out, F.lit(False))
     texts = docs.select(corpus.doc_id(), corpus.whole_text(), training.alias("training"))

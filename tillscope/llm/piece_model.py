@@ -190,7 +190,7 @@ class PieceModel:
                 special = {_UNKNOWN: self._unknown_surface, _CONTROL: _CONTROL_MARK}
                 surface = special.get(kind, piece.encode())
             inner.append(surface)
-            opening.append(piece.removeprefix(self._prefix).encode() if kind == _NORMAL else surface)
+            opening.append(surface.removeprefix(self._prefix.encode() if kind == _NORMAL else b""))
         return pa.array(inner + opening, pa.large_binary())
 
 

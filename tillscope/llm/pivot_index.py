@@ -25,8 +25,9 @@ class PivotIndex:
     """How to find the pairs with a cosine of at least ``threshold``.
 
     A vector is described by its ``nearest`` pivots and posted to the ``lists`` first of them.
-    Candidates share ``min_shared`` of the former. More lists raise recall and cost. Pivots come from
-    a sample of at most ``max_pivots`` vectors, and a task compares two blocks of ``block_size``.
+    Candidates share ``min_shared`` of the former. More lists raise recall and cost. Pivots come
+    from a sample of at most ``max_pivots`` vectors, and a task compares two blocks of
+    ``block_size``.
     """
 
     threshold: float = 0.95

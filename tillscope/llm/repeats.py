@@ -59,7 +59,8 @@ def remove_repeats(
 
     A byte of the UTF-8 text is removed if it lies in ``min_length`` bytes that also start anywhere
     else: in another row, or in the same one, even overlapping. Every occurrence goes, judged on the
-    input, so repeated rows lose all their text. Shorter texts, null and empty ones too, lose nothing.
+    input, so repeated rows lose all their text. Shorter texts, null and empty ones too, lose
+    nothing.
 
     ``spans`` are the maximal removed runs in bytes, with exclusive ends. ``kept`` holds the other
     bytes; a span can end inside a character, so they need not be valid UTF-8.
@@ -94,20 +95,23 @@ def remove_repeats(
 
 
 def _suspects(texts: DataFrame, length: int, choices: int) -> DataFrame:
-    """For each distinct text: its ``copies``, their ``first_id``, and the ``runs`` that may repeat."""
+    """Each distinct text's ``copies``, their ``first_id``, and the ``runs`` that may repeat."""
     runs = map_partitions(
         texts.where(F.length("body") >= length).drop("doc_id"),
         partial(_list_runs, length, choices),
         f"{_RUNS}, shared boolean, salt long",
     )
     same_anchor, place = Window.partitionBy("anchor", "salt"), F.xxhash64(*_KEY, "start")
+    elsewhere = F.min(place).over(same_anchor) < F.max(place).over(same_anchor)
     shared = (
-        runs.withColumn("elsewhere", F.min(place).over(same_anchor) < F.max(place).over(same_anchor))
+        runs.withColumn("elsewhere", elsewhere)
         .where(F.col("shared") | F.col("periodic") | F.col("elsewhere"))
         .groupBy(*_KEY)
         .agg(F.collect_set(F.struct(*_RUN)).alias("runs"))
     )
-    copies = texts.groupBy(*_KEY).agg(F.count("*").alias("copies"), F.min("doc_id").alias("first_id"))
+    copies = texts.groupBy(*_KEY).agg(
+        F.count("*").alias("copies"), F.min("doc_id").alias("first_id")
+    )
     return copies.join(shared, _KEY, "left")
 
 
@@ -169,15 +173,15 @@ def _divide(
             break
         crowded = corpus.broadcast_if_few(crowded, count)
         settled.append(passages.join(crowded, "anchor", "left_anti"))
-        passages = map_partitions(
-            passages.join(crowded, "anchor", "left_semi"), partial(_recut, length, choices), _PASSAGES
-        )
+        unsettled = passages.join(crowded, "anchor", "left_semi")
+        passages = map_partitions(unsettled, partial(_recut, length, choices), _PASSAGES)
     return reduce(DataFrame.unionByName, settled, passages)
 
 
 def _recut(length: int, choices: int, batches: Batches) -> Iterator[Columns]:
     for passages in portions(batches, "body", _PORTION_BYTES):
-        yield from _cut(passages, length, *anchor_runs(*flat_bytes(passages["body"]), length, choices))
+        runs = anchor_runs(*flat_bytes(passages["body"]), length, choices)
+        yield from _cut(passages, length, *runs)
 
 
 def _cut(sources: pa.Table, length: int, *runs: np.ndarray) -> Iterator[Columns]:
@@ -209,7 +213,8 @@ def _unique_windows(length: int, batches: Batches) -> Iterator[Columns]:
         anchors = np.flatnonzero(undecided & contested)
         anchor_sizes = np.add.reduceat(sizes, firsts)
         anchors = anchors[np.argsort(anchor_sizes[anchors])]
-        for begin, end in pairwise(run_bounds(anchor_sizes[anchors].cumsum() // _SORTED_BYTES_AT_ONCE)):
+        lots = anchor_sizes[anchors].cumsum() // _SORTED_BYTES_AT_ONCE
+        for begin, end in pairwise(run_bounds(lots)):
             chosen = anchors[begin:end]
             together = passages.take(ranges(firsts[chosen], counts[chosen]))
             yield _compare_neighbours(together, bounds_of(counts[chosen]), length)
@@ -241,7 +246,8 @@ def _remove(length: int, batches: Batches) -> Iterator[Columns]:
         content, bounds = flat_bytes(docs["body"])
         sizes = np.diff(bounds)
         copied = np.flatnonzero(docs["copied"].to_numpy() & (sizes >= length))
-        # Where a stretch of repeated windows begins, +1; where it has ended, -1.
+        # Where a stretch of repeated windows begins, +1; where it has ended, -1. A spare place
+        # after each text keeps the spans of neighbouring texts from touching.
         turns = np.zeros(len(content) + len(sizes), np.int8)
         origins = bounds[:-1] + np.arange(len(sizes))
         for sign, (doc, start, windows) in (
@@ -257,7 +263,8 @@ def _remove(length: int, batches: Batches) -> Iterator[Columns]:
 
         span_bounds = np.append(np.searchsorted(start, origins), len(start))
         doc = np.arange(len(sizes)).repeat(np.diff(span_bounds))
-        spans = pa.StructArray.from_arrays([start - origins[doc], end - origins[doc]], ["start", "end"])
+        in_text = [start - origins[doc], end - origins[doc]]
+        spans = pa.StructArray.from_arrays(in_text, ["start", "end"])
         cuts = np.concatenate([[0], np.column_stack([start - doc, end - doc]).ravel(), bounds[-1:]])
         stays = (np.arange(len(cuts) - 1) % 2 == 0).repeat(np.diff(cuts))
         kept = binary_array(content[stays], bounds - bounds_of(end - start)[span_bounds])

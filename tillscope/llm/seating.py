@@ -37,7 +37,7 @@ class PitmanYor:
         return customers - self.discount * tables
 
     def free_mass(self, tables: np.ndarray | float) -> np.ndarray | float:
-        """The weight with which a new customer opens a table, in a restaurant that has ``tables``."""
+        """The weight with which a new customer opens a table beside ``tables`` others."""
         return self.strength + self.discount * tables
 
     def draw_urge(self, tables: np.ndarray | float, rng: np.random.Generator) -> np.ndarray | float:
@@ -73,8 +73,9 @@ class PitmanYor:
         """The mean number of tables that ``later`` customers open, and one less variance over mean.
 
         Both follow from the saddle point ``z`` of the Stirling numbers' generating function, where
-        ``appeal * z * (1 - z) ** (discount - 1)`` equals the customers. Its log-odds are the root of
-        a concave function with a slope of at least ``1 - discount``, which suits Newton's method.
+        ``appeal * z * (1 - z) ** (discount - 1)`` equals the customers. Its log-odds are the root
+        of a concave function with a slope of at least ``1 - discount``, which suits Newton's
+        method.
         """
         log_odds = goal = np.log(later / appeal)
         for _ in range(12):

@@ -31,8 +31,9 @@ REACH = 200
 class Rule:
     """One kind of part. Its span is the only capturing group of ``pattern``, which must end it.
 
-    Matches are leftmost and do not overlap; those with a span under ``min_length`` are then dropped.
-    If there are ``clues``, every match holds one of them, so texts without any are not searched.
+    Matches are leftmost and do not overlap; those with a span under ``min_length`` are then
+    dropped. If there are ``clues``, every match holds one of them, so texts without any are not
+    searched.
     """
 
     kind: str
@@ -156,14 +157,15 @@ def redact_secrets(
 def _parts(suspects: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """One row for each candidate, with its span and the number of its scope."""
     searches = [_matches(rule, order) for order, rule in enumerate([*rules, _SCOPE_END])]
-    matches = suspects.select("doc", F.posexplode(F.concat(*searches))).select("doc", "pos", "col.*")
+    matches = suspects.select("doc", F.posexplode(F.concat(*searches)))
     so_far = (Window.unboundedPreceding, Window.currentRow)
     same_rule = Window.partitionBy("doc", "order").orderBy("pos").rowsBetween(*so_far)
     same_text = Window.partitionBy("doc").orderBy("start", "order").rowsBetween(*so_far)
     same_span = Window.partitionBy("doc", "start", "end", "role")
     ends_scope = F.col("role") == _SCOPE_END.role
     return (
-        matches.repartition("doc")
+        matches.select("doc", "pos", "col.*")
+        .repartition("doc")
         .withColumn("end", F.sum("advance").over(same_rule))
         .where(F.col("length") >= F.col("min_length"))
         .withColumn("start", F.col("end") - F.col("length"))

@@ -43,15 +43,15 @@ class Border(NamedTuple):
 def shard_documents(
     docs: DataFrame, shards: int, tolerance: float = 0.005, range_bytes: int = 32 << 20
 ) -> DataFrame:
-    """Add each row's ``size``, its ``shard`` and its ``slot`` there, which runs from 0 without gaps.
+    """Add each row's ``size``, its ``shard`` and its ``slot`` there, from 0 without gaps.
 
     A document's size is its UTF-8 bytes plus one, so a null or empty text has size 1. Rows are
     sorted by a hash of the text, which shuffles the corpus alike however it is partitioned.
 
     Each border lies within ``tolerance`` of a shard's size from its ideal place. Equal texts are
     neighbours, and are parted only where that needs it. Rows with the same id and text are never
-    parted; if they or a long text are in the way, the border goes to their nearer end, and with very
-    few rows a shard can stay empty. A task sorts about ``range_bytes``.
+    parted; if they or a long text are in the way, the border goes to their nearer end, and with
+    very few rows a shard can stay empty. A task sorts about ``range_bytes``.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")

@@ -137,7 +137,7 @@ def _fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
 def _meetings(
     classes: DataFrame, max_distance: int, branch_leaves: int, work: Checkpoints
 ) -> DataFrame:
-    """The leaves of each pair of branches to traverse. Most tries are one branch, paired with itself."""
+    """The leaves of each pair of branches to traverse. A small trie is paired with itself."""
     masks = F.lit(root_masks(classes.count(), max_distance)).cast("array<long>")
     leaves = classes.select("node", F.explode(masks).alias("mask")).withColumn(
         "prefix", F.col("node").bitwiseAND(F.col("mask"))

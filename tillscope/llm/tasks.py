@@ -60,7 +60,7 @@ def map_groups(
 def map_values(
     spark: SparkSession, step: Callable[[pa.Array], Columns], schema: str
 ) -> Callable[[Column], Column]:
-    """A column function that gives each value the struct of ``schema`` that ``step`` makes of it."""
+    """A column function that gives each value the struct of ``schema`` from ``step``."""
     _supply_package(spark)
     record = StructType.fromDDL(schema)
     layout = to_arrow_schema(record)

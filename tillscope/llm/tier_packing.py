@@ -1,4 +1,4 @@
-"""Lay out one pool of pieces in sequences of several lengths, and group these into training steps."""
+"""Lay out one pool of pieces in sequences of several lengths, and group these into steps."""
 
 from __future__ import annotations
 

@@ -118,7 +118,7 @@ def _by_length(vectors: pa.Array | pa.ChunkedArray) -> Iterator[tuple[int, np.nd
 
 
 def _describe(usable: DataFrame, index: PivotIndex, work: Checkpoints) -> DataFrame:
-    """One ``node`` for each distinct vector, with its ``copies``, nearest ``pivots`` and ``ball``."""
+    """A ``node`` per distinct vector, with its ``copies``, nearest ``pivots`` and ``ball``."""
     classes = work.keep(
         usable.groupBy("vector", *_KEY)
         .agg(F.count("*").alias("copies"), F.min("vec_id").alias("first_id"))
@@ -183,7 +183,7 @@ def _tiles(described: DataFrame, index: PivotIndex) -> DataFrame:
 
 
 def _compare(index: PivotIndex, tile: pa.Table) -> Iterator[Columns]:
-    """For each vector with links in the tile: how many rows these reach, and a node to unite with."""
+    """For each vector with links in the tile: the rows that they reach, and its local root."""
     pivot, first, second = (tile[name][0].as_py() for name in ("pivot", "first", "second"))
     nodes, copies, blocks = (tile[name].to_numpy() for name in ("node", "copies", "block"))
     left, right = np.flatnonzero(blocks == first), np.flatnonzero(blocks == second)

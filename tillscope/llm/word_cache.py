@@ -61,8 +61,9 @@ class WordCache:
         unknown = entries < 0
         new = words.filter(unknown)
         entries[unknown] = len(self._words) + np.arange(len(new))
+        spelled = new.cast(pa.large_string())
         encoded = [
-            self._encode_words(new.slice(at, _NEW_WORDS_AT_ONCE).cast(pa.large_string()).to_pylist())
+            self._encode_words(spelled.slice(at, _NEW_WORDS_AT_ONCE).to_pylist())
             for at in range(0, len(new), _NEW_WORDS_AT_ONCE)
         ]
         self._words = pa.concat_arrays([self._words, new])
