@@ -145,10 +145,11 @@ def test_a_killed_run_leaves_the_figures_of_its_finished_sections(spark, medium_
         (row,) = duck_records(records_dir, f"SELECT {columns} FROM ({SQL[name]})")
         return [cell for cell in row.items() if isinstance(cell[1], (int, float))]
 
+    segments = duck(records_dir, SQL["customer_segmentation"]).fetchall()
     finished = {
         "loading": numbers("load_profile", "initial_count, total_records"),
         "behavior": numbers("behavior_analysis"),
-        "segmentation": [row[:2] for row in duck(records_dir, SQL["customer_segmentation"]).fetchall()],
+        "segmentation": [row[:2] for row in segments],
         "activity": numbers("activity_summary"),
     }
     expected = [

@@ -55,7 +55,7 @@ def test_an_infinite_price_is_never_plausible(spark):
 
 
 def test_a_junk_price_makes_no_price_move(spark):
-    weeks = [Action(after(weeks=week), price=price) for week, price in enumerate([20.0, 20.0, 25.0])]
+    weeks = [Action(after(weeks=n), price=price) for n, price in enumerate([20.0, 20.0, 25.0])]
     junk = [Action(after(weeks=week), "cart", price=99_999.99) for week in (1, 3)]
     counts = (1, 1, 0, 0.0, 1, 0, 0.0)
     assert_rows(

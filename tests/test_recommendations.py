@@ -30,10 +30,8 @@ def test_the_tops_of_the_rankings_equal_scoring_every_product(spark, cluster_pla
     expected = []
     for user, own in met.items():
         taste = Counter(product % 5 for product in own)
-        scores = {
-            product: n * (taste[product % 5] / sizes[product % 5] + 3 / sizes.total()) / (len(own) + 3)
-            for product, n in visitors.items()
-        }
+        draws = {shelf: taste[shelf] / size + 3 / sizes.total() for shelf, size in sizes.items()}
+        scores = {p: count * draws[p % 5] / (len(own) + 3) for p, count in visitors.items()}
         assert sum(scores.values()) == pytest.approx(1)
         best = sorted(scores.keys() - own, key=lambda product: (-scores[product], product))[:10]
         expected += [(user, at, product, scores[product]) for at, product in enumerate(best, 1)]

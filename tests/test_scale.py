@@ -75,7 +75,7 @@ def test_skewed_join_spreads_a_hot_key_over_tasks(skewed, cluster_plans):
 @pytest.mark.parametrize(
     "name", ["ordered_funnel", "direct_buys", "abandoned_carts", "time_to_purchase"]
 )
-def test_journeys_are_right_for_a_pair_that_takes_the_hot_route(spark, cluster_plans, tmp_path, name):
+def test_journeys_are_right_for_a_pair_on_the_hot_route(spark, cluster_plans, tmp_path, name):
     busy = range(HOT_KEY_ROWS + 500)
     actions = [
         Action(after(seconds=-50)),
@@ -91,7 +91,7 @@ def test_journeys_are_right_for_a_pair_that_takes_the_hot_route(spark, cluster_p
 def test_a_bitmap_of_keys_keeps_all_their_rows_and_few_others(spark):
     wanted = spark.range(0, 2_000_000, 4).selectExpr("int(id)")
     kept = roughly_among(spark.range(2_000_000), wanted)
-    asked, others = kept.agg(F.count_if(F.expr("id % 4 = 0")), F.count_if(F.expr("id % 4 > 0"))).first()
+    asked, others = kept.selectExpr("count_if(id % 4 = 0)", "count_if(id % 4 > 0)").first()
     assert asked == 500_000 and others < 0.005 * 1_500_000
 
 

@@ -54,7 +54,7 @@ class _Lines(logging.Handler):
 
 @contextmanager
 def logging_to(file: SharedPath) -> Iterator[Callable[[str], None]]:
-    """Within the block, add the library's log and any error to a new ``file``; yield its appender."""
+    """Add the library's log, and any error of the block, to a new ``file``; yield its appender."""
     library = logging.getLogger("tillscope")
     with file.growing() as append:
         level, handler = library.level, _Lines(append)

@@ -163,7 +163,7 @@ def _cross_validate(folds: _Folds, search: Search) -> Comparison:
 
     numbers = range(search.folds)
     if lopsided := [k for k in numbers if k not in folds.mixed]:
-        log.warning("Folds %s hold one label only; every setting gets %s there", lopsided, CHANCE_AUC)
+        log.warning("Folds %s hold one label only and get an area of %s", lopsided, CHANCE_AUC)
     trials = list(product(sorted(search.grid, reverse=True), numbers))
     steps = [partial(held_out_auc, *trial) for trial in trials]
     aucs = dict(zip(trials, side_by_side(examples.sparkSession, steps, search.parallelism)))

@@ -49,8 +49,8 @@ def roughly_among(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """All ``rows`` whose key is in ``keys``, and a few others, without shuffling any of them.
 
     A semi-join would shuffle all rows as soon as the keys are too many to broadcast. Here the keys
-    set bits in a bitmap of fixed size, of which only the words in use are broadcast. For each million
-    keys, under 1% of the other rows slip through.
+    set bits in a bitmap of fixed size, of which only the words in use are broadcast. For each
+    million keys, under 1% of the other rows slip through.
     """
     keys = keys.to(rows.select(*keys.columns).schema.toNullable())
     spread = F.xxhash64(*keys.columns)

@@ -84,7 +84,7 @@ def repurchase_curve(features: DataFrame, max_silence_days: int = MAX_SILENCE_DA
 
 
 def observed_period(counts: DataFrame, max_silence_days: int = MAX_SILENCE_DAYS) -> DataFrame:
-    """``since`` and ``until`` when the shop was watched, from a ``count`` of rows by ``event_date``.
+    """``since`` and ``until`` when the shop was watched, from a ``count`` by ``event_date``.
 
     Dates more than ``max_silence_days`` apart, with none between, belong to different stretches.
     The stretch with the most rows is the log; the others come from clocks that were set wrongly.

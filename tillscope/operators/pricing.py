@@ -15,7 +15,7 @@ from tillscope.rules import PRICE_BANDS, PriceBands
 
 
 def usual_price() -> Column:
-    """Aggregate over a tally by ``price``: the most common real price, and the lowest if they tie."""
+    """Aggregate over a tally by ``price``: the most common real price, the lowest of a tie."""
     price = F.col("price")
     return F.min(F.when(is_real_price(price), F.struct(-F.col("total_events"), price)))["price"]
 

@@ -25,7 +25,7 @@ _PAGE = 16
 
 
 def recommend_products(features: DataFrame, k: int = 10, prior: float = 3.0) -> DataFrame:
-    """Each user's ``k`` best products among those they have not met, with ``position`` and ``score``.
+    """Each user's ``k`` best products that they have not met, with ``position`` and ``score``.
 
     Rows of every type count, and a user counts once for a product, so bots and shared accounts make
     nothing popular. A user's taste is their met products by department, plus ``prior`` products
@@ -85,7 +85,7 @@ def _on_both_shelves(rows: DataFrame) -> DataFrame:
 
 
 def _shelf_tops(tastes: DataFrame, products: DataFrame, k: int) -> DataFrame:
-    """For each user and shelf, enough of its ranking to hold ``k`` products that they have not met."""
+    """For each user and shelf, enough of its ranking to hold ``k`` products not yet met."""
     ranked = running_totals(
         _on_both_shelves(products).withColumn("products", F.lit(1)),
         [F.desc("visitors"), "product_id"],

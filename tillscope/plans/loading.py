@@ -12,7 +12,9 @@ from tillscope.storage.scratch import new_folder
 
 CSV_FIELDS_SQL = """(
     SELECT *, [
-        nullif(if(regexp_full_match(field, '"([^"]|"")*"'), replace(field[2:-2], '""', '"'), field), '')
+        nullif(
+            if(regexp_full_match(field, '"([^"]|"")*"'), replace(field[2:-2], '""', '"'), field),
+            '')
         FOR field IN regexp_extract_all(content || ',', '("(?:[^"]|"")*"|[^,]*),', 1)] AS fields
     FROM (SELECT *, rtrim(line_text, chr(13)) AS content FROM interaction_lines)
     WHERE NOT regexp_full_match(content, ' *')

@@ -17,8 +17,8 @@ def accumulate(
     """Write ``partial``, one row per key, combined with the stored row of that key.
 
     Columns in ``sums`` are added up, those in ``maxima`` keep the greater value, and any other
-    keeps its stored value, null for a new key. Only the rows of these keys are shuffled and written,
-    and of a table filed by day only the days that they fall on are read.
+    keeps its stored value, null for a new key. Only the rows of these keys are shuffled and
+    written, and of a table filed by day only the days that they fall on are read.
     """
     with Checkpoints() as work:
         if store.folders(table):

@@ -55,8 +55,9 @@ class LiveTable(ABC):
         With ``every``, such as ``"5 minutes"``, the query runs until it is stopped. Without, it
         ends once it has processed what is there now.
 
-        A job with state spreads it over ``state_stores`` partitions, by default the session's shuffle
-        partitions. Every batch commits each of them, and the first run fixes their number for good.
+        A job with state spreads it over ``state_stores`` partitions, by default the session's
+        shuffle partitions. Every batch commits each of them, and the first run fixes their number
+        for good.
         """
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = (
