@@ -20,9 +20,9 @@ SURE = (
 )
 
 
-def sure_spans(text):
+def sure_spans(text, whole=False):
     spans = [
-        (match.start(group), order, match.end(group), kind)
+        (match.start(0 if whole else group), order, match.end(group), kind)
         for order, (kind, pattern, group, least) in enumerate(SURE)
         for match in re.finditer(pattern, text or "", re.A | (re.I if kind == "assign" else 0))
         if len(match[group]) >= least
@@ -115,13 +115,20 @@ def test_no_documents_have_no_findings(spark):
     assert redact_secrets(documents(spark, [])).count() == 0
 
 
-def test_the_query_counts_and_digests_the_sure_spans_without_python(spark, medium_dir):
-    expected = []
-    for doc_id, text in sample_rows(medium_dir):
+def test_the_query_counts_and_digests_the_sure_spans_without_python(spark, medium_dir, tmp_path):
+    def digest(spans):
+        listed = ",".join(":".join(map(str, span)) for span in spans)
+        return hashlib.sha256(listed.encode()).hexdigest()
+
+    planted = [(-1, f"{HEX}apikey='{ACCESS}' user=anna"), (-2, f"{ACCESS}TOKEN={HEX}"), (-3, None)]
+    rows, expected = sample_rows(medium_dir) + planted, []
+    for doc_id, text in rows:
         spans = sure_spans(text)
         counts = [sum(span[0] == kind for span in spans) for kind, *_ in SURE]
-        listed = ",".join(":".join(map(str, span)) for span in spans)
-        expected.append((doc_id, *counts, hashlib.sha256(listed.encode()).hexdigest()))
-    result = queries.secret_spans(spark, medium_dir)
+        expected.append((doc_id, *counts, digest(sure_spans(text, whole=True)), digest(spans)))
+    documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    result = queries.secret_spans(spark, str(tmp_path))
     assert_rows(result.drop("spans"), expected)
+    listed = result.where("doc_id = -1").first().spans
+    assert listed == "hex:0:33,assign:32:60,access:40:60,login:67:71"
     assert not re.search("Python|Arrow|Pandas", final_plan(result))

@@ -36,21 +36,31 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's credentials: how many the sure patterns find, and where all parts stand."""
+    """Each document's credentials: how many the sure patterns find, and where all parts stand.
+
+    A sure finding is listed with its whole match, and a weak one with its value alone.
+    ``values_sha256`` digests the sure findings by their values, which are what redaction masks.
+    """
     sure = [rule.kind for rule in RULES if not rule.weak]
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("findings", lambda finding: finding.kind.isin(*kinds))
 
-    def listed(findings: Column) -> Column:
-        spans = F.transform(findings, lambda f: F.concat_ws(":", f.kind, f.start, f.end))
-        return F.array_join(spans, ",")
+    def listed(findings: Column, sure_start: str = "match_start") -> Column:
+        def entry(finding: Column) -> Column:
+            start = F.when(finding.kind.isin(sure), finding[sure_start]).otherwise(finding.start)
+            order = F.array_position(F.lit([rule.kind for rule in RULES]), finding.kind)
+            span = F.concat_ws(":", finding.kind, start, finding.end)
+            return F.struct(start.alias("start"), order.alias("order"), span.alias("span"))
+
+        return F.array_join(F.sort_array(F.transform(findings, entry))["span"], ",")
 
     return scan_secrets(read_documents(spark, data_dir).select("doc_id", "text")).select(
         "doc_id",
         *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in sure),
         F.sha2(listed(of_kinds(*sure)), 256).alias("base_sha256"),
         listed(F.col("findings")).alias("spans"),
+        F.sha2(listed(of_kinds(*sure), "start"), 256).alias("values_sha256"),
     )
 
 

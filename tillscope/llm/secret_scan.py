@@ -21,11 +21,16 @@ from tillscope.storage.scratch import Checkpoints, materialize
 
 IDENTIFIER, SECRET, ENDPOINT = "identifier", "secret", "endpoint"
 
-FINDINGS = "array<struct<start long, end long, kind string, role string, partners array<string>>>"
+FINDINGS = (
+    "array<struct<start long, end long, match_start long, kind string, role string, "
+    "partners array<string>>>"
+)
 
 # The most characters that may lie between two linked parts.
 REACH = 200
 
+_PART = ("start", "order", "end", "match_start", "kind", "role")
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -110,9 +115,10 @@ _SCOPE_END = Rule("scope_end", "scope", r"(\n)(?=[ \t\r]*+(?:\n|\[[\w .-]++\][ \
 def scan_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES, reach: int = REACH) -> DataFrame:
     """Add ``findings`` to every row: its reported parts by start, then in the order of ``rules``.
 
-    A finding has ``start`` and exclusive ``end`` in code points, its rule's ``kind`` and ``role``,
-    and as ``partners`` the roles of the complementary parts within ``reach``. A null or empty text
-    has none, and repeated rows each get their own. Texts with nothing to report are not shuffled.
+    A finding has ``start`` and exclusive ``end`` in code points, and a ``match_start`` that takes
+    in what announces it, such as ``token =``. It also has its rule's ``kind`` and ``role``, and as
+    ``partners`` the roles of the complementary parts within ``reach``. A null or empty text has
+    none, and repeated rows each get their own. Texts with nothing to report are not shuffled.
     """
     if reach < 1:
         raise ValueError("the reach must be at least one character")
@@ -172,7 +178,8 @@ def _parts(suspects: DataFrame, rules: Sequence[Rule]) -> DataFrame:
         .withColumn("scope", F.count_if(ends_scope).over(same_text))
         .withColumn("restates", F.col("weak") & (F.col("order") > F.min("order").over(same_span)))
         .where(~ends_scope & ~F.col("restates"))
-        .select("doc", "scope", "start", "order", "end", "kind", "role", "weak", "vouches")
+        .withColumn("match_start", F.col("end") - F.col("match_length"))
+        .select("doc", "scope", "weak", "vouches", *_PART)
     )
 
 
@@ -184,12 +191,15 @@ def _matches(rule: Rule, order: int) -> Column:
     """
     text = F.col("text")
     stretches = F.regexp_extract_all(text, F.lit(rf"\G(?s:.*?)(?:{rule.pattern})"), 0)
-    spans = F.regexp_extract_all(text, F.lit(rule.pattern), 1)
+    found = F.arrays_zip(
+        stretches.alias("advance"),
+        F.regexp_extract_all(text, F.lit(rule.pattern), 0).alias("match_length"),
+        F.regexp_extract_all(text, F.lit(rule.pattern), 1).alias("length"),
+    )
 
-    def describe(stretch: Column, span: Column) -> Column:
+    def describe(match: Column) -> Column:
         return F.struct(
-            F.length(stretch).alias("advance"),
-            F.length(span).alias("length"),
+            *(F.length(match[name]).alias(name) for name in ("advance", "match_length", "length")),
             F.lit(order).alias("order"),
             *(
                 F.lit(getattr(rule, name)).alias(name)
@@ -197,7 +207,7 @@ def _matches(rule: Rule, order: int) -> Column:
             ),
         )
 
-    return F.when(rule.occurs_in(text), F.zip_with(stretches, spans, describe)).otherwise(F.array())
+    return F.when(rule.occurs_in(text), F.transform(found, describe)).otherwise(F.array())
 
 
 def _link(parts: DataFrame, reach: int) -> DataFrame:
@@ -233,7 +243,7 @@ def _link(parts: DataFrame, reach: int) -> DataFrame:
         .agg(F.sort_array(F.collect_set(hull.role)).alias("partners"))
         .where(~F.col("weak") | (F.size("partners") > 0))
     )
-    finding = F.struct("start", "order", "end", "kind", "role", "partners")
+    finding = F.struct(*_PART, "partners")
     in_order = F.transform(F.sort_array(F.collect_list(finding)), lambda f: f.dropFields("order"))
     return reported.groupBy("doc").agg(in_order.cast(FINDINGS).alias("findings"))
 
