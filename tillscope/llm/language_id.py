@@ -41,6 +41,10 @@ _SPACE = ord(" ")
 _MIN_TEXTS_PER_CENTROID = 25
 _KMEANS_TURNS = 10
 
+# Unlike its text, a vector has a largest size, and so has the sample that one task clusters.
+_VECTORS = "lang string, draw double, features binary, weights binary"
+_CENTROIDS = "lang string, centroid binary"
+
 
 class Vector(NamedTuple):
     features: np.ndarray
@@ -87,11 +91,11 @@ def fit_languages(
     labelled = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).select(
         F.col("lang").cast("string").alias("lang"), corpus.whole_text()
     )
-    sample = _sample(labelled, sample_size)
+    likely = _likely_sampled(labelled, sample_size)
     idf = _inverse_frequencies(labelled)
-    clustered = map_groups(
-        sample, ["lang"], partial(_cluster, idf, centroids), "lang string, centroid binary"
-    )
+    vectors = map_partitions(likely, partial(_vectorise_all, idf), _VECTORS)
+    sample = top(vectors, ["draw"], sample_size, within=["lang"])
+    clustered = map_groups(sample, ["lang"], partial(_cluster, centroids), _CENTROIDS)
     found = sorted(clustered.collect())
     matrix = np.frombuffer(b"".join(row.centroid for row in found), np.float32)
     languages = tuple(row.lang for row in found)
@@ -167,8 +171,8 @@ def _inverse_frequencies(labelled: DataFrame) -> np.ndarray:
     return (1 + np.log((1 + texts_with[FEATURES]) / (1 + texts_with[:-1]))).astype(np.float32)
 
 
-def _sample(labelled: DataFrame, size: int) -> DataFrame:
-    """Each language's distinct texts with the smallest hashes. Few more than these are shuffled."""
+def _likely_sampled(labelled: DataFrame, size: int) -> DataFrame:
+    """For each language, about twice ``size`` distinct texts: those of the smallest ``draw``."""
     drawn = labelled.withColumn("draw", F.shiftrightunsigned(F.xxhash64("text"), 11) / 2.0**53)
     distinct = drawn.groupBy("lang").agg(F.approx_count_distinct("draw")).take(MAX_LANGUAGES + 1)
     if len(distinct) > MAX_LANGUAGES:
@@ -176,12 +180,22 @@ def _sample(labelled: DataFrame, size: int) -> DataFrame:
     shares = [(lang, (2 * size + 50) / max(texts, 1)) for lang, texts in distinct]
     limits = literal_rows(labelled.sparkSession, shares, "lang string, share double")
     likely = drawn.join(F.broadcast(limits), "lang").where(F.col("draw") < F.col("share"))
-    return top(likely.distinct(), ["draw", "text"], size, within=["lang"])
+    return likely.select("lang", "draw", "text").distinct()
+
+
+def _vectorise_all(idf: np.ndarray, batches: Batches) -> Iterator[Columns]:
+    for batch in batches:
+        vectors = [vectorise(text.as_py(), idf) for text in batch["text"]]
+        features = [vector.features.astype(np.uint16).tobytes() for vector in vectors]
+        yield batch["lang"], batch["draw"], features, [v.weights.tobytes() for v in vectors]
 
 
-def _cluster(idf: np.ndarray, wanted: int, sample: pa.Table) -> Iterator[Columns]:
+def _cluster(wanted: int, sample: pa.Table) -> Iterator[Columns]:
     """Spherical k-means, from a split by hash. Clusters of a few strays are given up."""
-    vectors = [vectorise(text.as_py(), idf) for text in sample.sort_by("position")["text"]]
+    vectors = [
+        Vector(np.frombuffer(row["features"], np.uint16), np.frombuffer(row["weights"], np.float32))
+        for row in sample.sort_by("position").to_pylist()
+    ]
     clusters = max(min(wanted, len(vectors) // _MIN_TEXTS_PER_CENTROID), 1)
     nearest = np.arange(len(vectors)) % clusters
     for _ in range(_KMEANS_TURNS):
