@@ -1,28 +1,15 @@
 """Exact counts of all words and word pairs of a corpus, spread over shards.
 
-Three kinds of places exchange :mod:`parcels <tillscope.llm.parcels>`. A *block* holds the tokens of
+Three kinds of groups exchange :mod:`parcels <tillscope.llm.parcels>`. A *block* holds the tokens of
 some documents. A *word shard* owns the words that hash to it, and numbers them by *rank*. A *pair
 shard* owns the pairs that hash to it. A block counts its own words and pairs first and names each
-once, so even the most frequent weighs no more on its shard than one entry for each block.
-
-Parcel kinds, with their arrays:
-
-* ``TOKENS``, at a block: its tokens, and each document's length, role, id and whether it has one.
-* ``SPELLINGS``, to a word shard: the bytes, lengths and training counts of a block's words.
-* ``RANKS``, the answer: the rank of each of these words.
-* ``COUNTS``, at a word shard: the training count of each rank. Its tally is tokens and words.
-* ``PAIRS``, to a pair shard: the context, word and training count of a block's pairs.
-* ``CELLS``, at a pair shard: the pairs seen twice or more, as a :class:`Cells`.
-* ``PLACES``, at a pair shard, for each block: 0 for an unseen pair, 1 for one seen once, or 2 more
-  than its place in the cells.
-* ``SINGLES``, to a word shard: ranks, and how many pairs seen once they begin and end.
+once, so even the most frequent weighs no more on its shard than one record for each block.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from functools import partial
-from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -32,17 +19,37 @@ import xxhash
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from tillscope.llm.arrays import binary_array, bounds_of, flat_bytes, run_bounds
-from tillscope.llm.parcels import Inbox, Parcel, only, post, relay, scatter, tallies
-from tillscope.llm.tasks import Batches, portions
+from tillscope.llm.arrays import binary_array, bounds_of, flat_bytes
+from tillscope.llm.parcels import Kind, only, post, relay, tallies
+from tillscope.llm.tasks import Batches, Columns, portions
 from tillscope.storage.scratch import Checkpoints
 
-TOKENS, SPELLINGS, RANKS, COUNTS = "tokens", "spellings", "ranks", "counts"
-PAIRS, CELLS, PLACES, SINGLES = "pairs", "cells", "places", "singles"
+# What a block keeps. All counts, here and below, are those in training documents.
+DOCUMENTS = Kind("documents", ("length", "training", "doc_id", "has_id"))
+TOKENS = Kind("tokens", ("word",))
+
+# A block spells its words to their shards. These keep a count for each rank, and answer.
+SPELLINGS = Kind("spellings", ("length", "count"))
+LETTERS = Kind("letters", ("byte",))
+COUNTS = Kind("counts", ("count",))
+RANKS = Kind("ranks", ("rank",))
+
+# A block names its pairs to their shards. These keep the repeated ones as cells, and answer 0 for
+# an unseen pair, 1 for one seen once, or else 2 more than the place of its cell.
+PAIRS = Kind("pairs", ("context", "word", "count"))
+CELL_WORDS = Kind("cell words", ("shard", "rank"))
+CELLS = Kind("cells", ("context", "word", "count"))
+PLACES = Kind("places", ("place",))
+
+# A pair shard tells each word how many of the pairs seen once it begins and ends.
+SINGLES = Kind("singles", ("rank", "begun", "ended"))
+
+# Odd numbers that spread pairs of ids evenly.
+_MIXERS = (0x1E3779B97F4A7C15, 0x2545F4914F6CDD1D)
 
 
 class BigramCounts(NamedTuple):
-    """The parcels that blocks, word shards and pair shards made, and the training totals."""
+    """The parcels that blocks, word shards and pair shards sent, and the training totals."""
 
     blocks: DataFrame
     words: DataFrame
@@ -61,48 +68,56 @@ class Cells(NamedTuple):
     word: np.ndarray
     count: np.ndarray
 
-    def totals(self, kind: str, sender: int, amounts: np.ndarray) -> Iterator[Parcel]:
+    def send_totals(self, kind: Kind, sender: int, amounts: np.ndarray) -> Columns:
         """Tell each word the sums of ``amounts`` over the pairs that it begins and that it ends."""
-        sums = (_sums(side, amounts, len(self.rank)) for side in (self.context, self.word))
-        return scatter(kind, self.shard, sender, self.rank, *sums)
+        sums = (sums_at(side, amounts, len(self.rank)) for side in (self.context, self.word))
+        return kind.send(self.shard, sender, self.rank, *sums)
 
     def where(self, chosen: np.ndarray) -> Cells:
         """The ``chosen`` pairs, with only the words that they need."""
-        context, word = self.context[chosen], self.word[chosen]
+        context, word, count = self.context[chosen], self.word[chosen], self.count[chosen]
         used = np.zeros(len(self.rank), bool)
         used[context] = used[word] = True
         place = used.cumsum() - 1
-        return Cells(self.shard[used], self.rank[used], place[context], place[word], self.count[chosen])
+        return Cells(self.shard[used], self.rank[used], place[context], place[word], count)
 
 
 class Block:
-    """A block's tokens and distinct pairs, from an inbox with its ``TOKENS`` and ``RANKS``.
+    """A block's tokens and distinct pairs, from its ``DOCUMENTS``, ``TOKENS`` and ``RANKS``.
 
     Words and pairs are numbered in the order of their shards, so answers line up with them. The
     context of a document's first token is the end token.
     """
 
-    def __init__(self, inbox: Inbox, shards: int) -> None:
-        self.tokens, self.lengths, self.training, ids, has_id = inbox.joined(TOKENS)
+    def __init__(self, inbox: pa.Table, shards: int) -> None:
+        self.lengths, self.training, ids, has_id = DOCUMENTS.read(inbox)
         self.doc_ids = pa.array(ids, mask=has_id == 0)
-        self.word_ids = np.concatenate([rank * shards + at for at, (rank,) in inbox.each(RANKS)])
-        keys, pair = _distinct(np.roll(self.tokens, 1) * len(self.word_ids) + self.tokens)
-        context, word = np.divmod(keys, len(self.word_ids))
-        mixed = (self.word_ids[context] * 0x1E3779B97F4A7C15 + self.word_ids[word]) * 0x2545F4914F6CDD1D
+        (self.tokens,), (ranks,) = TOKENS.read(inbox), RANKS.read(inbox)
+        self.word_ids = ranks * shards + RANKS.senders(inbox)
+        keys, pair = _distinct(np.roll(self.tokens, 1) * len(ranks) + self.tokens)
+        context, word = np.divmod(keys, len(ranks))
+        mixed = (self.word_ids[context] * _MIXERS[0] + self.word_ids[word]) * _MIXERS[1]
         order, self.pair_shard, self.pair = _by_shard(mixed >> 24, shards, pair)
         self.context, self.word = context[order], word[order]
 
 
-def count_bigrams(texts: DataFrame, shards: int, block_bytes: int, work: Checkpoints) -> BigramCounts:
+def count_bigrams(
+    texts: DataFrame, shards: int, block_bytes: int, work: Checkpoints
+) -> BigramCounts:
     """Count the rows of ``doc_id``, ``text`` and ``training`` in which ``training`` holds."""
     blocks = work.keep(post(texts, partial(_split_blocks, shards, block_bytes)))
-    words = work.keep(relay(_rank_words, only(blocks, SPELLINGS)))
-    listed = relay(partial(_list_pairs, shards), only(blocks, TOKENS), only(words, RANKS))
+    words = work.keep(relay(_rank_words, only(blocks, SPELLINGS, LETTERS)))
+    numbered = only(blocks, DOCUMENTS, TOKENS), only(words, RANKS)
+    listed = relay(partial(_list_pairs, shards), *numbered)
     pairs = work.keep(relay(partial(_merge_pairs, shards), listed))
     return BigramCounts(blocks, words, pairs, shards, *map(int, tallies(words, 2)))
 
 
-def _split_blocks(shards: int, block_bytes: int, batches: Batches) -> Iterator[Parcel]:
+def sums_at(places: np.ndarray, amounts: np.ndarray, size: int) -> np.ndarray:
+    return np.bincount(places, amounts, size).astype(np.int64)
+
+
+def _split_blocks(shards: int, block_bytes: int, batches: Batches) -> Iterator[Columns]:
     first = TaskContext.get().partitionId() << 32
     for block, docs in enumerate(portions(batches, "text", block_bytes), first):
         # The added space leaves an empty word at the end of each text, which is its end token.
@@ -115,58 +130,51 @@ def _split_blocks(shards: int, block_bytes: int, batches: Batches) -> Iterator[P
         order, shard, tokens = _by_shard(hashes, shards, encoded.indices.to_numpy())
 
         training, ids = docs["training"].to_numpy(), docs["doc_id"]
-        about_docs = [lengths, training, ids.fill_null(0).to_numpy(), ids.is_valid().to_numpy()]
-        yield Parcel(TOKENS, block, block, [tokens, *about_docs])
+        ids, has_id = ids.fill_null(0).to_numpy(), ids.is_valid().to_numpy()
+        yield DOCUMENTS.send(block, block, lengths, training, ids, has_id)
+        yield TOKENS.send(block, block, tokens)
 
-        counts = np.bincount(tokens[training.repeat(lengths)], minlength=len(order))
-        content, bounds = flat_bytes(encoded.dictionary.take(order))
-        for start, stop in pairwise(run_bounds(shard)):
-            letters, sizes = content[bounds[start] : bounds[stop]], np.diff(bounds[start : stop + 1])
-            yield Parcel(SPELLINGS, shard[start], block, [letters, sizes, counts[start:stop]])
+        letters, bounds = flat_bytes(encoded.dictionary.take(order))
+        counts = sums_at(tokens, training.repeat(lengths), len(order))
+        yield SPELLINGS.send(shard, block, np.diff(bounds), counts)
+        yield LETTERS.send(shard.repeat(np.diff(bounds)), block, letters)
 
 
-def _rank_words(inbox: Inbox) -> Iterator[Parcel]:
+def _rank_words(shard: int, inbox: pa.Table) -> Iterator[Columns]:
     """Number a shard's words by falling count and then by spelling, whatever the blocks were."""
-    blocks, spellings, counts = [], [], []
-    for block, (letters, sizes, count) in inbox.each(SPELLINGS):
-        blocks.append(block)
-        spellings.append(binary_array(letters.astype(np.uint8), bounds_of(sizes)))
-        counts.append(count)
-    encoded = pa.concat_arrays(spellings).dictionary_encode()
+    (lengths, counts), (letters,) = SPELLINGS.read(inbox), LETTERS.read(inbox)
+    encoded = binary_array(letters.astype(np.uint8), bounds_of(lengths)).dictionary_encode()
     word = encoded.indices.to_numpy()
-    totals = _sums(word, np.concatenate(counts), len(encoded.dictionary))
+    totals = sums_at(word, counts, len(encoded.dictionary))
     listing = pa.table({"count": totals, "spelling": encoded.dictionary})
-    order = pc.sort_indices(listing, [("count", "descending"), ("spelling", "ascending")]).to_numpy()
+    by_rank = [("count", "descending"), ("spelling", "ascending")]
+    order = pc.sort_indices(listing, by_rank).to_numpy()
+    yield COUNTS.send(shard, shard, totals[order], tally=(totals.sum(), np.count_nonzero(totals)))
+    yield RANKS.send(SPELLINGS.senders(inbox), shard, _inverse(order)[word])
 
-    tally = (totals.sum(), np.count_nonzero(totals))
-    yield Parcel(COUNTS, inbox.target, inbox.target, [totals[order]], tally)
-    for block, ranks in zip(blocks, _split_like(counts, _inverse(order)[word])):
-        yield Parcel(RANKS, block, inbox.target, [ranks])
 
-
-def _list_pairs(shards: int, inbox: Inbox) -> Iterator[Parcel]:
+def _list_pairs(shards: int, number: int, inbox: pa.Table) -> Iterator[Columns]:
     block = Block(inbox, shards)
-    counts = _sums(block.pair, block.training.repeat(block.lengths), len(block.word))
+    counts = sums_at(block.pair, block.training.repeat(block.lengths), len(block.word))
     ids = block.word_ids[block.context], block.word_ids[block.word]
-    return scatter(PAIRS, block.pair_shard, inbox.target, *ids, counts)
+    yield PAIRS.send(block.pair_shard, number, *ids, counts)
 
 
-def _merge_pairs(shards: int, inbox: Inbox) -> Iterator[Parcel]:
-    blocks, listings = zip(*inbox.each(PAIRS))
-    contexts, words, counts = zip(*listings)
-    ids, place = _distinct(np.concatenate(contexts + words))
-    order, shard, place = _by_shard(ids, shards, place)
+def _merge_pairs(shards: int, shard: int, inbox: pa.Table) -> Iterator[Columns]:
+    *sides, counts = PAIRS.read(inbox)
+    ids, place = _distinct(np.concatenate(sides))
+    order, word_shard, place = _by_shard(ids, shards, place)
     context, word = np.split(place, 2)
     keys, pair = _distinct(context * len(ids) + word)
-    count = _sums(pair, np.concatenate(counts), len(keys))
-    cells = Cells(shard, ids[order] // shards, *np.divmod(keys, len(ids)), count)
+    count = sums_at(pair, counts, len(keys))
+    pairs = Cells(word_shard, ids[order] // shards, *np.divmod(keys, len(ids)), count)
 
-    singles = cells.where(count == 1)
-    yield from singles.totals(SINGLES, inbox.target, singles.count)
-    yield Parcel(CELLS, inbox.target, inbox.target, cells.where(count > 1))
+    singles, cells = pairs.where(count == 1), pairs.where(count > 1)
+    yield singles.send_totals(SINGLES, shard, singles.count)
+    yield CELL_WORDS.send(shard, shard, cells.shard, cells.rank)
+    yield CELLS.send(shard, shard, cells.context, cells.word, cells.count)
     places = np.where(count > 1, (count > 1).cumsum() + 1, count)
-    for block, asked in zip(blocks, _split_like(counts, places[pair])):
-        yield Parcel(PLACES, inbox.target, block, [asked])
+    yield PLACES.send(PAIRS.senders(inbox), shard, places[pair])
 
 
 def _distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -184,11 +192,3 @@ def _inverse(order: np.ndarray) -> np.ndarray:
     places = np.empty(len(order), np.int64)
     places[order] = np.arange(len(order))
     return places
-
-
-def _sums(places: np.ndarray, amounts: np.ndarray, size: int) -> np.ndarray:
-    return np.bincount(places, amounts, size).astype(np.int64)
-
-
-def _split_like(parts: Sequence[np.ndarray], values: np.ndarray) -> list[np.ndarray]:
-    return np.split(values, np.cumsum([len(part) for part in parts[:-1]], dtype=np.int64))

@@ -7,14 +7,7 @@ the mean of its predictive probabilities under the seatings that are sampled aft
 
 No word or pair is pruned, and the model is never in one place. In a sweep, pair shards reseat their
 dishes and word shards add up the tables, reseat the parent and answer with fresh weights. A pair
-seen once always has one table, so it takes no part in that. Beyond the parcels of
-:mod:`tillscope.llm.bigram_counts` there are:
-
-* ``WORDS``, at a word shard: each rank's count, and the pairs seen once that it begins and ends.
-* ``TABLES``, to a word shard: ranks, the tables in their restaurants, and the tables serving them.
-* ``WEIGHTS``, the answer: their restaurants' urges, and their weights in the parent.
-* ``SEATING``, at either shard and sent by a sweep: its part of that sweep's sample.
-* ``WORD_FACTS`` and ``PAIR_FACTS``, to a block: counts and samples for its words and pairs.
+seen once always has one table, so it takes no part in that.
 """
 
 from __future__ import annotations
@@ -25,14 +18,17 @@ from functools import partial
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillscope.llm import corpus
 from tillscope.llm.arrays import bounds_of
 from tillscope.llm.bigram_counts import (
+    CELL_WORDS,
     CELLS,
     COUNTS,
+    DOCUMENTS,
     PLACES,
     RANKS,
     SINGLES,
@@ -41,14 +37,27 @@ from tillscope.llm.bigram_counts import (
     Block,
     Cells,
     count_bigrams,
+    sums_at,
 )
-from tillscope.llm.parcels import Inbox, Parcel, only, receive, relay, returned, tallies
+from tillscope.llm.parcels import Kind, only, receive, relay, returned, tallies
 from tillscope.llm.seating import PitmanYor
 from tillscope.llm.tasks import Columns
 from tillscope.storage.scratch import Checkpoints, materialize
 
-WORDS, TABLES, WEIGHTS, SEATING = "words", "tables", "weights", "seating"
-WORD_FACTS, PAIR_FACTS = "word facts", "pair facts"
+# A word has two numbers of tables: those in its own restaurant, and those that serve it in any,
+# which are its customers in the parent. Its shard keeps the share of the pairs seen once.
+WORDS = Kind("words", ("count", "own_tables", "serving_tables"))
+
+# In a sweep, pair shards report the share of their cells, and word shards answer.
+TABLES = Kind("tables", ("rank", "own_tables", "serving_tables"))
+WEIGHTS = Kind("weights", ("urge", "parent_weight"), fractions=True)
+
+# What the shards keep of a sweep, which counts as the sender.
+PAIR_SEATING = Kind("pair seating", ("tables",))
+WORD_SEATING = Kind("word seating", ("own_tables", "serving_tables", "parent_tables"))
+
+# What a block is told of its pairs: how many customers shared a table is summed over the samples.
+PAIR_FACTS = Kind("pair facts", ("count", "sharing"))
 
 _SCORES = (
     "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, "
@@ -73,6 +82,12 @@ class Sampler:
         if self.burn_in < 0 or self.samples < 1:
             raise ValueError("the sampler must keep at least one sample")
 
+    @property
+    def word_facts(self) -> Kind:
+        """What a block is told of its words: their counts, and their seating in each sample."""
+        seatings = (f"{field} {n}" for n in range(self.samples) for field in WORD_SEATING.fields)
+        return Kind("word facts", ("count", *seatings))
+
     def rng(self, *purpose: int) -> np.random.Generator:
         """Random numbers that a task draws alike if it is run again."""
         return np.random.default_rng([self.seed, *purpose])
@@ -94,7 +109,7 @@ def score_documents(
     Tokens are the words between ASCII white space, lower-cased in A-Z, and one end token. So a null
     or empty text has one token. Repeated rows are each learned and scored. Each row gives:
 
-    * ``doc_id``, ``held_out``, ``n_tokens``, of which training has ``n_known``, and ``train_tokens``;
+    * ``doc_id``, ``held_out``, ``n_tokens``, ``n_known`` from training, and all ``train_tokens``;
     * ``base_score``, the text's log10 probability by word counts alone, with a half added to each;
     * ``score``, its log10 probability under the model, and the ``perplexity`` per token.
 
@@ -106,16 +121,17 @@ def score_documents(
     shards = max(corpus.corpus_size(docs) // block_bytes, _MIN_SHARDS)
     with Checkpoints() as work:
         counts = count_bigrams(texts, shards, block_bytes, work)
-        words = work.keep(relay(_add_singles, only(counts.words, COUNTS), only(counts.pairs, SINGLES)))
+        counted = only(counts.words, COUNTS), only(counts.pairs, SINGLES)
+        words = work.keep(relay(_add_singles, *counted))
         pair_samples, word_samples, parents = zip(*_sample(counts, words, sampler, work))
-        ranks = only(counts.words, RANKS)
+        ranks, places = only(counts.words, RANKS), only(counts.pairs, PLACES)
         scores = receive(
             partial(_score, sampler, parents, shards, counts.tokens, counts.vocabulary),
             _SCORES,
-            only(counts.blocks, TOKENS),
+            only(counts.blocks, DOCUMENTS, TOKENS),
             ranks,
-            relay(_word_facts, words, returned(ranks), *word_samples),
-            relay(_pair_facts, only(counts.pairs, CELLS, PLACES), *pair_samples),
+            relay(partial(_word_facts, sampler), words, returned(ranks), *word_samples),
+            relay(_pair_facts, only(counts.pairs, CELLS), returned(places), *pair_samples),
         )
         perplexity = F.pow(F.lit(10.0), -F.col("score") / F.col("n_tokens"))
         return materialize(scores).withColumn("perplexity", perplexity)
@@ -125,7 +141,7 @@ def _sample(
     counts: BigramCounts, words: DataFrame, sampler: Sampler, work: Checkpoints
 ) -> Iterator[tuple[DataFrame, DataFrame, _Parent]]:
     """After the burn-in, each sweep's seatings at pair shards and word shards, and their totals."""
-    cells, weights, spent = only(counts.pairs, CELLS), [], []
+    cells, weights, spent = only(counts.pairs, CELL_WORDS, CELLS), [], []
     parent = _Parent(customers=0, tables=counts.vocabulary, weight=0)
     for sweep in range(1 + sampler.burn_in + sampler.samples):
         reseat = partial(_reseat_contexts, sampler, sweep, parent, counts.vocabulary)
@@ -135,48 +151,42 @@ def _sample(
         above = work.keep(relay(reseat, words, only(below, TABLES)))
         parent, weights = _Parent(*tallies(above, 3)), [only(above, WEIGHTS)]
         if sweep > sampler.burn_in:
-            yield only(below, SEATING), only(above, SEATING), parent
+            yield only(below, PAIR_SEATING), only(above, WORD_SEATING), parent
         spent = [] if sweep > sampler.burn_in else [below, above]
 
 
-def _add_singles(inbox: Inbox) -> Iterator[Parcel]:
-    (counts,) = inbox.joined(COUNTS)
-    begun, ended = _add_totals(inbox, SINGLES, *np.zeros((2, len(counts)), np.int64))
-    yield Parcel(WORDS, inbox.target, inbox.target, [counts, begun, ended])
-
-
-def _add_totals(inbox: Inbox, kind: str, *totals: np.ndarray) -> tuple[np.ndarray, ...]:
-    for _, (ranks, *amounts) in inbox.each(kind):
-        for total, amount in zip(totals, amounts):
-            total[ranks] += amount
-    return totals
+def _add_singles(shard: int, inbox: pa.Table) -> Iterator[Columns]:
+    (counts,), (ranks, *singles) = COUNTS.read(inbox), SINGLES.read(inbox)
+    yield WORDS.send(shard, shard, counts, *(sums_at(ranks, n, len(counts)) for n in singles))
 
 
 def _reseat_contexts(
-    sampler: Sampler, sweep: int, parent: _Parent, vocabulary: int, inbox: Inbox
-) -> Iterator[Parcel]:
-    cells = Cells(*inbox.joined(CELLS))
-    if answers := inbox.joined(WEIGHTS):
-        urge, weight = answers
+    sampler: Sampler, sweep: int, parent: _Parent, vocabulary: int, shard: int, inbox: pa.Table
+) -> Iterator[Columns]:
+    cells = Cells(*CELL_WORDS.read(inbox), *CELLS.read(inbox))
+    if sweep:
+        urge, weight = WEIGHTS.read(inbox)
         free = sampler.parent.free_mass(parent.tables)
         chance = (weight + free / (vocabulary + 1)) / (parent.weight + free)
         appeal = urge[cells.context] * chance[cells.word]
-        rng = sampler.rng(_CONTEXTS, sweep, inbox.target)
+        rng = sampler.rng(_CONTEXTS, sweep, shard)
         tables = sampler.contexts.draw_tables(cells.count, appeal, rng)
     else:
         # The chain starts from the power law by which a restaurant's tables grow.
         tables = np.ceil(cells.count**sampler.contexts.discount).astype(np.int64)
-    yield Parcel(SEATING, inbox.target, sweep, [tables])
-    yield from cells.totals(TABLES, inbox.target, tables)
+    yield PAIR_SEATING.send(shard, sweep, tables)
+    yield cells.send_totals(TABLES, shard, tables)
 
 
 def _reseat_parent(
-    sampler: Sampler, sweep: int, parent: _Parent, vocabulary: int, inbox: Inbox
-) -> Iterator[Parcel]:
-    own_tables, customers = _add_totals(inbox, TABLES, *inbox.joined(WORDS)[1:])
+    sampler: Sampler, sweep: int, parent: _Parent, vocabulary: int, shard: int, inbox: pa.Table
+) -> Iterator[Columns]:
+    (_, own_tables, customers), (ranks, *reported) = WORDS.read(inbox), TABLES.read(inbox)
+    for total, share in zip((own_tables, customers), reported):
+        total += sums_at(ranks, share, len(total))
     # All shards hold dishes of the one parent, so all draw the same urge for it.
     parent_urge = sampler.parent.draw_urge(parent.tables, sampler.rng(_PARENT_URGE, sweep))
-    rng = sampler.rng(_PARENT, sweep, inbox.target)
+    rng = sampler.rng(_PARENT, sweep, shard)
     appeal = np.full(len(customers), parent_urge / (vocabulary + 1))
     tables = sampler.parent.draw_tables(customers, appeal, rng)
     # Divided by their sum, these are a draw of the parent's distribution given its seating.
@@ -185,24 +195,23 @@ def _reseat_parent(
 
     # Multiples of 1/1024 add up without error, and so alike in any order.
     tally = (customers.sum(), tables.sum(), np.ceil(weight.sum() * 1024) / 1024)
-    yield Parcel(SEATING, inbox.target, sweep, [own_tables, customers, tables], tally)
-    for shard, (ranks, *_) in inbox.each(TABLES):
-        yield Parcel(WEIGHTS, shard, inbox.target, [urge[ranks], weight[ranks]])
+    yield WORD_SEATING.send(shard, sweep, own_tables, customers, tables, tally=tally)
+    yield WEIGHTS.send(TABLES.senders(inbox), shard, urge[ranks], weight[ranks])
 
 
-def _word_facts(inbox: Inbox) -> Iterator[Parcel]:
-    facts = [inbox.joined(WORDS)[0], *(part for _, parts in inbox.each(SEATING) for part in parts)]
-    for block, (ranks,) in inbox.each(RANKS):
-        yield Parcel(WORD_FACTS, block, inbox.target, [fact[ranks] for fact in facts])
+def _word_facts(sampler: Sampler, shard: int, inbox: pa.Table) -> Iterator[Columns]:
+    (counts, _, _), (ranks,) = WORDS.read(inbox), RANKS.read(inbox)
+    samples = np.hsplit(np.array(WORD_SEATING.read(inbox)), sampler.samples)
+    facts = np.vstack([counts, *samples])
+    yield sampler.word_facts.send(RANKS.senders(inbox), shard, *facts.take(ranks, axis=1))
 
 
-def _pair_facts(inbox: Inbox) -> Iterator[Parcel]:
-    """A pair's count, and how many of its customers joined a table, summed over the samples."""
-    count = Cells(*inbox.joined(CELLS)).count
-    joined = sum(count - tables for _, (tables,) in inbox.each(SEATING))
-    facts = np.append([0, 1], count), np.append([0, 0], joined)
-    for block, (places,) in inbox.each(PLACES):
-        yield Parcel(PAIR_FACTS, block, inbox.target, [fact[places] for fact in facts])
+def _pair_facts(shard: int, inbox: pa.Table) -> Iterator[Columns]:
+    (_, _, count), (tables,) = CELLS.read(inbox), PAIR_SEATING.read(inbox)
+    sharing = (count - tables.reshape(-1, max(len(count), 1))).sum(axis=0)
+    (places,) = PLACES.read(inbox)
+    facts = np.append([0, 1], count)[places], np.append([0, 0], sharing)[places]
+    yield PAIR_FACTS.send(PLACES.senders(inbox), shard, *facts)
 
 
 def _score(
@@ -211,13 +220,14 @@ def _score(
     shards: int,
     tokens: int,
     vocabulary: int,
-    inbox: Inbox,
+    _: int,
+    inbox: pa.Table,
 ) -> Iterator[Columns]:
     block = Block(inbox, shards)
-    counts, *seatings = inbox.joined(WORD_FACTS)
-    seen, joined = inbox.joined(PAIR_FACTS)
+    counts, *seatings = sampler.word_facts.read(inbox)
+    seen, sharing = PAIR_FACTS.read(inbox)
 
-    mass = sampler.contexts.seated_mass(seen, seen - joined / len(parents))
+    mass = sampler.contexts.seated_mass(seen, seen - sharing / len(parents))
     for sample, parent in enumerate(parents):
         own_tables, customers, tables = seatings[3 * sample : 3 * sample + 3]
         unseen = sampler.parent.free_mass(parent.tables) / (vocabulary + 1)

@@ -1,86 +1,123 @@
-"""Shuffle many small numbers as compressed arrays, one row for each sender and target.
+"""Shuffle many small records of numbers as parcels: one Spark row for each sender and target.
 
-A Spark row costs some twenty bytes and a microsecond in every shuffle, which is several times the
-size of the word or word pair that it would stand for. A parcel costs a few bytes for each.
+A row costs some twenty bytes and a microsecond in every shuffle, several times the word or word
+pair that it would stand for. In a parcel such a record costs a few bytes. Parcels are built and
+opened column by column, so where each holds a single record, they cost no more than plain rows.
 """
 
 from __future__ import annotations
 
-import json
-from collections import defaultdict
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from dataclasses import dataclass
 from functools import reduce
-from itertools import islice, pairwise
-from typing import NamedTuple
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillscope.llm.arrays import run_bounds
+from tillscope.llm.arrays import binary_array, bounds_of, flat_bytes, ranges, run_bounds
 from tillscope.llm.tasks import Batches, Columns, map_groups, map_partitions
 
-_PARCELS = "kind string, target long, sender long, payload binary, tally array<double>"
-_PARCELS_AT_ONCE = 256
+_PARCELS = (
+    "kind string, target long, sender long, records long, layout string, payload binary, "
+    "tally array<double>"
+)
+
+# Parcels of this mean size repay a call to the compressor. Their layout then starts with the mark.
+_COMPRESSED_BYTES = 1024
+_COMPRESSED = "z"
+
+
+@dataclass(frozen=True)
+class Kind:
+    """A kind of record, with the names of its ``fields``: whole numbers, or else ``fractions``."""
+
+    name: str
+    fields: tuple[str, ...]
+    fractions: bool = False
+
+    def send(
+        self, targets: int | np.ndarray, sender: int, *arrays: np.ndarray, tally: Sequence = ()
+    ) -> Columns:
+        """The parcels for records with these fields, all to one target or each to its own.
+
+        Equal targets must be neighbours. Each parcel also carries the ``tally`` for Spark to add
+        up.
+        """
+        if np.ndim(targets):
+            bounds = run_bounds(targets)
+            targets = targets[bounds[:-1]]
+        else:
+            bounds, targets = np.array([0, len(arrays[0])]), [targets]
+        layout = "".join("f" if self.fractions else _narrowest(array).char for array in arrays)
+        records = np.rec.fromarrays(arrays, self._record(layout))
+        if records.nbytes > _COMPRESSED_BYTES * len(targets):
+            payloads, layout = _compress(records, bounds), _COMPRESSED + layout
+        else:
+            payloads = binary_array(records, bounds)
+
+        kind, sender, layout = (pa.repeat(one, len(targets)) for one in (self.name, sender, layout))
+        repeated_tally = [list(map(float, tally))] * len(targets)
+        return kind, targets, sender, np.diff(bounds), layout, payloads, repeated_tally
+
+    def read(self, inbox: pa.Table) -> list[np.ndarray]:
+        """The fields of all records of this kind that reached a target, by sender."""
+        parcels = inbox.filter(pc.equal(inbox["kind"], self.name))
+        counts = parcels["records"].to_numpy()
+        bounds = bounds_of(counts)
+        arrays = np.empty((len(self.fields), bounds[-1]), float if self.fractions else np.int64)
+        for layout in parcels["layout"].unique().to_pylist():
+            alike = np.flatnonzero(pc.equal(parcels["layout"], layout))
+            payloads = parcels["payload"].take(alike)
+            record = self._record(layout.removeprefix(_COMPRESSED))
+            if layout.startswith(_COMPRESSED):
+                records = _decompress(payloads.to_pylist(), record)
+            else:
+                records = flat_bytes(payloads)[0].view(record)
+            places = ranges(bounds[alike], counts[alike])
+            for array, field in zip(arrays, self.fields):
+                array[places] = records[field]
+        return list(arrays)
+
+    def senders(self, inbox: pa.Table) -> np.ndarray:
+        """The sender of each record that :meth:`read` returns."""
+        parcels = inbox.select(["sender", "records"]).filter(pc.equal(inbox["kind"], self.name))
+        return parcels["sender"].to_numpy().repeat(parcels["records"].to_numpy())
+
+    def _record(self, layout: str) -> np.dtype:
+        return np.dtype(list(zip(self.fields, layout, strict=True)))
+
+
+# Given a target and the parcels that reached it, yields rows.
+Step = Callable[[int, pa.Table], Iterable[Columns]]
+
+
+def post(rows: DataFrame, step: Callable[[Batches], Iterable[Columns]]) -> DataFrame:
+    """The parcels that ``step`` sends for each partition."""
+    return map_partitions(rows, step, _PARCELS)
+
+
+def relay(step: Step, *parcels: DataFrame) -> DataFrame:
+    """The parcels that ``step`` sends for each target."""
+    return receive(step, _PARCELS, *parcels)
+
+
+def receive(step: Step, schema: str, *parcels: DataFrame) -> DataFrame:
+    """The rows that ``step`` yields for each target."""
+
+    def open_inbox(inbox: pa.Table) -> Iterable[Columns]:
+        return step(inbox["target"][0].as_py(), inbox.sort_by("sender"))
 
-
-class Parcel(NamedTuple):
-    """``arrays`` of numbers on their way to ``target``. Spark can add up the ``tally``."""
-
-    kind: str
-    target: int
-    sender: int
-    arrays: Sequence[np.ndarray]
-    tally: Sequence[float] = ()
-
-
-class Inbox:
-    """The parcels that reached one target. Those of a kind are in the order of their senders."""
-
-    def __init__(self, parcels: pa.Table) -> None:
-        self.target: int = parcels["target"][0].as_py()
-        self._payloads = defaultdict(dict)
-        columns = (parcels[name].to_pylist() for name in ("sender", "kind", "payload"))
-        for sender, kind, payload in sorted(zip(*columns)):
-            self._payloads[kind][sender] = payload
-
-    def each(self, kind: str) -> Iterator[tuple[int, list[np.ndarray]]]:
-        for sender, payload in self._payloads[kind].items():
-            yield sender, _unpack(payload)
-
-    def joined(self, kind: str) -> list[np.ndarray]:
-        """The first arrays of all senders as one, then the second ones, and so on."""
-        return list(map(np.concatenate, zip(*map(_unpack, self._payloads[kind].values()))))
-
-
-def scatter(kind: str, targets: np.ndarray, sender: int, *arrays: np.ndarray) -> Iterator[Parcel]:
-    """Send each entry of ``arrays`` to its entry of the ascending ``targets``."""
-    for start, stop in pairwise(run_bounds(targets)):
-        yield Parcel(kind, targets[start], sender, [array[start:stop] for array in arrays])
-
-
-def post(rows: DataFrame, step: Callable[[Batches], Iterable[Parcel]]) -> DataFrame:
-    """The parcels that ``step`` makes of each partition."""
-    return map_partitions(rows, lambda batches: _as_rows(step(batches)), _PARCELS)
-
-
-def relay(step: Callable[[Inbox], Iterable[Parcel]], *parcels: DataFrame) -> DataFrame:
-    """The parcels that ``step`` makes of each target's inbox."""
-    return receive(lambda inbox: _as_rows(step(inbox)), _PARCELS, *parcels)
-
-
-def receive(
-    step: Callable[[Inbox], Iterable[Columns]], schema: str, *parcels: DataFrame
-) -> DataFrame:
-    """The rows that ``step`` makes of each target's inbox."""
     arriving = reduce(DataFrame.unionByName, parcels).drop("tally")
-    return map_groups(arriving, ["target"], lambda group: step(Inbox(group)), schema)
+    return map_groups(arriving, ["target"], open_inbox, schema)
 
 
-def only(parcels: DataFrame, *kinds: str) -> DataFrame:
-    return parcels.where(F.col("kind").isin(*kinds))
+def only(parcels: DataFrame, *kinds: Kind) -> DataFrame:
+    return parcels.where(F.col("kind").isin([kind.name for kind in kinds]))
 
 
 def returned(parcels: DataFrame) -> DataFrame:
@@ -94,40 +131,21 @@ def tallies(parcels: DataFrame, count: int) -> list[float]:
     return [total or 0.0 for total in sums]
 
 
-def _as_rows(parcels: Iterable[Parcel]) -> Iterator[Columns]:
-    compressor = zstandard.ZstdCompressor(level=1)
-    rows = (
-        (kind, target, sender, compressor.compress(_pack(arrays)), list(map(float, tally)))
-        for kind, target, sender, arrays, tally in parcels
-    )
-    while some := list(islice(rows, _PARCELS_AT_ONCE)):
-        yield list(zip(*some))
-
-
-def _pack(arrays: Sequence[np.ndarray]) -> bytes:
-    """Each array in its narrowest type, and byte by byte, as the high bytes compress best apart."""
-    arrays = [_narrowed(array) for array in arrays]
-    header = json.dumps([(array.dtype.str, len(array)) for array in arrays]).encode()
-    planes = (array.view(np.uint8).reshape(-1, array.itemsize).T.tobytes() for array in arrays)
-    return b"".join([header, b"\n", *planes])
-
-
-def _unpack(payload: bytes) -> list[np.ndarray]:
-    """Whole numbers come back as 64-bit ones, and fractions in double precision."""
-    header, _, content = zstandard.decompress(payload).partition(b"\n")
-    arrays, at = [], 0
-    for name, length in json.loads(header):
-        kind = np.dtype(name)
-        planes = np.frombuffer(content, np.uint8, length * kind.itemsize, at)
-        values = np.stack(planes.reshape(kind.itemsize, length), axis=1).view(kind).ravel()
-        arrays.append(values.astype(np.float64 if kind.kind == "f" else np.int64))
-        at += len(planes)
-    return arrays
-
-
-def _narrowed(array: np.ndarray) -> np.ndarray:
-    if array.dtype.kind == "f":
-        return array.astype(np.float32)
+def _compress(records: np.ndarray, bounds: np.ndarray) -> list[bytes]:
+    """Each parcel's first bytes of all records, then their second ones: these compress best."""
+    compress = zstandard.ZstdCompressor(level=1).compress
+    rows = np.frombuffer(records, np.uint8).reshape(-1, records.itemsize)
+    return [compress(rows[start:stop].T.tobytes()) for start, stop in pairwise(bounds)]
+
+
+def _decompress(payloads: list[bytes], record: np.dtype) -> np.ndarray:
+    decompress = zstandard.ZstdDecompressor().decompress
+    planes = (np.frombuffer(decompress(payload), np.uint8) for payload in payloads)
+    columns = np.hstack([plane.reshape(record.itemsize, -1) for plane in planes])
+    return np.stack(columns, axis=1).view(record).ravel()
+
+
+def _narrowest(array: np.ndarray) -> np.dtype:
     if array.min(initial=0) < 0:
-        return array.astype(np.int64)
-    return array.astype(np.min_scalar_type(int(array.max(initial=0))))
+        return np.dtype(np.int64)
+    return np.min_scalar_type(int(array.max(initial=0)))
