@@ -151,8 +151,10 @@ def _sample(
         above = work.keep(relay(reseat, words, only(below, TABLES)))
         parent, weights = _Parent(*tallies(above, 3)), [only(above, WEIGHTS)]
         if sweep > sampler.burn_in:
-            yield only(below, PAIR_SEATING), only(above, WORD_SEATING), parent
-        spent = [] if sweep > sampler.burn_in else [below, above]
+            kept = work.keep(only(below.union(above), PAIR_SEATING, WORD_SEATING))
+            yield only(kept, PAIR_SEATING), only(kept, WORD_SEATING), parent
+        spent = [below, above]
+    work.release(*spent)
 
 
 def _add_singles(shard: int, inbox: pa.Table) -> Iterator[Columns]:
