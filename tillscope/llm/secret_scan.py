@@ -8,7 +8,7 @@ Two parts complement each other if their roles differ and one of them is a secre
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from operator import or_
@@ -32,13 +32,20 @@ REACH = 200
 _PART = ("start", "order", "end", "match_start", "kind", "role")
 
 
+# A test of a text that is much cheaper than a search.
+Clue = Callable[[Column], Column]
+
+
+def holds(*signs: str) -> Clue:
+    return lambda text: _any(text.contains(sign) for sign in signs)
+
+
 @dataclass(frozen=True)
 class Rule:
     """One kind of part. Its span is the only capturing group of ``pattern``, which must end it.
 
     Matches are leftmost and do not overlap; those with a span under ``min_length`` are then
-    dropped. If there are ``clues``, every match holds one of them, so texts without any are not
-    searched.
+    dropped. Only texts with the ``clue`` are searched, so every text with a match must have it.
     """
 
     kind: str
@@ -46,22 +53,24 @@ class Rule:
     pattern: str
     weak: bool = False
     min_length: int = 1
-    clues: tuple[str, ...] = ()
+    clue: Clue = F.isnotnull
 
     @property
     def vouches(self) -> bool:
         """Whether such a part complements a neighbour of any other role."""
         return self.role == SECRET or not self.weak
 
-    def occurs_in(self, text: Column) -> Column:
-        found = text.rlike(self.pattern)
-        return _any(text.contains(clue) for clue in self.clues) & found if self.clues else found
-
 
 _IS = r"""["']?\x20*[:=]\x20*["']?"""
-_SIGNS = (":", "=")
 _BASE64 = "[A-Za-z0-9+/]"
 _URL_USER, _URL_PASSWORD = r"[^\s:/@]{1,64}", r"[^\s/@]{1,128}"
+_has_sign, _has_url = holds(":", "="), holds("://")
+
+
+def _has_long_run(text: Column) -> Column:
+    """Whether 24 base64 characters stand in a row. Anchored, this reads each character once."""
+    return text.rlike(rf"\A(?:{_BASE64}{{0,23}}+[^A-Za-z0-9+/])*+{_BASE64}{{24}}")
+
 
 RULES = (
     Rule(
@@ -69,17 +78,17 @@ RULES = (
         SECRET,
         rf"(?i:password|passwd|secret|token|api_?key){_IS}([A-Za-z0-9+/_.=-]+)",
         min_length=6,
-        clues=_SIGNS,
+        clue=_has_sign,
     ),
-    Rule("access", IDENTIFIER, r"(AKIA[A-Z0-9]{16,})", clues=("AKIA",)),
-    Rule("hex", SECRET, r"([0-9a-f]{24,})"),
+    Rule("access", IDENTIFIER, r"(AKIA[A-Z0-9]{16,})", clue=holds("AKIA")),
+    Rule("hex", SECRET, r"([0-9a-f]{24,})", clue=_has_long_run),
     Rule(
         "login",
         IDENTIFIER,
         rf"(?<![A-Za-z])(?i:user(?:_?name|[_ ]?id)?|login|uid|client_?id|account_?name){_IS}"
         rf"(?!{_BASE64}{{32}})([\w.@-]{{2,}})",
         weak=True,
-        clues=_SIGNS,
+        clue=_has_sign,
     ),
     Rule(
         "passphrase",
@@ -87,7 +96,7 @@ RULES = (
         rf"(?<![A-Za-z])(?i:pass(?:word|wd|phrase)?|pwd|(?:secret|account|private)_?key){_IS}"
         r"""(?![\[<{$*%])([^\s"',;]{3,})""",
         weak=True,
-        clues=_SIGNS,
+        clue=_has_sign,
     ),
     Rule(
         "opaque",
@@ -95,9 +104,10 @@ RULES = (
         rf"(?<![\w+/.-])(?={_BASE64}{{32}})(?={_BASE64}*[a-z])(?={_BASE64}*[A-Z])"
         rf"(?={_BASE64}*[0-9])({_BASE64}+={{0,2}})",
         weak=True,
+        clue=_has_long_run,
     ),
-    Rule("url_user", IDENTIFIER, rf"://({_URL_USER})(?=:{_URL_PASSWORD}@)", True, clues=("://",)),
-    Rule("url_password", SECRET, rf"://{_URL_USER}:({_URL_PASSWORD})(?=@)", True, clues=("://",)),
+    Rule("url_user", IDENTIFIER, rf"://({_URL_USER})(?=:{_URL_PASSWORD}@)", True, clue=_has_url),
+    Rule("url_password", SECRET, rf"://{_URL_USER}:({_URL_PASSWORD})(?=@)", True, clue=_has_url),
     Rule(
         "host",
         ENDPOINT,
@@ -105,7 +115,7 @@ RULES = (
         rf"|(?<![A-Za-z])(?i:host(?:name)?|server|endpoint){_IS}(?![\w+:]{{1,32}}://))"
         r"([A-Za-z0-9][A-Za-z0-9.-]*[A-Za-z0-9](?::[0-9]+)?)",
         weak=True,
-        clues=_SIGNS,
+        clue=_has_sign,
     ),
 )
 
@@ -124,7 +134,7 @@ def scan_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES, reach: int = RE
         raise ValueError("the reach must be at least one character")
     rows = docs.select(corpus.whole_row())
     text = F.coalesce(F.col(f"{corpus.ROW}.text"), F.lit(""))
-    suspect = _any(rule.occurs_in(text) for rule in rules if rule.vouches)
+    suspect = _matches_any([rule for rule in rules if rule.vouches], text)
     suspects = materialize(rows.where(suspect).withColumn("doc", F.monotonically_increasing_id()))
     with Checkpoints() as work:
         parts = work.keep(_parts(suspects.select("doc", text.alias("text")), rules))
@@ -207,7 +217,7 @@ def _matches(rule: Rule, order: int) -> Column:
             ),
         )
 
-    return F.when(rule.occurs_in(text), F.transform(found, describe)).otherwise(F.array())
+    return F.when(_matches_any([rule], text), F.transform(found, describe)).otherwise(F.array())
 
 
 def _link(parts: DataFrame, reach: int) -> DataFrame:
@@ -248,5 +258,12 @@ def _link(parts: DataFrame, reach: int) -> DataFrame:
     return reported.groupBy("doc").agg(in_order.cast(FINDINGS).alias("findings"))
 
 
+def _matches_any(rules: Sequence[Rule], text: Column) -> Column:
+    return _any(
+        clue(text) & _any(text.rlike(rule.pattern) for rule in rules if rule.clue is clue)
+        for clue in dict.fromkeys(rule.clue for rule in rules)
+    )
+
+
 def _any(conditions: Iterable[Column]) -> Column:
     return reduce(or_, conditions, F.lit(False))
