@@ -65,6 +65,14 @@ def test_a_third_of_near_copies_is_counted_exactly_in_small_blocks(spark, cluste
     assert_rows(marked, brute_force(vectors))
 
 
+def test_long_lists_are_compared_whole(spark):
+    rng = np.random.default_rng(1)
+    originals = unit(rng.normal(size=(1300, 8)))
+    vectors = np.vstack([originals, at_cosine(originals, rng.uniform(0.9, 1, 1300), rng)])
+    rows = embeddings(spark, list(enumerate(vectors)))
+    assert_rows(mark_similar_vectors(rows, PivotIndex(max_pivots=3)), brute_force(vectors))
+
+
 def test_odd_vectors_link_with_nothing_and_odd_ids_like_any_other(spark):
     nan, inf = float("nan"), float("inf")
     unusable = [None, [], [0.0, -0.0], [1.0, None], [nan, 1.0], [inf, 1.0], [0.0, 0.0], None]

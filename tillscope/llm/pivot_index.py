@@ -35,7 +35,7 @@ class PivotIndex:
     lists: int = 5
     min_shared: int = 4
     max_pivots: int = 16_384
-    block_size: int = 1024
+    block_size: int = 16_384
 
     def __post_init__(self) -> None:
         if not 0 < self.threshold < 1:

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial
+from itertools import combinations_with_replacement, product
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +27,12 @@ from tillscope.storage.scratch import Checkpoints
 # Two hashes, which together tell distinct vectors apart.
 _KEY = ("draw", "check")
 
-_ROWS_AGAINST_PROBES = 1000
+# Bounds a block of long vectors, and how many of a block's rows are compared in one matrix.
+_BLOCK_VALUES = 1 << 23
+_ROWS_AT_ONCE = 1024
+
+# A smaller block would cost more to hand to Python than to compare.
+_SMALLEST_DENSE_BLOCK = 128
 
 
 def mark_similar_vectors(embeddings: DataFrame, index: PivotIndex = PivotIndex()) -> DataFrame:
@@ -44,15 +50,7 @@ def mark_similar_vectors(embeddings: DataFrame, index: PivotIndex = PivotIndex()
     usable = rows.where(_is_usable())
     with Checkpoints() as work:
         described = _describe(usable, index, work)
-        compared = work.keep(
-            map_groups(
-                _tiles(described, index),
-                ["pivot", "first", "second", "length"],
-                partial(_compare, index),
-                "node long, root long, links long",
-            )
-        )
-        found = compared.unionByName(_ball_links(described))
+        found = work.keep(_comparisons(described, index)).unionByName(_ball_links(described))
         counted = (
             described.select("node", "first_id", "copies", *_KEY)
             .join(found.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
@@ -82,8 +80,8 @@ def estimate_recall(
 
     def count(batches: Batches) -> Iterator[Columns]:
         for batch in batches:
-            for start in range(0, batch.num_rows, _ROWS_AGAINST_PROBES):
-                for length, rows in _by_length(batch["vector"].slice(start, _ROWS_AGAINST_PROBES)):
+            for start in range(0, batch.num_rows, _ROWS_AT_ONCE):
+                for length, rows in _by_length(batch["vector"].slice(start, _ROWS_AT_ONCE)):
                     if length in shared.value:
                         yield ([np.count_nonzero(rows @ shared.value[length].T >= threshold)],)
 
@@ -140,31 +138,49 @@ def _describe(usable: DataFrame, index: PivotIndex, work: Checkpoints) -> DataFr
     return described
 
 
-def _tiles(described: DataFrame, index: PivotIndex) -> DataFrame:
-    """Each vector once for every pair of blocks, ``first`` and ``second``, that it is compared in.
+def _comparisons(described: DataFrame, index: PivotIndex) -> DataFrame:
+    postings = described.withColumn("pivot", F.explode(F.slice("pivots", 1, index.lists)))
+    return map_groups(
+        _tiles(postings, _layouts(postings, index.block_size)),
+        ["pivot", "first", "second", "length"],
+        partial(_compare, index),
+        "node long, root long, links long",
+    )
 
-    The largest ball of a list gets blocks of its own if it fills one. They come after the ``loose``
-    blocks, and meet those but not each other.
+
+def _layouts(postings: DataFrame, block_size: int) -> DataFrame:
+    """For each list: its ``loose`` blocks, and ``dense`` ones if a ball crowds it.
+
+    Dense blocks meet the loose ones but not each other. They are about as large, so a crowd
+    of near copies is spread over tasks as evenly as the vectors around it.
     """
-    postings = described.withColumn("pivot", F.explode(F.slice("pivots", 1, index.lists)))
-    is_large = (F.col("ball") != NO_BALL) & (F.col("count") > index.block_size)
-    in_ball = F.zeroifnull("largest.count")
-    layouts = (
+    ball = F.when(F.col("ball") != NO_BALL, F.struct("count", "ball"))
+    room = F.least(F.lit(block_size), F.ceil(_BLOCK_VALUES / F.max("length")))
+    is_crowd = F.max(ball)["count"] > F.least(F.sum("count") / 2, room)
+    lists = (
         postings.groupBy("pivot", "ball")
-        .count()
+        .agg(F.count("*").alias("count"), F.max(F.size("vector")).alias("length"))
         .groupBy("pivot")
         .agg(
             F.sum("count").alias("count"),
-            F.max(F.when(is_large, F.struct("count", "ball"))).alias("largest"),
+            F.when(is_crowd, F.max(ball)).alias("crowd"),
+            room.alias("room"),
         )
-        .select(
-            "pivot",
-            F.col("largest.ball").alias("dense_ball"),
-            F.ceil(in_ball / index.block_size).alias("dense"),
-            F.ceil((F.col("count") - in_ball) / index.block_size).alias("loose"),
-        )
-        .where(F.col("loose") > 0)
     )
+    inside = F.zeroifnull("crowd.count")
+    outside = F.col("count") - inside
+    loose = F.ceil(outside / F.col("room"))
+    smallest = F.least("room", F.lit(_SMALLEST_DENSE_BLOCK))
+    return lists.where(outside > 0).select(
+        "pivot",
+        F.col("crowd.ball").alias("dense_ball"),
+        loose.alias("loose"),
+        F.ceil(inside / F.greatest(outside / loose, smallest)).alias("dense"),
+    )
+
+
+def _tiles(postings: DataFrame, layouts: DataFrame) -> DataFrame:
+    """Each posting once for every pair of blocks, ``first`` and ``second``, that it belongs to."""
     loose, dense, is_dense = F.col("loose"), F.col("dense"), F.col("ball") == F.col("dense_ball")
     block = F.when(is_dense, loose + F.pmod("check", dense)).otherwise(F.pmod("check", loose))
     partners = F.when(is_dense, loose).otherwise(loose + dense)
@@ -186,16 +202,19 @@ def _compare(index: PivotIndex, tile: pa.Table) -> Iterator[Columns]:
     """For each vector with links in the tile: the rows that they reach, and its local root."""
     pivot, first, second = (tile[name][0].as_py() for name in ("pivot", "first", "second"))
     nodes, copies, blocks = (tile[name].to_numpy() for name in ("node", "copies", "block"))
-    left, right = np.flatnonzero(blocks == first), np.flatnonzero(blocks == second)
-    if len(nodes) == 1 or not len(left) or not len(right):
-        return
-    linked = index.linked(tile.take(left), tile.take(right), pivot)
-    rows, columns = np.nonzero(np.triu(linked, 1) if first == second else linked)
-    a, b = left[rows], right[columns]
+    left, right = (
+        [rows[start : start + _ROWS_AT_ONCE] for start in range(0, len(rows), _ROWS_AT_ONCE)]
+        for rows in (np.flatnonzero(blocks == first), np.flatnonzero(blocks == second))
+    )
     links, roots = np.zeros_like(copies), np.arange(len(nodes))
-    np.add.at(links, a, copies[b])
-    np.add.at(links, b, copies[a])
-    unite(roots, a, b)
+    parts = combinations_with_replacement(left, 2) if first == second else product(left, right)
+    for ours, theirs in parts:
+        linked = index.linked(tile.take(ours), tile.take(theirs), pivot)
+        rows, columns = np.nonzero(np.triu(linked, 1) if ours is theirs else linked)
+        a, b = ours[rows], theirs[columns]
+        np.add.at(links, a, copies[b])
+        np.add.at(links, b, copies[a])
+        unite(roots, a, b)
     yield nodes[links > 0], nodes[roots[links > 0]], links[links > 0]
 
 
