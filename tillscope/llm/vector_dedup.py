@@ -9,7 +9,7 @@ the work for a huge group of near copies in proportion to its size.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 from itertools import combinations_with_replacement, product
 
 import numpy as np
@@ -50,7 +50,8 @@ def mark_similar_vectors(embeddings: DataFrame, index: PivotIndex = PivotIndex()
     usable = rows.where(_is_usable())
     with Checkpoints() as work:
         described = _describe(usable, index, work)
-        found = work.keep(_comparisons(described, index)).unionByName(_ball_links(described))
+        compared = [work.keep(wave) for wave in _comparisons(described, index, work)]
+        found = reduce(DataFrame.unionByName, compared, _ball_links(described))
         counted = (
             described.select("node", "first_id", "copies", *_KEY)
             .join(found.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
@@ -138,14 +139,18 @@ def _describe(usable: DataFrame, index: PivotIndex, work: Checkpoints) -> DataFr
     return described
 
 
-def _comparisons(described: DataFrame, index: PivotIndex) -> DataFrame:
+def _comparisons(described: DataFrame, index: PivotIndex, work: Checkpoints) -> Iterator[DataFrame]:
+    """What the lists find, in waves that each shuffle a vector about twice, to spare the disks."""
     postings = described.withColumn("pivot", F.explode(F.slice("pivots", 1, index.lists)))
-    return map_groups(
-        _tiles(postings, _layouts(postings, index.block_size)),
-        ["pivot", "first", "second", "length"],
-        partial(_compare, index),
-        "node long, root long, links long",
-    )
+    layouts = work.keep(_layouts(postings, index.block_size))
+    waves = (index.lists + 1) // 2
+    for wave in range(waves):
+        yield map_groups(
+            _tiles(postings, layouts.where(F.col("pivot") % waves == wave)),
+            ["pivot", "first", "second", "length"],
+            partial(_compare, index),
+            "node long, root long, links long",
+        )
 
 
 def _layouts(postings: DataFrame, block_size: int) -> DataFrame:
