@@ -120,11 +120,13 @@ class PieceModel:
 
     def split(self, text: str) -> list[str]:
         """The same as :meth:`merge` for a text that is not empty, by backtracking."""
-        # Matches in the reversed text come by their end and then longest first.
-        longest = dict(reversed(list(self._reversed_pieces.iter(text[::-1]))))
-        compatible, shorter, last = self._compatible, self._shorter, len(text) - 1
+        longest = list(text)
+        # Matches come by their end, so of those with one start the longest is the last.
+        for last, piece in self._automaton.iter(text):
+            longest[last + 1 - len(piece)] = piece
+        compatible, shorter = self._compatible, self._shorter
         failed = bytearray(len(text) // 8 + 1)
-        pieces, at, piece = [], 0, longest.get(last) or text[0]
+        pieces, at, piece = [], 0, longest[0]
         while True:
             end = at + len(piece)
             if failed[end >> 3] >> (end & 7) & 1 or (pieces and not compatible(pieces[-1], piece)):
@@ -135,9 +137,9 @@ class PieceModel:
                 piece = shorter[piece]
             else:
                 pieces.append(piece)
-                if end > last:
+                if end == len(text):
                     return pieces
-                at, piece = end, longest.get(last - end) or text[end]
+                at, piece = end, longest[end]
 
     def _encode_words(self, words: list[str]) -> pa.LargeListArray:
         encoded = []
@@ -162,11 +164,11 @@ class PieceModel:
         return lru_cache(_REMEMBERED_PAIRS)(lambda a, b: self.merge(a + b) == [a, b])
 
     @cached_property
-    def _reversed_pieces(self) -> ahocorasick.Automaton:
+    def _automaton(self) -> ahocorasick.Automaton:
         automaton = ahocorasick.Automaton()
         for piece in self._shorter:
             if len(piece) > 1:
-                automaton.add_word(piece[::-1], piece)
+                automaton.add_word(piece, piece)
         automaton.make_automaton()
         return automaton
 
