@@ -98,6 +98,16 @@ def test_a_text_full_of_parts_and_a_huge_part_are_scanned_whole(spark):
     assert huge == [("hex", 0, 1_000_000)]
 
 
+def test_overlapping_findings_share_a_mask_and_many_are_masked_in_linear_time(spark):
+    cases = {
+        f"🙂{HEX}apikey=ab.{ACCESS}.{HEX}.cd é": "🙂#pikey=# é",
+        f"-{ACCESS}{HEX[10:]}{HEX}": "-##",
+        "é token=abcdef12 " * 50_000: "é token=# " * 50_000,
+    }
+    redacted = redact_secrets(documents(spark, list(enumerate(cases))), "#")
+    assert_rows(redacted.select("doc_id", "text"), enumerate(cases.values()))
+
+
 def test_odd_rows_keep_their_columns_and_each_get_their_own_findings(spark):
     text = f'é token = "{HEX}" and {ACCESS}.'
     leaking = [(8, text), (8, text), (None, text)]

@@ -23,13 +23,13 @@ IDENTIFIER, SECRET, ENDPOINT = "identifier", "secret", "endpoint"
 
 FINDINGS = (
     "array<struct<start long, end long, match_start long, kind string, role string, "
-    "partners array<string>>>"
+    "start_byte long, end_byte long, partners array<string>>>"
 )
 
 # The most characters that may lie between two linked parts.
 REACH = 200
 
-_PART = ("start", "order", "end", "match_start", "kind", "role")
+_PART = ("start", "order", "end", "match_start", "kind", "role", "start_byte", "end_byte")
 
 
 # A test of a text that is much cheaper than a search.
@@ -125,10 +125,11 @@ _SCOPE_END = Rule("scope_end", "scope", r"(\n)(?=[ \t\r]*+(?:\n|\[[\w .-]++\][ \
 def scan_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES, reach: int = REACH) -> DataFrame:
     """Add ``findings`` to every row: its reported parts by start, then in the order of ``rules``.
 
-    A finding has ``start`` and exclusive ``end`` in code points, and a ``match_start`` that takes
-    in what announces it, such as ``token =``. It also has its rule's ``kind`` and ``role``, and as
-    ``partners`` the roles of the complementary parts within ``reach``. A null or empty text has
-    none, and repeated rows each get their own. Texts with nothing to report are not shuffled.
+    A finding has ``start`` and exclusive ``end`` in code points, the same in bytes, and a
+    ``match_start`` that takes in what announces it, such as ``token =``. It also has its rule's
+    ``kind`` and ``role``, and as ``partners`` the roles of the complementary parts within
+    ``reach``. A null or empty text has none, and repeated rows each get their own. Texts with
+    nothing to report are not shuffled.
     """
     if reach < 1:
         raise ValueError("the reach must be at least one character")
@@ -155,18 +156,15 @@ def redact_secrets(
     scanned = scan_secrets(docs.select(corpus.whole_row(), "text"), rules, reach)
     text = F.col("text")
 
-    def cover(done: Column, finding: Column) -> Column:
-        before = text.substr(done.end + 1, finding.start - done.end)
-        grown = F.when(finding.start >= done.end, F.concat(done.text, before, F.lit(mask)))
-        end = F.greatest(done.end, finding.end)
-        return F.struct(grown.otherwise(done.text).alias("text"), end.alias("end"))
-
-    redacted = F.aggregate(
-        "findings",
-        F.struct(F.lit("").alias("text"), F.lit(0).cast("long").alias("end")),
-        cover,
-        lambda done: F.concat(done.text, F.substr(text, done.end + 1)),
-    )
+    def with_masks(content: Column) -> Column:
+        # Once as many findings have ended as have begun, the text is in the clear until the next.
+        ends = F.array_prepend(F.sort_array("findings.end_byte"), 0)
+        starts = F.array_append("findings.start_byte", F.length(content))
+        clear = F.zip_with(ends, starts, lambda a, b: F.when(a <= b, content.substr(a + 1, b - a)))
+        return F.array_join(clear.cast("array<string>"), mask)
+
+    # As the argument of a lambda, the text is copied once rather than once for each finding.
+    redacted = F.transform(F.array(text.cast("binary")), with_masks)[0]
     return corpus.unpack(scanned, text=F.when(F.size("findings") > 0, redacted).otherwise(text))
 
 
@@ -183,7 +181,9 @@ def _parts(suspects: DataFrame, rules: Sequence[Rule]) -> DataFrame:
         matches.select("doc", "pos", "col.*")
         .repartition("doc")
         .withColumn("end", F.sum("advance").over(same_rule))
+        .withColumn("end_byte", F.sum("advance_bytes").over(same_rule))
         .where(F.col("length") >= F.col("min_length"))
+        .withColumn("start_byte", F.col("end_byte") - F.col("length_bytes"))
         .withColumn("start", F.col("end") - F.col("length"))
         .withColumn("scope", F.count_if(ends_scope).over(same_text))
         .withColumn("restates", F.col("weak") & (F.col("order") > F.min("order").over(same_span)))
@@ -210,6 +210,7 @@ def _matches(rule: Rule, order: int) -> Column:
     def describe(match: Column) -> Column:
         return F.struct(
             *(F.length(match[name]).alias(name) for name in ("advance", "match_length", "length")),
+            *(F.octet_length(match[name]).alias(f"{name}_bytes") for name in ("advance", "length")),
             F.lit(order).alias("order"),
             *(
                 F.lit(getattr(rule, name)).alias(name)
