@@ -29,9 +29,10 @@ def model(spark, labelled):
     return fit_languages(documents(spark, labelled), sample_size=100)
 
 
-def test_ngrams_ignore_case_and_what_separates_words():
-    _, counts = count_ngrams("ab, 12 AB")
-    padded = " ab ab "
+@pytest.mark.parametrize("repeats", [1, 300_000])
+def test_ngrams_of_the_whole_text_ignore_case_and_what_separates_words(repeats):
+    _, counts = count_ngrams("ab, 12 ABC!" * repeats)
+    padded = " ab abc" * repeats + " "
     ngrams = Counter(padded[at : at + n] for n in (1, 2, 3) for at in range(len(padded) - n + 1))
     assert sorted(counts) == sorted(ngrams.values())
 

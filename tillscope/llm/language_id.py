@@ -24,7 +24,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillscope.llm import corpus
-from tillscope.llm.arrays import run_bounds
 from tillscope.llm.tasks import Batches, Columns, map_groups, map_partitions, map_values
 from tillscope.operators.ordering import top
 from tillscope.sources.literals import literal_rows
@@ -38,6 +37,7 @@ LONGEST_NGRAM = 3
 MAX_LANGUAGES = 256
 
 _SPACE = ord(" ")
+_CHARACTERS_AT_ONCE = 1 << 18
 _MIN_TEXTS_PER_CENTROID = 25
 _KMEANS_TURNS = 10
 
@@ -125,17 +125,11 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 def count_ngrams(text: str) -> tuple[np.ndarray, np.ndarray]:
     """The distinct features of a text and their counts. Any run of non-letters is one space."""
-    points = np.frombuffer(f" {text} ".encode("utf-32-le"), "<u4")
-    letters = _folded_letters().take(points)
-    blank = letters == _SPACE
-    letters = letters[np.append(True, ~(blank[1:] & blank[:-1]))]
-    hashes, features = np.zeros(len(letters) + 1, np.uint32), []
-    for shorter in range(LONGEST_NGRAM):
-        hashes = (hashes[:-1] + letters[shorter:]) * np.uint32(0x9E3779B1)
-        features.append(hashes >> 16)
-    features = np.sort(np.concatenate(features))
-    bounds = run_bounds(features)
-    return features[bounds[:-1]], bounds[1:] - bounds[:-1]
+    counted = [np.unique(features, return_counts=True) for features in _ngrams(f" {text} ")]
+    if len(counted) == 1:
+        return counted[0]
+    totals = sum(np.bincount(features, counts, FEATURES) for features, counts in counted)
+    return np.flatnonzero(totals), totals[totals > 0]
 
 
 def vectorise(text: str, idf: np.ndarray) -> Vector:
@@ -144,6 +138,22 @@ def vectorise(text: str, idf: np.ndarray) -> Vector:
     return Vector(features, weights / np.sqrt(weights @ weights))
 
 
+def _ngrams(text: str) -> Iterator[np.ndarray]:
+    """The feature of each n-gram, for one stretch of the text after the other."""
+    carried = np.zeros(0, np.uint32)
+    for start in range(0, len(text), _CHARACTERS_AT_ONCE):
+        points = np.frombuffer(text[start : start + _CHARACTERS_AT_ONCE].encode("utf-32-le"), "<u4")
+        letters = np.concatenate([carried, _folded_letters().take(points)])
+        blank = letters == _SPACE
+        letters = letters[np.append(True, ~(blank[1:] & blank[:-1]))]
+        hashes, features = np.zeros(len(letters) + 1, np.uint32), []
+        for shorter in range(LONGEST_NGRAM):
+            hashes = (hashes[:-1] + letters[shorter:]) * np.uint32(0x9E3779B1)
+            features.append(hashes[max(len(carried) - shorter, 0) :] >> 16)
+        yield np.concatenate(features)
+        carried = letters[-LONGEST_NGRAM:]
+
+
 @cache
 def _folded_letters() -> np.ndarray:
     """For each code point its lower case if it is a letter or a mark, and otherwise a space."""

@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial
-from itertools import combinations, pairwise, repeat
+from itertools import combinations, islice, pairwise, repeat
 
 import numpy as np
 import xxhash
@@ -41,6 +41,7 @@ BRANCH_LEAVES = 16_384
 
 _USUAL_TRIE_LEAVES = 64
 _LEAVES_AT_ONCE = 20_000
+_VOTES_AT_ONCE = np.iinfo(np.uint16).max
 _TRIE = ("mask", "prefix")
 _MEETING = (*_TRIE, "first", "second")
 
@@ -97,9 +98,12 @@ def group_fingerprints(
 def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
     """The SimHash of a UTF-8 text, as a signed 64-bit number."""
     words = text.lower().split()
-    runs = zip(*(words[skip:] for skip in range(min(shingle_words, len(words)))))
+    runs = zip(*(islice(words, skip, None) for skip in range(min(shingle_words, len(words)))))
     hashes = np.fromiter(map(xxhash.xxh64_intdigest, map(b" ".join, runs), repeat(SEED)), "<u8")
-    votes = np.unpackbits(hashes.view(np.uint8)).reshape(-1, BITS).sum(axis=0, dtype=np.uint32)
+    votes = np.zeros(BITS, np.int64)
+    for start in range(0, len(hashes), _VOTES_AT_ONCE):
+        bits = np.unpackbits(hashes[start : start + _VOTES_AT_ONCE].view(np.uint8))
+        votes += bits.reshape(-1, BITS).sum(axis=0, dtype=np.uint16)
     return int.from_bytes(np.packbits(votes > len(hashes) // 2).tobytes(), "little", signed=True)
 
 
