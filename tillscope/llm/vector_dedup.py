@@ -215,11 +215,11 @@ def _compare(index: PivotIndex, tile: pa.Table) -> Iterator[Columns]:
     parts = combinations_with_replacement(left, 2) if first == second else product(left, right)
     for ours, theirs in parts:
         linked = index.linked(tile.take(ours), tile.take(theirs), pivot)
-        rows, columns = np.nonzero(np.triu(linked, 1) if ours is theirs else linked)
-        a, b = ours[rows], theirs[columns]
-        np.add.at(links, a, copies[b])
-        np.add.at(links, b, copies[a])
-        unite(roots, a, b)
+        linked = np.triu(linked, 1) if ours is theirs else linked
+        links[ours] += np.einsum("ij,j->i", linked, copies[theirs])
+        links[theirs] += np.einsum("ij,i->j", linked, copies[ours])
+        rows, columns = np.nonzero(linked & (roots[ours, None] != roots[theirs]))
+        unite(roots, ours[rows], theirs[columns])
     yield nodes[links > 0], nodes[roots[links > 0]], links[links > 0]
 
 
