@@ -7,11 +7,14 @@ documents like any other, and an empty table passes through as an empty table.
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+from collections.abc import Sequence
 from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillscope.cli import SESSION_SETTINGS
 from tillscope.llm import corpus, queries
 from tillscope.llm.exact_dedup import drop_exact_copies
 from tillscope.llm.language_id import UNDETERMINED, fit_languages, identify_languages
@@ -67,11 +70,12 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Apply ``STAGES`` to the ``documents`` table in ``sf_dir`` and return the packed pieces.
 
     Each stage's result is written as Parquet to the shared folder and read again, so no stage is
-    ever computed twice. It is removed once the next is written; the last one stays to be read.
+    ever computed twice. It is removed once the next is written; the last one stays to be read, in
+    the new folder ``output`` if that is given.
     """
     docs = queries.read_documents(spark, sf_dir)
     *filters, (_, last) = STAGES
@@ -79,6 +83,19 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, stage in filters:
             with held.pop_all():
                 docs = held.enter_context(spooled(stage(spark, docs, sf_dir)))
-        result, folder = last(spark, docs, sf_dir), new_folder(spark, "sequences")
+        result, folder = last(spark, docs, sf_dir), output or new_folder(spark, "sequences")
         result.write.parquet(folder)
     return spark.read.schema(result.schema).parquet(folder)
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    parser = ArgumentParser(description="Turn a table of documents into packed token sequences.")
+    parser.add_argument("corpus", help="the folder that holds documents.parquet")
+    parser.add_argument("output", help="a new folder for the packed pieces")
+    args = parser.parse_args(argv)
+    spark = SparkSession.builder.appName("corpus").config(map=SESSION_SETTINGS).getOrCreate()
+    run(spark, args.corpus, args.output)
+
+
+if __name__ == "__main__":
+    main()
