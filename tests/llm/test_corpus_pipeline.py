@@ -5,7 +5,14 @@ import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from tests.llm.support import SYLLABLES, documents, odd_rows, prose, with_clashing_columns
+from tests.llm.support import (
+    SYLLABLES,
+    documents,
+    odd_rows,
+    prose,
+    sample_rows,
+    with_clashing_columns,
+)
 from tillscope.llm.word_cache import tokenizer_file
 from tillscope.storage.files import SharedPath
 from tillscope.storage.scratch import shared_folder
@@ -75,3 +82,10 @@ def test_odd_rows_and_columns_pass_through_every_stage(spark, clean, tmp_path):
 
 def test_an_empty_table_passes_through_every_stage(spark, tmp_path):
     assert not any(through_stages(spark, documents(spark, []), tmp_path).values())
+
+
+def test_the_command_line_writes_the_pieces_of_most_sample_documents(spark, small_dir, tmp_path):
+    corpus_pipeline.main([small_dir, str(tmp_path / "pieces")])
+    packed = spark.read.parquet(str(tmp_path / "pieces")).select("doc_id").distinct().count()
+    distinct_texts = len({text for _, text in sample_rows(small_dir)})
+    assert 0.9 * distinct_texts < packed <= distinct_texts
