@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from contextlib import suppress
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -87,5 +90,7 @@ def _twin(spark: SparkSession) -> SparkSession:
     """
     twin = spark.newSession()
     for name, value in spark.conf.getAll.items() - twin.conf.getAll.items():
-        twin.conf.set(name, value)
+        # Settings of the whole application are refused, and hold for every session anyway.
+        with suppress(AnalysisException):
+            twin.conf.set(name, value)
     return twin
