@@ -31,7 +31,6 @@ REACH = 200
 
 _PART = ("start", "order", "end", "match_start", "kind", "role", "start_byte", "end_byte")
 
-
 # A test of a text that is much cheaper than a search.
 Clue = Callable[[Column], Column]
 
