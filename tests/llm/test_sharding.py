@@ -3,6 +3,7 @@ import zlib
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.support import documents, odd_rows, prose, sample_rows, with_clashing_columns
 from tests.support import assert_rows, final_plan
@@ -31,6 +32,18 @@ def test_shards_meet_the_tolerance_although_a_third_of_the_rows_are_copies(spark
     assert list(sizes.values()) == pytest.approx([sum(sizes.values()) / 7] * 7, rel=0.004)
 
 
+@pytest.mark.parametrize("ids", [[None], [5], [None, 5, 6, 7]])
+def test_rows_that_are_repeated_whole_are_spread_over_shards_and_tasks(spark, ids):
+    repeated = [(doc_id, prose(0, 25)) for doc_id in ids] * (2000 // len(ids))
+    rows = [*repeated, *((n, prose(n, n % 50)) for n in range(10, 4010))]
+    sharded = shard_documents(documents(spark, rows), 7, 0.003, range_bytes=30_000)
+    sizes = list(shard_sizes(sharded).values())
+    assert sizes == pytest.approx([sum(sizes) / 7] * 7, rel=0.006)
+    assert_rows(sharded.select("doc_id", "text"), rows)
+    tasks = sharded.groupBy(F.spark_partition_id()).agg(F.sum("size").alias("size"))
+    assert max(task.size for task in tasks.collect()) < 1.5 * 30_000
+
+
 def test_copies_stay_together_where_the_tolerance_allows(spark):
     docs = documents(spark, [(n, prose(n % 1000, 10)) for n in range(3000)])
     assert shard_documents(docs, 4, 0.01).select("text", "shard").distinct().count() == 1000

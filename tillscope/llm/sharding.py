@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from tillscope.llm import corpus
-from tillscope.storage.scratch import Checkpoints
+from tillscope.storage.scratch import Checkpoints, materialize
 
 # A shard is sorted as several ranges, one per task. With the two settings below, this bounds the
 # histogram that a pass collects to about six rows per range.
@@ -34,10 +34,14 @@ _COPY_BITS = 22
 
 
 class Border(NamedTuple):
-    """The first key of a range, and how many rows have a smaller one."""
+    """The first key of a range, and how many rows have a smaller one.
+
+    If it misses its tolerance because several rows have one key, it is ``blocked_by`` that key.
+    """
 
     key: int
     rows_below: int
+    blocked_by: int | None = None
 
 
 def shard_documents(
@@ -49,9 +53,9 @@ def shard_documents(
     sorted by a hash of the text, which shuffles the corpus alike however it is partitioned.
 
     Each border lies within ``tolerance`` of a shard's size from its ideal place. Equal texts are
-    neighbours, and are parted only where that needs it. Rows with the same id and text are never
-    parted; if they or a long text are in the way, the border goes to their nearer end, and with
-    very few rows a shard can stay empty. A task sorts about ``range_bytes``.
+    neighbours, and are parted only where that needs it: by their ids, or if these are equal or null
+    too, by where they were read. If one long text is in the way, the border goes to its nearer end,
+    and with very few rows a shard can stay empty. A task sorts about ``range_bytes``.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")
@@ -60,6 +64,10 @@ def shard_documents(
     )
     with Checkpoints() as work:
         borders = find_borders(work.keep(keyed.drop(corpus.ROW)), shards, tolerance, range_bytes)
+        if tied := {border.blocked_by for border in borders} - {None}:
+            keyed = _break_ties(keyed, tied)
+            keys = work.keep(keyed.drop(corpus.ROW))
+            borders = find_borders(keys, shards, tolerance, range_bytes)
 
     ranges = len(borders) + 1
     per_shard = ranges // shards
@@ -106,9 +114,11 @@ def find_borders(keys: DataFrame, shards: int, tolerance: float, range_bytes: in
             slack = _RANGE_TOLERANCE / ranges if number % per_shard else tolerance / shards
             at = bisect_right(sizes, ideal) - 1
             nearest = at if ideal - sizes[at] <= sizes[at + 1] - ideal else at + 1
-            borders.append(Border(edges[nearest], rows[nearest]))
+            cell, is_off = cells[at], abs(sizes[nearest] - ideal) > slack * total
+            blocked_by = cell.low if is_off and cell.low == cell.high and cell.rows > 1 else None
+            borders.append(Border(edges[nearest], rows[nearest], blocked_by))
             probes.update(edges[at : at + 2])
-            if abs(sizes[nearest] - ideal) > slack * total and cells[at].low < cells[at].high:
+            if is_off and cell.low < cell.high:
                 too_coarse[at] += 1
         if not too_coarse:
             return borders
@@ -119,6 +129,17 @@ def find_borders(keys: DataFrame, shards: int, tolerance: float, range_bytes: in
         cells = _histogram(keys, sorted(probes))
 
 
+def _break_ties(keyed: DataFrame, tied: set[int]) -> DataFrame:
+    """Give the copies of the texts behind the ``tied`` keys new low bits, by where they were read.
+
+    Only these rows are checkpointed, so that a task that is run again sees the same keys.
+    """
+    text = F.shiftright("key", _COPY_BITS)
+    is_tied = text.isin([key >> _COPY_BITS for key in tied])
+    parted = keyed.where(is_tied).withColumn("key", _key(text, F.monotonically_increasing_id()))
+    return keyed.where(~is_tied).union(materialize(parted))
+
+
 def _histogram(keys: DataFrame, probes: Sequence[int]) -> list[Row]:
     """The key range, rows and size of each cell between ``probes`` that has rows, in key order."""
     cells = keys.groupBy(_cell_of("key", probes).alias("cell")).agg(
@@ -149,5 +170,8 @@ def _longs(values: Sequence[int]) -> Column:
 
 def _sort_key() -> Column:
     text = F.shiftrightunsigned(F.xxhash64(corpus.whole_text()), _COPY_BITS + 2)
-    copy = F.shiftrightunsigned(F.xxhash64(corpus.doc_id()), 64 - _COPY_BITS)
-    return F.shiftleft(text, _COPY_BITS) + copy
+    return _key(text, corpus.doc_id())
+
+
+def _key(text: Column, copy: Column) -> Column:
+    return F.shiftleft(text, _COPY_BITS) + F.shiftrightunsigned(F.xxhash64(copy), 64 - _COPY_BITS)
