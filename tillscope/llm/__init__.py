@@ -4,6 +4,8 @@ Unless an operator says otherwise, it takes a frame with a whole-number ``doc_id
 and treats odd rows alike:
 
 * A null text counts as empty. Texts of any length are processed whole.
+* Bytes that are not valid UTF-8 are read as U+FFFD where characters matter: by the tokenizers, the
+  language identifier and the secret scan. All other operators take the bytes as they are.
 * Every row is a document of its own, also if its ``doc_id`` is null or occurs again.
 * An empty table gives an empty result with the usual columns.
 * Other columns never affect a result, whatever they are called. Operators that return their input

@@ -37,6 +37,11 @@ def whole_text() -> Column:
     return F.coalesce(F.col("text"), F.lit("")).alias("text")
 
 
+def readable_text() -> Column:
+    """The whole text, with U+FFFD for each stretch of bytes that is no UTF-8 character."""
+    return F.make_valid_utf8(whole_text()).alias("text")
+
+
 def text_size() -> Column:
     """The UTF-8 bytes of the text, plus one for the mark that ends it."""
     return F.octet_length(whole_text()).cast("long") + 1

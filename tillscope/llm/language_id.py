@@ -89,7 +89,7 @@ def fit_languages(
     cosine is under ``closeness`` times the mean for labelled texts of its language and size.
     """
     labelled = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).select(
-        F.col("lang").cast("string").alias("lang"), corpus.whole_text()
+        F.col("lang").cast("string").alias("lang"), corpus.readable_text()
     )
     likely = _likely_sampled(labelled, sample_size)
     idf = _inverse_frequencies(labelled)
@@ -118,7 +118,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     verdict = map_values(
         docs.sparkSession, predict, "lang_pred string, score double, rejected boolean"
     )
-    judged = docs.select(corpus.whole_row(), verdict(corpus.whole_text()).alias("verdict"))
+    judged = docs.select(corpus.whole_row(), verdict(corpus.readable_text()).alias("verdict"))
     outputs = {name: F.col("verdict")[name] for name in ("lang_pred", "score", "rejected")}
     return corpus.unpack(judged, **outputs)
 

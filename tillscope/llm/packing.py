@@ -61,7 +61,7 @@ def pack_documents(
 
     # Tickets part even rows that are repeated whole. The sort gives a rerun task the same ones.
     ticketed = (
-        docs.select(corpus.doc_id(), corpus.whole_text())
+        docs.select(corpus.doc_id(), corpus.readable_text())
         .sortWithinPartitions("doc_id", "text")
         .withColumn("ticket", F.monotonically_increasing_id())
     )

@@ -128,7 +128,7 @@ def scan_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES, reach: int = RE
     ``match_start`` that takes in what announces it, such as ``token =``. It also has its rule's
     ``kind`` and ``role``, and as ``partners`` the roles of the complementary parts within
     ``reach``. A null or empty text has none, and repeated rows each get their own. Texts with
-    nothing to report are not shuffled.
+    nothing to report are not shuffled. Places count U+FFFD where a text is not valid UTF-8.
     """
     if reach < 1:
         raise ValueError("the reach must be at least one character")
@@ -137,7 +137,8 @@ def scan_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES, reach: int = RE
     suspect = _matches_any([rule for rule in rules if rule.vouches], text)
     suspects = materialize(rows.where(suspect).withColumn("doc", F.monotonically_increasing_id()))
     with Checkpoints() as work:
-        parts = work.keep(_parts(suspects.select("doc", text.alias("text")), rules))
+        texts = suspects.select("doc", F.make_valid_utf8(text).alias("text"))
+        parts = work.keep(_parts(texts, rules))
         findings = materialize(_link(parts, reach))
     scanned = suspects.join(findings, "doc", "left").unionByName(
         rows.where(~suspect), allowMissingColumns=True
@@ -150,7 +151,8 @@ def redact_secrets(
 ) -> DataFrame:
     """The same rows and columns, with one ``mask`` for each stretch of text that findings cover.
 
-    Texts without findings, null ones too, stay as they are.
+    Texts without findings, null ones too, stay as they are. In the others, bytes that are not valid
+    UTF-8 become U+FFFD.
     """
     scanned = scan_secrets(docs.select(corpus.whole_row(), "text"), rules, reach)
     text = F.col("text")
@@ -163,7 +165,7 @@ def redact_secrets(
         return F.array_join(clear.cast("array<string>"), mask)
 
     # As the argument of a lambda, the text is copied once rather than once for each finding.
-    redacted = F.transform(F.array(text.cast("binary")), with_masks)[0]
+    redacted = F.transform(F.array(corpus.readable_text().cast("binary")), with_masks)[0]
     return corpus.unpack(scanned, text=F.when(F.size("findings") > 0, redacted).otherwise(text))
 
 

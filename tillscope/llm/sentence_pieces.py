@@ -29,7 +29,7 @@ def encode_texts(docs: DataFrame, model_path: str) -> DataFrame:
         for rows in portions(batches, "text", PORTION_BYTES):
             yield rows["doc_id"], model.value.encode(rows["text"])
 
-    return map_partitions(docs.select(corpus.doc_id(), corpus.whole_text()), encode, _ENCODED)
+    return map_partitions(docs.select(corpus.doc_id(), corpus.readable_text()), encode, _ENCODED)
 
 
 def decode_ids(encoded: DataFrame, model_path: str) -> DataFrame:
@@ -62,7 +62,7 @@ def round_trip(docs: DataFrame, model_path: str) -> DataFrame:
             ids = model.value.encode(rows["text"])
             yield rows["doc_id"], ids, model.value.decode(ids)
 
-    texts = docs.select(corpus.doc_id(), corpus.whole_text())
+    texts = docs.select(corpus.doc_id(), corpus.readable_text())
     return map_partitions(texts, there_and_back, f"{_ENCODED}, decoded string")
 
 
