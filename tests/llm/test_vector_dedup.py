@@ -6,7 +6,7 @@ import pytest
 from tests.llm.support import components, smallest, with_clashing_columns
 from tests.support import assert_rows
 from tillscope.llm import queries
-from tillscope.llm.pivot_index import PivotIndex
+from tillscope.llm.pivot_index import WHOLE_LIST, PivotIndex
 from tillscope.llm.vector_dedup import estimate_recall, mark_similar_vectors
 
 
@@ -73,6 +73,26 @@ def test_long_lists_are_compared_whole(spark):
     assert_rows(mark_similar_vectors(rows, PivotIndex(max_pivots=3)), brute_force(vectors))
 
 
+def test_dividing_long_lists_by_a_further_pivot_changes_no_link(spark):
+    whole, divided = (spark.sparkContext.accumulator(0) for _ in range(2))
+
+    class Counting(PivotIndex):
+        def linked(self, left, right, pivot, further):
+            (whole if further == WHOLE_LIST else divided).add(1)
+            return super().linked(left, right, pivot, further)
+
+    rng = np.random.default_rng(2)
+    originals = unit(rng.normal(size=(1200, 32)))
+    near = at_cosine(originals, rng.uniform(0.94, 1, 1200), rng)
+    crowd = at_cosine(originals[:1].repeat(400, axis=0), rng.uniform(0.97, 0.99, 400), rng)
+    rows = embeddings(spark, list(enumerate(np.vstack([originals, near, crowd]))))
+    expected = mark_similar_vectors(rows, PivotIndex(lists=2, max_pivots=24)).collect()
+    assert sum(row.n_links > 0 for row in expected) > 2000
+    marked = mark_similar_vectors(rows, Counting(lists=2, max_pivots=24, block_size=50))
+    assert_rows(marked, expected)
+    assert whole.value and divided.value
+
+
 def test_odd_vectors_link_with_nothing_and_odd_ids_like_any_other(spark):
     nan, inf = float("nan"), float("inf")
     unusable = [None, [], [0.0, -0.0], [1.0, None], [nan, 1.0], [inf, 1.0], [0.0, 0.0], None]

@@ -3,6 +3,9 @@
 Close vectors rank a fixed set of pivots alike. So a vector is described by its nearest pivots in
 order, and is posted to the inverted lists of the first few. Vectors that meet in a list and share
 enough pivots are candidates, and only these have their cosine computed.
+
+Candidates share two of their leading pivots. So a list can be divided into sublists, one for each
+further pivot, without losing any of them.
 """
 
 from __future__ import annotations
@@ -17,6 +20,9 @@ import pyarrow.compute as pc
 # The ball of a vector that is not within half the linking angle of any pivot.
 NO_BALL = -1
 
+# The further pivot of a list that is not divided.
+WHOLE_LIST = -1
+
 _COSINES_AT_ONCE = 2_000_000
 
 
@@ -25,9 +31,9 @@ class PivotIndex:
     """How to find the pairs with a cosine of at least ``threshold``.
 
     A vector is described by its ``nearest`` pivots and posted to the ``lists`` first of them.
-    Candidates share ``min_shared`` of the former. More lists raise recall and cost. Pivots come
-    from a sample of at most ``max_pivots`` vectors, and a task compares two blocks of
-    ``block_size``.
+    Candidates share ``min_shared`` of the former, and two of the ``leading`` ones. More lists raise
+    recall and cost. Pivots come from a sample of at most ``max_pivots`` vectors, and a task
+    compares two blocks of ``block_size``, which never changes a result.
     """
 
     threshold: float = 0.95
@@ -43,6 +49,11 @@ class PivotIndex:
         if not (1 <= self.lists <= self.nearest and self.min_shared <= self.nearest):
             raise ValueError("lists and shared pivots must be among the nearest pivots")
 
+    @property
+    def leading(self) -> int:
+        """How many of a vector's nearest pivots name its sublists."""
+        return min(2 * self.lists, self.nearest)
+
     def sample_size(self, vectors: int) -> int:
         """As many pivots as make describing the vectors cost about as much as comparing them."""
         return min(8 * math.isqrt(vectors), self.max_pivots)
@@ -85,15 +96,22 @@ class PivotIndex:
         order = pa.FixedSizeListArray.from_arrays(np.concatenate(orders).ravel(), nearest)
         return order, np.where(whole, np.concatenate(balls), NO_BALL)
 
-    def linked(self, left: pa.Table, right: pa.Table, pivot: int) -> np.ndarray:
+    def linked(self, left: pa.Table, right: pa.Table, pivot: int, further: int) -> np.ndarray:
         """Which pairs of two blocks of ``pivot``'s list are verified links, as a boolean matrix.
 
-        Pairs that also meet in an earlier list, or lie in one ball, are left to that list or ball.
+        ``further`` names the sublist, or is ``WHOLE_LIST``. Pairs that also meet in an earlier list
+        or sublist, or lie in one ball, are left to that.
         """
         ours, theirs = _matrix(left["pivots"]), _matrix(right["pivots"])
         candidate = _shared_counts(ours, theirs) >= min(self.min_shared, ours.shape[1])
         earlier = np.where(ours[:, : self.lists] < pivot, ours[:, : self.lists], -1)
         candidate &= _shared_counts(earlier, theirs[:, : self.lists]) == 0
+        ours, theirs = ours[:, : self.leading], theirs[:, : self.leading]
+        if further == WHOLE_LIST:
+            candidate &= _shared_counts(ours, theirs) >= min(2, ours.shape[1])
+        else:
+            earlier = np.where((ours < further) & (ours != pivot), ours, -1)
+            candidate &= _shared_counts(earlier, theirs) == 0
         balls = left["ball"].to_numpy()[:, None]
         candidate &= (balls == NO_BALL) | (balls != right["ball"].to_numpy())
 

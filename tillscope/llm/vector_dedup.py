@@ -1,9 +1,12 @@
 """Near-duplicate embeddings, found through a pivot-permutation index and verified by cosine.
 
 Equal vectors are indexed once. Each inverted list goes to a task, and a long one is cut into blocks
-whose pairs go to several, so nothing is capped. A task returns counts and a spanning forest, never
-its pairs. The vectors in one pivot's ball are known to be linked and are only counted, which keeps
-the work for a huge group of near copies in proportion to its size.
+whose pairs go to several, so nothing is capped. As those pairs grow with the square of a list, a
+very long one is first divided by a further pivot, which finds the same links.
+
+A task returns counts and a spanning forest, never its pairs. The vectors in one pivot's ball are
+known to be linked and are only counted, which keeps the work for a huge group of near copies in
+proportion to its size.
 """
 
 from __future__ import annotations
@@ -19,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillscope.llm.components import label_components, unite
-from tillscope.llm.pivot_index import NO_BALL, PivotIndex, unit_rows
+from tillscope.llm.pivot_index import NO_BALL, WHOLE_LIST, PivotIndex, unit_rows
 from tillscope.llm.tasks import Batches, Columns, map_groups, map_partitions
 from tillscope.operators.joins import join_summary
 from tillscope.storage.scratch import Checkpoints
@@ -27,6 +30,8 @@ from tillscope.storage.scratch import Checkpoints
 # Two hashes, which together tell distinct vectors apart.
 _KEY = ("draw", "check")
 
+_LIST = ("pivot", "further")
+
 # Bounds a block of long vectors, and how many of a block's rows are compared in one matrix.
 _BLOCK_VALUES = 1 << 23
 _ROWS_AT_ONCE = 1024
@@ -141,20 +146,45 @@ def _describe(usable: DataFrame, index: PivotIndex, work: Checkpoints) -> DataFr
 
 def _comparisons(described: DataFrame, index: PivotIndex, work: Checkpoints) -> Iterator[DataFrame]:
     """What the lists find, in waves that each shuffle a vector about twice, to spare the disks."""
-    postings = described.withColumn("pivot", F.explode(F.slice("pivots", 1, index.lists)))
+    postings = described.withColumn("further", F.lit(WHOLE_LIST)).withColumn(
+        "pivot", F.explode(F.slice("pivots", 1, index.lists))
+    )
+    # One layout for each pivot, so ``max_pivots`` bounds every broadcast of them.
     layouts = work.keep(_layouts(postings, index.block_size))
-    waves = (index.lists + 1) // 2
-    for wave in range(waves):
-        yield map_groups(
-            _tiles(postings, layouts.where(F.col("pivot") % waves == wave)),
-            ["pivot", "first", "second", "length"],
-            partial(_compare, index),
-            "node long, root long, links long",
+    vectors = described.count()
+
+    overlong = layouts.where(F.col("loose") >= index.leading)
+    if not overlong.isEmpty():
+        others = F.array_remove(F.slice("pivots", 1, index.leading), F.col("pivot"))
+        subpostings = postings.join(F.broadcast(overlong), "pivot", "left_semi").withColumn(
+            "further", F.explode(others)
         )
+        sublayouts = work.keep(_layouts(subpostings, index.block_size))
+        divided = F.broadcast(work.keep(_worth_dividing(overlong, sublayouts)))
+        layouts = layouts.join(divided, "pivot", "left_anti")
+        # Sublists can be too many to broadcast. Their join is a second shuffle, so waves are half.
+        for wave in _waves(sublayouts.join(divided, "pivot"), vectors):
+            yield _compare_lists(join_summary(subpostings, wave, _LIST, "tile_rows"), index)
+    for wave in _waves(layouts, 2 * vectors):
+        yield _compare_lists(postings.join(F.broadcast(wave), list(_LIST)), index)
+
+
+def _worth_dividing(layouts: DataFrame, sublayouts: DataFrame) -> DataFrame:
+    """The pivots whose sublists shuffle less than their list. Near copies fill each of theirs."""
+    divided = sublayouts.groupBy("pivot").agg(F.sum("tile_rows").alias("divided_rows"))
+    is_cheaper = F.col("divided_rows") < F.col("tile_rows")
+    return layouts.join(divided, "pivot").where(is_cheaper).select("pivot")
+
+
+def _waves(layouts: DataFrame, wave_rows: int) -> list[DataFrame]:
+    """The lists in at least one part, each with about ``wave_rows`` rows in its tiles."""
+    total = layouts.agg(F.sum("tile_rows")).first()[0]
+    waves = -(-total // wave_rows) if total else 1
+    return [layouts.where(F.pmod(F.xxhash64(*_LIST), F.lit(waves)) == n) for n in range(waves)]
 
 
 def _layouts(postings: DataFrame, block_size: int) -> DataFrame:
-    """For each list: its ``loose`` blocks, and ``dense`` ones if a ball crowds it.
+    """For each list: its ``loose`` blocks, ``dense`` ones if a ball crowds it, and ``tile_rows``.
 
     Dense blocks meet the loose ones but not each other. They are about as large, so a crowd
     of near copies is spread over tasks as evenly as the vectors around it.
@@ -163,9 +193,9 @@ def _layouts(postings: DataFrame, block_size: int) -> DataFrame:
     room = F.least(F.lit(block_size), F.ceil(_BLOCK_VALUES / F.max("length")))
     is_crowd = F.max(ball)["count"] > F.least(F.sum("count") / 2, room)
     lists = (
-        postings.groupBy("pivot", "ball")
+        postings.groupBy(*_LIST, "ball")
         .agg(F.count("*").alias("count"), F.max(F.size("vector")).alias("length"))
-        .groupBy("pivot")
+        .groupBy(*_LIST)
         .agg(
             F.sum("count").alias("count"),
             F.when(is_crowd, F.max(ball)).alias("crowd"),
@@ -176,36 +206,38 @@ def _layouts(postings: DataFrame, block_size: int) -> DataFrame:
     outside = F.col("count") - inside
     loose = F.ceil(outside / F.col("room"))
     smallest = F.least("room", F.lit(_SMALLEST_DENSE_BLOCK))
-    return lists.where(outside > 0).select(
-        "pivot",
+    dense = F.ceil(inside / F.greatest(F.try_divide(outside, loose), smallest))
+    return lists.where((outside > 0) & (F.col("count") > 1)).select(
+        *_LIST,
         F.col("crowd.ball").alias("dense_ball"),
         loose.alias("loose"),
-        F.ceil(inside / F.greatest(outside / loose, smallest)).alias("dense"),
+        dense.alias("dense"),
+        (F.col("count") * loose + outside * dense).alias("tile_rows"),
     )
 
 
-def _tiles(postings: DataFrame, layouts: DataFrame) -> DataFrame:
-    """Each posting once for every pair of blocks, ``first`` and ``second``, that it belongs to."""
+def _compare_lists(postings: DataFrame, index: PivotIndex) -> DataFrame:
+    """Compare postings with their layouts in tiles: pairs of blocks, ``first`` and ``second``."""
     loose, dense, is_dense = F.col("loose"), F.col("dense"), F.col("ball") == F.col("dense_ball")
     block = F.when(is_dense, loose + F.pmod("check", dense)).otherwise(F.pmod("check", loose))
     partners = F.when(is_dense, loose).otherwise(loose + dense)
-    return (
-        # One layout for each pivot, so ``max_pivots`` bounds the broadcast.
-        postings.join(F.broadcast(layouts), "pivot")
-        .withColumn("block", block)
+    tiles = (
+        postings.withColumn("block", block)
         .withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1)))
         .select(
-            *("node", "copies", "vector", "pivots", "ball", "pivot", "block"),
+            *("node", "copies", "vector", "pivots", "ball", "block", *_LIST),
             F.least("block", "partner").alias("first"),
             F.greatest("block", "partner").alias("second"),
             F.size("vector").alias("length"),
         )
     )
+    tile = [*_LIST, "first", "second", "length"]
+    return map_groups(tiles, tile, partial(_compare, index), "node long, root long, links long")
 
 
 def _compare(index: PivotIndex, tile: pa.Table) -> Iterator[Columns]:
     """For each vector with links in the tile: the rows that they reach, and its local root."""
-    pivot, first, second = (tile[name][0].as_py() for name in ("pivot", "first", "second"))
+    pivot, further, first, second = (tile[name][0].as_py() for name in (*_LIST, "first", "second"))
     nodes, copies, blocks = (tile[name].to_numpy() for name in ("node", "copies", "block"))
     left, right = (
         [rows[start : start + _ROWS_AT_ONCE] for start in range(0, len(rows), _ROWS_AT_ONCE)]
@@ -214,7 +246,7 @@ def _compare(index: PivotIndex, tile: pa.Table) -> Iterator[Columns]:
     links, roots = np.zeros_like(copies), np.arange(len(nodes))
     parts = combinations_with_replacement(left, 2) if first == second else product(left, right)
     for ours, theirs in parts:
-        linked = index.linked(tile.take(ours), tile.take(theirs), pivot)
+        linked = index.linked(tile.take(ours), tile.take(theirs), pivot, further)
         linked = np.triu(linked, 1) if ours is theirs else linked
         links[ours] += np.einsum("ij,j->i", linked, copies[theirs])
         links[theirs] += np.einsum("ij,i->j", linked, copies[ours])
