@@ -5,6 +5,7 @@ import pytest
 
 from tests.support import assert_rows, checkpoint_names, shuffled_rows
 from tillscope.sources.literals import literal_rows
+from tillscope.storage import files
 from tillscope.storage import store as store_module
 from tillscope.storage.scratch import (
     CHECKPOINT_SETTING,
@@ -206,3 +207,28 @@ def test_a_single_machine_may_do_without_the_setting():
 def test_a_cluster_never_falls_back_on_a_local_folder(master):
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
         shared_folder(StandInSession(master, {}))
+
+
+def test_a_growing_file_is_readable_on_a_store_that_shows_only_closed_files(spark, monkeypatch):
+    class ObjectStore:
+        def create(self, path, overwrite):
+            self.pending = b""
+            return self
+
+        def hasCapability(self, name):
+            return False
+
+        def write(self, content):
+            self.pending += content
+
+        def close(self):
+            self.visible = self.pending
+
+    log, bucket = files.SharedPath(spark, "run.log"), ObjectStore()
+    monkeypatch.setattr(log, "_fs", bucket)
+    monkeypatch.setattr(files, "is_instance_of", lambda *_: False)
+    with log.growing() as append:
+        append("one\n")
+        assert bucket.visible == b"one\n"
+        append("two\n")
+        assert bucket.visible == b"one\ntwo\n"
