@@ -2,7 +2,7 @@ from datetime import date
 
 from tests.datasets import Action, after
 from tests.support import assert_rows, features
-from tillscope.operators.loyalty import repurchase_curve, segment_backtest
+from tillscope.operators.loyalty import brand_loyalty, repurchase_curve, segment_backtest
 
 
 def buys(user, *days, price=200.0):
@@ -38,3 +38,21 @@ def test_wrong_clocks_leave_the_curve_unchanged(spark):
     expected = [(0, 3, 0, 0.0), (2, 2, 1, 50.0), (5, 1, 0, 50.0)]
     assert_rows(repurchase_curve(features(spark, real)), expected)
     assert_rows(repurchase_curve(features(spark, real + reset + ahead)), expected)
+
+
+def test_a_buyer_stays_only_by_choosing_the_brand_on_their_next_day_in_its_department(spark):
+    def choose(user, day, brand, category="desk.pen"):
+        return Action(after(days=day), "purchase", 1, category, brand, user_id=user)
+
+    faithful = [choose(1, 0, "acme"), choose(1, 1, "bolt", "garden"), choose(1, 2, "acme", "desk")]
+    straying = [choose(2, 0, "acme"), choose(2, 1, "bolt"), choose(2, 2, "acme")]
+    shared = [choose(3, day, brand) for day in range(5) for brand in ("acme", "bolt")]
+    gone = [*[choose(4, 0, "acme")] * 2, choose(4, 1, None), choose(4, -8000, "bolt")]
+    assert_rows(
+        brand_loyalty(features(spark, faithful + straying + shared + gone)),
+        [
+            ("desk", "acme", 4, 3, 2, 200 / 3),
+            ("desk", "bolt", 2, 2, 1, 50.0),
+            ("garden", "bolt", 1, 0, 0, None),
+        ],
+    )

@@ -1,13 +1,13 @@
-"""Check the customer segments against what buyers went on to do."""
+"""What buyers went on to do: by segment, after their first purchase, and from brand to brand."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillscope.functions.events import if_purchase
 from tillscope.functions.money import mean_dollars
-from tillscope.functions.rates import percent
+from tillscope.functions.rates import percent, percent_if_positive
 from tillscope.operators.cleaning import dated, purchases
 from tillscope.operators.customers import (
     assign_segments,
@@ -16,7 +16,7 @@ from tillscope.operators.customers import (
     score_buyers,
 )
 from tillscope.operators.tallies import revenue, sums
-from tillscope.rules import HORIZON_DAYS, MAX_SILENCE_DAYS, SEGMENTATION, Segmentation
+from tillscope.rules import HORIZON_DAYS, MAX_SILENCE_DAYS, SEGMENTATION, UNKNOWN, Segmentation
 from tillscope.storage.scratch import materialize
 
 
@@ -63,7 +63,7 @@ def repurchase_curve(features: DataFrame, max_silence_days: int = MAX_SILENCE_DA
     bounds them.
     """
     days = materialize(dated(features).groupBy(if_purchase("user_id"), "event_date").count())
-    period = observed_period(days, max_silence_days).select(F.struct("since", "until")).scalar()
+    period = period_of(days, max_silence_days)
     in_order = Window.partitionBy("user_id").orderBy("event_date")
     buyers = (
         days.where(F.isnotnull("user_id") & F.col("event_date").between(period.since, period.until))
@@ -83,6 +83,50 @@ def repurchase_curve(features: DataFrame, max_silence_days: int = MAX_SILENCE_DA
     return waits.select("days", "waiting", "returned", returned_pct)
 
 
+def brand_loyalty(features: DataFrame, max_silence_days: int = MAX_SILENCE_DAYS) -> DataFrame:
+    """Per department and brand: how many of its buyers chose it again the next time.
+
+    A buyer ``came_back`` if they bought in the department on a day after their first with the
+    brand, and ``stayed`` if the brand was among their purchases on the earliest such day. Each
+    counts once, so a shared account makes no brand look loved. Purchases without a brand, a
+    category or a date in the :func:`observed_period` are left out.
+    """
+    rows = dated(features).withColumn("department", F.substring_index("category_code", ".", 1))
+    shelf, choice = ["user_id", "department"], ["user_id", "department", "brand"]
+    days = materialize(rows.groupBy(*map(if_purchase, choice), "event_date").count())
+    period = period_of(days, max_silence_days)
+    bought = days.where(
+        (F.col("department") != UNKNOWN)
+        & (F.col("brand") != UNKNOWN)
+        & F.col("event_date").between(period.since, period.until)
+    )
+
+    def next_day(keys: list[str]) -> Column:
+        return F.lead("event_date").over(Window.partitionBy(*keys).orderBy("event_date"))
+
+    visits = bought.select(*shelf, "event_date").distinct().withColumn("back_on", next_day(shelf))
+    firsts = (
+        bought.withColumn("again_on", next_day(choice))
+        .groupBy(*choice)
+        .agg(F.min("event_date").alias("event_date"), F.min("again_on").alias("again_on"))
+    )
+    return (
+        firsts.join(visits, [*shelf, "event_date"])
+        .groupBy("department", "brand")
+        .agg(
+            F.count("*").alias("buyers"),
+            F.count("back_on").alias("came_back"),
+            F.count_if(F.col("again_on") == F.col("back_on")).alias("stayed"),
+        )
+        .withColumn("stayed_pct", percent_if_positive(F.col("stayed"), F.col("came_back")))
+    )
+
+
+def period_of(counts: DataFrame, max_silence_days: int = MAX_SILENCE_DAYS) -> Column:
+    """The :func:`observed_period` as one value, for use in any expression."""
+    return observed_period(counts, max_silence_days).select(F.struct("since", "until")).scalar()
+
+
 def observed_period(counts: DataFrame, max_silence_days: int = MAX_SILENCE_DAYS) -> DataFrame:
     """``since`` and ``until`` when the shop was watched, from a ``count`` by ``event_date``.
 

@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillscope.models import baskets, clusters
-from tillscope.operators import cohorts, customers, loyalty
+from tillscope.operators import cohorts, customers, loyalty, trends
 from tillscope.plans.inputs import (
     DATED_HISTORY_SQL,
     HISTORY_SQL,
+    OBSERVED_HISTORY_SQL,
     PURCHASES_SQL,
     REVENUE_SQL,
     history,
@@ -184,16 +185,9 @@ def repurchase_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 REPURCHASE_CURVE_SQL = f"""
-WITH logged AS (
-    SELECT event_date, count(*) AS n, event_date - lag(event_date) OVER (ORDER BY event_date) AS gap
-    FROM {HISTORY_SQL} WHERE event_time IS NOT NULL GROUP BY event_date),
-watched AS (
-    SELECT min(event_date) AS since, max(event_date) AS till
-    FROM (SELECT *, count(*) FILTER (gap > 90) OVER (ORDER BY event_date) AS stretch FROM logged)
-    GROUP BY stretch ORDER BY sum(n) DESC, since DESC LIMIT 1),
-buyers AS (
+WITH buyers AS (
     SELECT list_sort(list(DISTINCT event_date)) AS dates, till
-    FROM {PURCHASES_SQL} JOIN watched ON event_date BETWEEN since AND till GROUP BY user_id, till),
+    FROM {OBSERVED_HISTORY_SQL} WHERE event_type = 'purchase' GROUP BY user_id, till),
 waits AS (
     SELECT coalesce(dates[2], till) - dates[1] AS wait, len(dates) > 1 AS is_back
     FROM buyers)
@@ -204,6 +198,51 @@ FROM (
     FROM (SELECT DISTINCT wait AS days FROM waits) JOIN waits ON wait >= days GROUP BY days)"""
 
 
+def brand_loyalty(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of a brand's buyers chose it again when they next bought in its department."""
+    return loyalty.brand_loyalty(history(spark, data_dir))
+
+
+BRAND_LOYALTY_SQL = f"""
+WITH bought AS (
+    SELECT DISTINCT user_id, split_part(category_code, '.', 1) AS department, brand, event_date
+    FROM {OBSERVED_HISTORY_SQL}
+    WHERE event_type = 'purchase' AND brand <> 'unknown' AND department <> 'unknown'),
+followed AS (
+    SELECT *, (
+        SELECT min(event_date) FROM bought later
+        WHERE later.user_id = own.user_id AND later.department = own.department
+            AND later.event_date > own.first_day) AS back_on
+    FROM (
+        SELECT user_id, department, brand, min(event_date) AS first_day, list(event_date) AS dates
+        FROM bought GROUP BY ALL) own)
+SELECT department, brand, count(*) AS buyers, count(back_on) AS came_back,
+    count(*) FILTER (list_contains(dates, back_on)) AS stayed,
+    100 * stayed / nullif(came_back, 0) AS stayed_pct
+FROM followed GROUP BY department, brand"""
+
+
+def growth_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each week's users as first-time, retained or returned, and how many have lapsed."""
+    return trends.growth_accounting(history(spark, data_dir))
+
+
+GROWTH_ACCOUNTING_SQL = f"""
+WITH visits AS (
+    SELECT DISTINCT user_id, date_trunc('week', event_date)::DATE AS week, since, till
+    FROM {OBSERVED_HISTORY_SQL}),
+present AS (SELECT *, min(week) OVER (PARTITION BY user_id) AS first_week FROM visits),
+awaited AS (SELECT * REPLACE (week + 7 AS week), true AS was_active FROM visits)
+SELECT week, count(first_week) AS active,
+    count(*) FILTER (week = first_week) AS first_time,
+    count(first_week) FILTER (was_active) AS retained,
+    count(*) FILTER (week > first_week AND was_active IS NULL) AS returned,
+    count(*) FILTER (first_week IS NULL) AS lapsed,
+    week >= since AND week + 6 <= till AS full_week
+FROM present FULL JOIN awaited USING (user_id, week, since, till)
+WHERE week <= till GROUP BY week, since, till"""
+
+
 def rfm_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Four customer groups found by k-means, beside the rule-based segments."""
     return clusters.rfm_clusters(rfm_segments(spark, data_dir))

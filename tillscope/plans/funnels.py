@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillscope.operators import funnels
+from tillscope.operators import confidence, funnels, trends
 from tillscope.operators.tallies import condense
 from tillscope.plans.inputs import (
     BUYERS_SQL,
@@ -11,6 +11,7 @@ from tillscope.plans.inputs import (
     FUNNEL_COUNTS_SQL,
     FUNNEL_RATES_SQL,
     HISTORY_SQL,
+    OBSERVED_PERIOD_SQL,
     REVENUE_SQL,
     VIEW_TO_PURCHASE_SQL,
     history,
@@ -169,3 +170,53 @@ FROM (
         if(is_weekend = 1, 'weekend', 'weekday') AS day
     FROM {HISTORY_SQL})
 GROUP BY CUBE (part, day, band) HAVING count(*) > 0"""
+
+
+def time_conversion_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Conversion by time of day with 95% intervals, to see whether the best time is only luck."""
+    return confidence.conversion_confidence(history(spark, data_dir), "time_segment")
+
+
+TIME_CONVERSION_CONFIDENCE_SQL = f"""
+WITH expected AS (
+    SELECT *, views * sum(purchases) OVER whole / nullif(sum(views) OVER whole, 0) AS due
+    FROM (SELECT time_segment, user_id, {FUNNEL_COUNTS_SQL} FROM {HISTORY_SQL} GROUP BY ALL)
+    WINDOW whole AS (PARTITION BY time_segment)),
+rates AS (
+    SELECT time_segment, count(*) AS users, sum(views)::BIGINT AS views,
+        sum(purchases)::BIGINT AS purchases,
+        100 * sum(purchases) / nullif(sum(views), 0) AS view_to_purchase,
+        100 * sqrt(sum((purchases - due) ** 2) * users / nullif(users - 1, 0)) / sum(views)
+            AS standard_error
+    FROM expected GROUP BY time_segment)
+SELECT * EXCLUDE margin, if(margin > view_to_purchase, 0, view_to_purchase - margin) AS low,
+    view_to_purchase + margin AS high
+FROM (SELECT *, 1.959963984540054 * standard_error AS margin FROM rates)"""
+
+
+def daily_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which days had far more or fewer views, carts or purchases than their weekday usually has."""
+    return trends.daily_anomalies(history(spark, data_dir))
+
+
+DAILY_ANOMALIES_SQL = f"""
+WITH days AS (
+    SELECT event_date, {FUNNEL_COUNTS_SQL}
+    FROM (
+        SELECT unnest(generate_series(since, till, INTERVAL 1 DAY))::DATE AS event_date
+        FROM {OBSERVED_PERIOD_SQL})
+    LEFT JOIN {HISTORY_SQL} USING (event_date) GROUP BY event_date),
+counted AS (FROM days UNPIVOT (events FOR metric IN (views, carts, purchases))),
+compared AS (
+    SELECT *, (
+        SELECT if(count(*) >= 3, median(events), NULL) FROM counted earlier
+        WHERE earlier.metric = own.metric
+            AND own.event_date - earlier.event_date IN (7, 14, 21, 28, 35)) AS usual
+    FROM counted own)
+SELECT *,
+    CASE WHEN usual IS NULL THEN 'too_early'
+         WHEN abs(events - usual) <= 4 * sqrt(greatest(usual, 1)) THEN 'normal'
+         WHEN events > 1.5 * usual THEN 'spike'
+         WHEN 1.5 * events >= usual THEN 'normal'
+         WHEN event_date < max(event_date) OVER () THEN 'drop' ELSE 'unfinished' END AS verdict
+FROM compared"""

@@ -66,6 +66,18 @@ DATED_HISTORY_SQL = f"(FROM {HISTORY_SQL} WHERE event_time IS NOT NULL)"
 DATED_UPLOADS_SQL = f"(FROM {UPLOADS_SQL} WHERE event_time IS NOT NULL)"
 PURCHASES_SQL = f"(FROM {HISTORY_SQL} WHERE event_type = 'purchase')"
 
+# The first and last date of the busiest stretch without a long silence.
+OBSERVED_PERIOD_SQL = f"""(
+    WITH logged AS (
+        SELECT event_date, count(*) AS n,
+            event_date - lag(event_date) OVER (ORDER BY event_date) AS gap
+        FROM {DATED_HISTORY_SQL} GROUP BY event_date)
+    SELECT min(event_date) AS since, max(event_date) AS till
+    FROM (SELECT *, count(*) FILTER (gap > 90) OVER (ORDER BY event_date) AS stretch FROM logged)
+    GROUP BY stretch ORDER BY sum(n) DESC, since DESC LIMIT 1)"""
+OBSERVED_HISTORY_SQL = f"""(
+    FROM {HISTORY_SQL} JOIN {OBSERVED_PERIOD_SQL} ON event_date BETWEEN since AND till)"""
+
 FUNNEL_COUNTS_SQL = """
     count(*) FILTER (event_type = 'view') AS views,
     count(*) FILTER (event_type = 'cart') AS carts,
