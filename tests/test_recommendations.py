@@ -3,7 +3,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from tests.datasets import Action
-from tests.support import assert_rows, duck, features
+from tests.support import assert_rows, duck, features, shuffled_rows
 from tillscope.operators.recommendations import recommend_products
 from tillscope.plans import models
 from tillscope.plans.inputs import HISTORY_SQL, UPLOADS_SQL
@@ -38,6 +38,26 @@ def test_the_tops_of_the_rankings_equal_scoring_every_product(spark, cluster_pla
     assert_rows(recommend_products(features(spark, actions)), expected)
 
 
+def browsing(spark, users):
+    """Each user meets four of 300 products, which lie in three departments."""
+    return spark.range(4 * users).selectExpr(
+        "id DIV 4 AS user_id",
+        "pmod(xxhash64(id), 300) AS product_id",
+        "concat('d', product_id % 3) AS category_code",
+    )
+
+
+def test_candidates_are_not_shuffled(spark, cluster_plans):
+    lists = recommend_products(browsing(spark, 2_000))
+    assert shuffled_rows(lists) < 5 * 2_000
+    assert lists.count() == 10 * 2_000
+
+
+def test_rankings_that_are_not_broadcast_give_the_same_lists(spark):
+    log = browsing(spark, 200)
+    assert_rows(recommend_products(log, broadcast_shelves=2), recommend_products(log))
+
+
 def test_the_lists_beat_the_best_sellers_on_what_users_did_next(spark, medium_dir):
     met, later = (products_by_user(medium_dir, table) for table in (HISTORY_SQL, UPLOADS_SQL))
     visitors = Counter(product for products in met.values() for product in products)

@@ -3,16 +3,20 @@
 A product's score is the chance that the user turns to its department, times its share of that
 department's visitors. Within a department the order is thus the same for everyone. So a user's best
 unseen products lie at the top of their own departments' rankings or of the whole shop's, and only
-these tops are scored: about as many rows as the log has user-product pairs, for an exact result.
+these tops are scored, for an exact result.
+
+The first page of a ranking is enough for nearly everyone. It is broadcast, and what a user has met
+of it is one word of bits, so candidates are made and dropped in the user's task without a shuffle.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillscope.operators.joins import join_summary
+from tillscope.operators.joins import join_summary, roughly_among
 from tillscope.operators.ordering import running_totals, top
+from tillscope.operators.sizing import spread
 from tillscope.rules import UNKNOWN
 from tillscope.schemas import PAIR
 from tillscope.storage.scratch import materialize
@@ -20,16 +24,22 @@ from tillscope.storage.scratch import materialize
 # The ranking of the whole shop. No department has this name, as a dot ends theirs.
 _SHOP = "."
 
-# Rankings are looked up in pages of this many products.
-_PAGE = 16
+# Rankings are looked up in pages of this many products, one for each bit of a long.
+_PAGE = 64
+
+# The first pages of at most this many rankings are broadcast.
+BROADCAST_SHELVES = 2_000
 
 
-def recommend_products(features: DataFrame, k: int = 10, prior: float = 3.0) -> DataFrame:
+def recommend_products(
+    features: DataFrame, k: int = 10, prior: float = 3.0, broadcast_shelves: int = BROADCAST_SHELVES
+) -> DataFrame:
     """Each user's ``k`` best products that they have not met, with ``position`` and ``score``.
 
     Rows of every type count, and a user counts once for a product, so bots and shared accounts make
     nothing popular. A user's taste is their met products by department, plus ``prior`` products
-    spread like everyone's. Ties go to the smaller ``product_id``.
+    spread like everyone's. Ties go to the smaller ``product_id``. Rankings beyond the
+    ``broadcast_shelves`` most visited ones take a shuffle, which changes no result.
     """
     if prior <= 0:
         raise ValueError("the prior must be positive")
@@ -39,29 +49,31 @@ def recommend_products(features: DataFrame, k: int = 10, prior: float = 3.0) ->
         .agg(F.count("*").alias("visitors"))
         .join(_departments(features), "product_id")
     )
-    tastes = materialize(
-        _on_both_shelves(join_summary(met, products, ["product_id"], "visitors"))
-        .groupBy("user_id", "shelf")
-        .agg(F.count("*").alias("met"))
+    pairs = products.agg(F.sum("visitors")).first()[0] or 1
+    ranked = materialize(_rankings(products))
+    largest = top(
+        ranked.where(F.col("place") == 0), [F.desc("all_visitors"), "shelf"], broadcast_shelves
+    )
+    leaders = materialize(
+        ranked.where(F.col("place") < _PAGE).join(F.broadcast(largest), "shelf", "left_semi")
     )
+    tastes = materialize(_tastes(met, products, leaders))
+
+    # Null for a shelf without leaders.
+    page_suffices = (F.bit_count("seen") + k <= _PAGE).eqNullSafe(True)
+    further = _read_further(tastes.where(~page_suffices).drop("seen"), ranked, met, k)
+    shelves = tastes.where(page_suffices).unionByName(further, allowMissingColumns=True)
     # A product on both shelves is scored rightly only from its department's, which is no lower.
-    own_draw = F.when(F.col("shelf") != _SHOP, F.col("met") / F.col("all_visitors")).otherwise(0)
-    weight = F.col("visitors") * (own_draw + prior / products.agg(F.sum("visitors")).scalar())
     unseen = (
-        _shelf_tops(tastes, products, k)
-        .select(*PAIR, weight.alias("weight"))
-        .unionByName(met, allowMissingColumns=True)
-        .groupBy(*PAIR)
-        .agg(F.max("weight").alias("weight"), F.bool_or(F.isnull("weight")).alias("is_met"))
-        .where(~F.col("is_met"))
+        _contenders(spread(shelves, ["user_id"], k * tastes.count()), leaders, k, prior / pairs)
+        .groupBy(*PAIR, "all_met")
+        .agg(F.max("weight").alias("weight"))
     )
     best = top(unseen, [F.desc("weight"), "product_id"], k, within=["user_id"])
-    scored = best.join(tastes.where(F.col("shelf") == _SHOP), "user_id").select(
-        *PAIR, (F.col("weight") / (F.col("met") + prior)).alias("score")
-    )
+    scored = best.select(*PAIR, (F.col("weight") / (F.col("all_met") + prior)).alias("score"))
     # The division can turn weights that differ in their last bit into a tie.
-    ranked = top(scored, [F.desc("score"), "product_id"], k, within=["user_id"])
-    return ranked.select("user_id", "position", "product_id", "score")
+    listed = top(scored, [F.desc("score"), "product_id"], k, within=["user_id"])
+    return listed.select("user_id", "position", "product_id", "score")
 
 
 def mark_hits(recommendations: DataFrame, later: DataFrame) -> DataFrame:
@@ -84,21 +96,81 @@ def _on_both_shelves(rows: DataFrame) -> DataFrame:
     return rows.withColumn("shelf", F.explode(F.array("department", F.lit(_SHOP))))
 
 
-def _shelf_tops(tastes: DataFrame, products: DataFrame, k: int) -> DataFrame:
-    """For each user and shelf, enough of its ranking to hold ``k`` products not yet met."""
+def _rankings(products: DataFrame) -> DataFrame:
+    """Each product's ``place`` on both its shelves, from 0, and the shelf's ``all_visitors``."""
     ranked = running_totals(
         _on_both_shelves(products).withColumn("products", F.lit(1)),
         [F.desc("visitors"), "product_id"],
         ["products", "visitors"],
         within=["shelf"],
     )
-    pages = ranked.groupBy(
-        "shelf", "all_visitors", F.floor((F.col("running_products") - 1) / _PAGE).alias("page")
-    ).agg(F.collect_list(F.struct("product_id", "visitors")).alias("entries"))
+    place = (F.col("running_products") - 1).alias("place")
+    return ranked.select("shelf", "all_visitors", place, "product_id", "visitors")
+
+
+def _entries(ranked: DataFrame, *by: Column | str) -> DataFrame:
+    """Gather the products of a shelf into one array for each group, in the order of its ranking."""
+    entries = F.sort_array(F.collect_list(F.struct("place", "product_id", "visitors")))
+    return ranked.groupBy("shelf", "all_visitors", *by).agg(entries.alias("entries"))
+
+
+def _tastes(met: DataFrame, products: DataFrame, leaders: DataFrame) -> DataFrame:
+    """How many products of a shelf a user has ``met``, and the bits of the leaders ``seen``."""
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("place").cast("int"))
+    led = leaders.where(F.col("place") == 0).select("shelf", F.lit(True).alias("is_led"))
+    return (
+        _on_both_shelves(join_summary(met, products, ["product_id"], "visitors"))
+        .join(F.broadcast(leaders), ["shelf", "product_id"], "left")
+        .groupBy("user_id", "shelf")
+        .agg(F.count("*").alias("met"), F.bit_or(bit).alias("seen"))
+        .join(F.broadcast(led), "shelf", "left")
+        .withColumn("seen", F.when(F.col("is_led"), F.zeroifnull("seen")))
+        .drop("is_led")
+    )
+
+
+def _read_further(tastes: DataFrame, ranked: DataFrame, met: DataFrame, k: int) -> DataFrame:
+    """For each user and shelf, the first ``k`` entries not yet met, however far down they lie."""
+    pages = _entries(ranked, F.floor(F.col("place") / _PAGE).alias("page"))
     last_page = F.floor((F.col("met") + k - 1) / _PAGE)
     wanted = tastes.withColumn("page", F.explode(F.sequence(F.lit(0), last_page)))
     key = ["shelf", "page"]
-    read = materialize(pages.join(wanted.groupBy(*key).agg(F.count("*").alias("readers")), key))
     # A shared account reads nearly every page, so the rows are dealt out before pages are opened.
-    found = join_summary(wanted.repartition("user_id", *key), read, key, "readers")
-    return found.select(*tastes.columns, "all_visitors", F.inline("entries"))
+    wanted = materialize(wanted.repartition("user_id", *key))
+    read = materialize(pages.join(wanted.groupBy(*key).agg(F.count("*").alias("readers")), key))
+    found = join_summary(wanted, read, key, "readers")
+    opened = found.select(*tastes.columns, "all_visitors", F.inline("entries"))
+    unseen = opened.join(roughly_among(met, wanted.select("user_id")), list(PAIR), "left_anti")
+    return _entries(top(unseen, ["place"], k, within=["user_id", "shelf"]), "user_id", "met")
+
+
+def _contenders(shelves: DataFrame, leaders: DataFrame, k: int, base_draw: float) -> DataFrame:
+    """The unseen products that may be among a user's ``k`` best, with their ``weight``.
+
+    Rows of ``shelves`` that bring no entries of their own take the first page. Its entry at ``k``
+    plus the number seen closes a run of ``k`` unseen ones, so nothing lighter can win on any shelf.
+    """
+    first_pages = _entries(leaders).toDF("shelf", "shelf_visitors", "first_page")
+    bars = leaders.select("shelf", F.col("place") + 1, "visitors").toDF("shelf", "reach", "bar")
+    share = F.col("met") / F.coalesce("all_visitors", "shelf_visitors")
+    draw = F.when(F.col("shelf") != _SHOP, share).otherwise(0) + base_draw
+    user = Window.partitionBy("user_id")
+    drawn = (
+        shelves.withColumn("reach", F.bit_count("seen") + k)
+        .join(F.broadcast(first_pages.drop("first_page")), "shelf", "left")
+        .join(F.broadcast(bars), ["shelf", "reach"], "left")
+        .withColumn("draw", draw)
+        .select(
+            *("user_id", "shelf", "seen", "reach", "entries", "draw"),
+            F.max("met").over(user).alias("all_met"),
+            F.max(F.zeroifnull("bar") * F.col("draw")).over(user).alias("least"),
+        )
+    )
+    entries = F.coalesce("entries", F.slice("first_page", 1, F.col("reach")))
+    is_unseen = F.when(F.isnull("seen"), True).otherwise(F.getbit("seen", "place") == 0)
+    return (
+        drawn.join(F.broadcast(first_pages), "shelf", "left")
+        .select("user_id", "seen", "draw", "all_met", "least", F.inline(entries))
+        .withColumn("weight", F.col("visitors") * F.col("draw"))
+        .where(is_unseen & (F.col("weight") >= F.col("least")))
+    )
