@@ -7,6 +7,7 @@ generator yields the stream after every delivery, so the job can catch up before
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from pyspark.sql.types import StructType
 from tillscope.sources import csv
 from tillscope.storage.files import SharedPath
 from tillscope.storage.scratch import new_folder
+from tillscope.threads import side_by_side
 
 INSTALMENTS = 3
 
@@ -36,18 +38,30 @@ def instalment_number(rows: DataFrame, position: Column, instalments: int) -> Co
 
     Each range holds about as many distinct positions, and equal positions are never parted.
     """
-    shares = [step / instalments for step in range(1, instalments)]
-    positions = rows.select(position.alias("position")).distinct()
-    cuts = positions.approxQuantile("position", shares, relativeError=0.001)
+    cuts = _cuts(rows, position, instalments)
     return sum((F.when(position > cut, 1).otherwise(0) for cut in cuts), F.lit(0))
 
 
 def replay_by_day(rows: DataFrame, day: str, instalments: int = INSTALMENTS) -> Iterator[DataFrame]:
-    """Deliver ``rows`` as Parquet files, in the order of the date or time column ``day``."""
+    """Deliver ``rows`` as Parquet files, in the order of the date or time column ``day``.
+
+    Each instalment is a filtered copy, so a task holds no rows. One write partitioned by instalment
+    would first sort all that the task reads.
+    """
     spark = rows.sparkSession
     folder = SharedPath(spark, new_folder(spark, "replay"))
-    number = instalment_number(rows, F.unix_date(F.col(day).cast("date")), instalments)
-    rows.withColumn(_INSTALMENT, number).write.partitionBy(_INSTALMENT).parquet(f"{folder}/waiting")
+    date = F.col(day).cast("date")
+    cuts = _cuts(rows, F.unix_date(date), instalments)
+    ends = [F.date_from_unix_date(F.lit(int(cut))) for cut in cuts]
+    since = [F.lit(True), *(date > end for end in ends)]
+    until = [*(F.isnull(day) | (date <= end) for end in ends), F.lit(True)]
+
+    def set_aside(number: int) -> None:
+        due = rows.where(since[number] & until[number])
+        if not due.isEmpty():
+            due.write.parquet(f"{folder}/waiting/{_INSTALMENT}={number}")
+
+    side_by_side(spark, [partial(set_aside, number) for number in range(len(since))])
     for inbox in _deliver(folder):
         yield stream_parquet(spark, inbox, rows.schema)
 
@@ -62,6 +76,13 @@ def replay_csv_exports(lines: DataFrame, instalments: int = INSTALMENTS) -> Iter
         yield csv.stream_interactions(spark, inbox)
 
 
+def _cuts(rows: DataFrame, position: Column, instalments: int) -> list[float]:
+    """The last position of each instalment but the final one; none if all positions are null."""
+    shares = [step / instalments for step in range(1, instalments)]
+    positions = rows.select(position.alias("position")).distinct()
+    return positions.approxQuantile("position", shares, relativeError=0.001)
+
+
 def _deliver(folder: SharedPath) -> Iterator[str]:
     waiting, inbox = folder / "waiting", folder / "inbox"
     for number in sorted(int(name.partition("=")[2]) for name in waiting.names()):
