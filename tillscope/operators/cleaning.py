@@ -12,6 +12,7 @@ from tillscope.functions.clock import weekend_flag
 from tillscope.functions.events import is_event
 from tillscope.functions.labels import day_part, price_band
 from tillscope.functions.money import or_zero, to_cents, to_dollars
+from tillscope.operators.copies import count_copies
 from tillscope.rules import DAY_PARTS, PRICE_BANDS, PURCHASE, UNKNOWN, DayParts, PriceBands
 from tillscope.schemas import INTERACTIONS
 
@@ -92,7 +93,7 @@ def profile_measures() -> list[Column]:
 
 def repeated_rows(raw: DataFrame) -> DataFrame:
     """Per event type, how far exact repeats inflate the row count and the sum of prices."""
-    different = raw.where(is_complete()).groupBy(*INTERACTIONS.names).count()
+    different = count_copies(raw.where(is_complete()).select(*INTERACTIONS.names))
     copies, cents = F.col("count"), to_cents(or_zero(F.col("price")))
     return different.groupBy("event_type").agg(
         F.sum(copies).alias("n"),
