@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import math
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -22,6 +23,7 @@ from tillscope.models.forest import (
     fit_forest,
     forest_auc,
 )
+from tillscope.models.pruning import cut_back
 from tillscope.operators.evaluation import area_under_roc, classification_metrics
 from tillscope.operators.joins import attach_row
 from tillscope.operators.users import FEATURES, LABEL
@@ -37,10 +39,13 @@ GRID = tuple(ForestSetting(trees, depth) for trees in (20, 30) for depth in (6,
 # The area credited for a fold that holds one label only and so cannot rank anything.
 CHANCE_AUC = 0.5
 
+# With this many tasks in line for each core, further fits would only wait.
+_TASKS_PER_CORE = 6
+
 
 @dataclass(frozen=True)
 class Search:
-    """How a purchase model is selected. ``parallelism`` forests are fitted at a time."""
+    """How a purchase model is selected. Up to ``parallelism`` forests are fitted at a time."""
 
     grid: tuple[ForestSetting, ...] = GRID
     folds: int = 3
@@ -51,7 +56,7 @@ class Search:
 
     @property
     def fits(self) -> int:
-        """How many forests the cross-validation takes."""
+        """How many forests the cross-validation judges."""
         return len(self.grid) * self.folds
 
 
@@ -151,20 +156,38 @@ def _training_folds(users: DataFrame, search: Search) -> Iterator[_Folds]:
 
 
 def _cross_validate(folds: _Folds, search: Search) -> Comparison:
-    """Fit and judge all settings on all folds side by side, the slowest first.
+    """Judge all settings on all folds side by side, the slowest first.
 
-    ``CrossValidator`` would run the folds in turn and report no area per fold.
+    Settings that differ only in depth share one fit, as the deepest forest holds the others.
+    ``CrossValidator`` would grow each anew, run the folds in turn and report no area per fold.
     """
     examples, fold = folds.examples, F.col("fold")
-
-    def held_out_auc(setting: ForestSetting, k: int) -> float:
-        forest = fit_forest(examples.where(fold != k), setting, search.seed)
-        return forest_auc(forest, examples.where(fold == k)) if k in folds.mixed else CHANCE_AUC
+    spark = examples.sparkSession
+
+    def held_out_aucs(num_trees: int, k: int) -> dict[ForestSetting, float]:
+        settings = [setting for setting in search.grid if setting.num_trees == num_trees]
+        deepest = fit_forest(examples.where(fold != k), max(settings), search.seed)
+        if k not in folds.mixed:
+            return dict.fromkeys(settings, CHANCE_AUC)
+        held_out = examples.where(fold == k)
+        return {
+            setting: forest_auc(cut_back(spark, deepest, setting.max_depth), held_out)
+            for setting in settings
+        }
 
     numbers = range(search.folds)
     if lopsided := [k for k in numbers if k not in folds.mixed]:
         log.warning("Folds %s hold one label only and get an area of %s", lopsided, CHANCE_AUC)
-    trials = list(product(sorted(search.grid, reverse=True), numbers))
-    steps = [partial(held_out_auc, *trial) for trial in trials]
-    aucs = dict(zip(trials, side_by_side(examples.sparkSession, steps, search.parallelism)))
-    return Comparison({setting: [aucs[setting, k] for k in numbers] for setting in search.grid})
+    sizes = sorted({setting.num_trees for setting in search.grid}, reverse=True)
+    trials = list(product(sizes, numbers))
+    steps = [partial(held_out_aucs, *trial) for trial in trials]
+    aucs = dict(zip(trials, side_by_side(spark, steps, _fits_at_once(examples, search))))
+    return Comparison(
+        {setting: [aucs[setting.num_trees, k][setting] for k in numbers] for setting in search.grid}
+    )
+
+
+def _fits_at_once(examples: DataFrame, search: Search) -> int:
+    """Enough fits to keep all cores busy, but no more: each caches its own copy of the examples."""
+    tasks = _TASKS_PER_CORE * examples.sparkSession.sparkContext.defaultParallelism
+    return min(search.parallelism, max(2, math.ceil(tasks / examples.rdd.getNumPartitions())))

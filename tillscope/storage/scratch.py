@@ -102,6 +102,16 @@ def spooled(rows: DataFrame) -> Iterator[DataFrame]:
         _remove_own(spark, folder)
 
 
+@contextmanager
+def working_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """A :func:`new_folder` that is removed again when the block ends."""
+    folder = new_folder(spark, purpose)
+    try:
+        yield folder
+    finally:
+        _remove_own(spark, folder)
+
+
 def _remove_own(spark: SparkSession, folder: str) -> None:
     own = spark._jvm.org.apache.hadoop.fs.Path(folder)
     own.getFileSystem(spark._jsc.hadoopConfiguration()).delete(own, True)
