@@ -1,3 +1,5 @@
+import random
+import re
 import zlib
 from collections import Counter
 
@@ -12,8 +14,8 @@ from tests.llm.support import (
     sample_rows,
     with_clashing_columns,
 )
-from tillscope.llm import queries
-from tillscope.llm.language_id import count_ngrams, fit_languages, identify_languages
+from tillscope.llm import language_id, queries
+from tillscope.llm.language_id import FEATURES, count_ngrams, fit_languages, identify_languages
 
 GREEK = str.maketrans("abcdefghijklmnopqrstuvwxyzäöüß", "αβψδεφγηιξκλμνοπϙρστθωςχυζάόύϐ")
 
@@ -29,6 +31,18 @@ def model(spark, labelled):
     return fit_languages(documents(spark, labelled), sample_size=100)
 
 
+def plain_counts(text):
+    """The features of a text without marks, hashed one n-gram at a time."""
+    letters = re.sub(" +", " ", "".join(c.lower() if c.isalpha() else " " for c in f" {text} "))
+    counts = Counter()
+    for at in range(len(letters)):
+        hashed = 0
+        for letter in letters[at : at + 3]:
+            hashed = (hashed + ord(letter)) * 0x9E3779B1 % 2**32
+            counts[hashed >> 16] += 1
+    return counts
+
+
 @pytest.mark.parametrize("repeats", [1, 300_000])
 def test_ngrams_of_the_whole_text_ignore_case_and_what_separates_words(repeats):
     _, counts = count_ngrams("ab, 12 ABC!" * repeats)
@@ -37,6 +51,43 @@ def test_ngrams_of_the_whole_text_ignore_case_and_what_separates_words(repeats):
     assert sorted(counts) == sorted(ngrams.values())
 
 
+def test_no_ngram_reaches_from_one_text_into_the_next():
+    chooser = random.Random(0)
+    texts = ["", " ", *("".join(chooser.choices("aBé東🙂1 \n\0", k=n % 7)) for n in range(500)), ""]
+    assert list(zip(*count_ngrams(*texts))) == [
+        (number * FEATURES + feature, count)
+        for number, text in enumerate(texts)
+        for feature, count in sorted(plain_counts(text).items())
+    ]
+
+
+def test_short_texts_are_counted_together_and_long_ones_alone(model, monkeypatch):
+    short = [prose(n, 20, lang) for n, lang in enumerate(list(SYLLABLES) * 20)]
+    texts = [*short, prose(1, 60_000), *short]
+    one_by_one, counted = list(map(model.predict, texts)), []
+
+    def counting(*group):
+        counted.append(len(group))
+        return count_ngrams(*group)
+
+    monkeypatch.setattr(language_id, "count_ngrams", counting)
+    assert list(model.predict_all(texts)) == one_by_one
+    assert counted == [60, 1, 60]
+
+
+def test_odd_rows_weigh_and_are_judged_as_if_each_stood_alone(spark):
+    rows = [(*row, "en") for row in odd_rows()] + [(8, "12 + 34", "en"), (9, prose(9, 40), None)]
+    docs = documents(spark, rows, partitions=1)
+    model = fit_languages(docs)
+    learned = [text for _, text, lang in rows if lang and any(map(str.isalpha, text or ""))]
+    texts_with = np.bincount([f for text in learned for f in plain_counts(text)], None, FEATURES)
+    assert np.array_equal(model.idf, np.float32(1 + np.log((1 + len(learned)) / (1 + texts_with))))
+    judged = identify_languages(docs, model).select("doc_id", "lang_pred", "score", "rejected")
+    assert Counter(map(tuple, judged.collect())) == Counter(
+        (doc_id, *model.predict(text or "")) for doc_id, text, _ in rows
+    )
+
+
 def test_each_language_has_several_unit_centroids(model):
     assert set(model.languages) == set(SYLLABLES) and min(Counter(model.languages).values()) > 1
     assert np.linalg.norm(model.centroids, axis=0) == pytest.approx(1, abs=1e-5)
