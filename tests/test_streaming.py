@@ -21,7 +21,7 @@ from tillscope.sources.replay import replay_by_day, stream_parquet
 from tillscope.storage.store import Store
 from tillscope.streaming.brands import LiveTopBrands
 from tillscope.streaming.carts import STEPS, LiveCartOutcomes
-from tillscope.streaming.customers import LiveSegments
+from tillscope.streaming.customers import BUYERS, LiveSegments
 from tillscope.streaming.funnels import LiveHourlyFunnel, LiveTimeConversion
 from tillscope.streaming.ingest import LiveFeatures
 from tillscope.streaming.intent import LiveIntent
@@ -128,6 +128,31 @@ def test_ten_batches_leave_no_working_checkpoints(spark, inbox, root, kind):
     assert Store(spark, root).version == 10 and checkpoint_names(spark) == before
 
 
+def test_a_batch_of_segments_is_stored_in_one_pass(spark, inbox, root):
+    for day in range(3):
+        inbox.deliver([(None, *Action(after(days=day), "purchase"))])
+    query = LiveSegments(spark, root).start(inbox.stream, state_stores=2)
+    query.awaitTermination()
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup(str(query.runId))
+    assert len(jobs) == Store(spark, root).version == 3
+
+
+def test_every_kept_row_ages_the_buyers_and_no_other(spark, inbox, root):
+    table = LiveSegments(spark, root)
+
+    def scores(*actions):
+        return inbox.feed(table, *actions).select("user_id", "recency", "frequency")
+
+    assert_rows(scores(), [])
+    assert_rows(scores(Action(None, "purchase", user_id=2)), [(2, None, 1)])
+    assert_rows(scores(*[Action(NOON, "purchase")] * 2), [(1, 0, 2), (2, None, 1)])
+    aged = [(1, 40, 2), (2, None, 1)]
+    assert_rows(scores(Action(after(days=40), "view", user_id=3)), aged)
+    assert_rows(scores(Action(after(days=90), "purchase", user_id=None)), aged)
+    assert_rows(scores(Action(after(days=5), "view")), aged)
+    assert_rows(Store(spark, root).read(BUYERS).select("user_id"), [(1,), (2,)])
+
+
 def test_a_resent_step_is_stored_once(spark, inbox, root):
     table = LiveCartOutcomes(spark, root)
     for _ in range(2):

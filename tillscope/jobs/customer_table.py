@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tillscope.jobs.maintained import MaintainedTable
@@ -54,10 +54,23 @@ def stored_latest_date(store: Store) -> Column:
 
 
 @contextmanager
-def noting_latest_date(store: Store, histories: DataFrame) -> Iterator[DataFrame]:
-    """Move the store's latest date on to that of ``histories``, never back; yield their buyers."""
-    with Checkpoints() as work:
-        histories = work.keep(histories)
-        latest = F.greatest(F.max("last_date"), stored_latest_date(store))
-        (store.progress[_LATEST_DATE],) = histories.agg(latest.cast("string")).first()
-        yield histories.where(F.col("frequency") > 0)
+def noting_latest_date(
+    store: Store, histories: DataFrame, while_writing: bool = False
+) -> Iterator[DataFrame]:
+    """Move the store's latest date on to that of ``histories``, never back; yield their buyers.
+
+    The histories are checkpointed, so the block may use the new date and read the buyers often.
+    A block that only writes them once can have the date observed ``while_writing`` instead. It
+    then moves as the block ends.
+    """
+    latest = F.greatest(F.max("last_date"), stored_latest_date(store)).cast("string")
+    is_buyer = F.col("frequency") > 0
+    if while_writing:
+        seen = Observation()
+        yield histories.observe(seen, latest.alias("latest")).where(is_buyer)
+        store.progress[_LATEST_DATE] = seen.get["latest"]
+    else:
+        with Checkpoints() as work:
+            histories = work.keep(histories)
+            (store.progress[_LATEST_DATE],) = histories.agg(latest).first()
+            yield histories.where(is_buyer)

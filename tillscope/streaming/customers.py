@@ -26,7 +26,7 @@ class LiveSegments(LiveTable):
         return buyer_histories(features)
 
     def _apply(self, store: Store, batch: DataFrame) -> None:
-        with noting_latest_date(store, batch) as buyers:
+        with noting_latest_date(store, batch, while_writing=True) as buyers:
             store.add(BUYERS, buyers)
 
     def _present(self, store: Store) -> DataFrame:
