@@ -6,10 +6,12 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.errors import PythonException
 from tokenizers import Tokenizer
 
 from tests.llm.support import documents, odd_rows, sample_rows, with_clashing_columns
-from tillscope.llm import queries
+from tests.support import final_plan
+from tillscope.llm import packing, queries
 from tillscope.llm.packing import assemble_sequences, pack_documents
 from tillscope.llm.text_encoder import TextEncoder
 from tillscope.llm.tier_packing import pack_tiers, step_groups
@@ -37,6 +39,17 @@ def sequence_lengths(pieces):
     return [(tokens, window) for (_, window), tokens in used.items()]
 
 
+def pack_and_lose_ids(docs, vocabulary):
+    """Pack ``docs``, then drop the ids that wait on disk, as the loss of an executor would."""
+    held = docs.sparkSession.sparkContext._jsc.getPersistentRDDs
+    before = set(held())
+    packed = pack_documents(docs, vocabulary, 1, pool_bytes=500)
+    (own,) = set(held()) - before
+    assert not held()[own].getStorageLevel().useMemory()
+    held()[own].unpersist(True)
+    return packed
+
+
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_cached_words_give_the_ids_of_whole_texts(name):
     rng = np.random.default_rng(0)
@@ -112,6 +125,58 @@ def test_odd_rows_are_packed_whole_over_many_pools(spark, vocabulary):
     assert sum(tokens != window for tokens, window in sequence_lengths(pieces)) <= len(pools)
 
 
+def test_odd_rows_are_laid_out_in_the_order_of_id_and_text(spark, vocabulary):
+    rows = sorted(odd_rows(), key=lambda row: (row[0] is not None, row[0] or 0, row[1] or ""))
+    chunks = [
+        (doc_id, start, min(256, len(ids) + 1 - start))
+        for (doc_id, _), ids in zip(rows, library_ids(vocabulary, [text or "" for _, text in rows]))
+        for start in range(0, len(ids) + 1, 256)
+    ]
+    packs = pack_tiers([length for _, _, length in chunks], (64, 256))
+    packed = pack_documents(documents(spark, odd_rows(), 1), vocabulary, 1, tiers=(64, 256))
+    assert [
+        (p.doc_id, p.start, p.length, p.sequence_id, p.window, p.step_id, p.rank)
+        for p in sorted(packed.collect(), key=lambda p: (p.sequence_id, p.offset))
+    ] == [
+        (chunks[source][0], chunks[source][1] + skip, length, sequence, pack.window, step, rank)
+        for sequence, (step, rank, pack) in enumerate(step_groups(packs, 8, 256))
+        for length, source, skip in pack.pieces
+    ]
+
+
+@pytest.mark.parametrize("count", [1, 40])
+def test_ids_are_not_shuffled_but_stay_with_their_documents(spark, vocabulary, monkeypatch, count):
+    map_groups, pooled = packing.map_groups, set()
+
+    def noting_types(rows, *arguments):
+        pooled.update(kind for _, kind in rows.dtypes)
+        return map_groups(rows, *arguments)
+
+    def by_partition(rows):
+        return [{row.doc_id for row in partition} for partition in rows.rdd.glom().collect()]
+
+    monkeypatch.setattr(packing, "map_groups", noting_types)
+    docs = documents(spark, [(n, "word " * 9 * n) for n in range(count)], partitions=5)
+    packed = pack_documents(docs, vocabulary, 1, tiers=(16, 64), pool_bytes=5000)
+    assert pooled == {"int", "bigint"} and "Exchange" not in final_plan(packed)
+    assert by_partition(packed) == by_partition(docs.select("doc_id", "text"))
+
+
+def test_lost_ids_are_encoded_again(spark, vocabulary):
+    docs = documents(spark, odd_rows()[:-1])
+    whole = pack_documents(docs, vocabulary, 1, pool_bytes=500).collect()
+    assert pack_and_lose_ids(docs, vocabulary).collect() == whole
+
+
+def test_a_text_that_changed_before_it_was_encoded_again_is_refused(spark, vocabulary, tmp_path):
+    file = tmp_path / "documents.csv"
+    file.write_text("1,a b c d e")
+    packed = pack_and_lose_ids(spark.read.csv(str(file), "doc_id long, text string"), vocabulary)
+    file.write_text("1,the other")
+    with pytest.raises(PythonException, match="documents changed"):
+        packed.collect()
+
+
 def test_sequences_are_assembled_in_order_and_padded(spark, vocabulary):
     packed = pack_documents(documents(spark, [(1, "a b c"), (2, None)]), vocabulary, 1, tiers=[8])
     (sequence,) = assemble_sequences(packed, pad_id=50256).collect()

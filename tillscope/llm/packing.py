packed_sequences: shuffle the lengths of chunks, not their token ids

Symptom: Packing 0.51 GB of documents wrote and read 536 MB of shuffle, more than the input.
Evidence: All of it was the exchange into pools, which carried and sorted every token id, although the layout depends only on lengths.
Fix: The ids wait on the disk of the executor that encoded them, in place of the shuffle files; only lengths go to the pools, and the places come back to the ids' partitions. Pools, pieces and ids are the same, and no table is broadcast.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 430 -> 469 s, shuffle 0.63 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.83 GB, longest task 26 -> 28 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 2587 -> 2315 s, shuffle 6.30 -> 0.21 GB, spill 0.00 -> 0.00 GB, read 12.07 -> 18.27 GB, longest task 56 -> 49 s, peak JVM execution memory of a task 237 -> 237 MB; with hot keys, at 0.6 GB of input CPU 212 -> 266 s, shuffle 0.18 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.54 GB, longest task 11 -> 14 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -1,8 +1,11 @@
 """Hierarchical packing of documents into training sequences of several lengths (Yao et al., 2025).
 
-Documents are encoded once and cut to the longest window. One shuffle deals the pieces evenly into
-pools, whatever their source or id, and each pool is packed tier by tier and grouped into balanced
-steps by :mod:`tillscope.llm.tier_packing`. A pool leaves at most one sequence with padding.
+Documents are encoded once and cut to the longest window. These chunks are dealt evenly into pools,
+whatever their source or id, and each pool is packed tier by tier and grouped into balanced steps by
+:mod:`tillscope.llm.tier_packing`. A pool leaves at most one sequence with padding.
+
+Packing needs only lengths. So the ids wait on the disk of the executor that encoded them, while one
+shuffle takes the lengths to the pools and another brings the places back.
 """
 
 from __future__ import annotations
@@ -12,16 +15,19 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillscope.llm import corpus
 from tillscope.llm.arrays import binary_array, bounds_of, flat_bytes, ranges
+from tillscope.llm.in_place import held_on_disk, zip_rows
 from tillscope.llm.tasks import Batches, Columns, map_groups, map_partitions, portions
 from tillscope.llm.text_encoder import TextEncoder
 from tillscope.llm.tier_packing import pack_tiers, step_groups
 from tillscope.llm.word_cache import PORTION_BYTES
+from tillscope.sources.literals import no_rows
 
 TIERS = (512, 1024, 2048)
 
@@ -32,6 +38,10 @@ PIECES = (
 
 _CHUNKS = "ticket long, doc_id long, start long, doc_tokens long, ids binary"
 
+# A chunk's ``home`` is the partition that holds its ids. It has a place for each of its pieces.
+_PLACE = "skip int, length long, sequence_id long, offset long, window int, step_id long, rank int"
+_PLACES = f"home int, chunk long, places array<struct<{_PLACE}>>"
+
 
 def pack_documents(
     docs: DataFrame,
@@ -50,14 +60,17 @@ def pack_documents(
     A sequence has a ``window`` out of ``tiers`` and belongs to one of ``ranks`` workers in a
     training step. Only sequences in the longest window are ever short of it. Sequence and step ids
     are unique but have gaps; steps are numbered by cost, so shuffle them before training. A task
-    packs the ids of about ``pool_bytes`` of text at a time.
+    packs the ids of about ``pool_bytes`` of text at a time. The call itself encodes and packs, and
+    the pieces stay in the partitions of their documents.
     """
     tiers = sorted(set(tiers))
     if not tiers or tiers[0] < 1 or ranks < 1:
         raise ValueError("packing needs at least one rank and one tier, all of positive size")
     encoder = TextEncoder(tokenizer_path)
     id_type = np.min_scalar_type(max(encoder.largest_id, end_id))
-    pools = corpus.corpus_size(docs) // pool_bytes + 1
+    size = corpus.corpus_size(docs)
+    if not size:
+        return no_rows(docs.sparkSession, PIECES)
 
     # Tickets part even rows that are repeated whole. The sort gives a rerun task the same ones.
     ticketed = (
@@ -67,8 +80,9 @@ def pack_documents(
     )
     shared = docs.sparkSession.sparkContext.broadcast(encoder)
     chunks = map_partitions(ticketed, partial(_chunks, shared, end_id, id_type, tiers[-1]), _CHUNKS)
-    pooled = chunks.withColumn("pool", F.pmod(F.xxhash64("ticket", "start"), F.lit(pools)))
-    return map_groups(pooled, ["pool"], partial(_pack_pool, id_type, tiers, ranks), PIECES)
+    chunks = held_on_disk(chunks)
+    placed = zip_rows(chunks, _places(chunks, id_type, size // pool_bytes + 1, tiers, ranks))
+    return map_partitions(placed, partial(_pieces, id_type), PIECES)
 
 
 def assemble_sequences(pieces: DataFrame, pad_id: int) -> DataFrame:
@@ -87,7 +101,7 @@ def assemble_sequences(pieces: DataFrame, pad_id: int) -> DataFrame:
 def _chunks(
     encoder: Broadcast[TextEncoder], end_id: int, id_type: np.dtype, longest: int, batches: Batches
 ) -> Iterator[Columns]:
-    """Each document's ids in runs of ``longest``, as narrow numbers to keep the shuffle small."""
+    """Each document's ids in runs of ``longest``, as narrow numbers to take little disk."""
     for docs in portions(batches, "text", PORTION_BYTES):
         encoded = encoder.value.encode(docs["text"])
         ends = encoded.offsets.to_numpy()
@@ -100,33 +114,51 @@ def _chunks(
         yield docs["ticket"].take(doc), docs["doc_id"].take(doc), start, doc_tokens[doc], cut
 
 
-def _pack_pool(
-    id_type: np.dtype, tiers: Sequence[int], ranks: int, chunks: pa.Table
-) -> Iterator[Columns]:
-    chunks = chunks.sort_by([("ticket", "ascending"), ("start", "ascending")])
-    content, bounds = flat_bytes(chunks["ids"])
-    ids, bounds = content.view(id_type), bounds // id_type.itemsize
+def _places(
+    chunks: DataFrame, id_type: np.dtype, pools: int, tiers: Sequence[int], ranks: int
+) -> DataFrame:
+    """The ``places`` of each chunk, in the same partition and row as the chunk."""
+    homes = chunks.rdd.getNumPartitions()
+    pooled = chunks.select(
+        F.pmod(F.xxhash64("ticket", "start"), F.lit(pools)).cast("int").alias("pool"),
+        F.spark_partition_id().alias("home"),
+        F.monotonically_increasing_id().alias("chunk"),
+        (F.length("ids") / id_type.itemsize).cast("int").alias("length"),
+    )
+    # Left to itself, Spark would merge these light partitions into a few long tasks.
+    spread = pooled.repartitionById(homes, "pool")
+    places = map_groups(spread, ["pool"], partial(_pack_pool, tiers, ranks), _PLACES)
+    return places.repartitionById(homes, "home").sortWithinPartitions("chunk").select("places")
 
-    placed = []
-    packs = pack_tiers(np.diff(bounds).tolist(), tiers)
-    for sequence, (step, rank, pack) in enumerate(step_groups(packs, ranks, tiers[-1])):
-        offset = 0
-        for piece in pack.pieces:
-            placed.append((*piece, sequence, offset, pack.window, step, rank))
-            offset += piece.length
 
-    length, source, skip, sequence, offset, window, step, rank = np.array(placed).T
-    runs = [ids[at : at + count] for at, count in zip(bounds[source] + skip, length)]
+def _pack_pool(tiers: Sequence[int], ranks: int, chunks: pa.Table) -> Iterator[Columns]:
+    chunks = chunks.sort_by("chunk")
     first_id = chunks["pool"][0].as_py() << 32
-    yield (
-        chunks["doc_id"].take(source),
-        chunks["start"].to_numpy()[source] + skip,
-        length,
-        binary_array(np.concatenate(runs, dtype="<u4"), bounds_of(length)),
-        chunks["doc_tokens"].take(source),
-        first_id + sequence,
-        offset,
-        window,
-        first_id + step,
-        rank,
-    )
+
+    places = [[] for _ in range(chunks.num_rows)]
+    packs = pack_tiers(chunks["length"].to_numpy().tolist(), tiers)
+    for sequence, (step, rank, pack) in enumerate(step_groups(packs, ranks, tiers[-1])):
+        offset = 0
+        for length, source, skip in pack.pieces:
+            place = (skip, length, first_id + sequence, offset, pack.window, first_id + step, rank)
+            places[source].append(place)
+            offset += length
+    yield chunks["home"], chunks["chunk"], list(map(sorted, places))
+
+
+def _pieces(id_type: np.dtype, batches: Batches) -> Iterator[Columns]:
+    """Cut each chunk into the pieces that its ``places`` name, from its first id to its last."""
+    for chunks in portions(batches, "ids", PORTION_BYTES):
+        content, bounds = flat_bytes(chunks["ids"])
+        source = np.arange(chunks.num_rows).repeat(pc.list_value_length(chunks["places"]))
+        skip, length, *place = map(np.asarray, pc.list_flatten(chunks["places"]).flatten())
+        if not np.array_equal(np.bincount(source, length), np.diff(bounds) // id_type.itemsize):
+            raise RuntimeError("the documents changed while they were being packed")
+        yield (
+            chunks["doc_id"].take(source),
+            chunks["start"].to_numpy()[source] + skip,
+            length,
+            binary_array(content.view(id_type).astype("<u4"), bounds_of(length)),
+            chunks["doc_tokens"].take(source),
+            *place,
+        )
